@@ -1,0 +1,22 @@
+"""Small results, such as fitted statistics and loss curves, as DataFrames."""
+
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def small_frame(
+    spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
+) -> DataFrame:
+    """A DataFrame of the given rows.
+
+    Going through Arrow makes it a local relation: the optimizer knows its size, and reading it
+    starts no Python worker.
+    """
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

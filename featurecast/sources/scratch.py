@@ -1,0 +1,32 @@
+"""Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
+
+import re
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """This application's checkpoint folder, which every executor can reach.
+
+    Only a session in local mode may fall back to a temporary folder of its machine.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder and not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="featurecast-"))
+    return context.getCheckpointDir()
+
+
+def output_folder(spark: SparkSession, chosen: str | None) -> str:
+    """The folder that the caller chose, or else a new one in the shared folder."""
+    return chosen or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a DataFrame once for several readers, in a way that outlives any executor."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
