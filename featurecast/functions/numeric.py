@@ -11,7 +11,7 @@ EPSILON = 1e-9
 
 def is_finite(x: str) -> str:
     """True for a finite number and null for null. Spark orders NaN above infinity."""
-    return f"(abs({x}) < {double(math.inf)})"
+    return f"(abs(CAST({x} AS DOUBLE)) < {double(math.inf)})"
 
 
 def finite_or(x: str, fill: float | None = None) -> str:
@@ -39,9 +39,7 @@ def clipped(x: str, lower: float | None, upper: float | None) -> str:
     if lower is None or upper is None:
         return double(None)
     low, high = double(lower), double(upper)
-    return f"CASE WHEN {x} < {low} THEN {low} WHEN {x} <= {high} THEN {x} " + (
-        f"WHEN {x} <= {double(math.inf)} THEN {high} END"
-    )
+    return f"if({nan_as_null(x)} IS NULL, NULL, least(greatest({x}, {low}), {high}))"
 
 
 def truncated_or(x: str, default: int) -> str:

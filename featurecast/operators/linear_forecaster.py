@@ -92,7 +92,7 @@ def train_linear(samples: DataFrame, specs: Sequence[ForecasterSpec]) -> list[Li
 
 
 def weight_table(spark: SparkSession, models: Sequence[LinearForecaster]) -> DataFrame:
-    """One row per weight. ``lag`` counts steps back from the newest; the intercept has none."""
+    """One row per learned weight. ``lag`` counts steps back from the newest value."""
     rows = []
     for model in models:
         lags = range(model.spec.history - 1, -1, -1)
@@ -101,7 +101,7 @@ def weight_table(spark: SparkSession, models: Sequence[LinearForecaster]) -> Dat
             for horizon, weight in enumerate(weights, start=1):
                 rows.append((model.spec.name, horizon, *term, weight, model.n_train))
     schema = "model string, horizon int, input string, lag int, weight double, n_train bigint"
-    return small_frame(spark, rows, schema)
+    return small_frame(spark, rows, schema).where("n_train > 0")
 
 
 def _starting_weights(spec: ForecasterSpec, train: RowSummary | None) -> np.ndarray:

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featurecast.functions.sql import quoted, with_expressions
-from featurecast.operators.forecasters import ForecasterSpec, Losses
+from featurecast.operators.forecasters import Forecaster, ForecasterSpec, Losses
+from featurecast.operators.linear_forecaster import train_in_epochs
 from featurecast.operators.split import TRAIN, VAL
 from featurecast.sources.scratch import materialize
 
@@ -35,17 +36,18 @@ class MllibForecaster:
         )
 
 
-def train_mllib(samples: DataFrame, spec: ForecasterSpec, estimator: Regressor) -> MllibForecaster:
+def train_mllib(samples: DataFrame, spec: ForecasterSpec, estimator: Regressor) -> Forecaster:
     """Fit a copy of ``estimator`` per horizon on the samples whose ``split`` is ``train``.
 
-    Boosted trees report their losses after each tree; other regressors report one epoch.
+    Boosted trees report their losses after each tree; other regressors report one epoch. Without
+    training samples the result is a model that repeats the newest value.
     """
     changes = [f"targets[{h}] - {spec.newest} AS _change{h}" for h in range(spec.horizon)]
     rows = materialize(_with_features(samples, spec).selectExpr("split", "_features", *changes))
     train, val = (rows.where(f"split = '{side}'") for side in (TRAIN, VAL))
     n_train = train.count()
     if not n_train:
-        raise ValueError(f"No training samples for the forecaster {spec.name}")
+        return train_in_epochs(spec, {})
 
     stages = [
         estimator.copy()

@@ -48,10 +48,8 @@ def fit_on_all_samples(spark: SparkSession, data_dir: str) -> tuple[LinearForeca
 def linear_forecast_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the least-squares weights of each horizon, to show which past months matter."""
     model, _ = fit_on_all_samples(spark, data_dir)
-    return (
-        weight_table(spark, [model])
-        .where("n_train > 0")
-        .selectExpr("horizon", "coalesce(concat('lag_', lag), input) AS term", "weight", "n_train AS n")
+    return weight_table(spark, [model]).selectExpr(
+        "horizon", "coalesce(concat('lag_', lag), input) AS term", "weight", "n_train AS n"
     )
 
 

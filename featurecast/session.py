@@ -1,0 +1,21 @@
+"""A Spark session with the settings that suit these jobs."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Recording the Python call site of every expression more than doubles planning time.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session. The master and sizes come from ``spark-submit`` or from ``settings``.
+
+    The jobs give the same results in any other session.
+    """
+    builder = SparkSession.builder.appName("featurecast")
+    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()

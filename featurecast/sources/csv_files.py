@@ -40,7 +40,14 @@ def csv_scan(
     detected unless it is given.
     """
     raw = spark.read.csv(
-        path, schema=schema, header=True, escape='"', multiLine=True, lineSep=line_ending
+        path,
+        schema=schema,
+        header=True,
+        multiLine=True,
+        lineSep=line_ending,
+        escape='"',
+        # This defaults to NUL, which the parser would then drop from quoted text.
+        charToEscapeQuoteEscaping='"',
     )
     numbered = _with_numbered_columns(raw)
     texts = _columns_of_type(numbered, StringType)
