@@ -5,10 +5,17 @@ import inspect
 from collections.abc import Sequence
 
 from featurecast.catalog import JOBS
-from featurecast.session import build_session
+from featurecast.plans.features import features_from_csv
+from featurecast.plans.forecasting import forecast_players
+from featurecast.runtime.session import build_session
 
-# The optional parameters that jobs may have, as command-line options.
-OPTIONS = {
+COMMANDS = {"features_from_csv": features_from_csv, "forecast_players": forecast_players, **JOBS}
+
+# How each parameter that a job may have is read from the command line.
+PARAMETERS = {
+    "data_dir": {"help": "folder that holds the input tables"},
+    "csv_path": {"help": "a headed CSV file, or a folder of such files"},
+    "models_dir": {"help": "the folder 'models' of an earlier training run"},
     "output_dir": {"help": "folder for the tables, models and checkpoints that the job stores"},
     "files_per_batch": {"type": int, "help": "most input files in one batch of a stream"},
     "months": {"nargs": "+", "metavar": "YYYY-MM", "help": "rebuild only these months"},
@@ -19,25 +26,26 @@ OPTIONS = {
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand per job, described by the job's docstring."""
+    """A parser with one subcommand per job, described by the job's docstring and signature."""
     parser = argparse.ArgumentParser(prog="featurecast", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in COMMANDS.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
-        command.add_argument("data_dir", help="folder that holds the input tables")
-        command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
-        for option in OPTIONS.keys() & inspect.signature(job).parameters.keys():
-            flag = f"--{option.replace('_', '-')}"
-            command.add_argument(flag, default=argparse.SUPPRESS, **OPTIONS[option])
+        _, *parameters = inspect.signature(job).parameters.values()
+        for parameter in parameters:
+            is_required = parameter.default is parameter.empty
+            spelling = parameter.name if is_required else f"--{parameter.name.replace('_', '-')}"
+            command.add_argument(spelling, default=argparse.SUPPRESS, **PARAMETERS[parameter.name])
+        command.add_argument("--save", metavar="PATH", help="write the result as new Parquet")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the chosen job, and save its result or show the first rows."""
     arguments = vars(build_parser().parse_args(argv))
-    job, destination = JOBS[arguments.pop("job")], arguments.pop("save")
+    job, destination = COMMANDS[arguments.pop("job")], arguments.pop("save")
     result = job(build_session(), **arguments)
     if destination:
         result.write.parquet(destination)

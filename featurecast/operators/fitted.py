@@ -101,7 +101,9 @@ def centered_score(
 def winsorize(df: DataFrame, cols: Sequence[str], stats: Statistics | None = None) -> DataFrame:
     """Clip each column to its fitted limits. With ``stats``, arrays are clipped cell by cell."""
     stats = stats or fit_limits(df, cols)
-    return _map_cells(df, cols, lambda name, x: clipped(x, stats["lower"][name], stats["upper"][name]))
+    return _map_cells(
+        df, cols, lambda name, x: clipped(x, stats["lower"][name], stats["upper"][name])
+    )
 
 
 def median_scale(

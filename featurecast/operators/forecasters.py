@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from featurecast import presets
 from featurecast.functions.sql import quoted, string, with_expressions
-from featurecast.sources.reports import small_frame
+from featurecast.runtime.frames import small_frame
 
 # Training and validation mean squared error after each epoch; None where there were no samples.
 Losses = Sequence[tuple[float | None, float | None]]
@@ -44,8 +44,9 @@ class ForecasterSpec:
         return with_expressions(samples, self._products()) if self.proportional else samples
 
     def _products(self) -> dict[str, str]:
+        times_newest = f"cell -> cell * {self.newest}"
         return {
-            f"{name}_by_{self.channels[0]}": f"transform({quoted(name)}, cell -> cell * {self.newest})"
+            f"{name}_by_{self.channels[0]}": f"transform({quoted(name)}, {times_newest})"
             for name in self.proportional
         }
 
@@ -78,7 +79,9 @@ def predict(forecasters: Sequence[Forecaster], samples: DataFrame) -> DataFrame:
     rows = scored.selectExpr(
         *map(quoted, samples.columns), f"stack({count}, {entries}) AS (model, horizon, prediction)"
     )
-    return rows.selectExpr("*", "targets[horizon - 1] AS label") if "targets" in rows.columns else rows
+    if "targets" not in samples.columns:
+        return rows
+    return rows.selectExpr("*", "targets[horizon - 1] AS label")
 
 
 def loss_curve(spark: SparkSession, forecasters: Sequence[Forecaster]) -> DataFrame:

@@ -92,9 +92,7 @@ class RowSummary:
         return Regression(self.n, self.factor[:, [0, *cells]], wanted)
 
 
-def summarize_rows(
-    df: DataFrame, widths: Mapping[str, int], by: str = "true"
-) -> dict[Any, RowSummary]:
+def summarize_rows(df: DataFrame, widths: Mapping[str, int], by: str) -> dict[Any, RowSummary]:
     """Summarize array columns of the given widths, for each value of the SQL expression ``by``.
 
     Groups should be few, such as splits, roles or quarters; their sizes may be as uneven as they

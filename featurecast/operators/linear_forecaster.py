@@ -12,7 +12,7 @@ from featurecast.functions.sql import double, quoted, with_expressions
 from featurecast.operators.forecasters import ForecasterSpec, Losses
 from featurecast.operators.least_squares import RowSummary, summarize_rows
 from featurecast.operators.split import TRAIN, VAL
-from featurecast.sources.reports import small_frame
+from featurecast.runtime.frames import small_frame
 
 # The ridge penalty of one epoch's step. Strong patterns are learned within a few epochs, while
 # directions in which the inputs hardly vary, where a fit would chase noise, stay damped.
@@ -21,24 +21,39 @@ STEP_RIDGE = 0.2
 
 @dataclass(frozen=True, eq=False)
 class LinearForecaster:
-    """``weights`` has a column per horizon: the intercept, then each input's cells, oldest first."""
+    """``weights`` has a column per horizon: the intercept, then each input, oldest cell first."""
 
     spec: ForecasterSpec
     weights: np.ndarray
     n_train: int
     losses: Losses = ()
 
-    def formula(self, horizon: int = 1) -> str:
-        """The forecast for one horizon as a SQL expression over the input columns."""
-        intercept, *slopes = self.weights[:, horizon - 1]
-        cells = [f"{quoted(name)}[{i}]" for name in self.spec.inputs for i in range(self.spec.history)]
-        return f"({double(intercept)} + {weighted_sum(zip(cells, slopes, strict=True))})"
-
     def with_forecasts(self, samples: DataFrame, output: str) -> DataFrame:
         """Add an array with one forecast per horizon."""
-        formulas = ", ".join(self.formula(h) for h in range(1, self.spec.horizon + 1))
+        places = range(self.spec.history)
+        cells = [f"{quoted(name)}[{i}]" for name in self.spec.inputs for i in places]
+        formulas = ", ".join(self._formula(cells, ahead) for ahead in range(self.spec.horizon))
         return with_expressions(self.spec.with_inputs(samples), {output: f"array({formulas})"})
 
+    def roll_forward(self, histories: DataFrame, steps: int, floor: float = 0) -> DataFrame:
+        """Repeat each row per ``horizon``, feeding each floored ``prediction`` back as an input."""
+        if len(self.spec.inputs) > 1:
+            raise ValueError("Only a forecaster of one channel can continue its own forecasts")
+        path = [f"{quoted(self.spec.channels[0])}[{i}]" for i in range(self.spec.history)]
+        rolled = histories
+        for ahead in range(steps):
+            forecast = f"greatest({self._formula(path[ahead:], 0)}, {double(floor)})"
+            path.append(f"_ahead{ahead}")
+            rolled = with_expressions(rolled, {path[-1]: forecast})
+        entries = ", ".join(f"{h}, {name}" for h, name in enumerate(path[-steps:], start=1))
+        return rolled.selectExpr(
+            *map(quoted, histories.columns), f"stack({steps}, {entries}) AS (horizon, prediction)"
+        )
+
+    def _formula(self, cells: Sequence[str], ahead: int) -> str:
+        intercept, *slopes = self.weights[:, ahead]
+        return f"({double(intercept)} + {weighted_sum(zip(cells, slopes, strict=True))})"
+
 
 def summarize_samples(
     samples: DataFrame, specs: Sequence[ForecasterSpec], by: str = "split"
@@ -70,10 +85,11 @@ def train_in_epochs(
     Yu, 2003), so the training loss never rises. Training continues from the weights ``start`` if
     they are given. Without training samples the model repeats the newest value.
     """
-    train, val = (
-        summaries[side].regression(spec.inputs, "targets", spec.horizon) if side in summaries else None
-        for side in (TRAIN, VAL)
-    )
+    problems = {
+        side: summary.regression(spec.inputs, "targets", spec.horizon)
+        for side, summary in summaries.items()
+    }
+    train, val = problems.get(TRAIN), problems.get(VAL)
     weights = _starting_weights(spec, summaries.get(TRAIN)) if start is None else start
     if train is None:
         return LinearForecaster(spec, weights, 0, [(None, None)] * spec.epochs)

@@ -9,11 +9,11 @@ from pyspark.ml.regression import GBTRegressionModel, Regressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featurecast.functions.sql import quoted, with_expressions
+from featurecast.functions.sql import quoted
 from featurecast.operators.forecasters import Forecaster, ForecasterSpec, Losses
 from featurecast.operators.linear_forecaster import train_in_epochs
 from featurecast.operators.split import TRAIN, VAL
-from featurecast.sources.scratch import materialize
+from featurecast.runtime.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -59,7 +59,9 @@ def train_mllib(samples: DataFrame, spec: ForecasterSpec, estimator: Regressor)
     pipeline = Pipeline(stages=stages).fit(train)
     train_losses = _losses(pipeline, train)
     val_losses = [None] * len(train_losses) if val.isEmpty() else _losses(pipeline, val)
-    return MllibForecaster(spec, pipeline, n_train, list(zip(train_losses, val_losses, strict=True)))
+    return MllibForecaster(
+        spec, pipeline, n_train, list(zip(train_losses, val_losses, strict=True))
+    )
 
 
 def _with_features(samples: DataFrame, spec: ForecasterSpec) -> DataFrame:
@@ -67,7 +69,9 @@ def _with_features(samples: DataFrame, spec: ForecasterSpec) -> DataFrame:
     value, *others = map(quoted, spec.inputs)
     older = f"transform(slice({value}, 1, {spec.history - 1}), cell -> cell - {spec.newest})"
     cells = ", ".join([older, f"array({spec.newest})", *others])
-    return spec.with_inputs(samples).withColumn("_features", array_to_vector(F.expr(f"concat({cells})")))
+    return spec.with_inputs(samples).withColumn(
+        "_features", array_to_vector(F.expr(f"concat({cells})"))
+    )
 
 
 def _losses(pipeline: PipelineModel, rows: DataFrame) -> list[float]:

@@ -11,13 +11,14 @@ from featurecast.functions.sql import aggregate, quoted, string
 from featurecast.functions.text import marker_as_null, numeral_value
 from featurecast.operators.clean import replace_non_finite, require_columns, value_or_null
 from featurecast.operators.latest import top_per_group
-from featurecast.operators.quantiles import group_percentiles, percentiles
-from featurecast.sources.reports import small_frame
+from featurecast.operators.quantiles import group_percentiles
+from featurecast.runtime.frames import small_frame
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 STATISTICS = ("mean", "std", "min_value", *QUARTILES, "max_value")
 MANIFEST_SCHEMA = (
-    "feature string, kind string, ordinal int, row_count bigint, column_count int, saved_path string"
+    "feature string, kind string, ordinal int,"
+    " row_count bigint, column_count int, saved_path string"
 )
 
 # Aggregates over the rows of ``numeric_cells``.
@@ -67,8 +68,10 @@ def missing_share_topk(
 
 def numeric_cells(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """One row per cell: ``column_name``, its ``value`` less NaN, and that less infinities."""
-    entries = ", ".join(f"({string(name)}, {nan_as_null(quoted(name))})" for name in cols)
-    cells = df.selectExpr(*map(quoted, by), f"inline(array({entries})) AS (column_name, value)")
+    entries = ", ".join(f"{string(name)}, {nan_as_null(quoted(name))}" for name in cols)
+    cells = df.selectExpr(
+        *map(quoted, by), f"stack({len(cols)}, {entries}) AS (column_name, value)"
+    )
     return cells.selectExpr("*", f"{finite_or('value')} AS finite")
 
 
@@ -83,17 +86,11 @@ def describe_numeric(
 
     ``n`` counts values, infinite ones too, and ``n_zero`` zeros. The mean, sample standard
     deviation, extremes and ``quantiles`` cover the finite values. The quantiles are exact unless a
-    ``rank_error`` is allowed, which needs an ungrouped table.
+    ``rank_error`` is allowed.
     """
-    if by and rank_error:
-        raise ValueError("Approximate quantiles are only available without groups")
     finite = replace_non_finite(df, cols, fill=None)
-    probabilities = list(quantiles.values())
-    if by:
-        found = group_percentiles(finite, cols, probabilities, by)
-    else:
-        by_column = percentiles(finite, cols, probabilities, rank_error)
-        found = {(name,): values for name, values in by_column.items()}
+    found = {} if by else {(name,): [None] * len(quantiles) for name in cols}
+    found |= group_percentiles(finite, cols, list(quantiles.values()), by, rank_error)
 
     keys = [*by, "column_name"]
     counts = {"n": "count(value)", "n_zero": "count_if(value = 0)"}
@@ -104,9 +101,9 @@ def describe_numeric(
     ranked = small_frame(df.sparkSession, [(*key, *row) for key, row in found.items()], schema)
 
     # Unlike a join, this keeps null groups and the columns of an empty table.
-    merged = {name: f"coalesce(max({name}), 0L)" for name in counts} | {
-        name: f"max({quoted(name)})" for name in ("mean", "std", "min_value", *quantiles, "max_value")
-    }
+    figures = ("mean", "std", "min_value", *quantiles, "max_value")
+    merged = {name: f"coalesce(max({name}), 0L)" for name in counts}
+    merged |= {name: f"max({quoted(name)})" for name in figures}
     return aggregate(moments.unionByName(ranked, allowMissingColumns=True), keys, merged)
 
 
@@ -139,7 +136,7 @@ def coercion_losses(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def key_audit(df: DataFrame, key: str, row_id: str, cols: Sequence[str]) -> DataFrame:
-    """One row per repeated key, and one for the null key, with its distinct versions of ``cols``."""
+    """One row per repeated or null key, with the number of its distinct versions of ``cols``."""
     versions = aggregate(
         df,
         dict.fromkeys([key, *cols]),

@@ -9,7 +9,7 @@ Only bin counts are shuffled, so neither the row count nor a hot value affects a
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Row
@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 
 from featurecast.functions.numeric import nan_as_null
 from featurecast.functions.sql import aggregate, double, quoted
-from featurecast.sources.reports import small_frame
+from featurecast.runtime.frames import small_frame
 
 # Bins per doubling of the value in the first scan, and per open bin in each later one.
+# Groups multiply the bins that a task counts, so their first scan is coarser.
 BINS = 4096
+GROUP_BINS = 256
 
 # The wanted ranks are collected and broadcast, so there may be only a report's worth of them.
 MAX_RANKS = 500_000
@@ -49,67 +51,76 @@ def percentiles(
 ) -> dict[str, list[float | None]]:
     """Each column's percentiles over its values that are neither null nor NaN, or None.
 
-    They are exact and linearly interpolated. With a ``rank_error`` they come from one scan into a
-    sketch, and each is a value whose rank is off by at most that share of the count.
+    They are linearly interpolated, and exact unless a ``rank_error`` is allowed.
     """
-    if rank_error:
-        values = df.selectExpr(*(f"{quoted(name)} AS c{i}" for i, name in enumerate(cols)))
-        sketched = values.approxQuantile(values.columns, list(probabilities), rank_error)
-        found = dict(zip(cols, sketched, strict=True))
-    else:
-        found = {name: row for (name,), row in group_percentiles(df, cols, probabilities).items()}
-    return {name: found.get(name) or [None] * len(probabilities) for name in cols}
+    found = group_percentiles(df, cols, probabilities, rank_error=rank_error)
+    return {name: found.get((name,), [None] * len(probabilities)) for name in cols}
 
 
 def group_percentiles(
-    df: DataFrame, cols: Sequence[str], probabilities: Sequence[float], by: Sequence[str] = ()
+    df: DataFrame,
+    cols: Sequence[str],
+    probabilities: Sequence[float],
+    by: Sequence[str] = (),
+    rank_error: float = 0,
 ) -> dict[tuple, list[float | None]]:
-    """Exact percentiles under the key ``(*group, column name)``, wherever there are values."""
+    """Percentiles under the key ``(*group, column name)``, wherever there are values."""
     if not all(0 <= p <= 1 for p in probabilities):
         raise ValueError("Percentiles lie between 0 and 1")
     ranks = [f"{end}({double(p)} * (n - 1))" for p in probabilities for end in ("floor", "ceil")]
     return {
         key: [found.percentile(p) for p in probabilities]
-        for key, found in order_statistics(df, cols, ranks, by).items()
+        for key, found in order_statistics(df, cols, ranks, by, rank_error).items()
     }
 
 
 def order_statistics(
-    df: DataFrame, cols: Sequence[str], ranks: Sequence[str], by: Sequence[str] = ()
+    df: DataFrame,
+    cols: Sequence[str],
+    ranks: Sequence[str],
+    by: Sequence[str] = (),
+    rank_error: float = 0,
 ) -> dict[tuple, OrderStatistics]:
     """The values at given ranks, under the key ``(*group, column name)``.
 
     ``ranks`` are SQL expressions in ``n``, the number of values that are neither null nor NaN.
-    ``df`` may be scanned several times; materialize it first if it is costly.
+    With a ``rank_error``, a value whose rank is off by at most that share of ``n`` will do, which
+    usually saves all scans but the first. Materialize ``df`` first if it is costly to scan.
     """
     groups = [f"group{i}" for i in range(len(by))]
     series = [*groups, "col"]
-    cells = ", ".join(nan_as_null(quoted(name)) for name in cols)
-    values = df.selectExpr(
-        *(f"{quoted(name)} AS {alias}" for name, alias in zip(by, groups, strict=True)),
-        f"posexplode(array({cells})) AS (col, value)",
-    ).where("value IS NOT NULL")
+
+    def values_of(wanted: Iterable[int]) -> DataFrame:
+        cells = [f"{i}, {nan_as_null(quoted(cols[i]))}" for i in wanted]
+        return df.selectExpr(
+            *(f"{quoted(name)} AS {alias}" for name, alias in zip(by, groups, strict=True)),
+            f"stack({len(cells)}, {', '.join(cells)}) AS (col, value)",
+        ).where("value IS NOT NULL")
 
     found: dict[tuple, OrderStatistics] = defaultdict(OrderStatistics)
-    located = _locate_ranks(values, series, ranks)
+    located = _locate_ranks(values_of(range(len(cols))), series, ranks, GROUP_BINS if by else BINS)
     while True:
         unsettled = []
         for row in _collect_ranks(located):
-            if row.low < row.high and 0 < row.place < row.size - 1:
+            slack = math.floor(rank_error * row.n)
+            if row.low < row.high and slack < row.place < row.size - 1 - slack:
                 unsettled.append(row)
                 continue
             statistics = found[(*(row[name] for name in groups), cols[row.col])]
             statistics.n = row.n
-            statistics.at_rank[row.rank] = row.low if row.place == 0 else row.high
+            statistics.at_rank[row.rank] = row.low if row.place <= slack else row.high
         if not unsettled:
             return dict(found)
+        values = values_of(sorted({row.col for row in unsettled}))
         located = _narrow(values, series, small_frame(df.sparkSession, unsettled, located.schema))
 
 
-def _locate_ranks(values: DataFrame, series: list[str], ranks: Sequence[str]) -> DataFrame:
-    """For each wanted rank, the ``low``, ``high`` and ``size`` of its bin and its ``place`` in it."""
+def _locate_ranks(
+    values: DataFrame, series: list[str], ranks: Sequence[str], bins: int
+) -> DataFrame:
+    """Per wanted rank, the ``low``, ``high`` and ``size`` of its bin, and its ``place`` there."""
     # No double's binary logarithm is below -1074, so this rises with the value from -inf to inf.
-    log_bin = f"if(value = 0, 0D, signum(value) * rint((log2(abs(value)) + 1075) * {BINS}))"
+    log_bin = f"if(value = 0, 0D, signum(value) * rint((log2(abs(value)) + 1075) * {bins}))"
     return (
         _histogram(values, series, log_bin)
         .selectExpr("*", f"sum(size) OVER (PARTITION BY {', '.join(series)}) AS n")

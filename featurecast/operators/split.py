@@ -16,7 +16,7 @@ from featurecast import presets
 from featurecast.functions.draws import uniform
 from featurecast.functions.sql import double, quoted
 from featurecast.operators.quantiles import order_statistics
-from featurecast.sources.scratch import materialize
+from featurecast.runtime.scratch import materialize
 
 TRAIN = "train"
 VAL = "val"

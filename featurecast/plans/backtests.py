@@ -10,8 +10,9 @@ from featurecast.operators import mean_reversion, metrics, sequences
 from featurecast.plans import panel
 from featurecast.plans.baseline import fit_form, with_reversion_parameters
 from featurecast.plans.players import with_stage_named
-from featurecast.sources.reports import small_frame
-from featurecast.sources.scratch import materialize
+from featurecast.runtime.concurrency import concurrently
+from featurecast.runtime.frames import small_frame
+from featurecast.runtime.scratch import materialize
 
 
 def backtest_mean_reversion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +32,9 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     scopes = [(f"h{horizon}",) for horizon in range(1, presets.HORIZON + 1)] + [("pooled",)]
     every_scope = small_frame(spark, scopes, "scope string")
-    return metrics.regression_metrics(scoped.unionByName(every_scope, allowMissingColumns=True), ["scope"])
+    return metrics.regression_metrics(
+        scoped.unionByName(every_scope, allowMissingColumns=True), ["scope"]
+    )
 
 
 def compare_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +56,7 @@ def compare_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the roles and career stages, as of each forecast, where the baseline is weak or biased."""
+    """Find the roles and career stages, as of each sample, where the baseline is weak or biased."""
     segments = ["role_group", "career_stage"]
     forecasts = with_stage_named(_replay_scaled(_stored_series(spark, data_dir, segments)))
     extra = {"n_players": "count(DISTINCT player)", "bias": "avg(prediction - label)"}
@@ -63,7 +66,7 @@ def forecast_error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_interval_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, per month, how often the next value lies within 1, 2 or 3 of the baseline's deviations."""
+    """Count, per month, how often the next value lies within 1, 2 or 3 predicted deviations."""
     bands = _replay(_stored_series(spark, data_dir), horizon=1).selectExpr(
         "*", "explode(array(1, 2, 3)) AS width"
     )
@@ -85,28 +88,37 @@ def fit_mean_reversion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_series(spark: SparkSession, data_dir: str, labels: Sequence[str] = ()) -> DataFrame:
-    return materialize(panel.read_series(spark, data_dir, ["value", *presets.TREND_WEIGHTS, *labels]))
+    return materialize(
+        panel.read_series(spark, data_dir, ["value", *presets.TREND_WEIGHTS, *labels])
+    )
 
 
 def _replay(series: DataFrame, horizon: int = presets.HORIZON) -> DataFrame:
     """The baseline's forecasts for all samples; other channels keep their value at the step."""
     others = [name for name in series.columns if name not in ("player", "steps", "value")]
+    total = " + ".join(f"value[{i}]" for i in range(presets.HISTORY))
     starts = sequences.cut_samples(series, ["value", *others]).selectExpr(
         "player",
         "step",
         "targets",
         "element_at(value, -1) AS newest_value",
-        f"({' + '.join(f'value[{i}]' for i in range(presets.HISTORY))}) / {presets.HISTORY} AS anchor",
+        f"({total}) / {presets.HISTORY} AS anchor",
         *(f"element_at({name}, -1) AS {name}" for name in others),
     )
     form = fit_form(sequences.unpack_series(series, list(presets.TREND_WEIGHTS)))
-    forecasts = mean_reversion.forecast_mean_reversion(with_reversion_parameters(starts, form), horizon=horizon)
+    forecasts = mean_reversion.forecast_mean_reversion(
+        with_reversion_parameters(starts, form), horizon=horizon
+    )
     return forecasts.selectExpr("*", "targets[horizon - 1] AS label")
 
 
 def _replay_scaled(series: DataFrame) -> DataFrame:
-    amounts = ["label", "prediction", "newest_value", "anchor"]
-    return panel.in_scaled_units(_replay(series), panel.fit_series_scale(series), amounts)
+    forecasts, scale = concurrently(
+        series.sparkSession, lambda: _replay(series), lambda: panel.fit_series_scale(series)
+    )
+    return panel.in_scaled_units(
+        forecasts, scale, ["label", "prediction", "newest_value", "anchor"]
+    )
 
 
 JOBS = (

@@ -10,8 +10,9 @@ from featurecast.operators import clean, fitted, mean_reversion
 from featurecast.operators.latest import latest_per_key, top_per_group
 from featurecast.operators.lookup import lookup_join
 from featurecast.plans import panel, players
+from featurecast.runtime.concurrency import concurrently
+from featurecast.runtime.scratch import materialize
 from featurecast.sources import tables
-from featurecast.sources.scratch import materialize
 
 PARAMETERS = ("anchor", "alpha", "trend", "volatility")
 
@@ -23,11 +24,11 @@ def fit_form(df: DataFrame) -> fitted.Statistics:
 
 def with_reversion_parameters(df: DataFrame, form: fitted.Statistics) -> DataFrame:
     """Add ``alpha``, ``volatility`` and ``trend``, from how each row's form compares with all."""
-    return (
-        fitted.minmax_rescale(df, "ga_p90", *presets.PERSISTENCE_RANGE, "alpha", form)
-        .transform(fitted.minmax_rescale, "injury_games_share", *presets.VOLATILITY_RANGE, "volatility", form)
-        .transform(fitted.centered_score, presets.TREND_WEIGHTS, "trend", form)
+    df = fitted.minmax_rescale(df, "ga_p90", *presets.PERSISTENCE_RANGE, "alpha", form)
+    df = fitted.minmax_rescale(
+        df, "injury_games_share", *presets.VOLATILITY_RANGE, "volatility", form
     )
+    return fitted.centered_score(df, presets.TREND_WEIGHTS, "trend", form)
 
 
 def read_player_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +40,10 @@ def read_player_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
         players.read_featured_players(spark, data_dir),
         {"anchor": finite_or("current_value"), "imputed": f"{finite_or('current_value')} IS NULL"},
     )
-    return with_reversion_parameters(fitted.impute_median(featured, ["anchor"]), fit_form(featured))
+    anchored, form = concurrently(
+        spark, lambda: fitted.impute_median(featured, ["anchor"]), lambda: fit_form(featured)
+    )
+    return with_reversion_parameters(anchored, form)
 
 
 def newest_values(snapshots: DataFrame) -> DataFrame:
@@ -56,15 +60,20 @@ def forecast_mean_reversion(spark: SparkSession, data_dir: str) -> DataFrame:
     The forecast starts from the player's newest observed value, or else from the anchor, and
     reverts toward the anchor adjusted by the trend.
     """
-    rows = clean.trim_strings(read_player_parameters(spark, data_dir), ["player"])
-    newest = materialize(_read_newest_values(spark, data_dir))
+    rows, newest = concurrently(
+        spark,
+        lambda: clean.trim_strings(read_player_parameters(spark, data_dir), ["player"]),
+        lambda: materialize(_read_newest_values(spark, data_dir)),
+    )
     forecasts = _forecast(lookup_join(rows, newest, "player", spread_by="row_id"))
     return forecasts.select("row_id", "horizon", "anchor", "newest_value", "prediction", "step_std")
 
 
 def top_value_movers(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """Shortlist the observed players of each role with the largest three-month gains and losses."""
-    current = players.current_rows(read_player_parameters(spark, data_dir), ["role_group", *PARAMETERS])
+    current = players.current_rows(
+        read_player_parameters(spark, data_dir), ["role_group", *PARAMETERS]
+    )
     movers = (
         _forecast(current.join(_read_newest_values(spark, data_dir), "player"))
         .where(f"horizon = {presets.HORIZON}")
@@ -73,14 +82,17 @@ def top_value_movers(spark: SparkSession, data_dir: str, k: int = 20) -> DataFra
         .selectExpr("*", "if(value_change > 0, 'rise', 'fall') AS direction")
     )
     order = [F.abs("value_change").desc(), "player"]
-    return top_per_group(movers, ["role_group", "direction"], order, k, "mover_rank").select(
-        "role_group", "direction", "mover_rank", "player", "newest_value", "prediction", "value_change"
+    lists = ["role_group", "direction"]
+    return top_per_group(movers, lists, order, k, "mover_rank").select(
+        *lists, "mover_rank", "player", "newest_value", "prediction", "value_change"
     )
 
 
 def team_value_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add up each squad's value now and over the next three months, counting a player once."""
-    current = players.current_rows(read_player_parameters(spark, data_dir), ["team", "imputed", *PARAMETERS])
+    current = players.current_rows(
+        read_player_parameters(spark, data_dir), ["team", "imputed", *PARAMETERS]
+    )
     squads = clean.fill_constant(clean.trim_strings(current, ["team"]), {"team": ""})
     forecasts = _forecast(squads.join(_read_newest_values(spark, data_dir), "player", "left"))
     totals = {

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from featurecast import presets
 from featurecast.operators import clean
+from featurecast.operators.latest import without_copies
 from featurecast.plans.players import clean_updates
 from featurecast.sources import tables
 
@@ -12,21 +13,25 @@ DENOMINATORS = ("minutes_played", "appearance", "highest_value")
 
 
 def clean_player_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type the all-text update feed, once per update: markers and junk are null, text is stripped."""
+    """Type each update of the all-text feed: markers and junk become null, text is stripped."""
     updates = clean_updates(tables.read_table(spark, data_dir, tables.UPDATES))
-    return updates.selectExpr("update_id", *(c for c in presets.PLAYER_COLUMNS if c in updates.columns))
+    return updates.selectExpr(
+        "update_id", *(c for c in presets.PLAYER_COLUMNS if c in updates.columns)
+    )
 
 
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the 18 figures of each update; anything but a numeral is null."""
-    updates = tables.read_table(spark, data_dir, tables.UPDATES).dropDuplicates(["update_id"])
+    updates = without_copies(tables.read_table(spark, data_dir, tables.UPDATES), "update_id")
     figures = updates.selectExpr("update_id", *presets.NUMERIC_COLUMNS)
     return clean.coerce_numeric(figures, presets.NUMERIC_COLUMNS)
 
 
 def trim_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strip the players' four text columns, so that padded spellings compare equal."""
-    return clean.trim_strings(_players(spark, data_dir, *presets.TEXT_COLUMNS), presets.TEXT_COLUMNS)
+    return clean.trim_strings(
+        _players(spark, data_dir, *presets.TEXT_COLUMNS), presets.TEXT_COLUMNS
+    )
 
 
 def fill_constant(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +45,7 @@ def null_sentinel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replace_non_finite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the players' 18 figures with 0 for missing and infinite ones, for tools that take neither."""
+    """Give the players' figures with 0 for gaps and infinities, for tools that take neither."""
     figures = _players(spark, data_dir, *presets.NUMERIC_COLUMNS)
     return clean.replace_non_finite(figures, presets.NUMERIC_COLUMNS)
 
@@ -52,7 +57,9 @@ def clip_floor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _players(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
-    return clean.select_features(tables.read_table(spark, data_dir, tables.PLAYERS), "row_id", [cols])
+    return clean.select_features(
+        tables.read_table(spark, data_dir, tables.PLAYERS), "row_id", [cols]
+    )
 
 
 JOBS = (

@@ -8,28 +8,27 @@ from featurecast.operators.linear_forecaster import train_linear
 from featurecast.operators.split import VAL
 from featurecast.plans import features, ingest, quality, training_set
 from featurecast.plans.forecasting import STANDARD_MODELS, STANDARD_NAMES
+from featurecast.runtime.concurrency import concurrently
+from featurecast.runtime.scratch import output_folder
 from featurecast.sources import csv_files, files, tables
 from featurecast.sources.model_store import load_models, save_models
-from featurecast.sources.scratch import output_folder
 
 METRICS_SCHEMA = "model string, feature_rows bigint, n bigint, mae double, rmse double, r2 double"
 
 
 def load(spark: SparkSession, data_dir: str, folder: str) -> None:
     """Write ``clean`` and ``quarantine``."""
-    records = tables.read_table(spark, data_dir, tables.DELIVERIES)
-    ingest.load_delivery(records, folder).write.parquet(f"{folder}/clean", mode="overwrite")
+    ingest.load_delivery(tables.read_deliveries(spark, data_dir), folder, ingest.store_clean_rows)
 
 
-def report_profile(spark: SparkSession, data_dir: str, folder: str) -> None:
-    """Write ``profile``."""
-    profile = quality.delivery_profile(spark.read.parquet(f"{folder}/clean"))
-    csv_files.csv_sink(profile, f"{folder}/profile")
-
-
-def publish_features(spark: SparkSession, data_dir: str, folder: str) -> None:
-    """Write ``features`` and ``manifest``."""
-    features.publish_feature_table(spark.read.parquet(f"{folder}/clean"), folder)
+def publish(spark: SparkSession, data_dir: str, folder: str) -> None:
+    """Write ``profile``, ``features`` and ``manifest`` from the clean rows."""
+    rows = spark.read.parquet(f"{folder}/clean")
+    concurrently(
+        spark,
+        lambda: csv_files.csv_sink(quality.delivery_profile(rows), f"{folder}/profile"),
+        lambda: features.publish_feature_table(rows, folder),
+    )
 
 
 def prepare_samples(spark: SparkSession, data_dir: str, folder: str) -> None:
@@ -52,13 +51,15 @@ def score(spark: SparkSession, data_dir: str, folder: str) -> None:
     stored, _ = training_set.read_training_set(spark, folder)
     val = sequences.split_channels(stored.where(f"split = '{VAL}'"), presets.MODEL_CHANNELS)
     models, _ = load_models(spark, f"{folder}/models", STANDARD_NAMES)
-    scores = metrics.model_comparison({model.spec.name: forecasters.predict([model], val) for model in models})
+    scores = metrics.model_comparison(
+        {model.spec.name: forecasters.predict([model], val) for model in models}
+    )
     feature_rows = f"{features.read_manifest(spark, folder).first().row_count}L AS feature_rows"
     report = scores.selectExpr("model", feature_rows, "n", "mae", "rmse", "r2")
     csv_files.csv_sink(report.coalesce(1), f"{folder}/metrics")
 
 
-STAGES = (load, report_profile, publish_features, prepare_samples, train, score)
+STAGES = (load, publish, prepare_samples, train, score)
 
 
 def end_to_end_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

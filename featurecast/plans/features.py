@@ -9,8 +9,8 @@ from featurecast import presets
 from featurecast.operators import clean, profile
 from featurecast.plans import players
 from featurecast.plans.ingest import LINE_KEYS, load_delivery
+from featurecast.runtime.scratch import output_folder
 from featurecast.sources import csv_files, files, tables
-from featurecast.sources.scratch import output_folder
 
 
 def feature_table(clean_rows: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def feature_table(clean_rows: DataFrame) -> DataFrame:
 
 
 def publish_feature_table(clean_rows: DataFrame, folder: str) -> DataFrame:
-    """Write ``features`` as CSV, with its schema and ``manifest`` beside it; return the manifest."""
+    """Write ``features`` as CSV, its schema and ``manifest``, and return the manifest."""
     spark, path = clean_rows.sparkSession, f"{folder}/features"
     table = feature_table(clean_rows)
     written = csv_files.publish_csv(table, path)
@@ -50,29 +50,45 @@ def player_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.select_features(featured, "row_id", [presets.FEATURE_COLUMNS])
 
 
-def build_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_feature_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Turn raw CSV files into the published feature table, and return it as read back.
 
     Writes ``features`` (unlisted columns included), ``manifest`` and ``quarantine``.
     """
     folder = output_folder(spark, output_dir)
-    records = tables.read_table(spark, data_dir, tables.DELIVERIES)
-    publish_feature_table(load_delivery(records, folder), folder)
+    load_delivery(tables.read_deliveries(spark, data_dir), folder, publish_feature_table)
     return read_feature_table(spark, folder).selectExpr(
         *LINE_KEYS, *presets.PLAYER_COLUMNS, *presets.FEATURE_COLUMNS
     )
 
 
-def feature_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def features_from_csv(spark: SparkSession, csv_path: str, output_dir: str) -> DataFrame:
+    """Publish the feature table of a plain CSV file, or of a folder of files with one header.
+
+    Returns the manifest.
+    """
+    rows = clean.normalize_columns(csv_files.csv_scan(spark, csv_path))
+    return publish_feature_table(players.clean_players(rows), output_dir)
+
+
+def feature_manifest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Publish the features of the player table; report their location, size, names and kinds."""
     rows = players.clean_players(tables.read_table(spark, data_dir, tables.PLAYERS))
     return publish_feature_table(rows, output_folder(spark, output_dir))
 
 
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every player row's numeric and categorical feature groups, as a model would take them."""
-    featured = clean.trim_strings(players.read_featured_players(spark, data_dir), presets.TEXT_COLUMNS)
-    return clean.select_features(featured, "row_id", [presets.NUMERIC_FEATURES, presets.LABEL_FEATURES])
+    """Give every row's numeric and categorical feature groups, as a model would take them."""
+    featured = clean.trim_strings(
+        players.read_featured_players(spark, data_dir), presets.TEXT_COLUMNS
+    )
+    return clean.select_features(
+        featured, "row_id", [presets.NUMERIC_FEATURES, presets.LABEL_FEATURES]
+    )
 
 
 def preview_features(spark: SparkSession, data_dir: str) -> DataFrame:

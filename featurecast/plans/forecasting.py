@@ -11,7 +11,6 @@ from pyspark.ml.regression import GBTRegressor, Regressor
 from pyspark.sql import DataFrame, SparkSession
 
 from featurecast import presets
-from featurecast.functions.sql import double
 from featurecast.operators import forecasters, metrics, sequences
 from featurecast.operators.fitted import Statistics
 from featurecast.operators.forecasters import Forecaster, ForecasterSpec
@@ -19,9 +18,10 @@ from featurecast.operators.linear_forecaster import train_linear, weight_table
 from featurecast.operators.mllib_forecaster import train_mllib
 from featurecast.operators.split import VAL, fit_split
 from featurecast.plans import panel
+from featurecast.runtime.concurrency import concurrently
+from featurecast.runtime.scratch import materialize, output_folder
 from featurecast.sources.csv_files import csv_sink, publish_csv
 from featurecast.sources.model_store import load_models, save_models
-from featurecast.sources.scratch import materialize, output_folder
 
 UNIVARIATE = ForecasterSpec("univariate", ("value",))
 MULTIVARIATE = ForecasterSpec("multivariate", presets.MODEL_CHANNELS)
@@ -51,8 +51,9 @@ class TrainingRun:
             {model.spec.name: forecasters.predict([model], val) for model in self.models},
             extra={"val_players": "count_if(is_latest AND horizon = 1)"},
         )
-        scale = f"{double(self.stats['scale']['value'])} AS scale"
-        return scores.selectExpr("model", "val_players", scale, "n", "mae", "rmse", "r2").coalesce(1)
+        scale = f"{panel.scale_of(self.stats)} AS scale"
+        report = scores.selectExpr("model", "val_players", scale, "n", "mae", "rmse", "r2")
+        return report.coalesce(1)
 
 
 def train(
@@ -67,8 +68,11 @@ def train(
     """
     channels = list(dict.fromkeys(name for spec in specs for name in spec.channels))
     series = materialize(panel.read_series(spark, data_dir, channels))
-    stats = panel.fit_series_scale(series)
-    split = fit_split(sequences.cut_samples(series, channels, latest_only=True), "player")
+    stats, split = concurrently(
+        spark,
+        lambda: panel.fit_series_scale(series),
+        lambda: fit_split(sequences.cut_samples(series, channels, latest_only=True), "player"),
+    )
     samples = sequences.cut_samples(split.assign(panel.in_scaled_units(series, stats)), channels)
     if estimator is None:
         models = train_linear(samples, specs)
@@ -77,7 +81,9 @@ def train(
     return TrainingRun(series, stats, samples, models)
 
 
-def forecast_from_today(series: DataFrame, models: Sequence[Forecaster], stats: Statistics) -> DataFrame:
+def forecast_from_today(
+    series: DataFrame, models: Sequence[Forecaster], stats: Statistics
+) -> DataFrame:
     """Forecast, in currency units, every player whose newest 12 months are all known."""
     channels = list(dict.fromkeys(name for model in models for name in model.spec.channels))
     newest = sequences.newest_histories(series, channels).selectExpr(
@@ -89,12 +95,14 @@ def forecast_from_today(series: DataFrame, models: Sequence[Forecaster], stats:
         "horizon",
         "step",
         "newest_value",
-        f"prediction * {double(stats['scale']['value'])} AS prediction",
+        f"prediction * {panel.scale_of(stats)} AS prediction",
     )
     return forecasts if all(model.n_train for model in models) else forecasts.where("false")
 
 
-def forecast_univariate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def forecast_univariate(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Learn next month's value from the last 12 values, and score every sample.
 
     Writes the validation scores to ``metrics``.
@@ -102,7 +110,9 @@ def forecast_univariate(spark: SparkSession, data_dir: str, output_dir: str | No
     return _train_and_score(spark, data_dir, output_dir, UNIVARIATE).drop("horizon")
 
 
-def forecast_multivariate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def forecast_multivariate(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Learn next month's value from 12 months of value and form, and score every sample.
 
     Writes the validation scores to ``metrics``.
@@ -110,7 +120,9 @@ def forecast_multivariate(spark: SparkSession, data_dir: str, output_dir: str |
     return _train_and_score(spark, data_dir, output_dir, MULTIVARIATE).drop("horizon")
 
 
-def forecast_multi_horizon(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def forecast_multi_horizon(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Learn the next three values at once from 12 months of value and form; score every sample.
 
     Writes the validation scores, pooled over the horizons, to ``metrics``.
@@ -118,7 +130,9 @@ def forecast_multi_horizon(spark: SparkSession, data_dir: str, output_dir: str |
     return _train_and_score(spark, data_dir, output_dir, MULTI_HORIZON)
 
 
-def forecast_nonlinear(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def forecast_nonlinear(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Learn next month's value with output and injuries acting in proportion to the value.
 
     Training starts from the best linear fit, so it can only improve on it. Writes the validation
@@ -127,16 +141,22 @@ def forecast_nonlinear(spark: SparkSession, data_dir: str, output_dir: str | Non
     return _train_and_score(spark, data_dir, output_dir, NONLINEAR).drop("horizon")
 
 
-def forecast_boosted_trees(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn next month's value with gradient-boosted trees, as a challenger that assumes no formula.
+def forecast_boosted_trees(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Learn next month's value with boosted trees, as a challenger that assumes no formula.
 
     Writes the validation scores to ``metrics``.
     """
-    trees = GBTRegressor(maxIter=BOOSTED_TREES.epochs, maxDepth=3, minInstancesPerNode=20, seed=presets.SEED)
+    trees = GBTRegressor(
+        maxIter=BOOSTED_TREES.epochs, maxDepth=3, minInstancesPerNode=20, seed=presets.SEED
+    )
     return _train_and_score(spark, data_dir, output_dir, BOOSTED_TREES, trees).drop("horizon")
 
 
-def model_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def model_comparison(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Train the three forecasters on one split, save them, and set their scores side by side.
 
     The score of ``encdec_seq`` pools three horizons, so it is a harder task than the other two.
@@ -152,7 +172,9 @@ def loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasters.loss_curve(spark, train(spark, data_dir, STANDARD_MODELS).models)
 
 
-def score_saved_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def score_saved_models(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Train and save the three forecasters, then forecast the coming months with the saved copies.
 
     Forecasts are in currency units. Writes ``models``.
@@ -162,6 +184,13 @@ def score_saved_models(spark: SparkSession, data_dir: str, output_dir: str | Non
     return forecast_from_today(run.series, *load_models(spark, f"{folder}/models", STANDARD_NAMES))
 
 
+def forecast_players(spark: SparkSession, data_dir: str, models_dir: str) -> DataFrame:
+    """Forecast the coming months with the three forecasters that an earlier run saved."""
+    models, stats = load_models(spark, models_dir, STANDARD_NAMES)
+    series = panel.read_series(spark, data_dir, presets.MODEL_CHANNELS)
+    return forecast_from_today(series, models, stats)
+
+
 def model_persist(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and save the three forecasters, and list every weight of the saved copies.
 

@@ -7,8 +7,8 @@ from featurecast.functions.periods import month_step
 from featurecast.functions.sql import aggregate
 from featurecast.operators import sequences
 from featurecast.plans import panel
+from featurecast.runtime.scratch import materialize
 from featurecast.sources import tables
-from featurecast.sources.scratch import materialize
 
 
 def monthly_panel(spark: SparkSession, data_dir: str) -> DataFrame:

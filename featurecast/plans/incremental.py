@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from featurecast import presets
-from featurecast.functions.periods import in_month, month_step
+from featurecast.functions.periods import month_step, step_of
 from featurecast.functions.sql import string
-from featurecast.operators.latest import latest_per_key
+from featurecast.operators.latest import latest_per_key, without_copies
 from featurecast.plans import panel, players
+from featurecast.runtime.concurrency import concurrently
+from featurecast.runtime.scratch import materialize, output_folder
 from featurecast.sources import tables
 from featurecast.sources.keyed_table import VERSION, KeyedTable
-from featurecast.sources.scratch import materialize, output_folder
 
 _FIGURES = [name for name in presets.PLAYER_COLUMNS if name != "player"]
 _PANEL_COLUMNS = [*panel.SNAPSHOT_ORDER, "value"]
@@ -34,7 +35,9 @@ def merge_updates(table: KeyedTable, updates: DataFrame) -> None:
     Updates may come in any batches, in any order and more than once.
     """
     order = players.UPDATE_ORDER
-    newest = latest_per_key(updates.where(players.USABLE_UPDATE), ["player"], order, [*_FIGURES, *order])
+    newest = latest_per_key(
+        updates.where(players.USABLE_UPDATE), ["player"], order, [*_FIGURES, *order]
+    )
     stored = table.read().selectExpr(
         "player", "outcome AS stored_outcome", "struct(updated_at, update_id) AS stored_order"
     )
@@ -51,7 +54,9 @@ def merge_updates(table: KeyedTable, updates: DataFrame) -> None:
     table.upsert(players.with_features(winners))
 
 
-def upsert_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_feature_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Merge the update feed into a stored feature table with one current row per player.
 
     The first run starts ``current_features`` from the player table. An update replaces the whole
@@ -64,10 +69,14 @@ def upsert_feature_table(spark: SparkSession, data_dir: str, output_dir: str | N
         start_feature_table(table, tables.read_table(spark, data_dir, tables.PLAYERS))
 
     updates = players.clean_text_records(tables.read_table(spark, data_dir, tables.UPDATES))
-    unusable = updates.where(f"NOT ({players.USABLE_UPDATE})").dropDuplicates(["update_id"])
+    unusable = without_copies(updates.where(f"NOT ({players.USABLE_UPDATE})"), "update_id")
     reason = "if(player <> '', 'no_time', 'no_player') AS reason"
-    KeyedTable(spark, f"{folder}/quarantine", ["update_id"]).upsert(unusable.selectExpr("*", reason))
-    merge_updates(table, updates)
+    quarantine = KeyedTable(spark, f"{folder}/quarantine", ["update_id"])
+    concurrently(
+        spark,
+        lambda: quarantine.upsert(unusable.selectExpr("*", reason)),
+        lambda: merge_updates(table, updates),
+    )
     return table.read().selectExpr(
         "player", "outcome", "update_id", "team", "current_value", *presets.FEATURE_COLUMNS
     )
@@ -81,11 +90,11 @@ def backfill_feature_history(
     Naming ``months``, as in ``2024-07``, rebuilds only those and leaves the others as they are.
     Writes ``feature_history``.
     """
-    snapshots = tables.read_table(spark, data_dir, tables.SNAPSHOTS).where("observed_at IS NOT NULL")
-    if months:
-        snapshots = snapshots.where(" OR ".join(in_month("observed_at", month) for month in months))
-    history = players.with_features(snapshots.dropDuplicates(["snapshot_id"])).selectExpr(
-        "snapshot_id", "player", f"{month_step('observed_at')} AS step", *presets.FEATURE_COLUMNS
+    snapshots = tables.read_table(spark, data_dir, tables.SNAPSHOTS)
+    dated = snapshots.selectExpr("*", f"{month_step('observed_at')} AS step")
+    wanted = dated.step.isin(*map(step_of, months)) if months else dated.observed_at.isNotNull()
+    history = players.with_features(without_copies(dated.where(wanted), "snapshot_id")).selectExpr(
+        "snapshot_id", "player", "step", *presets.FEATURE_COLUMNS
     )
     path = f"{output_folder(spark, output_dir)}/feature_history"
     # Rebalancing gives each month few files, yet splits a month that is too large for one task.
@@ -99,8 +108,8 @@ class SampleStore:
     """Stored training samples, with the monthly values that are needed to revise them."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.months = KeyedTable(spark, f"{folder}/panel", panel.PANEL_KEYS)
-        self.samples = KeyedTable(spark, f"{folder}/samples", panel.PANEL_KEYS)
+        self.months = panel.monthly_table(spark, f"{folder}/panel")
+        self.samples = panel.monthly_table(spark, f"{folder}/samples")
 
     def start(self, snapshots: DataFrame) -> None:
         """Store the samples of the snapshots that are known so far."""
@@ -123,13 +132,17 @@ class SampleStore:
             .drop("known")
         )
 
-        nearby = panel.months_around(self.months.read(), arrived, panel.SAMPLE_SPAN, panel.SAMPLE_SPAN)
+        nearby = panel.months_around(
+            self.months.read(), arrived, panel.SAMPLE_SPAN, panel.SAMPLE_SPAN
+        )
         old = self.samples.read().selectExpr(*keys, "concat(history, targets) AS old")
         self.samples.upsert(
             panel.value_samples(nearby)
             .join(old, keys, "left")
             .where("old IS NULL OR old <> concat(history, targets)")
-            .selectExpr(*keys, "history", "targets", "if(old IS NULL, 'inserted', 'updated') AS outcome")
+            .selectExpr(
+                *keys, "history", "targets", "if(old IS NULL, 'inserted', 'updated') AS outcome"
+            )
         )
         outcome = f"if({VERSION} = {self.samples.last_version()}, outcome, 'unchanged') AS outcome"
         return self.samples.read_with_versions().selectExpr(*keys, outcome, "history", "targets")

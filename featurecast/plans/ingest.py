@@ -1,14 +1,17 @@
 """Jobs that bring CSV deliveries in, and tables out as CSV."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from featurecast import presets
 from featurecast.functions.sql import string_list
 from featurecast.operators import clean
 from featurecast.plans.players import clean_text_records, clean_updates
+from featurecast.runtime.concurrency import concurrently
+from featurecast.runtime.scratch import output_folder
 from featurecast.sources import deliveries, tables
 from featurecast.sources.csv_files import publish_csv
-from featurecast.sources.scratch import output_folder
 
 LINE_KEYS = ("file_id", "line_no")
 
@@ -20,27 +23,43 @@ def check_player_files(records: DataFrame) -> deliveries.Delivery:
 
 def read_clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed player columns of every loadable line, without storing anything."""
-    delivery = check_player_files(tables.read_table(spark, data_dir, tables.DELIVERIES))
+    delivery = check_player_files(tables.read_deliveries(spark, data_dir))
     return clean_text_records(delivery.rows()).drop(deliveries.UNLISTED)
 
 
-def load_delivery(records: DataFrame, folder: str) -> DataFrame:
-    """Store the refused lines in ``quarantine`` and return the clean rows with all their columns."""
+def load_delivery(
+    records: DataFrame, folder: str, store_rows: Callable[[DataFrame, str], DataFrame]
+) -> DataFrame:
+    """Write refused lines to ``quarantine``, and clean rows with ``store_rows(rows, folder)``.
+
+    The rows include their unlisted columns. Returns what ``store_rows`` returns.
+    """
     delivery = check_player_files(records)
-    tables.store(delivery.quarantine(), f"{folder}/quarantine")
     rows = clean_text_records(delivery.rows())
-    return delivery.spread_unlisted(rows, reserved=presets.FEATURE_COLUMNS)
+    stored, _ = concurrently(
+        records.sparkSession,
+        lambda: store_rows(delivery.spread_unlisted(rows, presets.FEATURE_COLUMNS), folder),
+        lambda: tables.store(delivery.quarantine(), f"{folder}/quarantine"),
+    )
+    return stored
+
 
+def store_clean_rows(rows: DataFrame, folder: str) -> DataFrame:
+    """Write the table ``clean`` and return it as stored."""
+    return tables.store(rows, f"{folder}/clean")
 
-def ingest_player_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+
+def ingest_player_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load player CSV files of differing layouts into one clean, typed table.
 
     Fields are matched to columns by name, text is stripped, and markers and junk become null.
     Repeated rows stay. Writes ``clean``, which keeps unlisted columns too, and ``quarantine``.
     """
     folder = output_folder(spark, output_dir)
-    rows = load_delivery(tables.read_table(spark, data_dir, tables.DELIVERIES), folder)
-    return tables.store(rows, f"{folder}/clean").selectExpr(*LINE_KEYS, *presets.PLAYER_COLUMNS)
+    stored = load_delivery(tables.read_deliveries(spark, data_dir), folder, store_clean_rows)
+    return stored.selectExpr(*LINE_KEYS, *presets.PLAYER_COLUMNS)
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -66,7 +85,7 @@ def normalize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the loadable lines as delivered text, before stripping and parsing; markers are null."""
-    delivery = check_player_files(tables.read_table(spark, data_dir, tables.DELIVERIES))
+    delivery = check_player_files(tables.read_deliveries(spark, data_dir))
     return clean.null_markers(delivery.rows().drop(deliveries.UNLISTED), presets.PLAYER_COLUMNS)
 
 

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from featurecast import presets
 from featurecast.functions.numeric import at_least, is_finite
 from featurecast.functions.periods import month_step
-from featurecast.functions.sql import aggregate, with_expressions
+from featurecast.functions.sql import aggregate, double, with_expressions
 from featurecast.operators import fitted, sequences
 from featurecast.operators.latest import latest_per_key
 from featurecast.plans.players import with_features
 from featurecast.sources import tables
+from featurecast.sources.keyed_table import KeyedTable
 
 PANEL_KEYS = ("player", "step")
 SNAPSHOT_ORDER = ("observed_at", "snapshot_id")
@@ -22,7 +23,7 @@ SAMPLE_SPAN = presets.HISTORY + presets.HORIZON - 1
 
 
 def observations(snapshots: DataFrame) -> DataFrame:
-    """The snapshots that put a finite value on a player at a known time, with ``step`` and ``value``."""
+    """The snapshots with a player, a time and a finite value, with ``step`` and ``value`` added."""
     return with_expressions(
         snapshots.where(f"player IS NOT NULL AND {HAS_VALUE}"),
         {"step": month_step("observed_at"), "value": at_least("current_value", 0)},
@@ -57,10 +58,15 @@ def fit_series_scale(series: DataFrame) -> fitted.Statistics:
     return fitted.fit_scale(sequences.unpack_series(series, ["value"]), "value")
 
 
+def scale_of(stats: fitted.Statistics) -> str:
+    """The fitted scale of values, as a SQL constant."""
+    return double(stats["scale"]["value"])
+
+
 def in_scaled_units(
     df: DataFrame, stats: fitted.Statistics, cols: Sequence[str] = ("value",)
 ) -> DataFrame:
-    """Divide amounts of money by the scale of ``fit_series_scale``."""
+    """Divide amounts of money by the fitted scale of values."""
     return fitted.median_scale(df, "value", cols, stats)
 
 
@@ -70,6 +76,11 @@ def value_samples(panel: DataFrame) -> DataFrame:
     return samples.withColumnRenamed("value", "history")
 
 
+def monthly_table(spark: SparkSession, path: str) -> KeyedTable:
+    """A stored table with a row per player and step, laid out so that scans can skip months."""
+    return KeyedTable(spark, path, PANEL_KEYS, sort_by="step")
+
+
 def step_range(df: DataFrame) -> tuple[int, int]:
     """The lowest and the highest step; for no rows, a range that holds nothing."""
     first, last = df.selectExpr("coalesce(min(step), 0)", "coalesce(max(step), -1)").first()
@@ -79,7 +90,7 @@ def step_range(df: DataFrame) -> tuple[int, int]:
 def months_around(
     panel: DataFrame, changed: DataFrame, before: int, after: int | None
 ) -> DataFrame:
-    """The panel rows from ``before`` steps ahead of a player's changes to ``after`` steps past them.
+    """The panel rows within ``before`` earlier and ``after`` later steps of a player's changes.
 
     With ``after=None`` they reach to the player's newest month. The overall range of steps is
     applied as a constant filter too, so that the scan of a stored panel skips the other months.

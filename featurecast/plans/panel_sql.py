@@ -15,7 +15,8 @@ PANEL_SCALE = f"(SELECT median(greatest(value, 1)) FROM ({PANEL}))"
 # Each sample with all the columns of the panel row at its step.
 SAMPLES = f"""
 SELECT *, list(value) OVER past AS history, list(value) OVER coming AS targets,
-    list([value, ga_p90, availability_rate, injury_games_share, discipline_score]) OVER past AS cells
+    list([value, ga_p90, availability_rate, injury_games_share, discipline_score])
+        OVER past AS cells
 FROM ({PANEL})
 WINDOW past AS (PARTITION BY player ORDER BY step RANGE BETWEEN 11 PRECEDING AND CURRENT ROW),
     coming AS (PARTITION BY player ORDER BY step RANGE BETWEEN 1 FOLLOWING AND 3 FOLLOWING)

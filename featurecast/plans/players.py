@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from featurecast import presets
 from featurecast.operators import clean, derive
-from featurecast.operators.latest import latest_per_key
+from featurecast.operators.latest import latest_per_key, without_copies
 from featurecast.sources import tables
 
 # The order of updates to one player, and what an update needs to have a place in it.
@@ -27,7 +27,7 @@ def clean_text_records(records: DataFrame) -> DataFrame:
 
 def clean_updates(updates: DataFrame) -> DataFrame:
     """Clean the update feed, as a table or as a stream, and drop redelivered copies."""
-    return clean_text_records(updates.dropDuplicates(["update_id"]))
+    return clean_text_records(without_copies(updates, "update_id"))
 
 
 def with_rates(df: DataFrame) -> DataFrame:

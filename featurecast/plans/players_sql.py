@@ -13,9 +13,8 @@ UNMARK = f"CASE WHEN {{0}} NOT IN ({MARKERS}) THEN {{0}} END"
 NAN_AS_NULL = "CASE WHEN NOT isnan({0}) THEN {0} END"
 FINITE = "CASE WHEN isfinite({0}) THEN {0} END"
 FINITE_OR_ZERO = "CASE WHEN isfinite({0}) THEN {0} ELSE 0 END"
-NUMERAL = r"""TRY_CAST(regexp_extract({0},
-    '^[\t-\r ]*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|[+-]?(?i:inf|infinity))[\t-\r ]*$',
-    1) AS DOUBLE)"""
+_NUMBER = r"[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity))"
+NUMERAL = rf"TRY_CAST(regexp_extract({{0}}, '^[\t-\r ]*({_NUMBER})[\t-\r ]*$', 1) AS DOUBLE)"
 
 _CARDS = [f"coalesce({NAN_AS_NULL.format(name)}, 0)" for name in presets.CARD_POINTS]
 _RATIOS = {
@@ -65,7 +64,8 @@ def typed(source: str) -> str:
 
 def last_loaded(source: str) -> str:
     """Of the rows of a query, those of each named player's highest ``row_id``."""
-    return f"FROM ({source}) WHERE player <> '' QUALIFY row_id = max(row_id) OVER (PARTITION BY player)"
+    return f"""
+FROM ({source}) WHERE player <> '' QUALIFY row_id = max(row_id) OVER (PARTITION BY player)"""
 
 
 CLEAN_PLAYERS = f"""
@@ -81,4 +81,5 @@ FROM ({FEATURED_UPDATES}) WHERE player <> '' AND updated_at IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY player ORDER BY updated_at DESC, update_id DESC) = 1"""
 
 MEDIAN_VALUE = "(SELECT median(current_value) FROM players WHERE isfinite(current_value))"
-PLAYER_SCALE = "(SELECT median(greatest(current_value, 1)) FROM players WHERE isfinite(current_value))"
+PLAYER_SCALE = """
+(SELECT median(greatest(current_value, 1)) FROM players WHERE isfinite(current_value))"""

@@ -5,11 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from featurecast import presets
 from featurecast.functions.sql import with_expressions
 from featurecast.operators import profile
+from featurecast.operators.latest import without_copies
 from featurecast.plans import players
 from featurecast.plans.ingest import read_clean_rows
 from featurecast.plans.panel import read_panel
+from featurecast.runtime.scratch import materialize
 from featurecast.sources import tables
-from featurecast.sources.scratch import materialize
 
 MOST_MISSING = 20
 
@@ -30,7 +31,7 @@ def profile_player_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_share_topk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the 20 most incomplete columns of each delivered file, to find exports that lose data."""
+    """Rank the 20 most incomplete columns of each file, to find exports that lose data."""
     ranked = profile.missing_share_topk(
         read_clean_rows(spark, data_dir), presets.PLAYER_COLUMNS, MOST_MISSING, by=["file_id"]
     )
@@ -50,18 +51,20 @@ def preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def describe_numeric(spark: SparkSession, data_dir: str, rank_error: float = 0) -> DataFrame:
     """Summarize every figure of the snapshot history over all stored rows, with exact quartiles."""
     snapshots = tables.read_table(spark, data_dir, tables.SNAPSHOTS)
-    summary = profile.describe_numeric(snapshots, presets.SNAPSHOT_NUMERIC_COLUMNS, rank_error=rank_error)
+    summary = profile.describe_numeric(
+        snapshots, presets.SNAPSHOT_NUMERIC_COLUMNS, rank_error=rank_error
+    )
     return summary.drop("n_zero")
 
 
 def describe_numeric_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize the snapshot history with sketched quartiles, within 0.05% of their true rank."""
+    """Summarize the snapshot history in fewer scans, with quartiles within 0.05% in rank."""
     return describe_numeric(spark, data_dir, rank_error=0.0005)
 
 
 def coercion_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the values of each numeric column that parsing the update feed silently loses."""
-    updates = tables.read_table(spark, data_dir, tables.UPDATES).dropDuplicates(["update_id"])
+    updates = without_copies(tables.read_table(spark, data_dir, tables.UPDATES), "update_id")
     return profile.coercion_losses(updates, presets.NUMERIC_COLUMNS)
 
 
@@ -87,9 +90,12 @@ def channel_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     Both follow from the monthly figures, without another scan.
     """
     panel = materialize(read_panel(spark, data_dir, presets.MODEL_CHANNELS).drop("player"))
-    monthly = profile.describe_numeric(panel, presets.MODEL_CHANNELS, by=["step"], quantiles={"p50": 0.5})
+    monthly = profile.describe_numeric(
+        panel, presets.MODEL_CHANNELS, by=["step"], quantiles={"p50": 0.5}
+    )
     overall = "OVER (PARTITION BY column_name)"
     squares = f"sum((n - 1) * coalesce(std * std, 0) + n * shift * shift) {overall}"
+    spread = f"sqrt({squares} / (sum(n) {overall} - 1))"
     varies = f"min(min_value) {overall} < max(max_value) {overall}"
     return monthly.selectExpr(
         "*", f"mean - sum(n * mean) {overall} / sum(n) {overall} AS shift"
@@ -100,7 +106,7 @@ def channel_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
         "mean",
         "std",
         "p50",
-        f"if({varies}, try_divide(shift, sqrt({squares} / (sum(n) {overall} - 1))), NULL) AS mean_shift",
+        f"if({varies}, try_divide(shift, {spread}), NULL) AS mean_shift",
     )
 
 

@@ -16,7 +16,8 @@ from featurecast.plans.players_sql import (
 def cells(source: str, names: tuple[str, ...], rule: str = "{0}") -> str:
     """The rows of a query once per named column, with ``column_name`` and the rule's ``cell``."""
     values = ", ".join(rule.format(f'"{name}"') for name in names)
-    return f"SELECT *, unnest({list(names)}) AS column_name, unnest([{values}]) AS cell FROM ({source})"
+    return f"""
+SELECT *, unnest({list(names)}) AS column_name, unnest([{values}]) AS cell FROM ({source})"""
 
 
 _STATISTICS = """avg({0}) AS mean, stddev_samp({0}) AS std, min({0}) AS min_value,
@@ -77,7 +78,8 @@ WITH parsed AS (
 SELECT column_name, count(*) - count(text) AS n_missing,
     count(*) FILTER (isfinite(number)) AS n_finite, count(*) FILTER (isinf(number)) AS n_infinite,
     count(text) - count(number) AS n_junk,
-    first(text ORDER BY frequency DESC, text) FILTER (text IS NOT NULL AND number IS NULL) AS top_junk
+    first(text ORDER BY frequency DESC, text)
+        FILTER (text IS NOT NULL AND number IS NULL) AS top_junk
 FROM parsed GROUP BY ALL"""
 
 PLAYER_KEY_AUDIT = f"""

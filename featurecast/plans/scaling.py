@@ -10,8 +10,9 @@ from featurecast.operators.split import TRAIN, train_val_split
 from featurecast.plans import players
 from featurecast.plans.baseline import fit_form, with_reversion_parameters
 from featurecast.plans.panel import read_panel
+from featurecast.runtime.concurrency import concurrently
+from featurecast.runtime.scratch import materialize, output_folder
 from featurecast.sources import files, tables
-from featurecast.sources.scratch import materialize, output_folder
 
 VALUE = "current_value"
 
@@ -32,12 +33,16 @@ def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
 def minmax_rescale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map attacking output to a persistence and injury share to a volatility, by their ranges."""
     featured = players.read_featured_players(spark, data_dir)
-    return with_reversion_parameters(featured, fit_form(featured)).select("row_id", "alpha", "volatility")
+    return with_reversion_parameters(featured, fit_form(featured)).select(
+        "row_id", "alpha", "volatility"
+    )
 
 
 def centered_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each player's value trend by how output and injury share differ from the average."""
-    featured = players.read_featured_players(spark, data_dir).select("row_id", *presets.TREND_WEIGHTS)
+    featured = players.read_featured_players(spark, data_dir).select(
+        "row_id", *presets.TREND_WEIGHTS
+    )
     return fitted.centered_score(featured, presets.TREND_WEIGHTS, "trend")
 
 
@@ -49,7 +54,7 @@ def winsorize(spark: SparkSession, data_dir: str, rank_error: float = 0) -> Data
 
 
 def winsorize_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clip the form channels of the panel to sketched limits, within 0.025% of their true rank."""
+    """Clip the form channels of the panel in fewer scans, to limits within 0.025% in rank."""
     return winsorize(spark, data_dir, rank_error=0.00025)
 
 
@@ -62,10 +67,14 @@ def median_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     return fitted.median_scale(panel, VALUE, ["scaled_value"], stats)
 
 
-def impute_and_scale_approx(spark: SparkSession, data_dir: str, rank_error: float = 0.0005) -> DataFrame:
-    """Fill and scale the value of every snapshot, using sketched medians."""
+def impute_and_scale_approx(
+    spark: SparkSession, data_dir: str, rank_error: float = 0.0005
+) -> DataFrame:
+    """Fill and scale the value of every snapshot, using medians within 0.05% of their true rank."""
     snapshots = tables.read_table(spark, data_dir, tables.SNAPSHOTS)
-    values = materialize(snapshots.selectExpr("snapshot_id", f"{finite_or(VALUE)} AS {VALUE}").distinct())
+    values = materialize(
+        snapshots.selectExpr("snapshot_id", f"{finite_or(VALUE)} AS {VALUE}").distinct()
+    )
     stats = _fit_value(values, rank_error)
     marked = values.selectExpr(
         "snapshot_id",
@@ -77,7 +86,9 @@ def impute_and_scale_approx(spark: SparkSession, data_dir: str, rank_error: floa
     return _as_scaled_value(marked, stats)
 
 
-def fit_apply_transforms(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fit_apply_transforms(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Fit statistics on the player table, save them, and apply the saved ones to the updates.
 
     New rows are thus prepared exactly like the old and never influence the statistics. Writes
@@ -89,27 +100,41 @@ def fit_apply_transforms(spark: SparkSession, data_dir: str, output_dir: str | N
 
     stats = files.read_json(spark, path)
     updates = players.clean_updates(tables.read_table(spark, data_dir, tables.UPDATES))
-    prepared = _as_scaled_value(with_reversion_parameters(players.with_features(updates), stats), stats)
+    prepared = _as_scaled_value(
+        with_reversion_parameters(players.with_features(updates), stats), stats
+    )
     return prepared.select("update_id", "scaled_value", "alpha", "volatility", "trend")
 
 
 def train_only_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale and clip the panel with statistics of training players only, so nothing leaks."""
-    panel = train_val_split(materialize(read_panel(spark, data_dir, presets.MODEL_CHANNELS)), "player")
+    panel = train_val_split(
+        materialize(read_panel(spark, data_dir, presets.MODEL_CHANNELS)), "player"
+    )
     train = panel.where(f"split = '{TRAIN}'")
-    stats = fitted.fit_scale(train, "value") | fitted.fit_limits(train, presets.FORM_CHANNELS)
+    scale, limits = concurrently(
+        spark,
+        lambda: fitted.fit_scale(train, "value"),
+        lambda: fitted.fit_limits(train, presets.FORM_CHANNELS),
+    )
     return (
-        panel.selectExpr("player", "step", "split", "value", "value AS scaled_value", *presets.FORM_CHANNELS)
-        .transform(fitted.median_scale, "value", ["scaled_value"], stats)
-        .transform(fitted.winsorize, presets.FORM_CHANNELS, stats)
+        panel.selectExpr(
+            "player", "step", "split", "value", "value AS scaled_value", *presets.FORM_CHANNELS
+        )
+        .transform(fitted.median_scale, "value", ["scaled_value"], scale)
+        .transform(fitted.winsorize, presets.FORM_CHANNELS, limits)
     )
 
 
 def _fit_value(df: DataFrame, rank_error: float = 0) -> fitted.Statistics:
     """The median and the scale of the finite market values."""
     finite = clean.replace_non_finite(df, [VALUE], fill=None)
-    medians = fitted.fit_medians(finite, [VALUE], rank_error)
-    return medians | fitted.fit_scale(finite, VALUE, rank_error=rank_error)
+    medians, scale = concurrently(
+        df.sparkSession,
+        lambda: fitted.fit_medians(finite, [VALUE], rank_error),
+        lambda: fitted.fit_scale(finite, VALUE, rank_error=rank_error),
+    )
+    return medians | scale
 
 
 def _as_scaled_value(df: DataFrame, stats: fitted.Statistics) -> DataFrame:

@@ -5,7 +5,6 @@ However many models a job fits, it scans the samples once to fit them all.
 
 import math
 from collections.abc import Mapping
-from dataclasses import replace
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,8 +26,8 @@ from featurecast.operators.linear_forecaster import (
 )
 from featurecast.plans import panel
 from featurecast.plans.forecasting import MULTIVARIATE, UNIVARIATE
-from featurecast.sources.reports import small_frame
-from featurecast.sources.scratch import materialize
+from featurecast.runtime.frames import small_frame
+from featurecast.runtime.scratch import materialize
 
 LINEAR = ForecasterSpec("linear", ("value",), presets.HORIZON)
 
@@ -103,16 +102,9 @@ def recursive_value_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     series = materialize(panel.read_series(spark, data_dir, ["value"]))
     model = _fit_all(series, UNIVARIATE)
-    on_recent = replace(model, spec=replace(model.spec, channels=["recent"]))
-    step_ahead = f"""transform(array(slice(path, -{presets.HISTORY}, {presets.HISTORY})),
-        recent -> greatest({on_recent.formula()}, 0D))"""
-    path = f"aggregate(sequence(1, {OUTLOOK_MONTHS}), value, (path, month) -> concat(path, {step_ahead}))"
-    return (
-        sequences.newest_histories(series, ["value"])
-        .where(f"{model.n_train} > 0")
-        .selectExpr("*", f"posexplode(slice({path}, -{OUTLOOK_MONTHS}, {OUTLOOK_MONTHS})) AS (ahead, prediction)")
-        .selectExpr("player", "ahead + 1 AS horizon", "step", "prediction")
-    )
+    histories = sequences.newest_histories(series, ["value"]).where(f"{model.n_train} > 0")
+    outlook = model.roll_forward(histories, OUTLOOK_MONTHS)
+    return outlook.select("player", "horizon", "step", "prediction")
 
 
 def channel_ablation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from featurecast import presets
-from featurecast.functions.sql import aggregate, double
+from featurecast.functions.sql import aggregate
 from featurecast.operators import clean, fitted, sequences
 from featurecast.operators.split import Split, fit_split
 from featurecast.plans import panel, players
+from featurecast.runtime.concurrency import concurrently
+from featurecast.runtime.scratch import materialize, output_folder
 from featurecast.sources import files, tables
-from featurecast.sources.scratch import materialize, output_folder
 
 
 def store_training_set(
@@ -20,28 +21,32 @@ def store_training_set(
 
     Of a repeated player's feature rows, the last by ``order`` counts.
     """
-    stats = fitted.fit_scale(featured, "current_value")
-    scale = double(stats["scale"]["current_value"])
+    spark, form = featured.sparkSession, presets.FORM_CHANNELS
     latest = sequences.sequence_windows(
         panel.panel_of(snapshots, ["value"]), "player", "step", ["value"], latest_only=True
     )
-    samples = materialize(
-        latest.join(players.current_rows(featured, presets.FORM_CHANNELS, order), "player")
-        .where(f"{scale} IS NOT NULL")
-        .transform(fitted.median_scale, "current_value", ["value", "targets"], stats)
-        .transform(sequences.augment_as_histories, "player", presets.FORM_CHANNELS)
+    joined = latest.join(players.current_rows(featured, form, order), "player")
+    samples, scale = concurrently(
+        spark,
+        lambda: materialize(sequences.augment_as_histories(joined, "player", form)),
+        lambda: fitted.fit_scale(featured.selectExpr("current_value AS value"), "value"),
+    )
+    split, limits = concurrently(
+        spark,
+        lambda: fit_split(samples, "player"),
+        lambda: fitted.fit_limits(sequences.unpack_series(samples, form), form),
     )
-    cells = sequences.unpack_series(samples, presets.FORM_CHANNELS)
-    stats |= fitted.fit_limits(cells, presets.FORM_CHANNELS)
     training_set = (
-        fit_split(samples, "player")
-        .assign(samples)
-        .transform(fitted.winsorize, presets.FORM_CHANNELS, stats)
+        split.assign(samples)
+        .selectExpr("*", f"{panel.scale_of(scale)} AS scale")
+        .where("scale IS NOT NULL")
+        .transform(panel.in_scaled_units, scale, ["value", "targets"])
+        .transform(fitted.winsorize, form, limits)
         .transform(sequences.assemble_sequences, presets.MODEL_CHANNELS, "inputs")
-        .selectExpr("player", "step", "split", f"{scale} AS scale", "value AS history", "targets", "inputs")
+        .selectExpr("player", "step", "split", "scale", "value AS history", "targets", "inputs")
     )
     training_set.write.parquet(f"{folder}/training_set", mode="overwrite")
-    files.write_json(featured.sparkSession, f"{folder}/training_set_statistics.json", stats)
+    files.write_json(spark, f"{folder}/training_set_statistics.json", scale | limits)
 
 
 def read_training_set(spark: SparkSession, folder: str) -> tuple[DataFrame, fitted.Statistics]:
@@ -50,7 +55,9 @@ def read_training_set(spark: SparkSession, folder: str) -> tuple[DataFrame, fitt
     return spark.read.parquet(f"{folder}/training_set"), stats
 
 
-def prepare_training_set(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def prepare_training_set(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store one scaled sample per player, the latest, with jittered features and an 80/20 split.
 
     The player table knows only today's form. It is repeated over the 12 steps with Gaussian noise
@@ -58,12 +65,14 @@ def prepare_training_set(spark: SparkSession, data_dir: str, output_dir: str | N
     """
     folder = output_folder(spark, output_dir)
     snapshots = tables.read_table(spark, data_dir, tables.SNAPSHOTS)
-    store_training_set(players.read_featured_players(spark, data_dir), ["row_id"], snapshots, folder)
+    store_training_set(
+        players.read_featured_players(spark, data_dir), ["row_id"], snapshots, folder
+    )
     return read_training_set(spark, folder)[0]
 
 
 def augment_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeat each player row's four form features over 12 steps, with repeatable Gaussian jitter."""
+    """Repeat each row's four form features over 12 steps, with repeatable Gaussian jitter."""
     form = players.read_featured_players(spark, data_dir).select("row_id", *presets.FORM_CHANNELS)
     jittered = sequences.augment_features(form, "row_id", presets.FORM_CHANNELS)
     return jittered.select("row_id", "time_index", *presets.FORM_CHANNELS)
@@ -78,9 +87,10 @@ def train_val_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_val_split_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split known and newly arriving players about 80/20, so that nobody ever changes sides."""
-    known = tables.read_table(spark, data_dir, tables.PLAYERS).selectExpr("player", "false AS is_new")
-    updates = tables.read_table(spark, data_dir, tables.UPDATES).selectExpr("player", "true AS is_new")
-    named = players.identified(known.unionByName(clean.null_markers(updates, ["player"])))
+    known = tables.read_table(spark, data_dir, tables.PLAYERS)
+    updates = clean.null_markers(tables.read_table(spark, data_dir, tables.UPDATES), ["player"])
+    arriving = updates.selectExpr("player", "true AS is_new")
+    named = players.identified(known.selectExpr("player", "false AS is_new").union(arriving))
     return Split("player").assign(aggregate(named, ["player"], {"is_new": "bool_and(is_new)"}))
 
 

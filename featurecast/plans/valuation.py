@@ -11,8 +11,8 @@ from featurecast.operators import clean, fitted, metrics
 from featurecast.operators.least_squares import summarize_rows
 from featurecast.operators.split import TRAIN, VAL, fit_split
 from featurecast.plans.players import read_featured_players
+from featurecast.runtime.scratch import materialize, output_folder
 from featurecast.sources.csv_files import csv_sink
-from featurecast.sources.scratch import materialize, output_folder
 
 # The value ratios are left out, because they are computed from the value to be estimated.
 RAW_INPUTS = ("age", "appearance", "minutes_played", "award")
@@ -29,25 +29,16 @@ RIDGE = 1e-3
 
 
 def estimate_values(featured: DataFrame) -> DataFrame:
-    """Add ``split``, ``label`` and ``prediction`` to player rows that have their features."""
-    rows = with_expressions(featured, {"label": finite_or("current_value")})
+    """The ``split``, ``label`` and ``prediction`` of each player row that has its features."""
+    rows = clean.replace_non_finite(featured, NUMERIC_INPUTS, fill=None).selectExpr(
+        "row_id", f"{finite_or('current_value')} AS label", *NUMERIC_INPUTS, *CATEGORIES
+    )
     rows = fit_split(rows.where("label IS NOT NULL"), "row_id").assign(rows)
     rows = with_expressions(rows, {"split": "if(label IS NULL, 'unlabeled', split)"})
-    rows = clean.replace_non_finite(rows, NUMERIC_INPUTS, fill=None)
-
     limits = fitted.fit_limits(rows.where(f"split = '{TRAIN}'"), NUMERIC_INPUTS)
-    terms = _terms()
-    rows = with_expressions(
-        fitted.winsorize(rows, NUMERIC_INPUTS, limits),
-        {"terms": f"array({', '.join(terms)})", "labels": "array(label)"},
-    )
-    train = rows.where(f"split = '{TRAIN}'")
-    summary = summarize_rows(train, {"terms": len(terms), "labels": 1}, "split").get(TRAIN)
-    if summary is None:
-        return with_expressions(rows, {"prediction": double(0)})
-    intercept, *slopes = summary.regression(["terms"], "labels").solve(RIDGE)[:, 0]
-    estimate = weighted_sum((f"terms[{i}]", slope) for i, slope in enumerate(slopes))
-    return with_expressions(rows, {"prediction": f"greatest({double(intercept)} + {estimate}, 0D)"})
+    rows = materialize(fitted.winsorize(rows, NUMERIC_INPUTS, limits))
+    price = _fit_price(rows.where(f"split = '{TRAIN}'"))
+    return rows.selectExpr("row_id", "split", "label", f"greatest({price}, 0D) AS prediction")
 
 
 def estimate_value_from_features(
@@ -60,12 +51,22 @@ def estimate_value_from_features(
     to ``metrics``.
     """
     estimates = estimate_values(read_featured_players(spark, data_dir))
-    estimates = materialize(estimates.select("row_id", "split", "label", "prediction"))
     scores = metrics.regression_metrics(estimates.where(f"split = '{VAL}'"))
     csv_sink(scores, f"{output_folder(spark, output_dir)}/metrics")
     return estimates
 
 
+def _fit_price(train: DataFrame) -> str:
+    """The fitted regression as a SQL expression; 0 if there is nothing to learn from."""
+    terms = _terms()
+    cells = train.selectExpr(f"array({', '.join(terms)}) AS terms", "array(label) AS label")
+    summary = summarize_rows(cells, {"terms": len(terms), "label": 1}, "'all'").get("all")
+    if summary is None:
+        return double(0)
+    intercept, *slopes = summary.regression(["terms"], "label").solve(RIDGE)[:, 0]
+    return f"{double(intercept)} + {weighted_sum(zip(terms, slopes, strict=True))}"
+
+
 def _terms() -> list[str]:
     """The numbers, flags for missing ones and for categories, and the products that matter."""
     number = {name: f"coalesce({name}, 0D)" for name in NUMERIC_INPUTS}
@@ -75,7 +76,9 @@ def _terms() -> list[str]:
         for name, labels in CATEGORIES.items()
         for label in labels
     ]
-    products = [f"{number[a]} * {number[b]}" for a, b in combinations_with_replacement(COMPOUNDING, 2)]
+    products = [
+        f"{number[a]} * {number[b]}" for a, b in combinations_with_replacement(COMPOUNDING, 2)
+    ]
     return [*number.values(), *gaps, *flags, *products]
 
 

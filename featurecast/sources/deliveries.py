@@ -21,7 +21,7 @@ from featurecast.functions.csv_record import (
 from featurecast.functions.sql import aggregate, quoted, string_list
 from featurecast.functions.text import marker_as_null, normalized_name
 from featurecast.operators.lookup import lookup_join
-from featurecast.sources.scratch import materialize
+from featurecast.runtime.scratch import materialize
 
 UNLISTED = "unlisted"
 MAX_UNLISTED_COLUMNS = 500

@@ -19,6 +19,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isFile()
 
 
+def total_size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def has_files(spark: SparkSession, path: str) -> bool:
     """Whether a folder is there and holds a file."""
     file_system, location = _locate(spark, path)

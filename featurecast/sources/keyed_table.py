@@ -20,11 +20,14 @@ class KeyedTable:
     Spark has marked it finished, so a stopped upsert changes nothing and can be repeated. After
     ``max_changes`` folders of changes, the next upsert writes a new full copy; folders numbered
     below a full copy are then no longer needed. A table has one writer at a time.
+
+    Each file is ordered by the key column ``sort_by``, so that a filter on it skips Parquet pages.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str]
+    sort_by: str | None = None
     max_changes: int = 64
 
     def last_version(self) -> int | None:
@@ -63,7 +66,9 @@ class KeyedTable:
             written = self._replace(self._current(earlier), written).select(*written.columns)
 
         folder = f"{self.path}/{version:012d}-{'full' if is_full else 'changes'}"
-        written.write.parquet(folder, mode="overwrite")
+        ordered = written.sortWithinPartitions(self.sort_by) if self.sort_by else written
+        writer = ordered.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(folder, mode="overwrite")
         stored = self.spark.read.schema(written.schema).parquet(folder)
         return stored.where(f"{VERSION} = {int(version)}").drop(VERSION)
 

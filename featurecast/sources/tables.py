@@ -10,6 +10,8 @@ DELIVERIES = "player_csv"
 UPDATES = "player_updates"
 SNAPSHOTS = "player_snapshots"
 
+ROW_GROUP_BYTES = 128 * 2**20
+
 # A stream may start on an empty folder, so its schema is declared.
 STREAM_SCHEMAS = {
     DELIVERIES: "file_id bigint, line_no bigint, line_text string",
@@ -40,6 +42,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CSV records, spread over all cores for parsing.
+
+    Parsing costs far more than reading. A small table has too few row groups to occupy the cluster
+    and is worth a shuffle; a large one is parsed where it is read.
+    """
+    records = read_table(spark, data_dir, DELIVERIES)
+    cores = spark.sparkContext.defaultParallelism
+    if files.total_size(spark, table_path(data_dir, DELIVERIES)) < cores * ROW_GROUP_BYTES:
+        return records.repartition(cores, "file_id", "line_no")
+    return records
+
+
 def read_table_stream(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

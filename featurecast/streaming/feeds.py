@@ -9,14 +9,18 @@ from featurecast.operators.latest import latest_per_key
 from featurecast.operators.lookup import lookup_join
 from featurecast.plans import players
 from featurecast.plans.ingest import check_player_files
+from featurecast.runtime.concurrency import concurrently
+from featurecast.runtime.scratch import output_folder
 from featurecast.sources import tables
 from featurecast.sources.keyed_table import KeyedTable
-from featurecast.sources.scratch import output_folder
 from featurecast.streaming.runner import catch_up
 
 
 def stream_csv_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Load CSV files as they land, each once, and return the ledger of what each contributed.
 
@@ -30,20 +34,29 @@ def stream_csv_ingest(
     def load(records: DataFrame, batch: int) -> None:
         loaded = ledger.read_before(batch)
         if loaded is not None:
-            marked = lookup_join(records, loaded.select("file_id", "accepted"), "file_id", "line_no")
+            marked = lookup_join(
+                records, loaded.select("file_id", "accepted"), "file_id", "line_no"
+            )
             records = marked.where("accepted IS NULL").drop("accepted")
         delivery = check_player_files(records)
         clean_rows = players.clean_text_records(delivery.rows())
-        clean_rows.write.parquet(f"{folder}/clean/batch={batch}", mode="overwrite")
-        delivery.quarantine().write.parquet(f"{folder}/quarantine/batch={batch}", mode="overwrite")
+        concurrently(
+            spark,
+            lambda: tables.store(clean_rows, f"{folder}/clean/batch={batch}"),
+            lambda: tables.store(delivery.quarantine(), f"{folder}/quarantine/batch={batch}"),
+        )
         ledger.upsert(delivery.ledger(), batch)
 
-    catch_up(tables.read_table_stream(spark, data_dir, tables.DELIVERIES, files_per_batch), folder, load)
+    arrivals = tables.read_table_stream(spark, data_dir, tables.DELIVERIES, files_per_batch)
+    catch_up(arrivals, folder, load)
     return ledger.read()
 
 
 def stream_player_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Clean each arriving update and append its 16 features to ``feature_log``, once per update."""
     folder = output_folder(spark, output_dir)
@@ -58,7 +71,10 @@ def stream_player_features(
 
 
 def stream_current_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep each player's features in ``current_features`` up to date from out-of-order updates.
 
@@ -66,10 +82,11 @@ def stream_current_features(
     time are ignored, and ``n_updates`` counts the others.
     """
     folder = output_folder(spark, output_dir)
-    updates = _clean_feed(spark, data_dir, files_per_batch).where(players.USABLE_UPDATE)
+    updates = _clean_feed(spark, data_dir, files_per_batch)
+    featured = players.with_features(updates.where(players.USABLE_UPDATE))
     shown = ["team", "current_value", *presets.FEATURE_COLUMNS]
     current = latest_per_key(
-        players.with_features(updates), ["player"], players.UPDATE_ORDER, ["update_id", *shown], "n_updates"
+        featured, ["player"], players.UPDATE_ORDER, ["update_id", *shown], "n_updates"
     )
     table = KeyedTable(spark, f"{folder}/current_features", ["player"])
     catch_up(current.selectExpr("player", "update_id", "n_updates", *shown), folder, table.upsert)
@@ -77,9 +94,12 @@ def stream_current_features(
 
 
 def stream_daily_profile(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Watch the update feed: gaps and statistics per figure and day of receipt, in ``daily_profile``."""
+    """Keep the feed's gaps and statistics, per figure and day of receipt, in ``daily_profile``."""
     folder = output_folder(spark, output_dir)
     updates = _clean_feed(spark, data_dir, files_per_batch)
     dated = updates.selectExpr("*", "CAST(received_at AS DATE) AS received_day")
@@ -91,7 +111,9 @@ def stream_daily_profile(
 
 
 def _clean_feed(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
-    return players.clean_updates(tables.read_table_stream(spark, data_dir, tables.UPDATES, files_per_batch))
+    return players.clean_updates(
+        tables.read_table_stream(spark, data_dir, tables.UPDATES, files_per_batch)
+    )
 
 
 JOBS = (stream_csv_ingest, stream_player_features, stream_current_features, stream_daily_profile)

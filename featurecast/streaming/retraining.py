@@ -14,11 +14,11 @@ from featurecast.operators.linear_forecaster import summarize_samples, train_in_
 from featurecast.operators.split import TRAIN, VAL, Split
 from featurecast.plans import panel
 from featurecast.plans.forecasting import STANDARD_MODELS, STANDARD_NAMES
+from featurecast.runtime.frames import small_frame
+from featurecast.runtime.scratch import materialize, output_folder
 from featurecast.sources import files, tables
 from featurecast.sources.keyed_table import KeyedTable
 from featurecast.sources.model_store import load_models, save_models
-from featurecast.sources.reports import small_frame
-from featurecast.sources.scratch import materialize, output_folder
 from featurecast.streaming.snapshots import follow_panel
 
 VERSIONS_SCHEMA = (
@@ -59,7 +59,8 @@ class Trainer:
     def learn(self, quarter: int, additions: Mapping[str, RowSummary]) -> list[tuple]:
         """Take in more samples, train on from the last weights, and publish the next version."""
         for side, summary in additions.items():
-            self.summaries[side] = self.summaries[side] + summary if side in self.summaries else summary
+            earlier = self.summaries.get(side)
+            self.summaries[side] = earlier + summary if earlier else summary
         if TRAIN not in additions:
             return []
         models = [
@@ -83,7 +84,10 @@ class Trainer:
 
 
 def stream_model_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep training the three forecasters, and list each published version with its losses.
 
@@ -94,7 +98,7 @@ def stream_model_refresh(
     have one unit and the validation loss is always on unseen players.
     """
     folder = output_folder(spark, output_dir)
-    learned = KeyedTable(spark, f"{folder}/learned_samples", panel.PANEL_KEYS)
+    learned = panel.monthly_table(spark, f"{folder}/learned_samples")
     versions = KeyedTable(spark, f"{folder}/versions", ["version", "model"])
 
     def retrain(months: DataFrame, changed: DataFrame, batch: int) -> None:
@@ -102,7 +106,9 @@ def stream_model_refresh(
         if not trainer.summaries:
             trainer.stats = fitted.fit_scale(months, "value")
         nearby = panel.months_around(months, changed, panel.SAMPLE_SPAN, panel.SAMPLE_SPAN)
-        series = panel.series_of(panel.in_scaled_units(nearby, trainer.stats), presets.MODEL_CHANNELS)
+        series = panel.series_of(
+            panel.in_scaled_units(nearby, trainer.stats), presets.MODEL_CHANNELS
+        )
         samples = sequences.cut_samples(materialize(series), presets.MODEL_CHANNELS)
         known = learned.read_before(batch)
         if known is not None:

@@ -4,8 +4,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from featurecast.runtime.frames import small_frame
 from featurecast.sources import files
-from featurecast.sources.reports import small_frame
 
 
 def catch_up(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], object]) -> None:

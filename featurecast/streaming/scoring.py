@@ -3,18 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from featurecast import presets
-from featurecast.functions.sql import double
 from featurecast.operators import forecasters, metrics, sequences
 from featurecast.operators.fitted import Statistics
 from featurecast.plans import panel, studies
+from featurecast.runtime.scratch import output_folder
 from featurecast.sources import model_store, tables
 from featurecast.sources.keyed_table import KeyedTable
-from featurecast.sources.scratch import output_folder
 from featurecast.streaming.snapshots import follow_panel
 
 
 def stream_model_scoring(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Forecast three months, in currency units, from each player's newest 12 as they arrive.
 
@@ -42,13 +44,16 @@ def stream_model_scoring(
             "player",
             "ahead + 1 AS horizon",
             "step",
-            f"forecast * {double(stats['scale']['value'])} AS prediction",
+            f"forecast * {panel.scale_of(stats)} AS prediction",
         )
     )
 
 
 def stream_forecast_errors(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Track the one-step error of a saved forecaster by month, in scaled units, as values arrive.
 
@@ -58,7 +63,7 @@ def stream_forecast_errors(
     """
     folder = output_folder(spark, output_dir)
     model, stats = _saved_model(spark, data_dir, folder)
-    scored = KeyedTable(spark, f"{folder}/scored", panel.PANEL_KEYS)
+    scored = panel.monthly_table(spark, f"{folder}/scored")
     errors = KeyedTable(spark, f"{folder}/errors", ["step"])
 
     def rescore(months: DataFrame, changed: DataFrame, batch: int) -> None:

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from featurecast import presets
 from featurecast.operators.mean_reversion import forecast_mean_reversion
 from featurecast.plans import baseline, panel, players
+from featurecast.runtime.scratch import output_folder
 from featurecast.sources import tables
 from featurecast.sources.keyed_table import KeyedTable
-from featurecast.sources.scratch import output_folder
 from featurecast.streaming.runner import catch_up
 
 
@@ -24,7 +24,7 @@ def follow_panel(
     After each batch, ``on_change`` gets the whole panel, the months that the batch touched, and the
     batch's number.
     """
-    table = KeyedTable(snapshots.sparkSession, f"{folder}/panel", panel.PANEL_KEYS)
+    table = panel.monthly_table(snapshots.sparkSession, f"{folder}/panel")
 
     def store(months: DataFrame, batch: int) -> None:
         changed = table.upsert(months, batch)
@@ -36,7 +36,10 @@ def follow_panel(
 
 
 def stream_monthly_panel(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Maintain ``panel``, one row per player and month, through late rows and corrections."""
     snapshots = tables.read_table_stream(spark, data_dir, tables.SNAPSHOTS, files_per_batch)
@@ -45,11 +48,14 @@ def stream_monthly_panel(
 
 
 def stream_sequence_windows(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Store a sample in ``samples`` once its 15 months are known, and revise it when one changes."""
+    """Store a sample in ``samples`` once its 15 months are known; revise it if one changes."""
     folder = output_folder(spark, output_dir)
-    samples = KeyedTable(spark, f"{folder}/samples", panel.PANEL_KEYS)
+    samples = panel.monthly_table(spark, f"{folder}/samples")
 
     def revise(months: DataFrame, changed: DataFrame, batch: int) -> None:
         nearby = panel.months_around(months, changed, panel.SAMPLE_SPAN, panel.SAMPLE_SPAN)
@@ -61,11 +67,15 @@ def stream_sequence_windows(
 
 
 def stream_mean_reversion(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Refresh a player's three-month baseline in ``forecasts`` whenever a newer value is observed.
 
     The first run fits ``parameters`` on the player table; players who are not in it are left out.
+    ``newest_values`` holds the last observation of all players.
     """
     folder = output_folder(spark, output_dir)
     parameters = KeyedTable(spark, f"{folder}/parameters", ["player"])

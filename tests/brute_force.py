@@ -63,4 +63,5 @@ def scores(labels, predictions):
     """n, MAE, RMSE and R²."""
     labels, predictions = np.ravel(labels), np.ravel(predictions)
     error = rmse(labels, predictions)
-    return len(labels), np.abs(predictions - labels).mean(), error, 1 - error**2 / (labels.var() + 1e-9)
+    r2 = 1 - error**2 / (labels.var() + 1e-9)
+    return len(labels), np.abs(predictions - labels).mean(), error, r2

@@ -244,7 +244,9 @@ def awkward_csv():
             "\ufeff" + ",".join(f'"\u00a0{name.title().replace("_", " ")} "' for name in backwards),
             ",".join(str({**ORDINARY, "player": "/p/1 "}[name]) for name in backwards),
         ),
-        *csv_file(3, f"{HEADER},Scout  Notes,a.`b`,Line No,GA P90,,${{env:HOME}}", line() + ",x,y,1,2,3,4"),
+        *csv_file(
+            3, f"{HEADER},Scout  Notes,a.`b`,Line No,GA P90,,${{env:HOME}}", line() + ",x,y,1,2,3,4"
+        ),
         *csv_file(4, ",".join(presets.REQUIRED_COLUMNS), "30,1,2,3,4,5,6,7,8,Winger,9,10,11"),
         *csv_file(5, ",".join(without), line(), "", 'bad"quote'),
         *csv_file(6, ",".join(without) + ", Team", line()),

@@ -3,12 +3,18 @@ from pathlib import Path
 
 import pytest
 
-from featurecast.session import build_session
+from featurecast.runtime.session import build_session
 from tests import builders
+from tests.event_log import EventLog, unscalable_operators
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def event_folder(tmp_path_factory):
+    return tmp_path_factory.mktemp("events")
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory, event_folder):
     session = build_session(
         {
             "spark.master": "local[*]",
@@ -16,6 +22,12 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": str(event_folder),
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false",
+            # Tiny jobs end before the optimizing compiler pays off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             # Far from UTC, so that a job which depends on the session's zone fails.
             "spark.sql.session.timeZone": "Pacific/Auckland",
         }
@@ -25,6 +37,18 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def event_log(spark, event_folder):
+    return EventLog(spark, event_folder)
+
+
+@pytest.fixture(autouse=True)
+def only_plans_that_scale(event_log):
+    """Fail any test during which Spark ran an operator that would not survive large data."""
+    yield
+    assert not unscalable_operators(event_log.read_new())
+
+
 @pytest.fixture(scope="session")
 def data_root():
     return Path(os.environ["TEST_DATA_DIR"])

@@ -3,12 +3,13 @@
 import importlib
 import importlib.util
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 
 from featurecast.catalog import JOBS
-from featurecast.sources.reports import small_frame
+from featurecast.runtime.frames import small_frame
 
 TABLES = ("players", "player_csv", "player_updates", "player_snapshots")
 
@@ -38,7 +39,7 @@ def assert_matches_sql(df, sql, data_dir):
     """Same column names, types and rows, in any row order."""
     actual, expected = df.toArrow(), run_sql(sql, data_dir)
     assert actual.column_names == expected.column_names
-    assert [field.type.id for field in actual.schema] == [field.type.id for field in expected.schema]
+    assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]
     assert_same_rows(_tuples(actual), _tuples(expected))
 
 
@@ -50,6 +51,13 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
         assert _close(left, right, tolerance), f"{left} != {right}"
 
 
+def assert_near_rank(found, values, p, error):
+    """The percentile ``p`` of the values, up to a share ``error`` of their ranks."""
+    assert values.min() <= found <= values.max()
+    assert (values < found).sum() <= (p + error) * len(values) + 1
+    assert (values <= found).sum() >= (p - error) * len(values) - 1
+
+
 def column(df, name):
     """One column's values, in the order of the rows."""
     return [row[name] for row in df.collect()]
@@ -60,6 +68,19 @@ def numbers(spark, values, name="x"):
     return small_frame(spark, [(value,) for value in values], f"{name} double")
 
 
+@contextmanager
+def settings(spark, changes):
+    """Change session settings for a while."""
+    before = {name: spark.conf.get(name) for name in changes}
+    for name, value in changes.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def executed_plan(df):
     """The physical plan as text."""
     return df._jdf.queryExecution().executedPlan().toString()

@@ -2,13 +2,15 @@ import pytest
 
 from featurecast.operators import mean_reversion, metrics
 from featurecast.plans import baseline
-from featurecast.sources.reports import small_frame
+from featurecast.runtime.frames import small_frame
 from tests import builders
 from tests.support import column
 
 
 def scored(spark, labels, predictions):
-    return small_frame(spark, zip(labels, predictions, strict=True), "label double, prediction double")
+    return small_frame(
+        spark, zip(labels, predictions, strict=True), "label double, prediction double"
+    )
 
 
 def test_forecasts_revert_toward_the_level_and_stop_at_zero(spark):

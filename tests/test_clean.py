@@ -4,7 +4,7 @@ import pytest
 
 from featurecast.functions.sql import double, string
 from featurecast.operators import clean
-from featurecast.sources.reports import small_frame
+from featurecast.runtime.frames import small_frame
 from tests.builders import INF, NAN
 from tests.support import column, numbers
 

@@ -2,6 +2,8 @@ import pytest
 
 from featurecast import cli
 from featurecast.catalog import JOBS
+from featurecast.plans.features import read_feature_table
+from tests import builders
 
 
 @pytest.fixture(autouse=True)
@@ -26,6 +28,20 @@ def test_options_reach_the_job_and_the_result_is_saved(spark, awkward_dir, tmp_p
     assert steps.collect() == [(12 * 2021 + 1,)]
 
 
+def test_a_plain_csv_file_becomes_a_feature_table(spark, tmp_path):
+    header = builders.HEADER.title().replace("_", " ")
+    (tmp_path / "export.csv").write_text(f"{header},Agent\n{builders.line(height='N/A')},x\n")
+    cli.main(["features_from_csv", f"{tmp_path}/export.csv", f"{tmp_path}/out"])
+    (row,) = read_feature_table(spark, f"{tmp_path}/out").collect()
+    assert (len(row), row.height, row.agent, row.ga_p90) == (39, None, "x", 0.75)
+
+
+def test_saved_models_forecast_again_without_training(spark, awkward_dir, tmp_path):
+    expected = JOBS["score_saved_models"](spark, awkward_dir, str(tmp_path)).collect()
+    cli.main(["forecast_players", awkward_dir, f"{tmp_path}/models", "--save", f"{tmp_path}/new"])
+    assert sorted(spark.read.parquet(f"{tmp_path}/new").collect()) == sorted(expected)
+
+
 def test_an_option_of_another_job_is_refused(awkward_dir):
     with pytest.raises(SystemExit):
         cli.main(["player_features", awkward_dir, "--months", "2021-02"])

@@ -9,8 +9,8 @@ from hypothesis import strategies as st
 from featurecast.functions import csv_record
 from featurecast.functions.text import MISSING_MARKERS
 from featurecast.plans import ingest
+from featurecast.runtime.frames import small_frame
 from featurecast.sources import csv_files, deliveries
-from featurecast.sources.reports import small_frame
 from tests import builders
 from tests.builders import HEADER, csv_file, line
 

@@ -16,13 +16,17 @@ def read_report(folder):
 
 
 def test_the_stored_models_and_samples_give_the_reported_scores(spark, data_dir, tmp_path):
-    report = {row.model: row for row in end_to_end.end_to_end_run(spark, data_dir, str(tmp_path)).collect()}
+    report = {
+        row.model: row
+        for row in end_to_end.end_to_end_run(spark, data_dir, str(tmp_path)).collect()
+    }
     assert report.keys() == {"univariate", "multivariate", "encdec_seq"}
     assert len(read_report(tmp_path / "profile")) == 22
     assert len(read_report(tmp_path / "manifest")) == 18
 
     feature_rows = run_sql(features_sql.BUILD_FEATURE_TABLE, data_dir).num_rows
-    samples, curves = pd.read_parquet(tmp_path / "training_set"), read_report(tmp_path / "loss_curve")
+    samples = pd.read_parquet(tmp_path / "training_set")
+    curves = read_report(tmp_path / "loss_curve")
     val = samples[samples.split == "val"]
     assert len(val) == len(samples) - len(samples) * 4 // 5
     cells = np.array([np.stack(steps).T.ravel() for steps in val.inputs])

@@ -8,7 +8,7 @@ import pytest
 from featurecast import presets
 from featurecast.operators import derive
 from featurecast.plans import features, players
-from featurecast.sources.reports import small_frame
+from featurecast.runtime.frames import small_frame
 from tests import builders
 from tests.builders import INF, NAN
 from tests.support import column, numbers

@@ -9,13 +9,7 @@ from featurecast.operators import fitted
 from featurecast.plans import history_sql, quality, scaling
 from tests import builders
 from tests.builders import INF, NAN
-from tests.support import column, numbers, run_sql
-
-
-def assert_near_rank(found, values, p, error):
-    assert values.min() <= found <= values.max()
-    assert (values < found).sum() <= (p + error) * len(values) + 1
-    assert (values <= found).sum() >= (p - error) * len(values) - 1
+from tests.support import assert_near_rank, column, numbers, run_sql
 
 
 def by_month(frame):
@@ -59,19 +53,21 @@ def test_statistics_without_data_give_nulls(spark, tmp_path):
     assert saved.keys() == {"median", "scale", "min", "max", "mean"}
 
 
-def test_sketched_quartiles_keep_their_rank_error(spark, any_dir):
+def test_approximate_quartiles_keep_their_rank_error(spark, any_dir):
     snapshots = pd.read_parquet(f"{any_dir}/player_snapshots.parquet")
     rows = quality.describe_numeric_approx(spark, any_dir).collect()
     assert len(rows) == 13
     for row in rows:
         values = snapshots[row.column_name].dropna()
         finite = values[np.isfinite(values)]
-        assert (row.n, row.mean, row.std) == pytest.approx((len(values), finite.mean(), finite.std()))
+        assert (row.n, row.mean, row.std) == pytest.approx(
+            (len(values), finite.mean(), finite.std())
+        )
         for name, p in (("p25", 0.25), ("p50", 0.5), ("p75", 0.75)):
             assert_near_rank(row[name], finite, p, 0.0005)
 
 
-def test_sketched_medians_fill_and_scale_each_snapshot_once(spark, any_dir):
+def test_approximate_medians_fill_and_scale_each_snapshot_once(spark, any_dir):
     snapshots = pd.read_parquet(f"{any_dir}/player_snapshots.parquet")
     values = snapshots.drop_duplicates("snapshot_id").set_index("snapshot_id").current_value
     finite = np.isfinite(values)
@@ -86,7 +82,7 @@ def test_sketched_medians_fill_and_scale_each_snapshot_once(spark, any_dir):
     np.testing.assert_allclose(result.scaled_value, values.where(finite, fill) / scale)
 
 
-def test_sketched_limits_clip_the_panel(spark, any_dir):
+def test_approximate_limits_clip_the_panel(spark, any_dir):
     panel = by_month(run_sql(history_sql.MONTHLY_PANEL, any_dir).to_pandas())
     result = by_month(scaling.winsorize_approx(spark, any_dir).toPandas())
     for name in presets.FORM_CHANNELS:
@@ -105,7 +101,9 @@ def test_only_training_players_shape_the_statistics(spark, any_dir):
 
     train = panel[result.split == "train"]
     assert result.value.equals(panel.value)
-    np.testing.assert_allclose(result.scaled_value, panel.value / train.value.clip(lower=1).median())
+    np.testing.assert_allclose(
+        result.scaled_value, panel.value / train.value.clip(lower=1).median()
+    )
     for name in presets.FORM_CHANNELS:
         limits = train[name].quantile([0.005, 0.995])
         np.testing.assert_allclose(result[name], panel[name].clip(*limits), rtol=1e-12)

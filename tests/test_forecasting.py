@@ -78,7 +78,9 @@ def test_the_comparison_agrees_with_the_single_jobs(spark, results, data_dir, tm
     n_players = results["univariate"].player.nunique()
     shared = (n_players - n_players * 4 // 5, windows(data_dir).scale)
     names = forecasting.STANDARD_NAMES
-    assert_same_rows(again.collect(), [(n, *shared, *side_scores(results[n], "val")) for n in names])
+    assert_same_rows(
+        again.collect(), [(n, *shared, *side_scores(results[n], "val")) for n in names]
+    )
     assert {path.name for path in (tmp_path / "models").iterdir()} == set(names)
 
 
@@ -149,7 +151,9 @@ def test_an_mllib_regression_equals_least_squares(spark, small_dir):
     rows, data = in_order(forecasters.predict(run.models, run.samples)), windows(small_dir)
     train = rows.split == "train"
     weights = least_squares(data.history[train], data.targets[train, 0])
-    np.testing.assert_allclose(rows.prediction, apply(weights, data.history) / data.scale, atol=1e-8)
+    np.testing.assert_allclose(
+        rows.prediction, apply(weights, data.history) / data.scale, atol=1e-8
+    )
     losses = [side_scores(rows, side)[2] ** 2 for side in ("train", "val")]
     assert run.models[0].losses == [pytest.approx(losses)]
 

@@ -36,7 +36,9 @@ def test_a_stopped_merge_can_be_repeated(spark, awkward_dir, tmp_path, version):
 
 def test_rebuilding_one_month_leaves_the_others_alone(spark, tmp_path):
     def backfill(goals, **options):
-        rows = [builders.snapshot(month, "a", month, 1, day=1, goals=goals) for month in (10, 11, 12)]
+        rows = [
+            builders.snapshot(month, "a", month, 1, day=1, goals=goals) for month in (10, 11, 12)
+        ]
         data_dir = builders.write_tables(tmp_path / f"in{goals}", player_snapshots=rows)
         stored = incremental.backfill_feature_history(spark, data_dir, str(tmp_path), **options)
         return sorted((row.step - JANUARY_2021, row.goals_p90) for row in stored.collect())
@@ -55,7 +57,9 @@ def test_a_repeated_refresh_changes_nothing(spark, awkward_dir, tmp_path):
 
 
 @pytest.mark.parametrize("version", [0, 1])
-def test_a_refresh_that_stopped_between_its_writes_can_be_repeated(spark, awkward_dir, tmp_path, version):
+def test_a_refresh_that_stopped_between_its_writes_can_be_repeated(
+    spark, awkward_dir, tmp_path, version
+):
     with stop_after_upsert("panel", version):
         incremental.refresh_training_samples(spark, awkward_dir, str(tmp_path))
     refreshed = incremental.refresh_training_samples(spark, awkward_dir, str(tmp_path))

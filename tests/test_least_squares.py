@@ -3,7 +3,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from featurecast.operators.least_squares import RowSummary, summarize_rows
-from featurecast.sources.reports import small_frame
+from featurecast.runtime.frames import small_frame
 
 
 def summaries(spark, x, y, groups=None):
@@ -61,4 +61,4 @@ def test_ridge_shrinks_slopes_but_not_the_intercept(spark):
 def test_incomplete_rows_are_refused(spark, cells):
     df = small_frame(spark, [([1.0, 2.0],), (cells,)], "x array<double>")
     with pytest.raises(PythonException, match="full arrays of finite numbers"):
-        summarize_rows(df, {"x": 2})
+        summarize_rows(df, {"x": 2}, "'all'")

@@ -2,9 +2,9 @@ import numpy as np
 import pytest
 
 from featurecast.operators import profile, quantiles
-from featurecast.sources.reports import small_frame
+from featurecast.runtime.frames import small_frame
 from tests.builders import INF, NAN
-from tests.support import numbers
+from tests.support import assert_near_rank, numbers
 
 RNG = np.random.default_rng(0)
 SHAPES = {
@@ -29,6 +29,15 @@ def test_order_statistics_equal_a_full_sort(spark, shape):
     assert found.at_rank == {rank: values[rank] for rank in ranks}
 
 
+@pytest.mark.parametrize("shape", SHAPES)
+def test_approximate_percentiles_keep_their_rank_error(spark, shape):
+    values, shares = SHAPES[shape], np.linspace(0, 1, 11)
+    found = quantiles.percentiles(numbers(spark, values.tolist()), ["x"], shares, 0.01)["x"]
+    assert found == sorted(found)
+    for share, value in zip(shares, found, strict=True):
+        assert_near_rank(value, values, share, 0.01)
+
+
 @pytest.mark.parametrize(
     ("values", "expected"),
     [

@@ -6,7 +6,7 @@ import pytest
 from featurecast import presets
 from featurecast.operators import sequences
 from featurecast.plans import features, history_sql, players_sql, training_set
-from featurecast.sources.reports import small_frame
+from featurecast.runtime.frames import small_frame
 from tests import builders
 from tests.support import run_sql
 

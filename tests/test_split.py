@@ -41,7 +41,8 @@ def test_players_are_split_by_their_stripped_key(spark, tmp_path):
     names = ["a", " a\u00a0", "A", "b", "c", "d", "e", "f", "", "\t", None]
     rows = [builders.player(i, player=name) for i, name in enumerate(names)]
     result = training_set.train_val_split(spark, builders.write_tables(tmp_path, players=rows))
-    assert {row.player: row.n_rows for row in result.collect()} == dict.fromkeys("Abcdef", 1) | {"a": 2}
+    counts = {row.player: row.n_rows for row in result.collect()}
+    assert counts == dict.fromkeys("Abcdef", 1) | {"a": 2}
     assert len(training_keys(result, "player")) == 5
 
 

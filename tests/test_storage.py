@@ -4,9 +4,10 @@ from unittest.mock import Mock
 
 import pytest
 
-from featurecast.sources import files, scratch
+from featurecast.runtime import scratch
+from featurecast.runtime.frames import small_frame
+from featurecast.sources import files
 from featurecast.sources.keyed_table import KeyedTable
-from featurecast.sources.reports import small_frame
 
 
 def pairs(spark, rows):
@@ -28,7 +29,9 @@ def test_upserts_behave_like_a_dictionary_across_full_copies(spark, tmp_path):
 def test_a_failed_upsert_changes_nothing_and_can_be_repeated(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["k"])
     table.upsert(pairs(spark, [(1, "old")]))
-    poisoned = spark.range(8).selectExpr("int(id) AS k", "if(id = 7, raise_error('lost'), 'x') AS v")
+    poisoned = spark.range(8).selectExpr(
+        "int(id) AS k", "if(id = 7, raise_error('lost'), 'x') AS v"
+    )
     with pytest.raises(Exception, match="lost"):
         table.upsert(poisoned)
     assert table.read().collect() == [(1, "old")]

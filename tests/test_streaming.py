@@ -14,11 +14,18 @@ from featurecast.streaming import feeds, retraining, scoring
 from tests import builders
 from tests.brute_force import apply, least_squares, rmse, scores, windows
 from tests.faults import stop_after_upsert
-from tests.support import assert_matches_sql, assert_same_rows, column, statements
+from tests.support import assert_matches_sql, assert_same_rows, column, settings, statements
 
 STATEMENTS = statements()
 
 
+@pytest.fixture(autouse=True)
+def two_state_stores(spark):
+    """Every shuffle partition has a state store, which each restart has to open again."""
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
 def scrambled(table):
     """The awkward rows of a table in three overlapping parts. CSV files stay whole."""
     rows = builders.awkward_tables()[table]
@@ -53,7 +60,9 @@ def run_the_hard_way(spark, job, table, stopped_table, folder):
         ("stream_mean_reversion", "player_snapshots", "forecasts"),
     ],
 )
-def test_final_tables_equal_the_batch_result(spark, awkward_dir, tmp_path, name, table, stopped_table):
+def test_final_tables_equal_the_batch_result(
+    spark, awkward_dir, tmp_path, name, table, stopped_table
+):
     result = run_the_hard_way(spark, JOBS[name], table, stopped_table, tmp_path)
     assert_matches_sql(result, STATEMENTS[name], awkward_dir)
 
@@ -61,7 +70,9 @@ def test_final_tables_equal_the_batch_result(spark, awkward_dir, tmp_path, name,
 def test_each_file_is_loaded_once(spark, awkward_dir, tmp_path):
     ledger = run_the_hard_way(spark, feeds.stream_csv_ingest, "player_csv", "ledger", tmp_path)
     assert_matches_sql(ledger, STATEMENTS["stream_csv_ingest"], awkward_dir)
-    clean, refused = (spark.read.parquet(f"{tmp_path}/out/{name}") for name in ("clean", "quarantine"))
+    clean, refused = (
+        spark.read.parquet(f"{tmp_path}/out/{name}") for name in ("clean", "quarantine")
+    )
     clean = clean.select("file_id", "line_no", *presets.PLAYER_COLUMNS)
     assert_matches_sql(clean, ingest_sql.INGEST_PLAYER_CSV, awkward_dir)
     refused = refused.where("line_no <> 1").drop("batch")

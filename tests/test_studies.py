@@ -15,7 +15,9 @@ def test_weights_of_each_horizon(spark, any_dir):
     weights = least_squares(data.history / data.scale, data.targets / data.scale)
     terms = ["intercept", *(f"lag_{lag}" for lag in range(11, -1, -1))]
     expected = [
-        (h + 1, term, weights[i, h], len(data.rows)) for i, term in enumerate(terms) for h in range(3)
+        (h + 1, term, weights[i, h], len(data.rows))
+        for i, term in enumerate(terms)
+        for h in range(3)
     ]
     assert_same_rows(studies.linear_forecast_weights(spark, any_dir).collect(), expected, TOLERANCE)
 

@@ -31,7 +31,9 @@ def test_held_out_prices_beat_the_mean(spark, data_dir, tmp_path):
 
 
 def test_values_are_no_input_and_extremes_stay_ordinary(spark, tmp_path):
-    players = [builders.player(i, award=i % 10, current_value=1e5 * (i % 10 + 1)) for i in range(300)]
+    players = [
+        builders.player(i, award=i % 10, current_value=1e5 * (i % 10 + 1)) for i in range(300)
+    ]
     players.append(builders.player(300, award=3, current_value=None, highest_value=9e9))
     players.append(builders.player(301, award=1e300, goals=-1e300, current_value=None))
     prices = estimates(spark, builders.write_tables(tmp_path, players=players)).prediction
