@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
 from featurecast.catalog import JOBS
@@ -46,6 +47,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the chosen job, and save its result or show the first rows."""
     arguments = vars(build_parser().parse_args(argv))
     job, destination = COMMANDS[arguments.pop("job")], arguments.pop("save")
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("featurecast").setLevel(logging.INFO)
     result = job(build_session(), **arguments)
     if destination:
         result.write.parquet(destination)

@@ -1,11 +1,14 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
+import logging
 import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+logger = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's checkpoint folder, which every executor can reach.
@@ -23,7 +26,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
     """The folder that the caller chose, or else a new one in the shared folder."""
-    return chosen or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
+    folder = chosen or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
+    logger.info("Writing to %s", folder)
+    return folder
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -2,8 +2,10 @@
 
 import json
 import re
+from contextlib import suppress
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -52,12 +54,7 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
         stream.write(json.dumps(content, indent=1).encode())
     finally:
         stream.close()
-
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    options[0] = hadoop.Options.Rename.OVERWRITE
-    context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
-    context.rename(draft, target, options)
+    _move_over(spark, file_system, draft, target)
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
@@ -72,6 +69,18 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
+def _move_over(spark: SparkSession, file_system: Any, draft: Any, target: Any) -> None:
+    """A plain rename fails on HDFS and S3 if the target exists; ``FileContext`` can replace it."""
+    with suppress(Py4JJavaError):
+        if file_system.rename(draft, target):
+            return
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+    context.rename(draft, target, options)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

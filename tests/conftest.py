@@ -6,6 +6,7 @@ import pytest
 from featurecast.runtime.session import build_session
 from tests import builders
 from tests.event_log import EventLog, unscalable_operators
+from tests.faults import stoppable_upserts
 
 
 @pytest.fixture(scope="session")
@@ -49,6 +50,12 @@ def only_plans_that_scale(event_log):
     assert not unscalable_operators(event_log.read_new())
 
 
+@pytest.fixture(scope="module")
+def stop_after():
+    with stoppable_upserts() as stop:
+        yield stop
+
+
 @pytest.fixture(scope="session")
 def data_root():
     return Path(os.environ["TEST_DATA_DIR"])

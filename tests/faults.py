@@ -9,16 +9,22 @@ from featurecast.sources.keyed_table import KeyedTable
 
 
 @contextmanager
-def stop_after_upsert(table_name, version):
-    """Expect the enclosed job to die just after it has written one version of one table."""
-    upsert = KeyedTable.upsert
+def stoppable_upserts():
+    """Gives ``stop_after(path, version)``, under which a job must die just after that upsert."""
+    stops, upsert = {}, KeyedTable.upsert
 
     def upsert_then_fail(table, *args, **kwargs):
         stored = upsert(table, *args, **kwargs)
-        if table.path.endswith(f"/{table_name}") and table.last_version() == version:
+        if table.path in stops and table.last_version() == stops[table.path]:
             raise RuntimeError("injected failure")
         return stored
 
-    with patch.object(KeyedTable, "upsert", upsert_then_fail):
+    @contextmanager
+    def stop_after(path, version):
+        stops[path] = version
         with pytest.raises(Exception, match="injected failure"):
             yield
+        del stops[path]
+
+    with patch.object(KeyedTable, "upsert", upsert_then_fail):
+        yield stop_after

@@ -3,6 +3,7 @@
 import importlib
 import importlib.util
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -68,6 +69,15 @@ def numbers(spark, values, name="x"):
     return small_frame(spark, [(value,) for value in values], f"{name} double")
 
 
+def side_by_side(run, cases):
+    """The finished future of ``run(case)`` for each case.
+
+    A job on a tiny table mostly waits for the scheduler, so many fit into the time of one.
+    """
+    with ThreadPoolExecutor(8) as pool:
+        return {case: pool.submit(run, case) for case in cases}
+
+
 @contextmanager
 def settings(spark, changes):
     """Change session settings for a while."""

@@ -3,6 +3,7 @@
 import pytest
 
 from featurecast.catalog import JOBS
+from tests.support import side_by_side
 
 # Reports that list their columns, scopes, models or epochs even when there is nothing to measure.
 FIXED_SIZES = {
@@ -19,12 +20,20 @@ FIXED_SIZES = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, empty_dir):
+    def run(name):
+        result = JOBS[name](spark, empty_dir)
+        return result.collect(), result.dtypes
+
+    return side_by_side(run, JOBS)
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_no_rows_in_no_figures_out(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
-    rows = result.collect()
+def test_no_rows_in_no_figures_out(results, name):
+    rows, types = results[name].result()
     assert len(rows) == FIXED_SIZES.get(name, 0)
-    for column, kind in result.dtypes:
+    for column, kind in types:
         if kind == "double":
             assert all(row[column] is None for row in rows)
         if kind == "bigint":

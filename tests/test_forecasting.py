@@ -8,7 +8,7 @@ from featurecast.plans import forecasting
 from featurecast.sources import model_store
 from tests import builders
 from tests.brute_force import apply, least_squares, rmse, scores, windows
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, side_by_side
 
 JOBS = {
     "univariate": forecasting.forecast_univariate,
@@ -35,7 +35,8 @@ def outputs(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def results(spark, data_dir, outputs):
-    return {name: in_order(job(spark, data_dir, str(outputs / name))) for name, job in JOBS.items()}
+    runs = side_by_side(lambda name: JOBS[name](spark, data_dir, str(outputs / name)), JOBS)
+    return {name: in_order(run.result()) for name, run in runs.items()}
 
 
 @pytest.mark.parametrize("name", JOBS)

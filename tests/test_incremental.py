@@ -5,7 +5,6 @@ import pytest
 from featurecast.plans import history_sql, incremental, incremental_sql
 from tests import builders
 from tests.builders import JANUARY_2021
-from tests.faults import stop_after_upsert
 from tests.support import assert_matches_sql, column
 
 ALL_SAMPLES = f"SELECT * EXCLUDE (is_latest) FROM ({history_sql.SEQUENCE_WINDOWS})"
@@ -27,8 +26,8 @@ def test_updates_merge_in_any_batches_and_any_number_of_times(spark, awkward_dir
 
 
 @pytest.mark.parametrize("version", [0, 1])
-def test_a_stopped_merge_can_be_repeated(spark, awkward_dir, tmp_path, version):
-    with stop_after_upsert("current_features", version):
+def test_a_stopped_merge_can_be_repeated(spark, awkward_dir, tmp_path, stop_after, version):
+    with stop_after(f"{tmp_path}/current_features", version):
         incremental.upsert_feature_table(spark, awkward_dir, str(tmp_path))
     merged = incremental.upsert_feature_table(spark, awkward_dir, str(tmp_path))
     assert_matches_sql(merged, incremental_sql.UPSERT_FEATURE_TABLE, awkward_dir)
@@ -58,9 +57,9 @@ def test_a_repeated_refresh_changes_nothing(spark, awkward_dir, tmp_path):
 
 @pytest.mark.parametrize("version", [0, 1])
 def test_a_refresh_that_stopped_between_its_writes_can_be_repeated(
-    spark, awkward_dir, tmp_path, version
+    spark, awkward_dir, tmp_path, stop_after, version
 ):
-    with stop_after_upsert("panel", version):
+    with stop_after(f"{tmp_path}/panel", version):
         incremental.refresh_training_samples(spark, awkward_dir, str(tmp_path))
     refreshed = incremental.refresh_training_samples(spark, awkward_dir, str(tmp_path))
     assert_matches_sql(refreshed, incremental_sql.REFRESH_TRAINING_SAMPLES, awkward_dir)

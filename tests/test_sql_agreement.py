@@ -3,16 +3,21 @@
 import pytest
 
 from featurecast.catalog import JOBS
-from tests.support import assert_matches_sql, statements
+from tests.support import assert_matches_sql, side_by_side, statements
 
 STATEMENTS = statements()
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_data(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), STATEMENTS[name], data_dir)
+@pytest.fixture(scope="module", params=["data_dir", "awkward_dir"])
+def comparisons(spark, request):
+    folder = request.getfixturevalue(request.param)
+
+    def compare(name):
+        assert_matches_sql(JOBS[name](spark, folder), STATEMENTS[name], folder)
+
+    return side_by_side(compare, STATEMENTS)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_rows(spark, awkward_dir, name):
-    assert_matches_sql(JOBS[name](spark, awkward_dir), STATEMENTS[name], awkward_dir)
+def test_spark_and_duckdb_agree(comparisons, name):
+    comparisons[name].result()

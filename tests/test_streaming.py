@@ -13,13 +13,31 @@ from featurecast.sources import model_store
 from featurecast.streaming import feeds, retraining, scoring
 from tests import builders
 from tests.brute_force import apply, least_squares, rmse, scores, windows
-from tests.faults import stop_after_upsert
-from tests.support import assert_matches_sql, assert_same_rows, column, settings, statements
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    column,
+    settings,
+    side_by_side,
+    statements,
+)
 
 STATEMENTS = statements()
 
+# For each stream, the table that it reads and the one after whose upsert it is made to fail.
+INTERRUPTIONS = {
+    "stream_csv_ingest": ("player_csv", "ledger"),
+    "stream_current_features": ("player_updates", "current_features"),
+    "stream_daily_profile": ("player_updates", "daily_profile"),
+    "stream_monthly_panel": ("player_snapshots", "panel"),
+    "stream_sequence_windows": ("player_snapshots", "panel"),
+    "stream_mean_reversion": ("player_snapshots", "forecasts"),
+    "stream_model_scoring": ("player_snapshots", "panel"),
+    "stream_forecast_errors": ("player_snapshots", "scored"),
+}
+
 
-@pytest.fixture(autouse=True)
+@pytest.fixture(scope="module", autouse=True)
 def two_state_stores(spark):
     """Every shuffle partition has a state store, which each restart has to open again."""
     with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
@@ -37,42 +55,37 @@ def scrambled(table):
     return [rows[: 8 * tenth], rows[7 * tenth : 9 * tenth], rows[9 * tenth :] + rows[:3]]
 
 
-def run_the_hard_way(spark, job, table, stopped_table, folder):
-    """Land two files, die in the second batch, land a third file and resume."""
-    data_dir, output_dir = str(folder / "in"), str(folder / "out")
-    first, second, third = scrambled(table)
-    builders.land(data_dir, "players", builders.awkward_players())
-    builders.land(data_dir, table, first)
-    builders.land(data_dir, table, second)
-    with stop_after_upsert(stopped_table, 1):
-        job(spark, data_dir, output_dir, files_per_batch=1)
-    builders.land(data_dir, table, third)
-    return job(spark, data_dir, output_dir, files_per_batch=1)
-
-
-@pytest.mark.parametrize(
-    ("name", "table", "stopped_table"),
-    [
-        ("stream_current_features", "player_updates", "current_features"),
-        ("stream_daily_profile", "player_updates", "daily_profile"),
-        ("stream_monthly_panel", "player_snapshots", "panel"),
-        ("stream_sequence_windows", "player_snapshots", "panel"),
-        ("stream_mean_reversion", "player_snapshots", "forecasts"),
-    ],
-)
-def test_final_tables_equal_the_batch_result(
-    spark, awkward_dir, tmp_path, name, table, stopped_table
-):
-    result = run_the_hard_way(spark, JOBS[name], table, stopped_table, tmp_path)
+@pytest.fixture(scope="module")
+def resumed(spark, awkward_dir, tmp_path_factory, stop_after):
+    """Each stream's result and output folder after it died in its second batch and went on."""
+    root = tmp_path_factory.mktemp("streams")
+    model, stats = studies.fit_on_all_samples(spark, awkward_dir)
+
+    def run(name):
+        table, stopped_table = INTERRUPTIONS[name]
+        data_dir, output_dir = f"{root}/{name}/in", f"{root}/{name}/out"
+        model_store.save_models(spark, f"{output_dir}/models", [model], stats)
+        first, second, third = scrambled(table)
+        builders.land(data_dir, "players", builders.awkward_players())
+        builders.land(data_dir, table, first)
+        builders.land(data_dir, table, second)
+        with stop_after(f"{output_dir}/{stopped_table}", 1):
+            JOBS[name](spark, data_dir, output_dir, files_per_batch=1)
+        builders.land(data_dir, table, third)
+        return JOBS[name](spark, data_dir, output_dir, files_per_batch=1), output_dir
+
+    return side_by_side(run, INTERRUPTIONS)
+
+
+@pytest.mark.parametrize("name", [name for name in INTERRUPTIONS if name in STATEMENTS])
+def test_final_tables_equal_the_batch_result(resumed, awkward_dir, name):
+    result, _ = resumed[name].result()
     assert_matches_sql(result, STATEMENTS[name], awkward_dir)
 
 
-def test_each_file_is_loaded_once(spark, awkward_dir, tmp_path):
-    ledger = run_the_hard_way(spark, feeds.stream_csv_ingest, "player_csv", "ledger", tmp_path)
-    assert_matches_sql(ledger, STATEMENTS["stream_csv_ingest"], awkward_dir)
-    clean, refused = (
-        spark.read.parquet(f"{tmp_path}/out/{name}") for name in ("clean", "quarantine")
-    )
+def test_each_file_is_loaded_once(spark, resumed, awkward_dir):
+    _, folder = resumed["stream_csv_ingest"].result()
+    clean, refused = (spark.read.parquet(f"{folder}/{name}") for name in ("clean", "quarantine"))
     clean = clean.select("file_id", "line_no", *presets.PLAYER_COLUMNS)
     assert_matches_sql(clean, ingest_sql.INGEST_PLAYER_CSV, awkward_dir)
     refused = refused.where("line_no <> 1").drop("batch")
@@ -124,10 +137,8 @@ def test_scoring_fits_a_model_if_none_is_saved(spark, data_dir, job, expected):
 
 
 @pytest.mark.parametrize(("job", "expected"), SCORING_JOBS)
-def test_a_saved_model_scores_the_final_values(spark, awkward_dir, tmp_path, job, expected):
-    model, stats = studies.fit_on_all_samples(spark, awkward_dir)
-    model_store.save_models(spark, f"{tmp_path}/out/models", [model], stats)
-    result = run_the_hard_way(spark, job, "player_snapshots", "panel", tmp_path)
+def test_a_saved_model_scores_the_final_values(resumed, awkward_dir, job, expected):
+    result, _ = resumed[job.__name__].result()
     assert_same_rows(result.collect(), expected(awkward_dir), 1e-7)
 
 
@@ -142,13 +153,13 @@ def test_a_gap_withdraws_a_forecast_until_it_is_closed(spark, tmp_path):
     assert scored_months(builders.snapshot(101, "/p/0", 24, 5e5)) == {"/p/0": 25, "/p/1": 23}
 
 
-def test_retraining_learns_each_sample_once_and_publishes_true_losses(spark, tmp_path):
+def test_retraining_learns_each_sample_once_and_publishes_true_losses(spark, tmp_path, stop_after):
     rows = builders.histories(60, next_value=lambda value, _, rng: value / 2 + rng.gauss(5e5, 5e4))
     rows.sort(key=lambda row: row["observed_at"])
     for part in (rows[:500], rows[500:1150], rows[1000:]):
         builders.land(tmp_path, "player_snapshots", part)
     data_dir, output_dir = str(tmp_path), f"{tmp_path}/out"
-    with stop_after_upsert("learned_samples", 1):
+    with stop_after(f"{output_dir}/learned_samples", 1):
         retraining.stream_model_refresh(spark, data_dir, output_dir, files_per_batch=1)
     versions = retraining.stream_model_refresh(spark, data_dir, output_dir, files_per_batch=1)
 
