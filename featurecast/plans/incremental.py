@@ -11,16 +11,17 @@ from featurecast.operators.latest import latest_per_key, without_copies
 from featurecast.plans import panel, players
 from featurecast.runtime.concurrency import concurrently
 from featurecast.runtime.scratch import materialize, output_folder
-from featurecast.sources import tables
+from featurecast.sources import files, tables
 from featurecast.sources.keyed_table import VERSION, KeyedTable
 
-_FIGURES = [name for name in presets.PLAYER_COLUMNS if name != "player"]
+_DETAILS = [name for name in presets.PLAYER_COLUMNS if name != "player"]
+_KEYS = list(panel.PANEL_KEYS)
 _PANEL_COLUMNS = [*panel.SNAPSHOT_ORDER, "value"]
 
 
 def start_feature_table(table: KeyedTable, player_rows: DataFrame) -> None:
     """Store the row of each player that was loaded last, with its features."""
-    current = players.current_rows(players.clean_players(player_rows), _FIGURES).selectExpr(
+    current = players.current_rows(players.clean_players(player_rows), _DETAILS).selectExpr(
         "*",
         "'kept' AS outcome",
         "CAST(NULL AS TIMESTAMP_NTZ) AS updated_at",
@@ -36,7 +37,7 @@ def merge_updates(table: KeyedTable, updates: DataFrame) -> None:
     """
     order = players.UPDATE_ORDER
     newest = latest_per_key(
-        updates.where(players.USABLE_UPDATE), ["player"], order, [*_FIGURES, *order]
+        updates.where(players.USABLE_UPDATE), ["player"], order, [*_DETAILS, *order]
     )
     stored = table.read().selectExpr(
         "player", "outcome AS stored_outcome", "struct(updated_at, update_id) AS stored_order"
@@ -46,7 +47,7 @@ def merge_updates(table: KeyedTable, updates: DataFrame) -> None:
         .where("stored_order.update_id IS NULL OR struct(updated_at, update_id) > stored_order")
         .selectExpr(
             "player",
-            *_FIGURES,
+            *_DETAILS,
             "if(stored_outcome IN ('kept', 'updated'), 'updated', 'inserted') AS outcome",
             *order,
         )
@@ -97,6 +98,7 @@ def backfill_feature_history(
         "snapshot_id", "player", "step", *presets.FEATURE_COLUMNS
     )
     path = f"{output_folder(spark, output_dir)}/feature_history"
+    files.require_replaceable(spark, path)
     # Rebalancing gives each month few files, yet splits a month that is too large for one task.
     history.hint("rebalance", "step").write.option(
         "partitionOverwriteMode", "dynamic" if months else "static"
@@ -123,29 +125,26 @@ class SampleStore:
         Samples are cut again only around the months that arrived, whether or not those changed the
         panel, so a refresh that stopped between its two writes can simply be repeated.
         """
-        keys = list(panel.PANEL_KEYS)
         arrived = materialize(panel.panel_of(arrivals, _PANEL_COLUMNS))
-        known = self.months.read().selectExpr(*keys, "struct(observed_at, snapshot_id) AS known")
-        self.months.upsert(
-            arrived.join(known, keys, "left")
-            .where("known IS NULL OR struct(observed_at, snapshot_id) > known")
-            .drop("known")
-        )
-
-        nearby = panel.months_around(
-            self.months.read(), arrived, panel.SAMPLE_SPAN, panel.SAMPLE_SPAN
-        )
-        old = self.samples.read().selectExpr(*keys, "concat(history, targets) AS old")
-        self.samples.upsert(
-            panel.value_samples(nearby)
-            .join(old, keys, "left")
-            .where("old IS NULL OR old <> concat(history, targets)")
-            .selectExpr(
-                *keys, "history", "targets", "if(old IS NULL, 'inserted', 'updated') AS outcome"
-            )
-        )
+        near = panel.near_steps_of(arrived)
+        self._merge_months(arrived, near)
+        self._merge_samples(arrived, near)
         outcome = f"if({VERSION} = {self.samples.last_version()}, outcome, 'unchanged') AS outcome"
-        return self.samples.read_with_versions().selectExpr(*keys, outcome, "history", "targets")
+        return self.samples.read_with_versions().selectExpr(*_KEYS, outcome, "history", "targets")
+
+    def _merge_months(self, arrived: DataFrame, near: str) -> None:
+        order = "struct(observed_at, snapshot_id)"
+        known = self.months.read().where(near).selectExpr(*_KEYS, f"{order} AS known")
+        newer = arrived.join(known, _KEYS, "left").where(f"known IS NULL OR {order} > known")
+        self.months.upsert(newer.drop("known"))
+
+    def _merge_samples(self, arrived: DataFrame, near: str) -> None:
+        span, values = panel.SAMPLE_SPAN, "concat(history, targets)"
+        recut = panel.value_samples(panel.months_around(self.months.read(), arrived, span, span))
+        old = self.samples.read().where(near).selectExpr(*_KEYS, f"{values} AS old")
+        changed = recut.join(old, _KEYS, "left").where(f"old IS NULL OR old <> {values}")
+        outcome = "if(old IS NULL, 'inserted', 'updated') AS outcome"
+        self.samples.upsert(changed.selectExpr(*_KEYS, "history", "targets", outcome))
 
 
 def refresh_training_samples(

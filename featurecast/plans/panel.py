@@ -87,6 +87,12 @@ def step_range(df: DataFrame) -> tuple[int, int]:
     return first, last
 
 
+def near_steps_of(changed: DataFrame) -> str:
+    """A constant filter for the steps that can share a sample with any of the changed months."""
+    first, last = step_range(changed)
+    return f"step BETWEEN {first - SAMPLE_SPAN} AND {last + SAMPLE_SPAN}"
+
+
 def months_around(
     panel: DataFrame, changed: DataFrame, before: int, after: int | None
 ) -> DataFrame:

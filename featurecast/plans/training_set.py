@@ -45,7 +45,7 @@ def store_training_set(
         .transform(sequences.assemble_sequences, presets.MODEL_CHANNELS, "inputs")
         .selectExpr("player", "step", "split", "scale", "value AS history", "targets", "inputs")
     )
-    training_set.write.parquet(f"{folder}/training_set", mode="overwrite")
+    tables.store(training_set, f"{folder}/training_set")
     files.write_json(spark, f"{folder}/training_set_statistics.json", scale | limits)
 
 

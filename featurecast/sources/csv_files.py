@@ -5,6 +5,7 @@ from pyspark.sql.types import DoubleType, FloatType, StringType, StructType
 
 from featurecast.functions.sql import with_expressions
 from featurecast.functions.text import marker_as_null
+from featurecast.sources import files
 
 # Quoted line breaks keep Spark from splitting a CSV file, so no written file grows beyond this.
 ROWS_PER_FILE = 1_000_000
@@ -12,6 +13,7 @@ ROWS_PER_FILE = 1_000_000
 
 def csv_sink(df: DataFrame, path: str) -> None:
     """Write a folder of CSV files, replacing earlier output. Null and NaN become empty fields."""
+    files.require_replaceable(df.sparkSession, path)
     numbered = _with_numbered_columns(df)
     floats = _columns_of_type(numbered, DoubleType, FloatType)
     rows = with_expressions(numbered, {name: f"if(isnan({name}), NULL, {name})" for name in floats})

@@ -40,6 +40,16 @@ def finished_folders(spark: SparkSession, path: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in found)
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise an error unless the path is free or holds nothing but a Spark job's output."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return
+    _, output = _locate(spark, escape_glob(path) + "/{part-*,*=*,_*,.*.crc,.spark-staging-*}")
+    if len(file_system.listStatus(location)) > len(file_system.globStatus(output) or []):
+        raise FileExistsError(f"Refusing to replace {path}: it holds more than Spark output")
+
+
 def escape_glob(path: str) -> str:
     """A pattern that matches the path and nothing else."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

@@ -11,6 +11,7 @@ UPDATES = "player_updates"
 SNAPSHOTS = "player_snapshots"
 
 ROW_GROUP_BYTES = 128 * 2**20
+BATCH_BYTES_PER_CORE = 4 * ROW_GROUP_BYTES
 
 # A stream may start on an empty folder, so its schema is declared.
 STREAM_SCHEMAS = {
@@ -58,10 +59,17 @@ def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_table_stream(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A table as a stream of its files, oldest first; by default a batch takes all that are new."""
+    """A table as a stream of its files, oldest first.
+
+    By default a backlog is cut into batches that suit the size of the cluster. Deliveries are not,
+    because the records of one CSV file have to stay together.
+    """
     reader = spark.readStream.schema(STREAM_SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    elif name != DELIVERIES:
+        cores = spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
     path = table_path(data_dir, name)
     if files.is_file(spark, path):
         # The file source takes a folder or a pattern, but not the plain name of one file.
@@ -71,6 +79,7 @@ def read_table_stream(
 
 def store(df: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table in place of an earlier one, and return it as stored."""
+    files.require_replaceable(df.sparkSession, path)
     df.write.parquet(path, mode="overwrite")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -64,7 +64,7 @@ def stream_player_features(
     entries = featured.selectExpr("update_id", "player", *presets.FEATURE_COLUMNS)
 
     def append(rows: DataFrame, batch: int) -> None:
-        rows.write.parquet(f"{folder}/feature_log/batch={batch}", mode="overwrite")
+        tables.store(rows, f"{folder}/feature_log/batch={batch}")
 
     catch_up(entries, folder, append)
     return spark.read.schema(entries.schema).parquet(f"{folder}/feature_log").drop("batch")

@@ -112,6 +112,7 @@ def stream_model_refresh(
         samples = sequences.cut_samples(materialize(series), presets.MODEL_CHANNELS)
         known = learned.read_before(batch)
         if known is not None:
+            known = known.where(panel.near_steps_of(changed))
             samples = samples.join(known, list(panel.PANEL_KEYS), "left_anti")
 
         published = []

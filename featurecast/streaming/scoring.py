@@ -30,23 +30,17 @@ def stream_model_scoring(
     def rescore(months: DataFrame, changed: DataFrame, batch: int) -> None:
         recent = panel.months_around(months, changed, presets.HISTORY - 1, after=None)
         series = panel.series_of(panel.in_scaled_units(recent, stats), ["value"])
-        scored = model.with_forecasts(sequences.newest_histories(series, ["value"]), "scaled")
-        touched = changed.select("player").distinct()
-        forecasts.upsert(touched.join(scored.drop("value"), "player", "left"), batch)
+        histories = sequences.newest_histories(series, ["value"]).where(f"{model.n_train} > 0")
+        scored = model.with_forecasts(histories, "scaled").selectExpr(
+            "player", "step", f"transform(scaled, x -> x * {panel.scale_of(stats)}) AS predictions"
+        )
+        # A touched player who cannot be scored is stored with null predictions.
+        forecasts.upsert(changed.select("player").distinct().join(scored, "player", "left"), batch)
 
     snapshots = tables.read_table_stream(spark, data_dir, tables.SNAPSHOTS, files_per_batch)
     follow_panel(snapshots, folder, ["value"], rescore)
-    return (
-        forecasts.read()
-        .where(f"{model.n_train} > 0")
-        .selectExpr("*", "posexplode(scaled) AS (ahead, forecast)")
-        .selectExpr(
-            "player",
-            "ahead + 1 AS horizon",
-            "step",
-            f"forecast * {panel.scale_of(stats)} AS prediction",
-        )
-    )
+    rows = forecasts.read().selectExpr("*", "posexplode(predictions) AS (ahead, prediction)")
+    return rows.selectExpr("player", "ahead + 1 AS horizon", "step", "prediction")
 
 
 def stream_forecast_errors(

@@ -6,7 +6,7 @@ import pytest
 
 from featurecast.runtime import scratch
 from featurecast.runtime.frames import small_frame
-from featurecast.sources import files
+from featurecast.sources import csv_files, files, tables
 from featurecast.sources.keyed_table import KeyedTable
 
 
@@ -53,6 +53,18 @@ def test_json_files_are_replaced_whole(spark, tmp_path):
     assert files.read_json(spark, path) == {"é": [0.1, None]}
 
 
+@pytest.mark.parametrize("write", [csv_files.csv_sink, tables.store])
+def test_only_earlier_output_is_ever_replaced(spark, tmp_path, write):
+    notes = tmp_path / "out" / "notes.txt"
+    for _ in range(2):
+        write(spark.range(3), str(notes.parent))
+    notes.write_text("keep")
+    for path in (notes, notes.parent, tmp_path):
+        with pytest.raises(FileExistsError):
+            write(spark.range(3), str(path))
+    assert notes.read_text() == "keep"
+
+
 def session_on(master, settings):
     context = Mock(master=master, **{"getCheckpointDir.return_value": None})
     return SimpleNamespace(sparkContext=context, conf=settings)
