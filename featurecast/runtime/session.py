@@ -16,6 +16,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Lets Spark drop a checkpoint of its own once no DataFrame uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
