@@ -18,8 +18,8 @@ class KeyedTable:
 
     An upsert writes only its own rows, to a new numbered folder. Readers ignore a folder until
     Spark has marked it finished, so a stopped upsert changes nothing and can be repeated. After
-    ``max_changes`` folders of changes, the next upsert writes a new full copy; folders numbered
-    below a full copy are then no longer needed. A table has one writer at a time.
+    ``max_changes`` folders of changes, the next upsert also writes a new full copy; folders
+    numbered below it are then no longer needed. A table has one writer at a time.
 
     Each file is ordered by the key column ``sort_by``, so that a filter on it skips Parquet pages.
     """
@@ -54,23 +54,28 @@ class KeyedTable:
         """Insert or replace ``rows``, which hold each key once, and return them as stored.
 
         A stream passes its batch number as ``version``, so that a replayed batch replaces its
-        first attempt.
+        first attempt. ``rows`` are computed exactly once.
         """
+        last = self.last_version()
         if version is None:
-            last = self.last_version()
             version = 0 if last is None else last + 1
-        earlier = self._folders(before=version)
-        written = rows.withColumn(VERSION, F.expr(f"{int(version)}L"))
-        is_full = not earlier or len(earlier) > self.max_changes
-        if earlier and is_full:
-            written = self._replace(self._current(earlier), written).select(*written.columns)
+        elif last is not None and version < last:
+            raise ValueError(f"{self.path} is already at version {last}; cannot write {version}")
 
-        folder = f"{self.path}/{version:012d}-{'full' if is_full else 'changes'}"
-        ordered = written.sortWithinPartitions(self.sort_by) if self.sort_by else written
+        earlier = self._folders(before=version)
+        name, full_name = f"{version:012d}-changes", f"{version:012d}-full"
+        numbered = rows.withColumn(VERSION, F.expr(f"{int(version)}L"))
+        stored = self._write(numbered, name if earlier else full_name)
+        if len(earlier) > self.max_changes:
+            self._write(self._current([*earlier, name]), full_name)
+        return stored.drop(VERSION)
+
+    def _write(self, rows: DataFrame, folder_name: str) -> DataFrame:
+        path = f"{self.path}/{folder_name}"
+        ordered = rows.sortWithinPartitions(self.sort_by) if self.sort_by else rows
         writer = ordered.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(folder, mode="overwrite")
-        stored = self.spark.read.schema(written.schema).parquet(folder)
-        return stored.where(f"{VERSION} = {int(version)}").drop(VERSION)
+        writer.parquet(path, mode="overwrite")
+        return self.spark.read.schema(rows.schema).parquet(path)
 
     def _folders(self, before: int | None = None) -> list[str]:
         """The newest full copy and the changes after it, oldest first."""
@@ -88,10 +93,8 @@ class KeyedTable:
         changes = self.spark.read.schema(full.schema).parquet(*change_paths)
         if len(change_paths) > 1:
             changes = latest_per_key(changes, self.keys, [VERSION])
-        return self._replace(full, changes).select(*full.columns)
-
-    def _replace(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        return rows.join(changes, list(self.keys), "left_anti").unionByName(changes)
+        unchanged = full.join(changes, list(self.keys), "left_anti")
+        return unchanged.unionByName(changes).select(*full.columns)
 
 
 def _version_of(folder_name: str) -> int:

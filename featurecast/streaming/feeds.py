@@ -24,9 +24,10 @@ def stream_csv_ingest(
 ) -> DataFrame:
     """Load CSV files as they land, each once, and return the ledger of what each contributed.
 
-    All records of a CSV file must land together. A file that is sent again is skipped. Appends to
-    ``clean`` and ``quarantine``, which are partitioned by batch; unlisted columns stay in a map, so
-    that the schema never changes. Writes ``ledger``.
+    All records of a CSV file must land together. A file that is sent again is skipped, so a
+    repaired one needs a new ``file_id``. Appends to ``clean`` and ``quarantine``, which are
+    partitioned by batch; unlisted columns stay in a map, so that the schema never changes. Writes
+    ``ledger``.
     """
     folder = output_folder(spark, output_dir)
     ledger = KeyedTable(spark, f"{folder}/ledger", ["file_id"])

@@ -39,6 +39,31 @@ def test_a_failed_upsert_changes_nothing_and_can_be_repeated(spark, tmp_path):
     assert (table.read().collect(), table.last_version()) == ([(1, "new")], 1)
 
 
+def test_new_rows_are_computed_once_even_for_a_full_copy(spark, tmp_path):
+    """A second pass over a stream's batch would run its stateful operators again."""
+    table = KeyedTable(spark, str(tmp_path), ["id"], max_changes=1)
+    computed = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    for _ in range(3):
+        table.upsert(spark.range(5, numPartitions=1).mapInArrow(count_rows, "id long"))
+    assert len(list(tmp_path.glob("*-full"))) == 2
+    assert computed.value == 15
+
+
+def test_only_the_last_version_may_be_written_again(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["k"], max_changes=0)
+    for version, row in ((0, (1, "a")), (1, (2, "first attempt")), (1, (3, "replay"))):
+        table.upsert(pairs(spark, [row]), version)
+    with pytest.raises(ValueError, match="already at version 1"):
+        table.upsert(pairs(spark, [(1, "from a stream that lost its checkpoint")]), 0)
+    assert sorted(table.read().collect()) == [(1, "a"), (3, "replay")]
+
+
 def test_a_table_that_was_never_written_says_so(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "absent"), ["k"])
     assert table.last_version() is None
