@@ -1,20 +1,26 @@
-"""A left join that stays balanced when one key holds a large share of the rows."""
+"""Joins that broadcast only what was measured, and stay balanced when one key holds many rows."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featurecast.functions.sql import quoted, with_expressions
 
+BROADCAST_SETTING = "spark.featurecast.broadcastBytes"
 BROADCAST_BYTES = 32 * 2**20
 
 
-def lookup_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    key: str,
-    spread_by: str,
-    broadcast_bytes: int = BROADCAST_BYTES,
-) -> DataFrame:
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether the rows, written out as JSON, are within the session's ``BROADCAST_SETTING``."""
+    limit = int(df.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+    return df.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0] <= limit
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """One side of a join, marked for a broadcast if it measures small and for a merge if not."""
+    return F.broadcast(df) if fits_broadcast(df) else df.hint("merge")
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Add the columns of ``lookup``, which has one row per key, to every one of ``rows``.
 
     The lookup is measured first and broadcast if it is small. Otherwise each key's rows are dealt
@@ -22,8 +28,7 @@ def lookup_join(
     row is copied only to the partitions where its key occurs. Materialize a costly lookup first,
     as it is read twice.
     """
-    size = lookup.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    if size <= broadcast_bytes:
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, "left")
 
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -81,14 +81,17 @@ def side_by_side(run, cases):
 @contextmanager
 def settings(spark, changes):
     """Change session settings for a while."""
-    before = {name: spark.conf.get(name) for name in changes}
+    before = {name: spark.conf.get(name, None) for name in changes}
     for name, value in changes.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def executed_plan(df):

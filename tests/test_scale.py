@@ -4,7 +4,7 @@ import pytest
 
 from featurecast.catalog import JOBS
 from featurecast.operators.latest import top_per_group
-from featurecast.operators.lookup import lookup_join
+from featurecast.operators.lookup import BROADCAST_SETTING, lookup_join
 from featurecast.plans import panel
 from tests import builders
 from tests.event_log import largest_shuffle_read, unscalable_operators
@@ -64,7 +64,8 @@ def test_a_large_lookup_is_joined_with_salt(spark, like_a_large_cluster, event_l
     keys = f"CASE WHEN id < {HOT_ROWS} THEN 0 WHEN id % 7 > 0 THEN id % 90 END AS k"
     rows = spark.range(HOT_ROWS + 500).selectExpr("id", keys)
     lookup = spark.range(50).selectExpr("id AS k", "map('twice', 2 * id) AS v")
-    salted = lookup_join(rows, lookup, "k", "id", broadcast_bytes=100)
+    with settings(spark, {BROADCAST_SETTING: "100"}):
+        salted = lookup_join(rows, lookup, "k", "id")
     found = salted.collect()
     assert "Broadcast" not in executed_plan(salted)
     assert largest_shuffle_read(event_log.read_new()) < HOT_ROWS / 3
