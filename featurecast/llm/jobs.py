@@ -12,9 +12,13 @@ from featurecast.llm import (
     boilerplate,
     chat,
     decontamination,
+    language_id,
+    near_duplicates,
     packing,
+    quality_classifier,
     quality_rules,
     token_counts,
+    toxicity,
 )
 from featurecast.llm.vocabularies import tokenizer_file, word_pieces
 from featurecast.runtime.scratch import materialize
@@ -45,6 +49,22 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def score_document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic; a fifth of the labels is held out for testing."""
+    docs, held_out = read_texts(spark, data_dir), in_fold(0, 5)
+    model = toxicity.fit_toxicity(docs, read_labels(spark, data_dir, "toxic").where(~held_out))
+    scores = toxicity.score_toxicity(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", _reaches(0.5), "evidence")
+
+
+def score_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good; a fifth of the labels is held out for testing."""
+    docs, held_out = read_texts(spark, data_dir), in_fold(0, 5)
+    labels = read_labels(spark, data_dir, "quality").where(~held_out)
+    scores = quality_classifier.score_quality(docs, quality_classifier.fit_quality(docs, labels))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", _reaches(0.3))
+
+
 def strip_page_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text of every web page without the menus, footers and notices that its host repeats."""
     pages = read_texts(spark, data_dir, "pages").select(
@@ -65,7 +85,7 @@ def format_chats(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_documents(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Where each piece of each document goes in 1,024-token sequences, with a checksum of its ids."""
+    """Where each piece of each document goes in 1,024-token sequences, with its ids' checksum."""
     pieces = document_pieces(read_texts(spark, data_dir), tokenizer_dir).drop("token_ids")
     return packing.pack_pieces(pieces, SEQUENCE_TOKENS)
 
@@ -105,3 +125,20 @@ def flag_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark passage, even one with some words exchanged."""
     benchmark = read_table(spark, data_dir, "benchmark")
     return decontamination.flag_contamination(read_texts(spark, data_dir), benchmark)
+
+
+def identify_document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, learned from the table's own; a third is held out for testing."""
+    docs, held_out = read_texts(spark, data_dir), in_fold(1, 3)
+    labels = docs.where(~held_out).selectExpr("doc_id", "lang AS label")
+    found = language_id.identify_languages(docs, language_id.fit_languages(docs, labels))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies, and whether it is one of the spare ones."""
+    return near_duplicates.find_near_duplicates(read_texts(spark, data_dir))
+
+
+def _reaches(threshold: float) -> Column:
+    return (F.col("score") >= threshold).cast("int").alias("predicted")

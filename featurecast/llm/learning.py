@@ -10,7 +10,7 @@ from featurecast.runtime.scratch import materialize
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, seed: int) -> DataFrame:
-    """At most ``max_rows`` distinct pairs of ``text`` and ``label``, with a ``weight`` and ``draw``.
+    """At most ``max_rows`` distinct pairs of ``text`` and ``label``, with ``weight`` and ``draw``.
 
     ``labels`` has ``doc_id`` and ``label``; rows where either is null teach nothing. Every label
     gets an equal part of the sample, so a rare one is seen in full, and ``weight`` undoes that. Of

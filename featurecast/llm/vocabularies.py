@@ -9,7 +9,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 # How a byte-level tokenizer cuts a text before it merges bytes.
-BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -62,7 +62,7 @@ class TextEncoder:
         if _is_plain_byte_level(definition):
             self._fast = tiktoken.Encoding(
                 "byte-level",
-                pat_str=BYTE_LEVEL_PATTERN,
+                pat_str=SPLIT_PATTERN,
                 mergeable_ranks=byte_level_ids(definition),
                 special_tokens={t["content"]: t["id"] for t in definition["added_tokens"]},
             )
