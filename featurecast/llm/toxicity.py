@@ -243,13 +243,15 @@ def _fit_machine(
 
 
 def _disguises(insults: dict[str, int], random: np.random.Generator) -> Counter:
-    """Each insult with a stray or doubled letter put in, under that insult's count."""
+    """Each insult with stray or doubled letters put in, up to one per four of its own."""
     disguised = Counter()
     for word, texts in insults.items():
-        for place in random.integers(1, max(len(word), 2), DISGUISES):
-            stray = ascii_lowercase[random.integers(26)]
-            letter = word[place - 1] if random.random() < 0.2 else stray
-            disguised[word[:place] + letter + word[place:]] += texts
+        for insertions in 1 + random.integers(np.clip(len(word) // 4, 1, 3), size=DISGUISES):
+            letters = list(word)
+            for place in random.integers(1, max(len(word), 2), insertions):
+                stray = ascii_lowercase[random.integers(26)]
+                letters.insert(place, letters[place - 1] if random.random() < 0.2 else stray)
+            disguised["".join(letters)] += texts
     return disguised
 
 
