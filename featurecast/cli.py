@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from featurecast.catalog import JOBS
 from featurecast.plans.features import features_from_csv
@@ -16,7 +16,9 @@ COMMANDS = {"features_from_csv": features_from_csv, "forecast_players": forecast
 PARAMETERS = {
     "data_dir": {"help": "folder that holds the input tables"},
     "csv_path": {"help": "a headed CSV file, or a folder of such files"},
+    "single_line": {"action": "store_true", "help": "no field holds a line break"},
     "models_dir": {"help": "the folder 'models' of an earlier training run"},
+    "tokenizer_dir": {"help": "folder of tokenizer files; by default $TOKENIZER_DIR"},
     "output_dir": {"help": "folder for the tables, models and checkpoints that the job stores"},
     "files_per_batch": {"type": int, "help": "most input files in one batch of a stream"},
     "months": {"nargs": "+", "metavar": "YYYY-MM", "help": "rebuild only these months"},
@@ -26,11 +28,11 @@ PARAMETERS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = COMMANDS) -> argparse.ArgumentParser:
     """A parser with one subcommand per job, described by the job's docstring and signature."""
     parser = argparse.ArgumentParser(prog="featurecast", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in COMMANDS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -43,10 +45,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = COMMANDS) -> None:
     """Run the chosen job, and save its result or show the first rows."""
-    arguments = vars(build_parser().parse_args(argv))
-    job, destination = COMMANDS[arguments.pop("job")], arguments.pop("save")
+    arguments = vars(build_parser(jobs).parse_args(argv))
+    job, destination = jobs[arguments.pop("job")], arguments.pop("save")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("featurecast").setLevel(logging.INFO)
     result = job(build_session(), **arguments)

@@ -4,14 +4,13 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from featurecast.functions.numeric import finite_or, nan_as_null
 from featurecast.functions.sql import aggregate, quoted, string
 from featurecast.functions.text import marker_as_null, numeral_value
-from featurecast.operators.clean import replace_non_finite, require_columns, value_or_null
+from featurecast.operators.clean import require_columns, value_or_null
 from featurecast.operators.latest import top_per_group
-from featurecast.operators.quantiles import group_percentiles
+from featurecast.operators.quantiles import summarize
 from featurecast.runtime.frames import small_frame
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -82,29 +81,13 @@ def describe_numeric(
     rank_error: float = 0,
     quantiles: Mapping[str, float] = QUARTILES,
 ) -> DataFrame:
-    """Summary statistics per column, and per group if there are a report's worth of groups.
+    """Summary statistics per column, and per group for any number of groups.
 
     ``n`` counts values, infinite ones too, and ``n_zero`` zeros. The mean, sample standard
     deviation, extremes and ``quantiles`` cover the finite values. The quantiles are exact unless a
     ``rank_error`` is allowed.
     """
-    finite = replace_non_finite(df, cols, fill=None)
-    found = {} if by else {(name,): [None] * len(quantiles) for name in cols}
-    found |= group_percentiles(finite, cols, list(quantiles.values()), by, rank_error)
-
-    keys = [*by, "column_name"]
-    counts = {"n": "count(value)", "n_zero": "count_if(value = 0)"}
-    moments = aggregate(numeric_cells(df, cols, by), keys, {**counts, **MOMENTS})
-    schema = StructType([moments.schema[name] for name in keys])
-    for name in quantiles:
-        schema.add(name, "double")
-    ranked = small_frame(df.sparkSession, [(*key, *row) for key, row in found.items()], schema)
-
-    # Unlike a join, this keeps null groups and the columns of an empty table.
-    figures = ("mean", "std", "min_value", *quantiles, "max_value")
-    merged = {name: f"coalesce(max({name}), 0L)" for name in counts}
-    merged |= {name: f"max({quoted(name)})" for name in figures}
-    return aggregate(moments.unionByName(ranked, allowMissingColumns=True), keys, merged)
+    return summarize(df, cols, {"min_value": 0, **quantiles, "max_value": 1}, by, rank_error)
 
 
 def coercion_losses(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -157,7 +140,7 @@ def preview(df: DataFrame, key: str, n: int = 3) -> DataFrame:
 
 
 def feature_manifest(
-    df: DataFrame, numeric: Sequence[str], categorical: Sequence[str], path: str
+    df: DataFrame, numeric: Sequence[str], categorical: Sequence[str], path: str, row_count: int
 ) -> DataFrame:
     """One row per feature with its kind and place, and the size and location of the table."""
     require_columns(df, [*numeric, *categorical])
@@ -166,7 +149,7 @@ def feature_manifest(
         for kind, names in (("numeric", numeric), ("categorical", categorical))
         for ordinal, name in enumerate(names, start=1)
     )
-    return df.selectExpr("count(*) AS row_count").selectExpr(
+    return small_frame(df.sparkSession, [(row_count,)], "row_count bigint").selectExpr(
         f"inline(array({entries})) AS (feature, kind, ordinal)",
         "row_count",
         f"{len(df.columns)} AS column_count",

@@ -9,24 +9,23 @@ Only bin counts are shuffled, so neither the row count nor a hot value affects a
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featurecast.functions.numeric import nan_as_null
-from featurecast.functions.sql import aggregate, double, quoted
+from featurecast.functions.numeric import finite_or, nan_as_null
+from featurecast.functions.sql import aggregate, double, quoted, string_list
+from featurecast.operators.lookup import broadcast_if_small
 from featurecast.runtime.frames import small_frame
+from featurecast.runtime.scratch import materialize
 
 # Bins per doubling of the value in the first scan, and per open bin in each later one.
 # Groups multiply the bins that a task counts, so their first scan is coarser.
 BINS = 4096
 GROUP_BINS = 256
 
-# The wanted ranks are collected and broadcast, so there may be only a report's worth of them.
-MAX_RANKS = 500_000
-
 
 @dataclass
 class OrderStatistics:
@@ -53,80 +52,133 @@ def percentiles(
 
     They are linearly interpolated, and exact unless a ``rank_error`` is allowed.
     """
-    found = group_percentiles(df, cols, probabilities, rank_error=rank_error)
-    return {name: found.get((name,), [None] * len(probabilities)) for name in cols}
-
-
-def group_percentiles(
-    df: DataFrame,
-    cols: Sequence[str],
-    probabilities: Sequence[float],
-    by: Sequence[str] = (),
-    rank_error: float = 0,
-) -> dict[tuple, list[float | None]]:
-    """Percentiles under the key ``(*group, column name)``, wherever there are values."""
-    if not all(0 <= p <= 1 for p in probabilities):
-        raise ValueError("Percentiles lie between 0 and 1")
-    ranks = [f"{end}({double(p)} * (n - 1))" for p in probabilities for end in ("floor", "ceil")]
+    found = order_statistics(df, cols, _ranks_around(probabilities), rank_error)
     return {
-        key: [found.percentile(p) for p in probabilities]
-        for key, found in order_statistics(df, cols, ranks, by, rank_error).items()
+        name: [found[name].percentile(p) if name in found else None for p in probabilities]
+        for name in cols
     }
 
 
 def order_statistics(
-    df: DataFrame,
-    cols: Sequence[str],
-    ranks: Sequence[str],
-    by: Sequence[str] = (),
-    rank_error: float = 0,
-) -> dict[tuple, OrderStatistics]:
-    """The values at given ranks, under the key ``(*group, column name)``.
+    df: DataFrame, cols: Sequence[str], ranks: Sequence[str], rank_error: float = 0
+) -> dict[str, OrderStatistics]:
+    """The values at given ranks, for each column that has values.
 
     ``ranks`` are SQL expressions in ``n``, the number of values that are neither null nor NaN.
     With a ``rank_error``, a value whose rank is off by at most that share of ``n`` will do, which
     usually saves all scans but the first. Materialize ``df`` first if it is costly to scan.
     """
-    groups = [f"group{i}" for i in range(len(by))]
-    series = [*groups, "col"]
-
-    def values_of(wanted: Iterable[int]) -> DataFrame:
-        cells = [f"{i}, {nan_as_null(quoted(cols[i]))}" for i in wanted]
-        return df.selectExpr(
-            *(f"{quoted(name)} AS {alias}" for name, alias in zip(by, groups, strict=True)),
-            f"stack({len(cells)}, {', '.join(cells)}) AS (col, value)",
-        ).where("value IS NOT NULL")
-
-    found: dict[tuple, OrderStatistics] = defaultdict(OrderStatistics)
-    located = _locate_ranks(values_of(range(len(cols))), series, ranks, GROUP_BINS if by else BINS)
+    found: dict[str, OrderStatistics] = defaultdict(OrderStatistics)
+    values = _cells(df, cols, range(len(cols))).where("value IS NOT NULL")
+    located = _locate_ranks(_histogram(values, ["col"], _log_bin(BINS)), ["col"], ranks)
     while True:
         unsettled = []
-        for row in _collect_ranks(located):
+        for row in located.collect():
             slack = math.floor(rank_error * row.n)
             if row.low < row.high and slack < row.place < row.size - 1 - slack:
                 unsettled.append(row)
                 continue
-            statistics = found[(*(row[name] for name in groups), cols[row.col])]
-            statistics.n = row.n
-            statistics.at_rank[row.rank] = row.low if row.place <= slack else row.high
+            found[cols[row.col]].n = row.n
+            found[cols[row.col]].at_rank[row.rank] = row.low if row.place <= slack else row.high
         if not unsettled:
             return dict(found)
-        values = values_of(sorted({row.col for row in unsettled}))
-        located = _narrow(values, series, small_frame(df.sparkSession, unsettled, located.schema))
+        open_bins = F.broadcast(small_frame(df.sparkSession, unsettled, located.schema))
+        located = _narrow(_cells(df, cols, {row.col for row in unsettled}), ["col"], open_bins)
+
+
+def summarize(
+    df: DataFrame,
+    cols: Sequence[str],
+    quantiles: Mapping[str, float],
+    by: Sequence[str] = (),
+    rank_error: float = 0,
+) -> DataFrame:
+    """Per group and ``column_name``: ``n``, ``n_zero``, ``mean``, ``std`` and the ``quantiles``.
+
+    All but ``n`` cover the finite values. Counts and moments come from the bins of the first scan.
+    Between scans the located ranks stay on the executors, so there may be any number of groups.
+    """
+    spark, groups = df.sparkSession, [f"group{i}" for i in range(len(by))]
+    series, slack = [*groups, "col"], f"floor({double(rank_error)} * n)"
+    is_open = f"(low < high AND {slack} < place AND place < size - 1 - {slack})"
+    bins = _bins_with_moments(_cells(df, cols, range(len(cols)), by), series)
+    located = _locate_ranks(bins, series, _ranks_around(quantiles.values()), carried=["moments"])
+    # Without groups, even the columns of an empty table get a row.
+    found = small_frame(spark, [] if by else [(i,) for i in range(len(cols))], "col int")
+    while True:
+        held = materialize(located) if by else small_frame(spark, located.collect(), located.schema)
+        found = found.unionByName(held.where(f"{is_open} IS NOT TRUE"), allowMissingColumns=True)
+        open_bins = held.where(is_open).drop("moments")
+        open_cols = (open_bins.select("col").distinct() if by else open_bins).collect()
+        if not open_cols:
+            break
+        values = _cells(df, cols, {row.col for row in open_cols}, by)
+        located = _narrow(values, series, (broadcast_if_small if by else F.broadcast)(open_bins))
+
+    found = found.selectExpr("*", f"if(place <= {slack}, low, high) AS value")
+    figures = {name: f"coalesce(max(moments.{name}), 0L)" for name in ("n", "n_zero")}
+    figures |= {name: f"max(moments.{name})" for name in ("mean", "std")}
+    figures |= {name: _interpolated(p) for name, p in quantiles.items()}
+    return (
+        aggregate(found if by else found.coalesce(1), series, figures)
+        .withColumn("col", F.expr(f"array({string_list(cols)})[col]"))
+        .toDF(*by, "column_name", *figures)
+    )
+
+
+def _cells(
+    df: DataFrame, cols: Sequence[str], wanted: Iterable[int], by: Sequence[str] = ()
+) -> DataFrame:
+    """The groups, the number ``col`` and the ``value`` of every cell in the wanted columns."""
+    cells = [f"{i}, {nan_as_null(quoted(cols[i]))}" for i in sorted(wanted)]
+    return df.selectExpr(
+        *(f"{quoted(name)} AS group{i}" for i, name in enumerate(by)),
+        f"stack({len(cells)}, {', '.join(cells)}) AS (col, value)",
+    )
+
+
+def _ranks_around(probabilities: Iterable[float]) -> list[str]:
+    if not all(0 <= p <= 1 for p in probabilities):
+        raise ValueError("Percentiles lie between 0 and 1")
+    return [f"{end}({double(p)} * (n - 1))" for p in probabilities for end in ("floor", "ceil")]
+
+
+def _interpolated(p: float) -> str:
+    """An aggregate over the found ranks of a series that gives one percentile."""
+    low, high = (f"max(if(rank = {rank}, value, NULL))" for rank in _ranks_around([p]))
+    weight = f"max({double(p)} * (n - 1) % 1)"
+    return f"least(greatest({low} * (1 - {weight}) + {high} * {weight}, {low}), {high})"
+
+
+def _log_bin(bins: int) -> str:
+    # No double's binary logarithm is below -1074, so this rises with the value from -inf to inf.
+    return f"if(value = 0, 0D, signum(value) * rint((log2(abs(value)) + 1075) * {bins}))"
+
+
+def _bins_with_moments(cells: DataFrame, series: list[str]) -> DataFrame:
+    """The histogram of the finite values, with the ``moments`` of its whole series on each bin."""
+    finite = cells.selectExpr(*series, "value AS given", f"{finite_or('value')} AS value")
+    per_bin = {"present": "count(given)", "total": "sum(value)", "spread": "var_pop(value)"}
+    bins = _histogram(finite, series, _log_bin(GROUP_BINS if series[1:] else BINS), per_bin)
+    whole = f"OVER (PARTITION BY {', '.join(series)})"
+    squares = f"sum(size * (spread + power(try_divide(total, size) - mean, 2))) {whole}"
+    mean = f"try_divide(sum(total) {whole}, sum(size) {whole})"
+    return bins.selectExpr("*", f"{mean} AS mean").selectExpr(
+        "*",
+        f"""struct(sum(present) {whole} AS n, sum(if(bin = 0, size, 0)) {whole} AS n_zero, mean,
+            sqrt(try_divide({squares}, sum(size) {whole} - 1)) AS std) AS moments""",
+    )
 
 
 def _locate_ranks(
-    values: DataFrame, series: list[str], ranks: Sequence[str], bins: int
+    bins: DataFrame, series: list[str], ranks: Sequence[str], carried: Sequence[str] = ()
 ) -> DataFrame:
     """Per wanted rank, the ``low``, ``high`` and ``size`` of its bin, and its ``place`` there."""
-    # No double's binary logarithm is below -1074, so this rises with the value from -inf to inf.
-    log_bin = f"if(value = 0, 0D, signum(value) * rint((log2(abs(value)) + 1075) * {bins}))"
     return (
-        _histogram(values, series, log_bin)
-        .selectExpr("*", f"sum(size) OVER (PARTITION BY {', '.join(series)}) AS n")
+        bins.selectExpr("*", f"sum(size) OVER (PARTITION BY {', '.join(series)}) AS n")
         .selectExpr("*", f"explode(array_distinct(array({', '.join(ranks)}))) AS rank")
-        .where("rank >= below AND rank < below + size")
-        .selectExpr(*series, "n", "rank", "low", "high", "size", "rank - below AS place")
+        .where("n = 0 OR rank >= below AND rank < below + size")
+        .selectExpr(*series, *carried, "n", "rank", "low", "high", "size", "rank - below AS place")
     )
 
 
@@ -134,7 +186,7 @@ def _narrow(values: DataFrame, series: list[str], located: DataFrame) -> DataFra
     """Divide each rank's bin evenly and locate the rank again."""
     same_series = " AND ".join(f"v.{name} <=> r.{name}" for name in series)
     in_bin = F.expr(f"{same_series} AND value >= low AND value <= high")
-    inside = values.alias("v").join(F.broadcast(located.alias("r")), in_bin).select("r.*", "value")
+    inside = values.alias("v").join(located.alias("r"), in_bin).select("r.*", "value")
     even_bin = f"floor((value - low) / (high - low) * {BINS})"
     return (
         _histogram(inside, [*series, "n", "rank", "place"], even_bin)
@@ -143,19 +195,14 @@ def _narrow(values: DataFrame, series: list[str], located: DataFrame) -> DataFra
     )
 
 
-def _histogram(values: DataFrame, keys: list[str], bin_number: str) -> DataFrame:
+def _histogram(
+    values: DataFrame, keys: list[str], bin_number: str, extra: Mapping[str, str] | None = None
+) -> DataFrame:
     """Each occupied bin's count and extreme values, with the count of all bins below it."""
     bins = aggregate(
-        values.selectExpr(*keys, "value", f"{bin_number} AS bin"),
+        values.selectExpr("*", f"{bin_number} AS bin"),
         [*keys, "bin"],
-        {"size": "count(*)", "low": "min(value)", "high": "max(value)"},
+        {"size": "count(value)", "low": "min(value)", "high": "max(value)", **(extra or {})},
     )
     running = f"PARTITION BY {', '.join(keys)} ORDER BY bin ROWS UNBOUNDED PRECEDING"
     return bins.selectExpr("*", f"sum(size) OVER ({running}) - size AS below")
-
-
-def _collect_ranks(located: DataFrame) -> list[Row]:
-    rows = located.take(MAX_RANKS + 1)
-    if len(rows) > MAX_RANKS:
-        raise ValueError(f"Too many groups: their percentiles need over {MAX_RANKS} ranks")
-    return rows

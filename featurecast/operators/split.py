@@ -56,7 +56,7 @@ def fit_split(
         raise ValueError("The training fraction lies strictly between 0 and 1")
     draws = entities.selectExpr(f"{quoted(key)} AS key", f"{uniform(seed, quoted(key))} AS draw")
     cut = f"CAST(floor(n * {fraction}BD) AS BIGINT)"
-    ranked = order_statistics(draws, ["draw"], [f"{cut} - 1", cut]).get(("draw",))
+    ranked = order_statistics(draws, ["draw"], [f"{cut} - 1", cut]).get("draw")
     if ranked is None:
         return Split(key, fraction, seed)
 

@@ -1,31 +1,37 @@
-"""Jobs that derive and publish the player features. None of them shuffles the rows."""
+"""Jobs that derive and publish the player features. Deriving them needs no shuffle."""
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from featurecast import presets
 from featurecast.operators import clean, profile
 from featurecast.plans import players
-from featurecast.plans.ingest import LINE_KEYS, load_delivery
+from featurecast.plans.ingest import load_delivery, read_records
 from featurecast.runtime.scratch import output_folder
-from featurecast.sources import csv_files, files, tables
+from featurecast.sources import csv_files, files, raw_files, tables
+from featurecast.sources.deliveries import LINE_KEYS, set_aside
 
 
 def feature_table(clean_rows: DataFrame) -> DataFrame:
-    """Clean player rows with missing minutes as 0, followed by the 16 features."""
-    return players.with_features(clean.fill_constant(clean_rows, {"minutes_played": 0}))
+    """Clean player rows with missing minutes as 0, followed by the 16 features.
+
+    A delivered column that is named like a feature is kept, with ``source_`` before its name.
+    """
+    rows = clean_rows.toDF(*(set_aside(c, presets.FEATURE_COLUMNS) for c in clean_rows.columns))
+    return players.with_features(clean.fill_constant(rows, {"minutes_played": 0}))
 
 
 def publish_feature_table(clean_rows: DataFrame, folder: str) -> DataFrame:
     """Write ``features`` as CSV, its schema and ``manifest``, and return the manifest."""
     spark, path = clean_rows.sparkSession, f"{folder}/features"
-    table = feature_table(clean_rows)
-    written = csv_files.publish_csv(table, path)
+    table, written = feature_table(clean_rows), Observation()
+    csv_files.csv_sink(table.observe(written, F.count("*").alias("rows")), path)
     files.write_json(spark, f"{folder}/features_schema.json", table.schema.jsonValue())
     manifest = profile.feature_manifest(
-        written, presets.NUMERIC_FEATURES, presets.CATEGORICAL_FEATURES, path
+        table, presets.NUMERIC_FEATURES, presets.CATEGORICAL_FEATURES, path, written.get["rows"]
     )
     return csv_files.publish_csv(manifest, f"{folder}/manifest")
 
@@ -51,26 +57,32 @@ def player_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_feature_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_path: str | None = None
 ) -> DataFrame:
     """Turn raw CSV files into the published feature table, and return it as read back.
 
+    The files are those at ``csv_path`` if it is given, and otherwise those in the data folder.
     Writes ``features`` (unlisted columns included), ``manifest`` and ``quarantine``.
     """
     folder = output_folder(spark, output_dir)
-    load_delivery(tables.read_deliveries(spark, data_dir), folder, publish_feature_table)
+    load_delivery(read_records(spark, data_dir, csv_path), folder, publish_feature_table)
     return read_feature_table(spark, folder).selectExpr(
         *LINE_KEYS, *presets.PLAYER_COLUMNS, *presets.FEATURE_COLUMNS
     )
 
 
-def features_from_csv(spark: SparkSession, csv_path: str, output_dir: str) -> DataFrame:
-    """Publish the feature table of a plain CSV file, or of a folder of files with one header.
+def features_from_csv(
+    spark: SparkSession, csv_path: str, output_dir: str, single_line: bool = False
+) -> DataFrame:
+    """Publish the feature table of a CSV file, or of a folder of files with their own headers.
 
-    Returns the manifest.
+    Files and lines are checked as in ``ingest_player_csv``. ``single_line`` promises that no field
+    holds a line break, which lets many tasks read one file. Writes ``features``, ``manifest``,
+    ``quarantine`` and the ids of the ``files``, and returns the manifest.
     """
-    rows = clean.normalize_columns(csv_files.csv_scan(spark, csv_path))
-    return publish_feature_table(players.clean_players(rows), output_dir)
+    tables.store(raw_files.list_files(spark, csv_path), f"{output_dir}/files")
+    records = raw_files.read_records(spark, csv_path, single_line)
+    return load_delivery(records, output_dir, publish_feature_table)
 
 
 def feature_manifest(

@@ -10,10 +10,25 @@ from featurecast.operators import clean
 from featurecast.plans.players import clean_text_records, clean_updates
 from featurecast.runtime.concurrency import concurrently
 from featurecast.runtime.scratch import output_folder
-from featurecast.sources import deliveries, tables
+from featurecast.sources import deliveries, files, raw_files, tables
 from featurecast.sources.csv_files import publish_csv
+from featurecast.sources.deliveries import LINE_KEYS
 
-LINE_KEYS = ("file_id", "line_no")
+
+def locate_records(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> str:
+    """Where the CSV input lies: ``csv_path``, else the table of records, else that of files."""
+    split = tables.table_path(data_dir, tables.DELIVERIES)
+    raw = tables.table_path(data_dir, tables.RAW_FILES)
+    return csv_path or (split if files.exists(spark, split) else raw)
+
+
+def read_records(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> DataFrame:
+    """The CSV input that ``locate_records`` finds, as records."""
+    if csv_path:
+        return raw_files.read_records(spark, csv_path)
+    if locate_records(spark, data_dir) == tables.table_path(data_dir, tables.DELIVERIES):
+        return tables.read_deliveries(spark, data_dir)
+    return raw_files.split_records(tables.read_table(spark, data_dir, tables.RAW_FILES))
 
 
 def check_player_files(records: DataFrame) -> deliveries.Delivery:
@@ -34,12 +49,12 @@ def load_delivery(
 
     The rows include their unlisted columns. Returns what ``store_rows`` returns.
     """
-    delivery = check_player_files(records)
+    delivery = check_player_files(records).stored()
     rows = clean_text_records(delivery.rows())
     stored, _ = concurrently(
         records.sparkSession,
-        lambda: store_rows(delivery.spread_unlisted(rows, presets.FEATURE_COLUMNS), folder),
-        lambda: tables.store(delivery.quarantine(), f"{folder}/quarantine"),
+        lambda: store_rows(delivery.spread_unlisted(rows), folder),
+        lambda: tables.store(deliveries.quarantine_of(delivery.lines), f"{folder}/quarantine"),
     )
     return stored
 
@@ -62,6 +77,29 @@ def ingest_player_csv(
     return stored.selectExpr(*LINE_KEYS, *presets.PLAYER_COLUMNS)
 
 
+def load_csv_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_path: str | None = None
+) -> DataFrame:
+    """Load raw CSV files from their bytes, and account for every record as loaded or refused.
+
+    The files are the rows of the table of raw files, or else those at ``csv_path``. Layouts and
+    line endings may differ. Each data record that is not empty gives one row: its clean values, or
+    the ``reason`` for refusing it. Writes ``clean`` and ``quarantine`` as ``ingest_player_csv``
+    does, and for files on disk their ids as ``files``.
+    """
+    folder = output_folder(spark, output_dir)
+    if csv_path:
+        tables.store(raw_files.list_files(spark, csv_path), f"{folder}/files")
+        records = raw_files.read_records(spark, csv_path)
+    else:
+        records = raw_files.split_records(tables.read_table(spark, data_dir, tables.RAW_FILES))
+    loaded = load_delivery(records, folder, store_clean_rows)
+    refused = spark.read.parquet(f"{folder}/quarantine").where("line_no <> 1")
+    return refused.select(*LINE_KEYS, "reason").unionByName(
+        loaded.select(*LINE_KEYS, *presets.PLAYER_COLUMNS), allowMissingColumns=True
+    )
+
+
 def csv_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List every data line that loading refuses, with its reason, so that it can be sent again.
 
@@ -69,7 +107,7 @@ def csv_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     delivery = check_player_files(tables.read_table(spark, data_dir, tables.DELIVERIES))
     path = f"{output_folder(spark, output_dir)}/quarantine"
-    return tables.store(delivery.quarantine(), path).where("line_no <> 1")
+    return tables.store(deliveries.quarantine_of(delivery.lines), path).where("line_no <> 1")
 
 
 def normalize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,4 +143,12 @@ def csv_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     return publish_csv(rows, f"{output_folder(spark, output_dir)}/updates")
 
 
-JOBS = (ingest_player_csv, csv_quarantine, normalize_columns, csv_scan, csv_round_trip, csv_sink)
+JOBS = (
+    ingest_player_csv,
+    load_csv_files,
+    csv_quarantine,
+    normalize_columns,
+    csv_scan,
+    csv_round_trip,
+    csv_sink,
+)

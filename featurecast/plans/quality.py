@@ -58,7 +58,7 @@ def describe_numeric(spark: SparkSession, data_dir: str, rank_error: float = 0)
 
 
 def describe_numeric_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize the snapshot history in fewer scans, with quartiles within 0.05% in rank."""
+    """Summarize the snapshot history in one scan as a rule, with quartiles within 0.05% in rank."""
     return describe_numeric(spark, data_dir, rank_error=0.0005)
 
 

@@ -1,11 +1,11 @@
-"""Headed UTF-8 CSV with RFC 4180 quoting, for files that share one layout."""
+"""Headed UTF-8 CSV with RFC 4180 quoting."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructType
 
 from featurecast.functions.sql import with_expressions
 from featurecast.functions.text import marker_as_null
-from featurecast.sources import files
+from featurecast.sources import deliveries, files, raw_files, tables
 
 # Quoted line breaks keep Spark from splitting a CSV file, so no written file grows beyond this.
 ROWS_PER_FILE = 1_000_000
@@ -30,26 +30,49 @@ def csv_sink(df: DataFrame, path: str) -> None:
 
 
 def csv_scan(
-    spark: SparkSession,
-    path: str,
-    schema: StructType | str | None = None,
-    line_ending: str | None = None,
+    spark: SparkSession, path: str, quarantine: str | None = None, single_line: bool = False
 ) -> DataFrame:
-    """Read CSV files. Empty fields and missing markers such as ``N/A`` become null.
+    """Read a foreign CSV file, or a folder of them, with every column as text.
 
-    Without a schema every column is text, ready for ``coerce_numeric``; types are never guessed
-    from the data. With one, a value that does not fit its type is null. The line ending is
-    detected unless it is given.
+    Fields are matched by normalized header name, so the files may differ in layout. The first
+    file's columns come first, spelled as it spells them. Empty fields and missing markers such as
+    ``N/A`` become null. Damaged lines and files are written to ``quarantine``; without one, they
+    are an error. See ``raw_files.read_records`` for ``single_line``.
     """
+    records = raw_files.read_records(spark, path, single_line)
+    delivery = deliveries.check_delivery(records, [], []).stored()
+    refused = deliveries.quarantine_of(delivery.lines)
+    if quarantine:
+        tables.store(refused, quarantine)
+    elif line := refused.first():
+        raise ValueError(f"{line.reason} in record {line.line_no} of file {line.file_id} in {path}")
+
+    first = delivery.layouts.where("file_reason IS NULL").selectExpr("min(file_id)").first()[0]
+    header = sorted(deliveries.header_fields(records.where(records.file_id == first)).collect())
+    names = {field.column_name: field.raw_name for field in header}
+    names |= {name: name for name in delivery.unlisted_names() if name not in names}
+    return delivery.rows().selectExpr(*map(deliveries.unlisted_value, names)).toDF(*names.values())
+
+
+def publish_csv(df: DataFrame, path: str) -> DataFrame:
+    """Write CSV and return what a reader of those files gets."""
+    csv_sink(df, path)
+    return read_published(df.sparkSession, path, df.schema)
+
+
+def read_published(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read what ``csv_sink`` wrote. Naming its line ending keeps those inside text unchanged."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     raw = spark.read.csv(
         path,
         schema=schema,
         header=True,
         multiLine=True,
-        lineSep=line_ending,
+        lineSep="\n",
         escape='"',
         # This defaults to NUL, which the parser would then drop from quoted text.
         charToEscapeQuoteEscaping='"',
+        maxColumns=len(schema) + 1,
     )
     numbered = _with_numbered_columns(raw)
     texts = _columns_of_type(numbered, StringType)
@@ -57,17 +80,6 @@ def csv_scan(
     return rows.toDF(*raw.columns)
 
 
-def publish_csv(df: DataFrame, path: str) -> DataFrame:
-    """Write CSV and return what a reader of those files gets."""
-    csv_sink(df, path)
-    return read_published(df.sparkSession, path, df.schema)
-
-
-def read_published(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read what ``csv_sink`` wrote. Naming its line ending keeps those inside text unchanged."""
-    return csv_scan(spark, path, schema, line_ending="\n")
-
-
 def _with_numbered_columns(df: DataFrame) -> DataFrame:
     """Header names come from outside and can be any text, so they are kept out of SQL."""
     return df.toDF(*(f"c{index}" for index in range(len(df.columns))))

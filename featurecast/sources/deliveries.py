@@ -5,11 +5,11 @@ header. Each header is turned into a layout once and joined to the lines, which
 wherever they were read. No file has to fit in a task.
 """
 
+import re
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from featurecast.functions.csv_record import (
     escaped_fields,
@@ -18,13 +18,13 @@ from featurecast.functions.csv_record import (
     unescaped,
     without_byte_order_mark,
 )
-from featurecast.functions.sql import aggregate, quoted, string_list
+from featurecast.functions.sql import aggregate, quoted, string, string_list
 from featurecast.functions.text import marker_as_null, normalized_name
 from featurecast.operators.lookup import lookup_join
 from featurecast.runtime.scratch import materialize
 
 UNLISTED = "unlisted"
-MAX_UNLISTED_COLUMNS = 500
+LINE_KEYS = ("file_id", "line_no")
 
 
 @dataclass(frozen=True)
@@ -35,6 +35,10 @@ class Delivery:
     layouts: DataFrame
     lines: DataFrame
 
+    def stored(self) -> "Delivery":
+        """The same delivery with every line checked once, for several readers."""
+        return replace(self, lines=materialize(self.lines))
+
     def rows(self) -> DataFrame:
         """The accepted data lines: a text column per expected column, and a map of the others.
 
@@ -56,56 +60,65 @@ class Delivery:
             )
         )
 
-    def quarantine(self) -> DataFrame:
-        """The refused lines with their reason. A refused file is there whole, header included."""
-        return self.lines.where("reason IS NOT NULL AND (line_no = 1 OR line_text <> '')").select(
-            "file_id", "line_no", "reason", "missing_columns", "line_text"
-        )
+    def unlisted_names(self) -> list[str]:
+        """The unexpected columns of all accepted files, in alphabetical order."""
+        accepted = self.layouts.where("file_reason IS NULL")
+        distinct = accepted.selectExpr("explode(map_keys(other_places)) AS name").distinct()
+        return sorted(row.name for row in distinct.collect())
 
-    def ledger(self) -> DataFrame:
-        """Per file, whether its header passed and what became of its other lines."""
-        data = "line_no <> 1 AND line_text <> ''"
-        totals = {
-            "accepted": "bool_or(line_no = 1 AND reason IS NULL)",
-            "n_loaded": f"count_if({data} AND reason IS NULL)",
-            "n_rejected": f"count_if({data} AND reason IS NOT NULL)",
-            "n_empty": "count_if(line_no <> 1 AND line_text = '')",
-        }
-        return aggregate(self.lines, ["file_id"], totals)
-
-    def spread_unlisted(self, rows: DataFrame, reserved: Collection[str] = ()) -> DataFrame:
+    def spread_unlisted(self, rows: DataFrame) -> DataFrame:
         """Replace the map of unexpected columns by real columns under their normalized names.
 
-        A name that is empty, taken or ``reserved`` gets the prefix ``source_``. If there are more
-        than ``MAX_UNLISTED_COLUMNS`` names, the values stay together in one column of JSON.
+        Only a name that is empty or one of the ``LINE_KEYS`` has to change; see ``set_aside``.
         """
-        accepted = self.layouts.where("file_reason IS NULL")
-        distinct = accepted.selectExpr("explode(map_keys(other_places)) AS name").distinct()
-        names = sorted(row.name for row in distinct.take(MAX_UNLISTED_COLUMNS + 1))
-        if len(names) > MAX_UNLISTED_COLUMNS:
-            return rows.withColumn(UNLISTED, F.to_json(UNLISTED))
+        listed, names = rows.drop(UNLISTED).columns, self.unlisted_names()
+        spread = rows.selectExpr(*map(quoted, listed), *map(unlisted_value, names))
+        return spread.toDF(*listed, *(set_aside(name, ("", *LINE_KEYS)) for name in names))
+
+
+def unlisted_value(name: str) -> str:
+    """An expression for one unexpected column of ``Delivery.rows``."""
+    return f"try_element_at({UNLISTED}, {string(name)})"
+
+
+def set_aside(name: str, reserved: Collection[str]) -> str:
+    """The name, with ``source_`` before it if it is reserved or what a reserved name turns into.
+
+    No two names collide, and the rule needs no other name, so every batch of a stream agrees.
+    """
+    return f"source_{name}" if re.sub(r"\A(?:source_)+", "", name) in reserved else name
+
+
+def quarantine_of(lines: DataFrame) -> DataFrame:
+    """The refused lines with their reason. A refused file is there whole, header included."""
+    return lines.where("reason IS NOT NULL AND (line_no = 1 OR line_text <> '')").selectExpr(
+        *LINE_KEYS, "reason", "missing_columns", "make_valid_utf8(line_text) AS line_text"
+    )
+
 
-        taken = {"", *rows.columns, *reserved}
-        spread = []
-        for name in names:
-            alias = name
-            while alias in taken or (alias != name and alias in names):
-                alias = f"source_{alias}"
-            taken.add(alias)
-            spread.append(F.try_element_at(UNLISTED, F.lit(name)).alias(alias))
-        return rows.select("*", *spread).drop(UNLISTED)
+def ledger_of(lines: DataFrame) -> DataFrame:
+    """Per file, whether its header passed and what became of its other lines."""
+    data = "line_no <> 1 AND NOT line_text <=> ''"
+    totals = {
+        "accepted": "bool_or(line_no = 1 AND reason IS NULL)",
+        "n_loaded": f"count_if({data} AND reason IS NULL)",
+        "n_rejected": f"count_if({data} AND reason IS NOT NULL)",
+        "n_empty": "count_if(line_no <> 1 AND line_text = '')",
+    }
+    return aggregate(lines, ["file_id"], totals)
 
 
 def check_delivery(records: DataFrame, columns: Sequence[str], required: Sequence[str]) -> Delivery:
     """Decide for every record whether it can be loaded, and if not, why.
 
-    A file is refused for ``bad_header`` (absent, empty or misquoted), ``repeated_column`` or
-    ``missing_column``, and a line for ``bad_quoting`` or ``too_many_fields``. The first reason that
-    applies is given.
+    A file is refused for ``bad_header`` (absent, empty, not UTF-8 or misquoted),
+    ``repeated_column`` or ``missing_column``, and a line for ``bad_encoding``, ``bad_quoting`` or
+    ``too_many_fields``. The first reason that applies is given.
     """
     layouts = materialize(_layouts(records, columns, required))
     reason = f"""CASE WHEN width IS NULL THEN 'bad_header'
         WHEN file_reason IS NOT NULL OR line_no = 1 THEN file_reason
+        WHEN NOT is_valid_utf8(line_text) THEN 'bad_encoding'
         WHEN NOT {is_well_quoted("line_text")} THEN 'bad_quoting'
         WHEN {has_more_fields("line_text", "width")} THEN 'too_many_fields' END"""
     lines = lookup_join(records, layouts, "file_id", spread_by="line_no")
@@ -131,7 +144,7 @@ def header_fields(records: DataFrame) -> DataFrame:
 def _headers(records: DataFrame) -> DataFrame:
     raw_names = f"transform({escaped_fields('header')}, field -> {unescaped('field')})"
     return (
-        records.where("line_no = 1")
+        records.where("line_no = 1 AND is_valid_utf8(line_text)")
         .selectExpr("file_id", f"{without_byte_order_mark('line_text')} AS header")
         .where(f"header <> '' AND {is_well_quoted('header')}")
         .selectExpr("file_id", f"{raw_names} AS raw_names")
@@ -141,14 +154,14 @@ def _headers(records: DataFrame) -> DataFrame:
 
 def _layouts(records: DataFrame, columns: Sequence[str], required: Sequence[str]) -> DataFrame:
     """Per readable header: its width, where each column stands, and any reason to refuse it."""
-    expected = f"array({string_list(columns)})"
+    expected, needed = (f"array({string_list(n)})::ARRAY<STRING>" for n in (columns, required))
     place = "CAST(array_position(names, name) - 1 AS INT)"
     others = f"transform(array_except(names, {expected}), name -> struct(name, {place}))"
     file_reason = """CASE WHEN size(array_distinct(names)) < size(names) THEN 'repeated_column'
         WHEN size(lacking) > 0 THEN 'missing_column' END"""
     return (
         _headers(records)
-        .selectExpr("*", f"array_except(array({string_list(required)}), names) AS lacking")
+        .selectExpr("*", f"array_except({needed}, names) AS lacking")
         .selectExpr("*", f"{file_reason} AS file_reason")
         .selectExpr(
             "file_id",

@@ -1,4 +1,4 @@
-"""The four input tables, each a Parquet file or folder ``<data_dir>/<name>.parquet``."""
+"""The five input tables, each a Parquet file or folder ``<data_dir>/<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,6 +7,7 @@ from featurecast.sources import files
 
 PLAYERS = "players"
 DELIVERIES = "player_csv"
+RAW_FILES = "player_files"
 UPDATES = "player_updates"
 SNAPSHOTS = "player_snapshots"
 
@@ -61,13 +62,13 @@ def read_table_stream(
 ) -> DataFrame:
     """A table as a stream of its files, oldest first.
 
-    By default a backlog is cut into batches that suit the size of the cluster. Deliveries are not,
-    because the records of one CSV file have to stay together.
+    By default a backlog is cut into batches that suit the size of the cluster. No stream's
+    result depends on where the cuts fall.
     """
     reader = spark.readStream.schema(STREAM_SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    elif name != DELIVERIES:
+    else:
         cores = spark.sparkContext.defaultParallelism
         reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
     path = table_path(data_dir, name)

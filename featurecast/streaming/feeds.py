@@ -10,8 +10,9 @@ from featurecast.operators.lookup import lookup_join
 from featurecast.plans import players
 from featurecast.plans.ingest import check_player_files
 from featurecast.runtime.concurrency import concurrently
-from featurecast.runtime.scratch import output_folder
-from featurecast.sources import tables
+from featurecast.runtime.scratch import materialize, output_folder
+from featurecast.sources import deliveries, tables
+from featurecast.sources.deliveries import LINE_KEYS
 from featurecast.sources.keyed_table import KeyedTable
 from featurecast.streaming.runner import catch_up
 
@@ -24,35 +25,47 @@ def stream_csv_ingest(
 ) -> DataFrame:
     """Load CSV files as they land, each once, and return the ledger of what each contributed.
 
-    All records of a CSV file must land together. A file that is sent again is skipped, so a
-    repaired one needs a new ``file_id``. Appends to ``clean`` and ``quarantine``, which are
-    partitioned by batch; unlisted columns stay in a map, so that the schema never changes. Writes
-    ``ledger``.
+    A file's lines may be spread over any batches, in any order. A line that is sent again is
+    skipped, so a repaired file needs a new ``file_id``. Appends to ``clean``, records the fate of
+    each line in ``lines``, and writes ``ledger``. Read the first two with ``read_streamed_rows``
+    and ``read_streamed_quarantine``.
     """
     folder = output_folder(spark, output_dir)
-    ledger = KeyedTable(spark, f"{folder}/ledger", ["file_id"])
+    lines, ledger = _line_table(spark, folder), KeyedTable(spark, f"{folder}/ledger", ["file_id"])
 
     def load(records: DataFrame, batch: int) -> None:
-        loaded = ledger.read_before(batch)
-        if loaded is not None:
-            marked = lookup_join(
-                records, loaded.select("file_id", "accepted"), "file_id", "line_no"
-            )
-            records = marked.where("accepted IS NULL").drop("accepted")
-        delivery = check_player_files(records)
-        clean_rows = players.clean_text_records(delivery.rows())
+        arrived = due = materialize(records.dropDuplicates(LINE_KEYS))
+        if (earlier := lines.read_before(batch)) is not None:
+            known = _in_files_of(arrived, earlier)
+            # New lines need their header, and lines refused for want of one get another chance.
+            again = known.where("line_no = 1 OR reason = 'bad_header'").select(*arrived.columns)
+            due = materialize(arrived.join(known, list(LINE_KEYS), "left_anti").union(again))
+        delivery = check_player_files(due).stored()
+        clean_rows = delivery.spread_unlisted(players.clean_text_records(delivery.rows()))
+        text = "if(line_no = 1 OR reason IS NOT NULL OR line_text = '', line_text, NULL) line_text"
+        fates = delivery.lines.selectExpr(*LINE_KEYS, "reason", "missing_columns", text)
         concurrently(
             spark,
-            lambda: tables.store(clean_rows, f"{folder}/clean/batch={batch}"),
-            lambda: tables.store(delivery.quarantine(), f"{folder}/quarantine/batch={batch}"),
+            lambda: tables.store(clean_rows, f"{folder}/clean/batch-{batch}"),
+            lambda: lines.upsert(fates, batch),
         )
-        ledger.upsert(delivery.ledger(), batch)
+        ledger.upsert(deliveries.ledger_of(_in_files_of(arrived, lines.read())), batch)
 
     arrivals = tables.read_table_stream(spark, data_dir, tables.DELIVERIES, files_per_batch)
     catch_up(arrivals, folder, load)
     return ledger.read()
 
 
+def read_streamed_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean rows that ``stream_csv_ingest`` stored, with every batch's unlisted columns."""
+    return spark.read.parquet(f"{folder}/clean", mergeSchema=True, recursiveFileLookup=True)
+
+
+def read_streamed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines that ``stream_csv_ingest`` has refused, with their reasons."""
+    return deliveries.quarantine_of(_line_table(spark, folder).read())
+
+
 def stream_player_features(
     spark: SparkSession,
     data_dir: str,
@@ -111,6 +124,17 @@ def stream_daily_profile(
     return table.read()
 
 
+def _line_table(spark: SparkSession, folder: str) -> KeyedTable:
+    return KeyedTable(spark, f"{folder}/lines", LINE_KEYS, sort_by="file_id")
+
+
+def _in_files_of(arrived: DataFrame, lines: DataFrame) -> DataFrame:
+    """The stored lines of the files that a batch touches. Their range of ids prunes the scan."""
+    touched = materialize(arrived.selectExpr("file_id", "true AS touched").distinct())
+    in_range = lines.file_id.between(*touched.selectExpr("min(file_id)", "max(file_id)").first())
+    return lookup_join(lines.where(in_range), touched, "file_id", "line_no").where("touched")
+
+
 def _clean_feed(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
     return players.clean_updates(
         tables.read_table_stream(spark, data_dir, tables.UPDATES, files_per_batch)

@@ -29,6 +29,7 @@ SCHEMAS = {
     "player_csv": pa.schema(
         _fields(["file_id", "line_no"], pa.int64()) + _fields(["line_text"], pa.string())
     ),
+    "player_files": pa.schema([("file_id", pa.int64()), ("content", pa.binary())]),
     "player_updates": pa.schema(
         _fields(["update_id"], pa.int64())
         + _fields(presets.PLAYER_COLUMNS, pa.string())
@@ -99,7 +100,7 @@ def csv_file(file_id, *texts, first_line=1):
 
 
 def write_tables(folder, **rows_by_table):
-    """Write all four tables, empty unless rows are given, and return the folder."""
+    """Write all five tables, empty unless rows are given, and return the folder."""
     Path(folder).mkdir(parents=True, exist_ok=True)
     for name, schema in SCHEMAS.items():
         table = pa.Table.from_pylist(rows_by_table.get(name, []), schema)

@@ -42,3 +42,14 @@ def largest_shuffle_read(events):
     """The most rows that any one task received from a shuffle."""
     tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
     return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
+
+
+def scans_of(events, pattern):
+    """How many file scans whose description matches the pattern were planned."""
+    starts = [event for event in events if event["Event"].endswith("ExecutionStart")]
+    nodes, count = [event["sparkPlanInfo"] for event in starts], 0
+    while nodes:
+        node = nodes.pop()
+        nodes += node["children"]
+        count += node["nodeName"].startswith("Scan") and bool(re.search(pattern, str(node)))
+    return count

@@ -33,7 +33,7 @@ def test_a_plain_csv_file_becomes_a_feature_table(spark, tmp_path):
     (tmp_path / "export.csv").write_text(f"{header},Agent\n{builders.line(height='N/A')},x\n")
     cli.main(["features_from_csv", f"{tmp_path}/export.csv", f"{tmp_path}/out"])
     (row,) = read_feature_table(spark, f"{tmp_path}/out").collect()
-    assert (len(row), row.height, row.agent, row.ga_p90) == (39, None, "x", 0.75)
+    assert (len(row), row.height, row.agent, row.ga_p90) == (41, None, "x", 0.75)
 
 
 def test_saved_models_forecast_again_without_training(spark, awkward_dir, tmp_path):

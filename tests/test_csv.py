@@ -3,14 +3,15 @@
 import csv
 import itertools
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from featurecast.functions import csv_record
 from featurecast.functions.text import MISSING_MARKERS
-from featurecast.plans import ingest
+from featurecast.plans import features, ingest
 from featurecast.runtime.frames import small_frame
-from featurecast.sources import csv_files, deliveries
+from featurecast.sources import csv_files
 from tests import builders
 from tests.builders import HEADER, csv_file, line
 
@@ -81,20 +82,33 @@ def test_loading_stores_every_line_as_clean_or_refused(spark, awkward_dir, tmp_p
         "scout__notes": "x",
         "a.`b`": "y",
         "source_line_no": "1",
-        "source_ga_p90": "2",
+        "ga_p90": "2",
         "source_": "3",
         "${env:home}": "4",
     }
 
 
-def test_too_many_unlisted_columns_are_kept_as_json(spark, tmp_path):
-    extra = range(deliveries.MAX_UNLISTED_COLUMNS + 1)
-    header, row = (",".join([start, *map(str, extra)]) for start in (HEADER, line()))
+@pytest.mark.parametrize("count", [501, 2000])
+def test_any_number_of_unlisted_columns_are_real_columns(spark, tmp_path, count):
+    extra = [f"x{number}" for number in range(count)]
+    header, row = (",".join([start, *extra]) for start in (HEADER, line()))
     data_dir = builders.write_tables(tmp_path / "in", player_csv=csv_file(1, header, row))
     ingest.ingest_player_csv(spark, data_dir, str(tmp_path))
-    stored = spark.read.parquet(str(tmp_path / "clean"))
-    kept = stored.selectExpr("from_json(unlisted, 'map<string, string>')").first()[0]
-    assert kept == {str(number): str(number) for number in extra}
+    features.build_feature_table(spark, data_dir, str(tmp_path))
+    published = features.read_feature_table(spark, str(tmp_path))
+    for table in (spark.read.parquet(f"{tmp_path}/clean"), published):
+        stored = table.first().asDict()
+        assert [stored[name] for name in extra] == extra
+
+
+def test_a_column_is_renamed_only_where_its_name_is_taken(spark, tmp_path):
+    records = csv_file(1, f"{HEADER},Role Group,Unlisted,source_role_group", f"{line()},a,b,c")
+    data_dir = builders.write_tables(tmp_path / "in", player_csv=records)
+    ingest.ingest_player_csv(spark, data_dir, str(tmp_path))
+    clean = spark.read.parquet(f"{tmp_path}/clean")
+    assert clean.select("role_group", "unlisted", "source_role_group").first() == ("a", "b", "c")
+    names = ["role_group", "source_role_group", "unlisted", "source_source_role_group"]
+    assert features.feature_table(clean).select(*names).first() == ("att", "a", "b", "c")
 
 
 TEXTS = st.none() | st.sampled_from(MISSING_MARKERS) | st.text('a ,"\\\r\n\t#é⚽\u2028\ufeff\0')
@@ -123,7 +137,7 @@ def test_a_foreign_file_is_scanned_as_text(spark, tmp_path):
     path.write_bytes('\ufeffName,Red Cards\r\n"a, ""b""\nc",N/A\r\n NA ,007\r\n'.encode())
     scanned = csv_files.csv_scan(spark, str(path))
     assert scanned.dtypes == [("Name", "string"), ("Red Cards", "string")]
-    assert scanned.collect() == [('a, "b"\nc', None), (" NA ", "007")]
+    assert sorted(scanned.collect()) == [(" NA ", "007"), ('a, "b"\nc', None)]
 
 
 def test_exporting_twice_leaves_each_row_once(spark, awkward_dir, tmp_path):

@@ -2,9 +2,12 @@ import numpy as np
 import pytest
 
 from featurecast.operators import profile, quantiles
+from featurecast.operators.lookup import BROADCAST_SETTING
+from featurecast.plans import quality
 from featurecast.runtime.frames import small_frame
 from tests.builders import INF, NAN
-from tests.support import assert_near_rank, numbers
+from tests.event_log import scans_of
+from tests.support import assert_near_rank, numbers, settings
 
 RNG = np.random.default_rng(0)
 SHAPES = {
@@ -24,7 +27,7 @@ def test_order_statistics_equal_a_full_sort(spark, shape):
     values = np.sort(SHAPES[shape])
     ranks = sorted({round(share * (len(values) - 1)) for share in np.linspace(0, 1, 23)})
     df = numbers(spark, SHAPES[shape].tolist())
-    found = quantiles.order_statistics(df, ["x"], [f"{rank}L" for rank in ranks])["x",]
+    found = quantiles.order_statistics(df, ["x"], [f"{rank}L" for rank in ranks])["x"]
     assert found.n == len(values)
     assert found.at_rank == {rank: values[rank] for rank in ranks}
 
@@ -67,10 +70,26 @@ def test_groups_and_columns_are_kept_apart(spark):
         assert [row[name] for name in profile.STATISTICS] == pytest.approx(expected, rel=1e-11)
 
 
-def test_more_groups_than_a_report_holds_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(quantiles, "MAX_RANKS", 10)
-    with pytest.raises(ValueError, match="Too many groups"):
-        quantiles.group_percentiles(spark.range(11), ["id"], [0.5], by=["id"])
+def test_any_number_of_groups_is_described_without_collecting_them(spark, event_log):
+    rows = spark.range(500_000).selectExpr("id DIV 5 AS g", "id DIV 5 + id % 5 / 4096 AS x")
+    with settings(spark, {BROADCAST_SETTING: "100000"}):
+        summary = profile.describe_numeric(rows, ["x"], by=["g"])
+    right = "n = 5 AND p25 = g + 1 / 4096 AND p50 = g + 2 / 4096 AND abs(mean - p50) < 1e-9"
+    assert summary.selectExpr("count(*)", f"count_if({right})").first() == (100_000, 100_000)
+    tasks = [event["Task Metrics"] for event in event_log.read_new() if "Task Metrics" in event]
+    assert max(task["Result Size"] for task in tasks) < 100_000
+
+
+def test_an_approximate_summary_takes_one_scan(spark, event_log, data_dir):
+    quality.describe_numeric_approx(spark, data_dir).collect()
+    assert scans_of(event_log.read_new(), "parquet") == 1
+
+
+def test_groups_without_finite_values_keep_their_row(spark):
+    rows = [("gaps", None), ("endless", INF), ("flat", 0.1), ("flat", 0.1), ("flat", 0.1)]
+    summary = profile.describe_numeric(small_frame(spark, rows, "g string, x double"), ["x"], ["g"])
+    found = {row.g: (row.n, row.std, row.p50) for row in summary.collect()}
+    assert found == {"gaps": (0, None, None), "endless": (1, None, None), "flat": (3, 0, 0.1)}
 
 
 def test_infinities_are_counted_but_not_described(spark):
