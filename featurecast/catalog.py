@@ -15,6 +15,7 @@ from featurecast.plans import (
     incremental,
     ingest,
     quality,
+    ranges,
     scaling,
     studies,
     training_set,
@@ -33,6 +34,7 @@ _MODULES = (
     baseline,
     backtests,
     forecasting,
+    ranges,
     studies,
     valuation,
     incremental,

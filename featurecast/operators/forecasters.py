@@ -1,18 +1,21 @@
 """What forecasters have in common: their inputs, their output rows and their loss curves."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from featurecast import presets
-from featurecast.functions.sql import quoted, string, with_expressions
+from featurecast.functions.sql import double, quoted, string, with_expressions
 from featurecast.runtime.frames import small_frame
 
 # Training and validation mean squared error after each epoch; None where there were no samples.
 Losses = Sequence[tuple[float | None, float | None]]
 
+# The lowest and the highest value that a channel may take.
+Limits = Mapping[str, Sequence[float]]
+
 
 @dataclass(frozen=True)
 class ForecasterSpec:
@@ -20,6 +23,9 @@ class ForecasterSpec:
 
     The channels in ``proportional`` also enter multiplied by the newest value, so that their effect
     can grow with it. All horizons are predicted at once, never from earlier predictions.
+
+    Channels are held within ``limits`` as plain inputs, and within ``product_limits`` in products.
+    The limits are saved with the model, so a rate from a one-minute appearance never runs wild.
     """
 
     name: str
@@ -28,6 +34,13 @@ class ForecasterSpec:
     epochs: int = 25
     history: int = presets.HISTORY
     proportional: Sequence[str] = ()
+    limits: Limits = field(default_factory=dict)
+    product_limits: Limits = field(default_factory=dict)
+
+    def clipped_to(self, limits: Limits) -> "ForecasterSpec":
+        """The same forecaster with its channels held within the limits wherever they enter."""
+        own = {name: limits[name] for name in self.channels if name in limits}
+        return replace(self, limits=own, product_limits=own if self.proportional else {})
 
     @property
     def inputs(self) -> list[str]:
@@ -40,17 +53,27 @@ class ForecasterSpec:
         return f"{quoted(self.channels[0])}[{self.history - 1}]"
 
     def with_inputs(self, samples: DataFrame) -> DataFrame:
-        """Add the inputs that are derived from the channels."""
-        return with_expressions(samples, self._products()) if self.proportional else samples
+        """Clip the channels, and add the inputs that are derived from them."""
+        clipped = {name: _each_cell(name, self.limits, "") for name in self.limits}
+        changes = clipped | self._products()
+        return with_expressions(samples, changes) if changes else samples
 
     def _products(self) -> dict[str, str]:
-        times_newest = f"cell -> cell * {self.newest}"
+        times_newest = f" * {self.newest}"
         return {
-            f"{name}_by_{self.channels[0]}": f"transform({quoted(name)}, {times_newest})"
+            f"{name}_by_{self.channels[0]}": _each_cell(name, self.product_limits, times_newest)
             for name in self.proportional
         }
 
 
+def _each_cell(channel: str, limits: Limits, then: str) -> str:
+    """The channel with every cell clipped, if it has limits, and the SQL ``then`` applied."""
+    cell = "cell"
+    if channel in limits:
+        cell = "least(greatest(cell, {}), {})".format(*map(double, limits[channel]))
+    return f"transform({quoted(channel)}, cell -> {cell}{then})"
+
+
 class Forecaster(Protocol):
     """A fitted model, with the number of samples it learned from and its losses on the way."""
 

@@ -75,6 +75,12 @@ class RowSummary:
         factor = np.linalg.qr(np.vstack([self.factor, other.factor]), mode="r")
         return RowSummary(self.widths, self.n + other.n, factor)
 
+    def divided(self, names: Sequence[str], divisor: float) -> "RowSummary":
+        """The summary that the rows would have if the named arrays were divided by a number."""
+        divisors = [1, *(divisor if name in names else 1 for name in self.widths)]
+        factor = self.factor / np.repeat(divisors, [1, *self.widths.values()])
+        return RowSummary(self.widths, self.n, factor)
+
     def to_json(self) -> dict:
         """The summary as plain lists and numbers."""
         return {"widths": dict(self.widths), "n": self.n, "factor": self.factor.tolist()}

@@ -33,7 +33,13 @@ class LinearForecaster:
         places = range(self.spec.history)
         cells = [f"{quoted(name)}[{i}]" for name in self.spec.inputs for i in places]
         formulas = ", ".join(self._formula(cells, ahead) for ahead in range(self.spec.horizon))
-        return with_expressions(self.spec.with_inputs(samples), {output: f"array({formulas})"})
+        # Other models may read the same rows, so the channels are handed on as they came.
+        given = with_expressions(samples, {f"_given_{c}": quoted(c) for c in self.spec.limits})
+        kept = [
+            f"{quoted(f'_given_{name}' if name in self.spec.limits else name)} AS {quoted(name)}"
+            for name in samples.columns
+        ]
+        return self.spec.with_inputs(given).selectExpr(*kept, f"array({formulas}) {quoted(output)}")
 
     def roll_forward(self, histories: DataFrame, steps: int, floor: float = 0) -> DataFrame:
         """Repeat each row per ``horizon``, feeding each floored ``prediction`` back as an input."""
@@ -76,21 +82,19 @@ def fit_least_squares(spec: ForecasterSpec, summary: RowSummary | None) -> Linea
     return LinearForecaster(spec, problem.solve(), summary.n)
 
 
-def train_in_epochs(
-    spec: ForecasterSpec, summaries: Mapping[str, RowSummary], start: np.ndarray | None = None
-) -> LinearForecaster:
+def train_in_epochs(spec: ForecasterSpec, summaries: Mapping[str, RowSummary]) -> LinearForecaster:
     """Train on the ``train`` summary and record the loss on it and on ``val`` after each epoch.
 
     An epoch adds a ridge fit to the residuals of all training samples (L2 boosting; Bühlmann and
-    Yu, 2003), so the training loss never rises. Training continues from the weights ``start`` if
-    they are given. Without training samples the model repeats the newest value.
+    Yu, 2003), so the training loss never rises. Without training samples the model repeats the
+    newest value.
     """
     problems = {
         side: summary.regression(spec.inputs, "targets", spec.horizon)
         for side, summary in summaries.items()
     }
     train, val = problems.get(TRAIN), problems.get(VAL)
-    weights = _starting_weights(spec, summaries.get(TRAIN)) if start is None else start
+    weights = _starting_weights(spec, summaries.get(TRAIN))
     if train is None:
         return LinearForecaster(spec, weights, 0, [(None, None)] * spec.epochs)
 

@@ -1,12 +1,12 @@
 """Scores of forecasts against what happened."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from featurecast.functions.numeric import EPSILON
-from featurecast.functions.sql import aggregate, double, quoted, string
+from featurecast.functions.sql import aggregate, double, quoted
+from featurecast.runtime.frames import small_frame
 
 
 def regression_metrics(
@@ -34,11 +34,9 @@ def regression_metrics(
 
 
 def model_comparison(
-    predictions_by_model: Mapping[str, DataFrame], extra: Mapping[str, str] | None = None
+    predictions: DataFrame, models: Sequence[str], extra: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """One row of ``regression_metrics`` per model, even for a model without predictions."""
-    scores = (
-        regression_metrics(predictions, extra=extra).selectExpr(f"{string(model)} AS model", "*")
-        for model, predictions in predictions_by_model.items()
-    )
-    return reduce(DataFrame.unionByName, scores)
+    """``regression_metrics`` per ``model`` in one scan; each of ``models`` always has a row."""
+    listed = small_frame(predictions.sparkSession, [(name,) for name in models], "model string")
+    rows = predictions.unionByName(listed, allowMissingColumns=True)
+    return regression_metrics(rows, ["model"], extra=extra)

@@ -1,9 +1,10 @@
 """Forecasters built on any MLlib regressor, such as gradient-boosted trees."""
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, Regressor
 from pyspark.sql import DataFrame
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 
 from featurecast.functions.sql import quoted
 from featurecast.operators.forecasters import Forecaster, ForecasterSpec, Losses
-from featurecast.operators.linear_forecaster import train_in_epochs
+from featurecast.operators.linear_forecaster import LinearForecaster, train_in_epochs
 from featurecast.operators.split import TRAIN, VAL
+from featurecast.runtime.concurrency import concurrently
 from featurecast.runtime.scratch import materialize
 
 
@@ -21,29 +23,37 @@ class MllibForecaster:
     """A pipeline with one regressor per horizon, each predicting the change from the newest value.
 
     Trees cannot reproduce a level that spans orders of magnitude, but they can learn its changes.
+    With a ``base``, they learn what that linear model gets wrong instead.
     """
 
     spec: ForecasterSpec
     pipeline: PipelineModel
     n_train: int
     losses: Losses = ()
+    base: LinearForecaster | None = None
 
     def with_forecasts(self, samples: DataFrame, output: str) -> DataFrame:
         """Add an array with one forecast per horizon."""
-        forecasts = ", ".join(f"{self.spec.newest} + _fitted{h}" for h in range(self.spec.horizon))
-        return self.pipeline.transform(_with_features(samples, self.spec)).selectExpr(
+        forecasts = ", ".join(f"_start[{h}] + _fitted{h}" for h in range(self.spec.horizon))
+        return self.pipeline.transform(_with_features(samples, self.spec, self.base)).selectExpr(
             *map(quoted, samples.columns), f"array({forecasts}) AS {quoted(output)}"
         )
 
 
-def train_mllib(samples: DataFrame, spec: ForecasterSpec, estimator: Regressor) -> Forecaster:
+def train_mllib(
+    samples: DataFrame,
+    spec: ForecasterSpec,
+    estimator: Regressor,
+    base: LinearForecaster | None = None,
+) -> Forecaster:
     """Fit a copy of ``estimator`` per horizon on the samples whose ``split`` is ``train``.
 
     Boosted trees report their losses after each tree; other regressors report one epoch. Without
     training samples the result is a model that repeats the newest value.
     """
-    changes = [f"targets[{h}] - {spec.newest} AS _change{h}" for h in range(spec.horizon)]
-    rows = materialize(_with_features(samples, spec).selectExpr("split", "_features", *changes))
+    changes = [f"targets[{h}] - _start[{h}] AS _change{h}" for h in range(spec.horizon)]
+    featured = _with_features(samples, spec, base)
+    rows = materialize(featured.selectExpr("split", "_features", *changes))
     train, val = (rows.where(f"split = '{side}'") for side in (TRAIN, VAL))
     n_train = train.count()
     if not n_train:
@@ -56,16 +66,22 @@ def train_mllib(samples: DataFrame, spec: ForecasterSpec, estimator: Regressor)
         .setPredictionCol(f"_fitted{h}")
         for h in range(spec.horizon)
     ]
-    pipeline = Pipeline(stages=stages).fit(train)
+    fits = [partial(stage.fit, train) for stage in stages]
+    pipeline = PipelineModel(concurrently(samples.sparkSession, *fits))
     train_losses = _losses(pipeline, train)
     val_losses = [None] * len(train_losses) if val.isEmpty() else _losses(pipeline, val)
-    return MllibForecaster(
-        spec, pipeline, n_train, list(zip(train_losses, val_losses, strict=True))
-    )
-
-
-def _with_features(samples: DataFrame, spec: ForecasterSpec) -> DataFrame:
-    """Add a vector of the newest value, the older ones relative to it, and the other inputs."""
+    losses = list(zip(train_losses, val_losses, strict=True))
+    return MllibForecaster(spec, pipeline, n_train, losses, base)
+
+
+def _with_features(
+    samples: DataFrame, spec: ForecasterSpec, base: LinearForecaster | None
+) -> DataFrame:
+    """Add the forecasts to start from, and the inputs with older values relative to the newest."""
+    if base:
+        samples = base.with_forecasts(samples, "_start")
+    else:
+        samples = samples.selectExpr("*", f"array_repeat({spec.newest}, {spec.horizon}) AS _start")
     value, *others = map(quoted, spec.inputs)
     older = f"transform(slice({value}, 1, {spec.history - 1}), cell -> cell - {spec.newest})"
     cells = ", ".join([older, f"array({spec.newest})", *others])

@@ -77,6 +77,15 @@ def cut_samples(
     )
 
 
+def having_samples(
+    series: DataFrame, history: int = presets.HISTORY, horizon: int = presets.HORIZON
+) -> DataFrame:
+    """The series from which ``cut_samples`` can cut a sample."""
+    span = history + horizon - 1
+    starts = f"filter(steps, (step, i) -> get(steps, i + {span}) = step + {span})"
+    return series.where(f"size({starts}) > 0")
+
+
 def newest_histories(
     series: DataFrame, channels: Sequence[str], history: int = presets.HISTORY
 ) -> DataFrame:

@@ -1,5 +1,7 @@
 """One restartable job from raw CSV files to saved forecasters and their scores."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from featurecast import presets
@@ -9,19 +11,27 @@ from featurecast.operators.split import VAL
 from featurecast.plans import features, ingest, quality, training_set
 from featurecast.plans.forecasting import STANDARD_MODELS, STANDARD_NAMES
 from featurecast.runtime.concurrency import concurrently
-from featurecast.runtime.scratch import output_folder
+from featurecast.runtime.scratch import materialize, output_folder
 from featurecast.sources import csv_files, files, tables
+from featurecast.sources.deliveries import LINE_KEYS
 from featurecast.sources.model_store import load_models, save_models
 
 METRICS_SCHEMA = "model string, feature_rows bigint, n bigint, mae double, rmse double, r2 double"
 
 
-def load(spark: SparkSession, data_dir: str, folder: str) -> None:
+class Inputs(NamedTuple):
+    """The data folder, and the CSV files that take the place of its own, if any."""
+
+    data_dir: str
+    csv_path: str | None
+
+
+def load(spark: SparkSession, inputs: Inputs, folder: str) -> None:
     """Write ``clean`` and ``quarantine``."""
-    ingest.load_delivery(tables.read_deliveries(spark, data_dir), folder, ingest.store_clean_rows)
+    ingest.load_delivery(ingest.read_records(spark, *inputs), folder, ingest.store_clean_rows)
 
 
-def publish(spark: SparkSession, data_dir: str, folder: str) -> None:
+def publish(spark: SparkSession, inputs: Inputs, folder: str) -> None:
     """Write ``profile``, ``features`` and ``manifest`` from the clean rows."""
     rows = spark.read.parquet(f"{folder}/clean")
     concurrently(
@@ -31,14 +41,15 @@ def publish(spark: SparkSession, data_dir: str, folder: str) -> None:
     )
 
 
-def prepare_samples(spark: SparkSession, data_dir: str, folder: str) -> None:
+def prepare_samples(spark: SparkSession, inputs: Inputs, folder: str) -> None:
     """Write ``training_set`` from the published features."""
-    snapshots = tables.read_table(spark, data_dir, tables.SNAPSHOTS)
-    featured = features.read_feature_table(spark, folder)
-    training_set.store_training_set(featured, ingest.LINE_KEYS, snapshots, folder)
+    snapshots = tables.read_table(spark, inputs.data_dir, tables.SNAPSHOTS)
+    needed = [*LINE_KEYS, "player", "current_value", *presets.FORM_CHANNELS]
+    featured = materialize(features.read_feature_table(spark, folder).select(*needed))
+    training_set.store_training_set(featured, LINE_KEYS, snapshots, folder)
 
 
-def train(spark: SparkSession, data_dir: str, folder: str) -> None:
+def train(spark: SparkSession, inputs: Inputs, folder: str) -> None:
     """Write ``models`` and ``loss_curve``."""
     stored, stats = training_set.read_training_set(spark, folder)
     models = train_linear(sequences.split_channels(stored, presets.MODEL_CHANNELS), STANDARD_MODELS)
@@ -46,14 +57,12 @@ def train(spark: SparkSession, data_dir: str, folder: str) -> None:
     csv_files.csv_sink(forecasters.loss_curve(spark, models).coalesce(1), f"{folder}/loss_curve")
 
 
-def score(spark: SparkSession, data_dir: str, folder: str) -> None:
+def score(spark: SparkSession, inputs: Inputs, folder: str) -> None:
     """Write ``metrics`` from the saved models."""
     stored, _ = training_set.read_training_set(spark, folder)
     val = sequences.split_channels(stored.where(f"split = '{VAL}'"), presets.MODEL_CHANNELS)
     models, _ = load_models(spark, f"{folder}/models", STANDARD_NAMES)
-    scores = metrics.model_comparison(
-        {model.spec.name: forecasters.predict([model], val) for model in models}
-    )
+    scores = metrics.model_comparison(forecasters.predict(models, val), STANDARD_NAMES)
     feature_rows = f"{features.read_manifest(spark, folder).first().row_count}L AS feature_rows"
     report = scores.selectExpr("model", feature_rows, "n", "mae", "rmse", "r2")
     csv_files.csv_sink(report.coalesce(1), f"{folder}/metrics")
@@ -62,15 +71,18 @@ def score(spark: SparkSession, data_dir: str, folder: str) -> None:
 STAGES = (load, publish, prepare_samples, train, score)
 
 
-def end_to_end_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def end_to_end_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_path: str | None = None
+) -> DataFrame:
     """Load, profile, derive, publish, sample, train and score, and return the scores.
 
+    The CSV files are those at ``csv_path`` if it is given, and otherwise those in the data folder.
     Each stage reads only inputs and what earlier stages stored, and replaces its own output.
     ``progress.json`` records the finished ones. A run into the same folder carries on after them,
     unless the input files have changed, in which case it starts over.
     """
-    folder = output_folder(spark, output_dir)
-    paths = [tables.table_path(data_dir, name) for name in (tables.DELIVERIES, tables.SNAPSHOTS)]
+    folder, inputs = output_folder(spark, output_dir), Inputs(data_dir, csv_path)
+    paths = [ingest.locate_records(spark, *inputs), tables.table_path(data_dir, tables.SNAPSHOTS)]
     progress = {"inputs": tables.fingerprint(spark, paths), "finished": []}
     progress_path = f"{folder}/progress.json"
     if files.exists(spark, progress_path):
@@ -80,7 +92,7 @@ def end_to_end_run(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     for stage in STAGES:
         if stage.__name__ not in progress["finished"]:
-            stage(spark, data_dir, folder)
+            stage(spark, inputs, folder)
             progress["finished"].append(stage.__name__)
             files.write_json(spark, progress_path, progress)
     return csv_files.read_published(spark, f"{folder}/metrics", METRICS_SCHEMA)

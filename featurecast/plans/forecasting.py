@@ -5,7 +5,7 @@ units of the typical monthly value unless a job says otherwise.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.regression import GBTRegressor, Regressor
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +14,16 @@ from featurecast import presets
 from featurecast.operators import forecasters, metrics, sequences
 from featurecast.operators.fitted import Statistics
 from featurecast.operators.forecasters import Forecaster, ForecasterSpec
-from featurecast.operators.linear_forecaster import train_linear, weight_table
+from featurecast.operators.linear_forecaster import (
+    fit_least_squares,
+    summarize_samples,
+    train_in_epochs,
+    train_linear,
+    weight_table,
+)
 from featurecast.operators.mllib_forecaster import train_mllib
-from featurecast.operators.split import VAL, fit_split
+from featurecast.operators.quantiles import percentiles
+from featurecast.operators.split import TRAIN, VAL, Split, fit_split
 from featurecast.plans import panel
 from featurecast.runtime.concurrency import concurrently
 from featurecast.runtime.scratch import materialize, output_folder
@@ -34,6 +41,11 @@ NONLINEAR = ForecasterSpec(
 )
 BOOSTED_TREES = ForecasterSpec("boosted_trees", presets.MODEL_CHANNELS)
 
+LEAST_SQUARES = ForecasterSpec("least_squares", presets.MODEL_CHANNELS, presets.HORIZON)
+BOOSTED_SEQUENCE = "boosted_seq"
+
+SCORED_COLUMNS = ("player", "step", "horizon", "split", "label", "prediction")
+
 
 @dataclass(frozen=True)
 class TrainingRun:
@@ -48,7 +60,8 @@ class TrainingRun:
         """Each model's scores on the validation players; several horizons are pooled."""
         val = self.samples.where(f"split = '{VAL}'")
         scores = metrics.model_comparison(
-            {model.spec.name: forecasters.predict([model], val) for model in self.models},
+            forecasters.predict(self.models, val),
+            [model.spec.name for model in self.models],
             extra={"val_players": "count_if(is_latest AND horizon = 1)"},
         )
         scale = f"{panel.scale_of(self.stats)} AS scale"
@@ -64,21 +77,46 @@ def train(
 ) -> TrainingRun:
     """Train forecasters on exactly 80% of the players who have samples.
 
-    They are linear in their inputs unless an MLlib ``estimator`` is given.
+    They are linear in their clipped inputs unless an MLlib ``estimator`` is given.
     """
+    run, specs = prepare(spark, data_dir, specs)
+    if estimator is None:
+        return replace(run, models=train_linear(run.samples, specs))
+    return replace(run, models=[train_mllib(run.samples, spec, estimator) for spec in specs])
+
+
+def prepare(
+    spark: SparkSession, data_dir: str, specs: Sequence[ForecasterSpec]
+) -> tuple[TrainingRun, list[ForecasterSpec]]:
+    """A run that has its samples but no models yet, and the specs with their fitted limits."""
     channels = list(dict.fromkeys(name for spec in specs for name in spec.channels))
     series = materialize(panel.read_series(spark, data_dir, channels))
-    stats, split = concurrently(
-        spark,
-        lambda: panel.fit_series_scale(series),
-        lambda: fit_split(sequences.cut_samples(series, channels, latest_only=True), "player"),
+    stats, (split, specs) = concurrently(
+        spark, lambda: panel.fit_series_scale(series), lambda: fit_split_and_limits(series, specs)
     )
     samples = sequences.cut_samples(split.assign(panel.in_scaled_units(series, stats)), channels)
-    if estimator is None:
-        models = train_linear(samples, specs)
-    else:
-        models = [train_mllib(samples, spec, estimator) for spec in specs]
-    return TrainingRun(series, stats, samples, models)
+    return TrainingRun(series, stats, samples, []), specs
+
+
+def fit_split_and_limits(
+    series: DataFrame, specs: Sequence[ForecasterSpec]
+) -> tuple[Split, list[ForecasterSpec]]:
+    """Split the players who have samples, and clip form to the training players' percentiles.
+
+    A model with products clips its plain inputs only to the training range. That changes no
+    training sample, so it starts from the very best linear fit.
+    """
+    eligible = sequences.having_samples(series)
+    split = fit_split(eligible, "player")
+    form = [name for name in presets.FORM_CHANNELS if name in series.columns]
+    if not form:
+        return split, list(specs)
+    months = sequences.unpack_series(split.assign(eligible).where(f"split = '{TRAIN}'"), form)
+    found = percentiles(months, form, [*presets.CLIP_PERCENTILES, 0, 1]).items()
+    usual = {name: cuts[:2] for name, cuts in found if None not in cuts}
+    seen = {name: cuts[2:] for name, cuts in found if None not in cuts}
+    clipped = (spec.clipped_to(usual) for spec in specs)
+    return split, [replace(spec, limits=seen) if spec.proportional else spec for spec in clipped]
 
 
 def forecast_from_today(
@@ -167,6 +205,35 @@ def model_comparison(
     return publish_csv(run.validation_metrics(), f"{folder}/metrics")
 
 
+def nonlinear_model_comparison(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Train boosted trees for three horizons, save them, and score them beside the linear fit.
+
+    The trees correct a model in which output and injuries act in proportion to the value. Both
+    forecasters see the same clipped inputs, and all predictions come from the reloaded copies.
+    Writes ``models``, and the validation scores, pooled over the horizons, to ``metrics``.
+    """
+    folder = output_folder(spark, output_dir)
+    run, (spec,) = prepare(spark, data_dir, [LEAST_SQUARES])
+    with_products = replace(spec, proportional=NONLINEAR.proportional).clipped_to(spec.limits)
+    summaries = summarize_samples(run.samples, [with_products])
+    trees = GBTRegressor(maxIter=10, maxDepth=3, minInstancesPerNode=100, seed=presets.SEED)
+    base = train_in_epochs(with_products, summaries)
+    trained = [
+        train_mllib(run.samples, replace(spec, name=BOOSTED_SEQUENCE), trees, base),
+        fit_least_squares(spec, summaries.get(TRAIN)),
+    ]
+    save_models(spark, f"{folder}/models", trained, run.stats)
+
+    (boosted, linear), _ = load_models(spark, f"{folder}/models", [BOOSTED_SEQUENCE, spec.name])
+    csv_sink(replace(run, models=[boosted, linear]).validation_metrics(), f"{folder}/metrics")
+    samples = linear.with_forecasts(run.samples.where(f"{linear.n_train} > 0"), "linear")
+    return forecasters.predict([boosted], samples).selectExpr(
+        *SCORED_COLUMNS, "linear[horizon - 1] AS linear_prediction"
+    )
+
+
 def loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record the three forecasters' losses per epoch, to judge convergence and overfitting."""
     return forecasters.loss_curve(spark, train(spark, data_dir, STANDARD_MODELS).models)
@@ -194,7 +261,8 @@ def forecast_players(spark: SparkSession, data_dir: str, models_dir: str) -> Dat
 def model_persist(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and save the three forecasters, and list every weight of the saved copies.
 
-    ``lag`` counts months back from the newest and is null for the intercept. Writes ``models``.
+    ``lag`` counts months back from the newest and is null for the intercept. Weights of form apply
+    to it as clipped by the saved limits. Writes ``models``.
     """
     folder = output_folder(spark, output_dir)
     _train_and_save(spark, data_dir, folder)
@@ -218,7 +286,7 @@ def _train_and_score(
     run = train(spark, data_dir, [spec], estimator)
     csv_sink(run.validation_metrics(), f"{output_folder(spark, output_dir)}/metrics")
     predictions = forecasters.predict(run.models, run.samples)
-    return predictions.select("player", "step", "horizon", "split", "label", "prediction")
+    return predictions.select(*SCORED_COLUMNS)
 
 
 JOBS = (
@@ -228,6 +296,7 @@ JOBS = (
     forecast_nonlinear,
     forecast_boosted_trees,
     model_comparison,
+    nonlinear_model_comparison,
     loss_curve,
     score_saved_models,
     model_persist,

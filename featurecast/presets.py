@@ -105,6 +105,14 @@ CATEGORICAL_FEATURES = (*LABEL_FEATURES, "is_winger")
 FORM_CHANNELS = ("ga_p90", "availability_rate", "injury_games_share", "discipline_score")
 MODEL_CHANNELS = ("value", *FORM_CHANNELS)
 
+# What form can amount to over a season, for models that cannot fit limits of their own.
+PLAUSIBLE_FORM = {
+    "ga_p90": (0, 2),
+    "availability_rate": (0, 1),
+    "injury_games_share": (0, 1),
+    "discipline_score": (0, 2),
+}
+
 # The shape of a sample and how samples are prepared.
 HISTORY = 12
 HORIZON = 3

@@ -28,6 +28,8 @@ def save_models(
         }
         if isinstance(forecaster, MllibForecaster):
             forecaster.pipeline.write().overwrite().save(_pipeline_path(folder, name))
+            card["base_weights"] = forecaster.base and forecaster.base.weights.tolist()
+            card["base_spec"] = forecaster.base and asdict(forecaster.base.spec)
         else:
             card["weights"] = forecaster.weights.tolist()
         files.write_json(spark, _card_path(folder, name), card)
@@ -54,8 +56,11 @@ def _restore(folder: str, card: dict) -> Forecaster:
     losses = [tuple(pair) for pair in card["losses"]]
     if "weights" in card:
         return LinearForecaster(spec, np.array(card["weights"]), card["n_train"], losses)
-    pipeline = PipelineModel.load(_pipeline_path(folder, spec.name))
-    return MllibForecaster(spec, pipeline, card["n_train"], losses)
+    pipeline, base = PipelineModel.load(_pipeline_path(folder, spec.name)), None
+    if weights := card.get("base_weights"):
+        base_spec = ForecasterSpec(**card["base_spec"])
+        base = LinearForecaster(base_spec, np.array(weights), card["n_train"])
+    return MllibForecaster(spec, pipeline, card["n_train"], losses, base)
 
 
 def _card_path(folder: str, name: str) -> str:

@@ -1,86 +1,53 @@
 """A stream that keeps training the three forecasters as new samples become complete."""
 
-from collections import defaultdict
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from featurecast import presets
+from featurecast.functions.numeric import at_least
 from featurecast.functions.periods import quarter_step
-from featurecast.operators import fitted, sequences
+from featurecast.operators import profile, sequences
 from featurecast.operators.least_squares import RowSummary
 from featurecast.operators.linear_forecaster import summarize_samples, train_in_epochs
 from featurecast.operators.split import TRAIN, VAL, Split
 from featurecast.plans import panel
-from featurecast.plans.forecasting import STANDARD_MODELS, STANDARD_NAMES
+from featurecast.plans.forecasting import STANDARD_MODELS
+from featurecast.runtime.concurrency import concurrently
 from featurecast.runtime.frames import small_frame
-from featurecast.runtime.scratch import materialize, output_folder
+from featurecast.runtime.scratch import output_folder
 from featurecast.sources import files, tables
 from featurecast.sources.keyed_table import KeyedTable
-from featurecast.sources.model_store import load_models, save_models
+from featurecast.sources.model_store import save_models
 from featurecast.streaming.snapshots import follow_panel
 
 VERSIONS_SCHEMA = (
-    "version int, model string, quarter_step int, n_train bigint, n_val bigint,"
+    "version int, model string, quarter_step int, scale double, n_train bigint, n_val bigint,"
     " train_mse double, val_mse double"
 )
 
+# Fitted limits would move with every batch, and so void the summaries of all earlier quarters.
+MODELS = [spec.clipped_to(presets.PLAUSIBLE_FORM) for spec in STANDARD_MODELS]
 
-@dataclass
-class Trainer:
-    """What training carries from one batch to the next. Its size does not depend on the data."""
 
-    spark: SparkSession
-    folder: str
-    version: int = 0
-    stats: fitted.Statistics = field(default_factory=dict)
-    summaries: dict[str, RowSummary] = field(default_factory=dict)
-    weights: dict = field(default_factory=dict)
+@dataclass(frozen=True)
+class Quarter:
+    """A quarter's typical value, and per side the unscaled samples whose last target lies in it."""
 
-    @classmethod
-    def before(cls, spark: SparkSession, folder: str, batch: int) -> "Trainer":
-        """The trainer as the previous batch left it, which is also where a replay starts."""
-        if batch == 0:
-            return cls(spark, folder)
-        saved = files.read_json(spark, f"{folder}/training_state/{batch - 1}.json")
-        summaries = {side: RowSummary.from_json(rows) for side, rows in saved["summaries"].items()}
-        trainer = cls(spark, folder, saved["version"], saved["statistics"], summaries)
-        if trainer.version:
-            models, _ = load_models(spark, trainer.models_path, STANDARD_NAMES)
-            trainer.weights = {model.spec.name: model.weights for model in models}
-        return trainer
-
-    @property
-    def models_path(self) -> str:
-        """Where the newest version is saved."""
-        return f"{self.folder}/models/version-{self.version}"
-
-    def learn(self, quarter: int, additions: Mapping[str, RowSummary]) -> list[tuple]:
-        """Take in more samples, train on from the last weights, and publish the next version."""
-        for side, summary in additions.items():
-            earlier = self.summaries.get(side)
-            self.summaries[side] = earlier + summary if earlier else summary
-        if TRAIN not in additions:
-            return []
-        models = [
-            train_in_epochs(spec, self.summaries, self.weights.get(spec.name))
-            for spec in STANDARD_MODELS
-        ]
-        self.version += 1
-        self.weights = {model.spec.name: model.weights for model in models}
-        save_models(self.spark, self.models_path, models, self.stats)
-        n_val = self.summaries[VAL].n if VAL in self.summaries else 0
-        return [
-            (self.version, model.spec.name, quarter, model.n_train, n_val, *model.losses[-1])
-            for model in models
-        ]
-
-    def save(self, batch: int) -> None:
-        """Record the trainer as this batch leaves it."""
+    scale: float
+    summaries: Mapping[str, RowSummary]
+
+    def to_json(self) -> dict:
+        """The quarter as plain lists and numbers."""
         summaries = {side: summary.to_json() for side, summary in self.summaries.items()}
-        state = {"version": self.version, "statistics": self.stats, "summaries": summaries}
-        files.write_json(self.spark, f"{self.folder}/training_state/{batch}.json", state)
+        return {"scale": self.scale, "summaries": summaries}
+
+    @classmethod
+    def from_json(cls, saved: Mapping) -> "Quarter":
+        """Undo ``to_json``."""
+        sides = saved["summaries"].items()
+        return cls(saved["scale"], {side: RowSummary.from_json(rows) for side, rows in sides})
 
 
 def stream_model_refresh(
@@ -91,51 +58,76 @@ def stream_model_refresh(
 ) -> DataFrame:
     """Keep training the three forecasters, and list each published version with its losses.
 
-    A sample is learned once, as it stands when it first becomes complete; earlier samples count
-    on through their summary and are never read again. A batch publishes one version to ``models``
-    per calendar quarter in which its samples end, so a backlog is learned in time order. Players
-    never change sides, and the scale is fixed with the first samples, so the losses of all versions
-    have one unit and the validation loss is always on unseen players.
+    ``models`` holds one version per calendar quarter, trained on all samples that are complete by
+    its end, in units of that quarter's typical value. Players never change sides, so the validation
+    loss is always on unseen ones.
+
+    A batch summarizes anew the quarters that it can affect, and publishes their versions and the
+    later ones again; other samples are not read. Late rows and corrections thus count in full, and
+    the result is the same for any order of arrival, batch size or restart.
     """
     folder = output_folder(spark, output_dir)
-    learned = panel.monthly_table(spark, f"{folder}/learned_samples")
     versions = KeyedTable(spark, f"{folder}/versions", ["version", "model"])
 
     def retrain(months: DataFrame, changed: DataFrame, batch: int) -> None:
-        trainer = Trainer.before(spark, folder, batch)
-        if not trainer.summaries:
-            trainer.stats = fitted.fit_scale(months, "value")
-        nearby = panel.months_around(months, changed, panel.SAMPLE_SPAN, panel.SAMPLE_SPAN)
-        series = panel.series_of(
-            panel.in_scaled_units(nearby, trainer.stats), presets.MODEL_CHANNELS
-        )
-        samples = sequences.cut_samples(materialize(series), presets.MODEL_CHANNELS)
-        known = learned.read_before(batch)
-        if known is not None:
-            known = known.where(panel.near_steps_of(changed))
-            samples = samples.join(known, list(panel.PANEL_KEYS), "left_anti")
-
-        published = []
-        for quarter, additions in sorted(_summaries_by_quarter(samples).items()):
-            published += trainer.learn(quarter, additions)
-        trainer.save(batch)
-        learned.upsert(samples.select(*panel.PANEL_KEYS), batch)
+        saved = files.read_json(spark, f"{folder}/quarters/{batch - 1}.json") if batch else {}
+        quarters = {int(step): Quarter.from_json(quarter) for step, quarter in saved.items()}
+        revised = _summarize_quarters(months, *panel.step_range(changed))
+        quarters |= revised
+        published = _publish(spark, folder, quarters, min(revised)) if revised else []
         versions.upsert(small_frame(spark, published, VERSIONS_SCHEMA).coalesce(1), batch)
+        state = {step: quarter.to_json() for step, quarter in quarters.items()}
+        files.write_json(spark, f"{folder}/quarters/{batch}.json", state)
 
     snapshots = tables.read_table_stream(spark, data_dir, tables.SNAPSHOTS, files_per_batch)
     follow_panel(snapshots, folder, presets.MODEL_CHANNELS, retrain)
     return versions.read()
 
 
-def _summaries_by_quarter(samples: DataFrame) -> dict[int, dict[str, RowSummary]]:
-    """Summaries per quarter of the samples' last target, then per side of the split."""
-    group = f"concat({quarter_step(f'step + {presets.HORIZON}')}, ' ', split)"
-    found = summarize_samples(Split("player").assign(samples), STANDARD_MODELS, group)
-    by_quarter: dict[int, dict[str, RowSummary]] = defaultdict(dict)
-    for name, summary in found.items():
-        quarter, side = name.split()
-        by_quarter[int(quarter)][side] = summary
-    return by_quarter
+def _summarize_quarters(months: DataFrame, first: int, last: int) -> dict[int, Quarter]:
+    """Every quarter in which a sample ends that may hold a step from ``first`` to ``last``."""
+    earliest = f"{quarter_step(str(first))} - {panel.SAMPLE_SPAN}"
+    latest = f"{quarter_step(str(last + panel.SAMPLE_SPAN))} + 2"
+    months = months.where(f"step BETWEEN {earliest} AND {latest}")
+    samples = sequences.sequence_windows(months, "player", "step", presets.MODEL_CHANNELS)
+    group = f"concat({quarter_step(f'step + {presets.HORIZON}')}, split)"
+    values = months.selectExpr(
+        f"{quarter_step('step')} AS quarter", f"{at_least('value', presets.VALUE_FLOOR)} AS value"
+    )
+    summaries, scales = concurrently(
+        months.sparkSession,
+        lambda: summarize_samples(Split("player").assign(samples), MODELS, group),
+        lambda: profile.describe_numeric(values, ["value"], ["quarter"], 0, {"p50": 0.5}).collect(),
+    )
+    quarters = {}
+    for row in scales:
+        sides = [side for side in (TRAIN, VAL) if f"{row.quarter}{side}" in summaries]
+        if sides:
+            own = {side: summaries[f"{row.quarter}{side}"] for side in sides}
+            quarters[row.quarter] = Quarter(row.p50, own)
+    return quarters
+
+
+def _publish(
+    spark: SparkSession, folder: str, quarters: Mapping[int, Quarter], since: int
+) -> Iterator[tuple]:
+    """Train and save the versions from the quarter ``since`` on, and give a row for each model."""
+    so_far: dict[str, RowSummary] = {}
+    version = 0
+    for step, quarter in sorted(quarters.items()):
+        for side, summary in quarter.summaries.items():
+            so_far[side] = so_far[side] + summary if side in so_far else summary
+        version += TRAIN in so_far
+        if not version or step < since:
+            continue
+        money = ["value", "targets"]
+        scaled = {side: summary.divided(money, quarter.scale) for side, summary in so_far.items()}
+        models = [train_in_epochs(spec, scaled) for spec in MODELS]
+        stats = {"scale": {"value": quarter.scale}}
+        save_models(spark, f"{folder}/models/version-{version}", models, stats)
+        sizes = so_far[TRAIN].n, so_far[VAL].n if VAL in so_far else 0
+        for model in models:
+            yield version, model.spec.name, step, quarter.scale, *sizes, *model.losses[-1]
 
 
 JOBS = (stream_model_refresh,)

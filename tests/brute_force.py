@@ -45,6 +45,14 @@ def windows(data_dir, horizon=3, newest_only=False):
     return Windows(rows, cells, panel.value.clip(lower=1).median())
 
 
+def clipped_form(cells, data_dir, players):
+    """The cells with each form channel held within its extreme percentiles among some players."""
+    panel = run_sql(PANEL, data_dir).to_pandas()
+    form = panel[panel.player.isin(players)][list(presets.FORM_CHANNELS)]
+    lower, upper = np.percentile(form, [0.5, 99.5], axis=0)
+    return cells.clip([-np.inf, *lower], [np.inf, *upper])
+
+
 def least_squares(x, y):
     """The intercept followed by the slopes."""
     slopes = np.linalg.lstsq(x - x.mean(axis=0), y - y.mean(axis=0))[0]

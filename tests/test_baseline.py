@@ -7,12 +7,6 @@ from tests import builders
 from tests.support import column
 
 
-def scored(spark, labels, predictions):
-    return small_frame(
-        spark, zip(labels, predictions, strict=True), "label double, prediction double"
-    )
-
-
 def test_forecasts_revert_toward_the_level_and_stop_at_zero(spark):
     schema = "newest_value double, anchor double, alpha double, trend double, volatility double"
     starts = [(200, 100, 0.6, 0, 0.1), (100, 100, 0.6, -2, 0.1), (200, None, 0.6, 0, 0.1)]
@@ -37,14 +31,15 @@ def test_planted_persistence_and_level_are_recovered(spark):
 
 
 def test_scores_worked_by_hand(spark):
-    comparison = metrics.model_comparison(
-        {
-            "one miss": scored(spark, [1, 2, 3, 99, None], [1, 2, 5, None, 4]),
-            "pooled": scored(spark, [1, 11, 3, 13], [2, 12, 2, 12]),
-            "constant labels": scored(spark, [2, 2], [2, 2]),
-            "nothing": scored(spark, [], []),
-        }
-    )
+    labels_and_predictions = {
+        "one miss": [(1, 1), (2, 2), (3, 5), (99, None), (None, 4)],
+        "pooled": [(1, 2), (11, 12), (3, 2), (13, 12)],
+        "constant labels": [(2, 2), (2, 2)],
+        "nothing": [],
+    }
+    rows = [(model, *pair) for model, pairs in labels_and_predictions.items() for pair in pairs]
+    scored = small_frame(spark, rows, "model string, label double, prediction double")
+    comparison = metrics.model_comparison(scored, list(labels_and_predictions))
     assert {row.model: row[1:] for row in comparison.collect()} == {
         "one miss": pytest.approx((3, 2 / 3, (4 / 3) ** 0.5, -1)),
         "pooled": pytest.approx((4, 1, 1, 25 / 26)),

@@ -8,6 +8,7 @@ import pytest
 from featurecast.plans import end_to_end, features_sql
 from tests import builders
 from tests.brute_force import apply, scores
+from tests.event_log import scans_of
 from tests.support import assert_same_rows, column, run_sql
 
 
@@ -73,3 +74,8 @@ def test_changed_inputs_start_the_run_over(spark, tmp_path):
         data_dir = builders.write_tables(tmp_path / "in", player_csv=records)
         report = end_to_end.end_to_end_run(spark, data_dir, str(tmp_path / "out"))
         assert column(report, "feature_rows") == [n_rows] * 3
+
+
+def test_the_published_features_are_parsed_once(spark, event_log, awkward_dir):
+    end_to_end.end_to_end_run(spark, awkward_dir)
+    assert scans_of(event_log.read_new(), r"csv.*/features\]") == 1

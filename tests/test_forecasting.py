@@ -4,11 +4,11 @@ import pytest
 from pyspark.ml.regression import GBTRegressor, LinearRegression
 
 from featurecast.operators import forecasters
-from featurecast.plans import forecasting
+from featurecast.plans import forecasting, ranges
 from featurecast.sources import model_store
 from tests import builders
-from tests.brute_force import apply, least_squares, rmse, scores, windows
-from tests.support import assert_same_rows, side_by_side
+from tests.brute_force import apply, clipped_form, least_squares, rmse, scores, windows
+from tests.support import assert_same_rows, executed_plan, side_by_side
 
 JOBS = {
     "univariate": forecasting.forecast_univariate,
@@ -98,7 +98,8 @@ def test_losses_fall_and_end_at_those_of_the_predictions(spark, results, data_di
 
 def test_saved_weights_give_the_published_forecasts(spark, any_dir):
     newest = windows(any_dir, 0, newest_only=True)
-    cells = newest.cells / [newest.scale, 1, 1, 1, 1]
+    scored = forecasting.forecast_univariate(spark, any_dir).where("split = 'train'").toPandas()
+    cells = clipped_form(newest.cells, any_dir, scored.player) / [newest.scale, 1, 1, 1, 1]
     weights = forecasting.model_persist(spark, any_dir).toPandas()
     expected = []
     for (name, horizon), terms in weights.groupby(["model", "horizon"]):
@@ -124,6 +125,80 @@ def test_a_signal_planted_in_a_form_channel_is_learned(spark, tmp_path):
     assert r2["univariate"] < 0.4 < 0.99 < r2["multivariate"]
 
 
+@pytest.mark.parametrize("side", ["train", "val"])
+def test_a_goal_in_a_single_minute_spoils_no_forecaster(spark, results, data_dir, tmp_path, side):
+    sample = results["univariate"].query("split == @side").iloc[5]
+    snapshots = pd.read_parquet(f"{data_dir}/player_snapshots.parquet")
+    steps = 12 * snapshots.observed_at.dt.year + snapshots.observed_at.dt.month - 1
+    cameo = (snapshots.player == sample.player) & (steps == sample.step)
+    snapshots.loc[cameo, ["minutes_played", "goals", "assists"]] = [1, 1, 0]
+    snapshots.to_parquet(tmp_path / "player_snapshots.parquet")
+
+    names, data = ["multivariate", "encdec_seq", "nonlinear"], windows(str(tmp_path))
+    for run in side_by_side(lambda name: JOBS[name](spark, str(tmp_path)), names).values():
+        rows = in_order(run.result())
+        naive = data.history[:, -1].repeat(len(rows) // len(data.rows)) / data.scale
+        for own in (rows.split == "train", rows.split == "val"):
+            assert rmse(rows.label[own], rows.prediction[own]) < rmse(rows.label[own], naive[own])
+
+    train = rows[rows.split == "train"]
+    x = data.cells[train.index, :12].reshape(len(train), -1)
+    linear = apply(least_squares(x, train.label.to_numpy()), x)
+    assert rmse(train.label, train.prediction) < rmse(train.label, linear)
+
+
+def test_all_models_are_scored_in_one_scan(spark, small_dir):
+    run = forecasting.train(spark, small_dir, forecasting.STANDARD_MODELS)
+    assert executed_plan(run.validation_metrics()).count("Scan ExistingRDD") == 1
+
+
+def test_saved_trees_learn_a_step_that_the_linear_fit_cannot(spark, tmp_path):
+    def middling_scorers_sell(value, row, rng):
+        return 0.5 * value + 400_000 * (7 <= row["goals"] <= 13) + rng.gauss(200_000, 5_000)
+
+    snapshots = builders.histories(150, next_value=middling_scorers_sell)
+    snapshots[40] |= {"minutes_played": 1}
+    data_dir = builders.write_tables(tmp_path / "in", player_snapshots=snapshots)
+    rows = in_order(forecasting.nonlinear_model_comparison(spark, data_dir, str(tmp_path)))
+
+    data, train = windows(data_dir), (rows.split == "train").to_numpy()[::3]
+    x = clipped_form(data.cells[:, :12], data_dir, data.rows.player[train]).reshape(len(train), -1)
+    linear = apply(least_squares(x[train], data.targets[train]), x) / data.scale
+    np.testing.assert_allclose(rows.linear_prediction, linear.ravel(), atol=1e-6)
+
+    val = rows[rows.split == "val"]
+    soon = val[val.horizon == 1]
+    assert rmse(soon.label, soon.prediction) < 0.7 * rmse(soon.label, soon.linear_prediction)
+    (path,) = (tmp_path / "metrics").glob("*.csv")
+    assert pd.read_csv(path).set_index("model").rmse.to_dict() == {
+        "boosted_seq": pytest.approx(rmse(val.label, val.prediction)),
+        "least_squares": pytest.approx(rmse(val.label, val.linear_prediction)),
+    }
+
+
+def test_ranges_cover_held_out_values_at_less_cost_than_fixed_margins(spark, data_dir, tmp_path):
+    def cost(label, low, high):
+        return (high - low + 10 * (label - np.clip(label, low, high)).abs()).mean()
+
+    rows = in_order(ranges.forecast_value_ranges(spark, data_dir, str(tmp_path)))
+    assert ((0 <= rows.low_value) & (rows.low_value <= rows.high_value)).all()
+    future, data = rows[rows.split == "future"], windows(data_dir)
+    assert future.label.isna().all()
+    assert future.player[::3].tolist() == windows(data_dir, 0, True).rows.player.tolist()
+
+    (path,) = (tmp_path / "coverage").glob("*.csv")
+    reported = pd.read_csv(path).set_index("horizon").coverage
+    for horizon, scored in rows[rows.split != "future"].groupby("horizon"):
+        np.testing.assert_array_equal(scored.label, data.targets[:, horizon - 1])
+        sides = dict(list(scored.assign(newest=data.history[:, -1]).groupby("split")))
+        train, val = sides["train"], sides["val"]
+        below, above = (val.label < val.low_value).mean(), (val.label > val.high_value).mean()
+        assert (below, above) == pytest.approx((0.1, 0.1), abs=0.04)
+        assert reported[horizon] == pytest.approx(1 - below - above)
+        fixed = [val.newest + m for m in np.percentile(train.label - train.newest, [10, 90])]
+        assert cost(val.label, val.low_value, val.high_value) < 0.9 * cost(val.label, *fixed)
+
+
 def test_validation_players_never_influence_training(spark, tmp_path):
     def forecasts(folder, snapshots):
         data_dir = builders.write_tables(tmp_path / folder, player_snapshots=snapshots)
@@ -144,6 +219,8 @@ def test_a_lone_player_trains_nothing(spark, tmp_path):
     assert set(rows.split) == {"val"}
     np.testing.assert_allclose(rows.prediction, data.history[:, -1] / data.scale)
     assert forecasting.score_saved_models(spark, data_dir).isEmpty()
+    assert forecasting.nonlinear_model_comparison(spark, data_dir).isEmpty()
+    assert ranges.forecast_value_ranges(spark, data_dir).isEmpty()
     assert {row[2:] for row in forecasting.loss_curve(spark, data_dir).collect()} == {(None, None)}
 
 
