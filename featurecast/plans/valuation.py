@@ -9,6 +9,7 @@ from featurecast.functions.numeric import finite_or, weighted_sum
 from featurecast.functions.sql import double, string, with_expressions
 from featurecast.operators import clean, fitted, metrics
 from featurecast.operators.least_squares import summarize_rows
+from featurecast.operators.quantiles import percentiles
 from featurecast.operators.split import TRAIN, VAL, fit_split
 from featurecast.plans.players import read_featured_players
 from featurecast.runtime.scratch import materialize, output_folder
@@ -28,6 +29,12 @@ CATEGORIES = {"role_group": tuple(presets.ROLE_KEYWORDS), "career_stage": preset
 COMPOUNDING = ("age", "minutes_played", "award", "ga_p90")
 RIDGE = 1e-3
 
+# No limit lies further from the bulk of an input than this many times the bulk's width. Nor does
+# any exceed a size whose products and squares are still finite.
+BULK_PERCENTILES = (0.05, 0.95)
+FENCE_WIDTHS = 10
+LARGEST_INPUT = 1e30
+
 
 def estimate_values(featured: DataFrame) -> DataFrame:
     """The ``split``, ``label`` and ``prediction`` of each player row that has its features."""
@@ -36,7 +43,7 @@ def estimate_values(featured: DataFrame) -> DataFrame:
     )
     rows = fit_split(rows.where("label IS NOT NULL"), "row_id").assign(rows)
     rows = with_expressions(rows, {"split": "if(label IS NULL, 'unlabeled', split)"})
-    limits = fitted.fit_limits(rows.where(f"split = '{TRAIN}'"), NUMERIC_INPUTS)
+    limits = _fit_limits(rows.where(f"split = '{TRAIN}'"))
     rows = materialize(fitted.winsorize(rows, NUMERIC_INPUTS, limits))
     price = _fit_price(rows.where(f"split = '{TRAIN}'"))
     return rows.selectExpr("row_id", "split", "label", f"greatest({price}, 0D) AS prediction")
@@ -57,6 +64,18 @@ def estimate_value_from_features(
     return estimates
 
 
+def _fit_limits(train: DataFrame) -> fitted.Statistics:
+    """Extreme percentiles, drawn in where so many rows are wild that the percentiles are too."""
+    limits: fitted.Statistics = {"lower": {}, "upper": {}}
+    found = percentiles(train, NUMERIC_INPUTS, [*presets.CLIP_PERCENTILES, *BULK_PERCENTILES])
+    for name, cuts in found.items():
+        lower, upper, low, high = (min(max(c or 0, -LARGEST_INPUT), LARGEST_INPUT) for c in cuts)
+        reach = FENCE_WIDTHS * max(high - low, 1)
+        limits["lower"][name] = max(lower, low - reach)
+        limits["upper"][name] = min(upper, high + reach)
+    return limits
+
+
 def _fit_price(train: DataFrame) -> str:
     """The fitted regression as a SQL expression; 0 if there is nothing to learn from."""
     terms = _terms()

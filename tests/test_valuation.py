@@ -2,9 +2,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from featurecast.plans.valuation import estimate_value_from_features
+from featurecast.plans.valuation import RAW_INPUTS, estimate_value_from_features
 from tests import builders
 from tests.brute_force import rmse, scores
+from tests.support import side_by_side
 
 
 def estimates(spark, data_dir, output_dir=None):
@@ -39,3 +40,19 @@ def test_values_are_no_input_and_extremes_stay_ordinary(spark, tmp_path):
     prices = estimates(spark, builders.write_tables(tmp_path, players=players)).prediction
     assert prices[300] == prices[3] == pytest.approx(4e5, rel=0.02)
     assert prices[301] == prices[9]
+
+
+def test_many_labelled_rows_may_be_extreme(spark, tmp_path):
+    def price_with_extreme(name):
+        players = [
+            builders.player(i, award=i % 10, current_value=1e5 * (i % 10 + 1)) for i in range(1000)
+        ]
+        players += [builders.player(1000 + i, **{name: (-1) ** i * 1e200}) for i in range(20)]
+        return estimates(spark, builders.write_tables(tmp_path / name, players=players))
+
+    inputs = [*RAW_INPUTS, "goals", "assists", "red_cards", "days_injured", "games_injured"]
+    for priced in side_by_side(price_with_extreme, inputs).values():
+        rows = priced.result()
+        val, mean = rows[rows.split == "val"], rows.label[rows.split == "train"].mean()
+        assert np.isfinite(rows.prediction).all() and rows.prediction.min() >= 0
+        assert rmse(val.label, val.prediction) < rmse(val.label, mean)
