@@ -13,7 +13,7 @@ def quarter_step(step: str) -> str:
     return f"(({step}) - pmod({step}, 3))"
 
 
-def step_of(month: str) -> int:
-    """The step of a month written as in ``2024-07``."""
-    first_day = date.fromisoformat(f"{month}-01")
-    return 12 * first_day.year + first_day.month - 1
+def in_month(timestamp: str, month: str) -> str:
+    """Whether a time lies in a month written as in ``2024-07``, as a range that Parquet can use."""
+    start = f"TIMESTAMP_NTZ '{date.fromisoformat(f'{month}-01')}'"
+    return f"({timestamp} >= {start} AND {timestamp} < {start} + INTERVAL 1 MONTH)"

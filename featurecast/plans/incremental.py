@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from featurecast import presets
-from featurecast.functions.periods import month_step, step_of
+from featurecast.functions.periods import in_month, month_step
 from featurecast.functions.sql import string
 from featurecast.operators.latest import latest_per_key, without_copies
 from featurecast.plans import panel, players
@@ -73,6 +73,8 @@ def upsert_feature_table(
     unusable = without_copies(updates.where(f"NOT ({players.USABLE_UPDATE})"), "update_id")
     reason = "if(player <> '', 'no_time', 'no_player') AS reason"
     quarantine = KeyedTable(spark, f"{folder}/quarantine", ["update_id"])
+    if quarantine.last_version() is not None:
+        unusable = unusable.join(quarantine.read(), "update_id", "left_anti")
     concurrently(
         spark,
         lambda: quarantine.upsert(unusable.selectExpr("*", reason)),
@@ -93,7 +95,7 @@ def backfill_feature_history(
     """
     snapshots = tables.read_table(spark, data_dir, tables.SNAPSHOTS)
     dated = snapshots.selectExpr("*", f"{month_step('observed_at')} AS step")
-    wanted = dated.step.isin(*map(step_of, months)) if months else dated.observed_at.isNotNull()
+    wanted = " OR ".join(in_month("observed_at", m) for m in months) or "observed_at IS NOT NULL"
     history = players.with_features(without_copies(dated.where(wanted), "snapshot_id")).selectExpr(
         "snapshot_id", "player", "step", *presets.FEATURE_COLUMNS
     )

@@ -11,12 +11,6 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The JVM never compiles longer methods, and wide parsing and scoring stages generate them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Streams keep a row per key without expiry, which belongs on disk rather than in the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Lets Spark drop a checkpoint of its own once no DataFrame uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

@@ -33,6 +33,11 @@ def has_files(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and file_system.listFiles(location, False).hasNext()
 
 
+def is_finished(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark job has written the folder to the end."""
+    return exists(spark, f"{path}/_SUCCESS")
+
+
 def finished_folders(spark: SparkSession, path: str) -> list[str]:
     """The names of the folders in ``path`` that a Spark job has written to the end."""
     file_system, markers = _locate(spark, f"{escape_glob(path)}/*/_SUCCESS")

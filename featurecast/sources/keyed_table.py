@@ -19,7 +19,8 @@ class KeyedTable:
     An upsert writes only its own rows, to a new numbered folder. Readers ignore a folder until
     Spark has marked it finished, so a stopped upsert changes nothing and can be repeated. After
     ``max_changes`` folders of changes, the next upsert also writes a new full copy; folders
-    numbered below it are then no longer needed. A table has one writer at a time.
+    numbered below it are then no longer needed, and a note of the recent folders saves listing
+    them. A table has one writer at a time.
 
     Each file is ordered by the key column ``sort_by``, so that a filter on it skips Parquet pages.
     """
@@ -65,8 +66,11 @@ class KeyedTable:
         earlier = self._folders(before=version)
         name, full_name = f"{version:012d}-changes", f"{version:012d}-full"
         numbered = rows.withColumn(VERSION, F.expr(f"{int(version)}L"))
-        stored = self._write(numbered, name if earlier else full_name)
-        if len(earlier) > self.max_changes:
+        compacts = len(earlier) > self.max_changes
+        planned = [name, full_name] if compacts else [name if earlier else full_name]
+        files.write_json(self.spark, self._note, {"finished": earlier, "planned": planned})
+        stored = self._write(numbered, planned[0])
+        if compacts:
             self._write(self._current([*earlier, name]), full_name)
         return stored.drop(VERSION)
 
@@ -79,11 +83,16 @@ class KeyedTable:
 
     def _folders(self, before: int | None = None) -> list[str]:
         """The newest full copy and the changes after it, oldest first."""
-        needed: list[str] = []
-        for name in files.finished_folders(self.spark, self.path):
-            if before is None or _version_of(name) < before:
-                needed = [name] if name.endswith("-full") else [*needed, name]
-        return needed
+        if files.exists(self.spark, self._note):
+            note = files.read_json(self.spark, self._note)
+            done = [n for n in note["planned"] if files.is_finished(self.spark, f"{self.path}/{n}")]
+            if needed := _needed(note["finished"] + done, before):
+                return needed
+        return _needed(files.finished_folders(self.spark, self.path), before)
+
+    @property
+    def _note(self) -> str:
+        return f"{self.path}/_recent.json"
 
     def _current(self, folders: list[str]) -> DataFrame:
         full_path, *change_paths = (f"{self.path}/{name}" for name in folders)
@@ -97,5 +106,13 @@ class KeyedTable:
         return unchanged.unionByName(changes).select(*full.columns)
 
 
+def _needed(folders: Sequence[str], before: int | None) -> list[str]:
+    needed: list[str] = []
+    for name in folders:
+        if before is None or _version_of(name) < before:
+            needed = [name] if name.endswith("-full") else [*needed, name]
+    return needed
+
+
 def _version_of(folder_name: str) -> int:
     return int(folder_name.partition("-")[0])

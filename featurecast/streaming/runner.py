@@ -1,12 +1,23 @@
 """Running a stream until it has caught up."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from featurecast.runtime.frames import small_frame
 from featurecast.sources import files
 
+# Streams keep a row per key without expiry, which belongs on disk rather than in the heap.
+PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+STATE_ON_DISK = {
+    PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+_STARTING = threading.Lock()
+
 
 def catch_up(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], object]) -> None:
     """Pass the new and changed rows of each batch to ``handle``, with the batch's number.
@@ -16,16 +27,34 @@ def catch_up(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int],
     so that its tables exist.
     """
     spark, checkpoint = stream.sparkSession, f"{folder}/checkpoint"
-    query = (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(handle)
-        .trigger(availableNow=True)
-        .start()
-    )
+    with _state_on_disk(spark):
+        query = (
+            stream.writeStream.outputMode("update")
+            .option("checkpointLocation", checkpoint)
+            .foreachBatch(handle)
+            .trigger(availableNow=True)
+            .start()
+        )
     try:
         query.awaitTermination()
     finally:
         query.stop()
     if not files.has_files(spark, f"{checkpoint}/commits"):
         handle(small_frame(spark, [], stream.schema), 0)
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Apply those of ``STATE_ON_DISK`` that the caller has not set, while a query starts.
+
+    A query copies the session's settings at its start, so the session can then be put back.
+    """
+    with _STARTING:
+        unset = [name for name in STATE_ON_DISK if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, STATE_ON_DISK[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

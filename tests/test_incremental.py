@@ -5,6 +5,7 @@ import pytest
 from featurecast.plans import history_sql, incremental, incremental_sql
 from tests import builders
 from tests.builders import JANUARY_2021
+from tests.event_log import scans_of
 from tests.support import assert_matches_sql, column
 
 ALL_SAMPLES = f"SELECT * EXCLUDE (is_latest) FROM ({history_sql.SEQUENCE_WINDOWS})"
@@ -23,6 +24,7 @@ def test_updates_merge_in_any_batches_and_any_number_of_times(spark, awkward_dir
     refused = incremental.KeyedTable(spark, f"{tmp_path}/quarantine", ["update_id"]).read()
     reasons = sorted(refused.select("update_id", "reason").collect())
     assert reasons == [(5, "no_player"), (6, "no_player"), (7, "no_time")]
+    assert spark.read.parquet(f"{tmp_path}/quarantine/0*").count() == 3
 
 
 @pytest.mark.parametrize("version", [0, 1])
@@ -47,6 +49,13 @@ def test_rebuilding_one_month_leaves_the_others_alone(spark, tmp_path):
     assert backfill(60) == [(10, 3), (11, 3), (12, 3)]
 
 
+def test_a_month_reaches_the_scan_as_a_range_of_times(spark, event_log, awkward_dir):
+    stored = incremental.backfill_feature_history(spark, awkward_dir, months=["2023-03"])
+    pushed = r"GreaterThanOrEqual\(observed_at,2023-03-01T00:00\), LessThan\(observed_at,2023-04-01"
+    assert scans_of(event_log.read_new(), f"PushedFilters.*{pushed}") == 1
+    assert {603, 604} & set(column(stored, "snapshot_id")) == {603}
+
+
 def test_a_repeated_refresh_changes_nothing(spark, awkward_dir, tmp_path):
     first = incremental.refresh_training_samples(spark, awkward_dir, str(tmp_path))
     assert set(column(first, "outcome")) == {"inserted", "updated", "unchanged"}

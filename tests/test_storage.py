@@ -26,6 +26,17 @@ def test_upserts_behave_like_a_dictionary_across_full_copies(spark, tmp_path):
     assert len(list(tmp_path.glob("*-full"))) == 3
 
 
+def test_superseded_folders_are_never_listed(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), ["k"], max_changes=1)
+    table.upsert(pairs(spark, [(0, "v")]))
+    with monkeypatch.context() as patched:
+        patched.setattr(files, "finished_folders", Mock(side_effect=AssertionError))
+        for key in range(1, 5):
+            table.upsert(pairs(spark, [(key, "v")]))
+        assert (table.read().count(), table.read_before(4).count()) == (5, 4)
+    assert table.read_before(1).count() == 1
+
+
 def test_a_failed_upsert_changes_nothing_and_can_be_repeated(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["k"])
     table.upsert(pairs(spark, [(1, "old")]))

@@ -5,12 +5,11 @@ import random
 import numpy as np
 import pytest
 
-from featurecast import presets
 from featurecast.catalog import JOBS
 from featurecast.operators.split import Split
-from featurecast.plans import ingest_sql, studies
+from featurecast.plans import ingest, ingest_sql, studies
 from featurecast.sources import model_store
-from featurecast.streaming import feeds, retraining, scoring
+from featurecast.streaming import feeds, retraining, runner, scoring
 from tests import builders
 from tests.brute_force import apply, least_squares, rmse, scores, windows
 from tests.support import (
@@ -45,11 +44,10 @@ def two_state_stores(spark):
 
 
 def scrambled(table):
-    """The awkward rows of a table in three overlapping parts. CSV files stay whole."""
+    """The awkward rows of a table in three overlapping parts; some headers follow their lines."""
     rows = builders.awkward_tables()[table]
     if table == "player_csv":
-        parts = [(1, 7, 10), (2, 3, 4, 5, 7), (1, 6, 8, 9, 11, 12, 13)]
-        return [[row for row in rows if row["file_id"] in part] for part in parts]
+        return [rows[1::3], rows[2::3] + rows[:9], rows[::3] + rows[-9:]]
     random.Random(3).shuffle(rows)
     tenth = len(rows) // 10
     return [rows[: 8 * tenth], rows[7 * tenth : 9 * tenth], rows[9 * tenth :] + rows[:3]]
@@ -83,15 +81,29 @@ def test_final_tables_equal_the_batch_result(resumed, awkward_dir, name):
     assert_matches_sql(result, STATEMENTS[name], awkward_dir)
 
 
-def test_each_file_is_loaded_once(spark, resumed, awkward_dir):
+def test_stored_lines_equal_the_batch_jobs_in_every_column(spark, resumed, awkward_dir, tmp_path):
     _, folder = resumed["stream_csv_ingest"].result()
-    clean, refused = (spark.read.parquet(f"{folder}/{name}") for name in ("clean", "quarantine"))
-    clean = clean.select("file_id", "line_no", *presets.PLAYER_COLUMNS)
-    assert_matches_sql(clean, ingest_sql.INGEST_PLAYER_CSV, awkward_dir)
-    refused = refused.where("line_no <> 1").drop("batch")
+    ingest.ingest_player_csv(spark, awkward_dir, str(tmp_path))
+    clean = feeds.read_streamed_rows(spark, folder)
+    expected = spark.read.parquet(f"{tmp_path}/clean")
+    assert sorted(clean.dtypes) == sorted(expected.dtypes)
+    assert_same_rows(clean.to(expected.schema).collect(), expected.collect())
+    refused = feeds.read_streamed_quarantine(spark, folder).where("line_no <> 1")
     assert_matches_sql(refused, ingest_sql.CSV_QUARANTINE, awkward_dir)
 
 
+def test_state_is_on_disk_unless_the_caller_chose_otherwise(spark, awkward_dir, tmp_path):
+    def recorded_settings(name):
+        JOBS["stream_monthly_panel"](spark, awkward_dir, str(tmp_path / name))
+        return (tmp_path / name / "checkpoint" / "offsets" / "0").read_text()
+
+    assert "RocksDBStateStoreProvider" in recorded_settings("plain")
+    assert spark.conf.get(runner.PROVIDER, None) is None
+    in_heap = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    with settings(spark, {runner.PROVIDER: in_heap}):
+        assert in_heap in recorded_settings("chosen")
+
+
 def test_the_feature_log_takes_each_update_once(spark, awkward_dir, tmp_path):
     data_dir, output_dir = tmp_path / "in", tmp_path / "out"
     (data_dir / "player_updates.parquet").mkdir(parents=True)
@@ -153,28 +165,40 @@ def test_a_gap_withdraws_a_forecast_until_it_is_closed(spark, tmp_path):
     assert scored_months(builders.snapshot(101, "/p/0", 24, 5e5)) == {"/p/0": 25, "/p/1": 23}
 
 
-def test_retraining_learns_each_sample_once_and_publishes_true_losses(spark, tmp_path, stop_after):
-    rows = builders.histories(60, next_value=lambda value, _, rng: value / 2 + rng.gauss(5e5, 5e4))
-    rows.sort(key=lambda row: row["observed_at"])
-    for part in (rows[:500], rows[500:1150], rows[1000:]):
+def test_retraining_ends_alike_for_any_batches_with_true_losses(spark, tmp_path, stop_after):
+    rows = builders.histories(
+        40, months=36, next_value=lambda value, _, rng: value / 2 + rng.gauss(5e5, 5e4)
+    )
+    late = [row for row in rows if row["observed_at"].year == 2021 and row["observed_at"].month < 5]
+    rows = sorted((row for row in rows if row not in late), key=lambda row: row["observed_at"])
+    corrections = [
+        row | {"snapshot_id": row["snapshot_id"] + 5000, "current_value": 3 * row["current_value"]}
+        for row in rows[-300::7]
+    ]
+    for part in (rows[:700], rows[600:], corrections, late):
         builders.land(tmp_path, "player_snapshots", part)
-    data_dir, output_dir = str(tmp_path), f"{tmp_path}/out"
-    with stop_after(f"{output_dir}/learned_samples", 1):
-        retraining.stream_model_refresh(spark, data_dir, output_dir, files_per_batch=1)
-    versions = retraining.stream_model_refresh(spark, data_dir, output_dir, files_per_batch=1)
-
-    history = versions.where("model = 'univariate'").orderBy("version")
+    data_dir = str(tmp_path)
+    with stop_after(f"{tmp_path}/steps/versions", 1):
+        retraining.stream_model_refresh(spark, data_dir, f"{tmp_path}/steps", files_per_batch=1)
+    stepwise = retraining.stream_model_refresh(spark, data_dir, f"{tmp_path}/steps", 1)
+    at_once = retraining.stream_model_refresh(spark, data_dir, f"{tmp_path}/once")
+    assert_same_rows(stepwise.collect(), at_once.collect())
+
+    history = stepwise.where("model = 'univariate'").orderBy("version")
     last, data = history.collect()[-1], windows(data_dir)
-    assert versions.count() == 3 * last.version
-    assert column(history, "version") == [1, 2, 3, 4, 5]
+    assert stepwise.count() == 3 * last.version
+    assert column(history, "version") == list(range(1, 9))
     assert (np.diff(column(history, "n_train")) > 0).all()
     assert last.n_train + last.n_val == len(data.rows)
 
-    folder = f"{output_dir}/models/version-{last.version}"
-    (model,), stats = model_store.load_models(spark, folder, ["univariate"])
+    names, version = ["univariate", "encdec_seq"], f"models/version-{last.version}"
+    models, stats = model_store.load_models(spark, f"{tmp_path}/steps/{version}", names)
+    twins, twin_stats = model_store.load_models(spark, f"{tmp_path}/once/{version}", names)
+    assert stats == twin_stats
+    np.testing.assert_allclose(models[1].weights, twins[1].weights, atol=1e-9)
     sides = dict(Split("player").assign(spark.createDataFrame(data.rows[["player"]])).collect())
     val = (data.rows.player.map(sides) == "val").to_numpy()
     cells = data.cells[val, :, 0] / stats["scale"]["value"]
-    error = rmse(cells[:, 12], apply(model.weights, cells[:, :12])[:, 0])
+    error = rmse(cells[:, 12], apply(models[0].weights, cells[:, :12])[:, 0])
     assert last.val_mse == pytest.approx(error**2)
     assert error < rmse(cells[:, 12], cells[:, 11])
