@@ -6,6 +6,7 @@ from featurecast.catalog import JOBS
 from featurecast.operators.latest import top_per_group
 from featurecast.operators.lookup import BROADCAST_SETTING, lookup_join
 from featurecast.plans import panel
+from featurecast.sources import tables
 from tests import builders
 from tests.event_log import largest_shuffle_read, unscalable_operators
 from tests.support import executed_plan, settings
@@ -73,6 +74,14 @@ def test_a_large_lookup_is_joined_with_salt(spark, like_a_large_cluster, event_l
     assert all(row.v == ({"twice": 2 * row.k} if row.k in range(50) else None) for row in found)
 
 
+def test_large_deliveries_are_parsed_where_they_are_read(spark, awkward_dir, monkeypatch):
+    spread = tables.read_deliveries(spark, awkward_dir)
+    monkeypatch.setattr(tables, "ROW_GROUP_BYTES", 1)
+    in_place = tables.read_deliveries(spark, awkward_dir)
+    assert "Exchange" in executed_plan(spread) and "Exchange" not in executed_plan(in_place)
+    assert sorted(in_place.collect()) == sorted(spread.collect())
+
+
 def test_a_shortlist_is_cut_before_the_shuffle(spark, like_a_large_cluster, event_log):
     rows = spark.range(HOT_ROWS, numPartitions=4).selectExpr("id", "id > 5 AS hot")
     assert len(top_per_group(rows, ["hot"], ["id"], 3, "rank").collect()) == 6
