@@ -142,3 +142,17 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _reaches(threshold: float) -> Column:
     return (F.col("score") >= threshold).cast("int").alias("predicted")
+
+
+JOBS = (
+    score_document_toxicity,
+    score_document_quality,
+    strip_page_boilerplate,
+    format_chats,
+    pack_documents,
+    apply_quality_rules,
+    count_word_pieces,
+    flag_benchmark_leaks,
+    identify_document_languages,
+    group_near_duplicates,
+)

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from featurecast.llm.batches import map_texts
 from featurecast.llm.byte_gru import ByteGru
@@ -67,8 +68,9 @@ def fit_languages(
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Per row: ``doc_id``, ``lang_pred`` and ``score``, its probability averaged over all letters.
+    """Per row: ``doc_id``, ``lang_pred``, its ``score``, and the ``shares`` of all languages.
 
+    A share is the language's probability averaged over all letters, so a mixed text shows as such.
     The lower-cased text is read in consecutive windows, which lets one long text use the same wide
     batches as many short ones. Of equally likely languages the first in order wins. A text without
     a letter, and any text if no language was learned, is ``und`` with score 0.
@@ -80,9 +82,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         if model.languages:
             pooled[:, :-1] = _pool_probabilities(model.network, texts)
         best = np.where(_has_letter(texts), pooled.argmax(axis=1), -1)
-        return names[best], pooled[np.arange(len(texts)), best]
+        return names[best], pooled[np.arange(len(texts)), best], list(pooled[:, :-1])
 
-    return map_texts(docs.select("doc_id", "text"), identify, "lang_pred string, score double")
+    schema = "lang_pred string, score double, shares array<double>"
+    found = map_texts(docs.select("doc_id", "text"), identify, schema)
+    languages = F.lit(model.languages).cast("array<string>")
+    return found.withColumn("shares", F.map_from_arrays(languages, "shares"))
 
 
 def _pool_probabilities(network: ByteGru, texts: pa.Array) -> np.ndarray:

@@ -1,16 +1,18 @@
 import json
 import re
 import zlib
+from itertools import product
 
+import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from featurecast.llm import jobs
+from featurecast.llm import jobs, jobs_sql
 from tests.llm.samples import documents, odd_documents, prose, substitute
-from tests.support import side_by_side
+from tests.support import assert_same_rows, side_by_side
 
 COLUMNS = {
     jobs.score_document_toxicity: "held_out:boolean,score:double,predicted:int",
@@ -65,7 +67,7 @@ def test_held_out_rows_are_predicted_well_and_teach_nothing(
     spark, results, data_dir, tmp_path, job, table, truth, guess
 ):
     found = results[job].result()[1].set_index("doc_id").sort_index()
-    tables = {name: pd.read_parquet(f"{data_dir}/{name}.parquet") for name in ("documents", "labels")}
+    tables = {t: pd.read_parquet(f"{data_dir}/{t}.parquet") for t in ("documents", "labels")}
     known = tables[table].join(found, on="doc_id")
     assert (known[truth] == known[guess])[known.held_out].mean() > 0.93
 
@@ -83,6 +85,13 @@ def test_the_sql_only_jobs_start_no_python(spark, event_log, small_dir, job):
     assert not re.search(r'"nodeName": "\w*(Python|Pandas|Arrow)', plans)
 
 
+def test_cleaned_pages_equal_those_of_duckdb(spark, data_dir):
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{data_dir}/pages.parquet").create_view("pages")
+        expected = connection.sql(jobs_sql.STRIP_PAGE_BOILERPLATE).fetchall()
+    assert_same_rows(jobs.strip_page_boilerplate(spark, data_dir).collect(), expected)
+
+
 def test_every_conversation_is_formatted(spark, small_dir):
     turns = pd.read_parquet(f"{small_dir}/conversations.parquet")
     found = {row.conv_id: row.n_turns for row in jobs.format_chats(spark, small_dir).collect()}
@@ -112,7 +121,7 @@ def test_each_stage_takes_odd_rows_and_an_empty_table(spark, corpus_dir):
     inputs = {"odd": odd_documents(spark, prose(1), prose(2, 50_000)), "none": documents(spark, [])}
 
     def run(case):
-        (_, stage), kind = case
+        kind, (_, stage) = case
         docs = inputs[kind].selectExpr("*", "string(NULL) AS source", "bigint(NULL) AS n_chars")
         result = stage(spark, docs, corpus_dir)
         if stage is corpus_pipeline.pack_sequences:
@@ -120,5 +129,5 @@ def test_each_stage_takes_odd_rows_and_an_empty_table(spark, corpus_dir):
         assert result.dtypes == docs.dtypes
         return len(result.collect())
 
-    counts = side_by_side(run, [(stage, kind) for kind in inputs for stage in corpus_pipeline.STAGES])
+    counts = side_by_side(run, product(inputs, corpus_pipeline.STAGES))
     assert [count.result() for count in counts.values()] == [4, 7, 4, 7, 7] + [0] * 5

@@ -31,14 +31,16 @@ def test_unseen_texts_get_their_language(spark, model):
 def test_odd_rows_and_a_long_text_that_changes_language(spark, model):
     mostly_south = f"{text_in('north', 1, 50_000)} {text_in('south', 2, 150_000)}"
     found = by_id(identify_languages(odd_documents(spark, "12 € + 😀", mostly_south), model), 7)
-    assert found.pop(5)[1:] == ("south", pytest.approx(0.75, abs=0.1))
-    assert {row[1:] for row in found.values()} == {("und", 0)}
+    mixed = found.pop(5)
+    assert (mixed.lang_pred, mixed.score) == ("south", mixed.shares["south"])
+    assert (mixed.shares["south"], mixed.shares["north"]) == pytest.approx((0.75, 0.25), abs=0.1)
+    assert {row[1:3] for row in found.values()} == {("und", 0)}
 
 
 def test_a_model_of_an_empty_table_names_no_language(spark):
     untrained = fit_languages(documents(spark, []), labels_of(spark, [], "string"))
     assert identify_languages(documents(spark, []), untrained).collect() == []
-    assert identify_languages(documents(spark, ["text"]), untrained).collect() == [(0, "und", 0)]
+    assert identify_languages(documents(spark, ["text"]), untrained).first() == (0, "und", 0, {})
 
 
 def test_backpropagation_through_time_equals_finite_differences():

@@ -78,8 +78,8 @@ def test_the_sample_is_bounded_balanced_and_weighted(spark):
 
 
 def test_odd_rows(spark, model):
-    spoiled_after_a_good_start = f"{prose(2, 2000)} {prose(3, 200_000).replace(' ', ' ## ')}"
-    found = by_id(score_quality(odd_documents(spark, prose(1), spoiled_after_a_good_start), model), 7)
+    good_only_at_first = f"{prose(2, 2000)} {prose(3, 200_000).replace(' ', ' ## ')}"
+    found = by_id(score_quality(odd_documents(spark, prose(1), good_only_at_first), model), 7)
     assert 0 <= found[1].score == found[2].score == found[3].score <= 1
     assert found[5].score < 0.3 < found[4].score == pytest.approx(found[None].score)
 

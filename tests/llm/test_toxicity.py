@@ -18,7 +18,7 @@ words = st.lists(st.text("abя😀", min_size=1, max_size=9), min_size=1, max_si
 
 def corpus(numbers):
     """Every fourth text holds an insult."""
-    return [substitute(prose(i), {i % 60} if i % 4 == 0 else (), INSULTS[i // 4 % 4]) for i in numbers]
+    return [substitute(prose(i), () if i % 4 else {i % 60}, INSULTS[i // 4 % 4]) for i in numbers]
 
 
 def subsequences_by_listing(word):
