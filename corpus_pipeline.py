@@ -8,6 +8,7 @@ carried along, and an empty table passes through every stage; the operators stat
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featurecast import cli
 from featurecast.llm import (
     boilerplate,
     decontamination,
@@ -66,3 +67,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    cli.main(jobs={"run": run})
