@@ -12,7 +12,7 @@ from featurecast.llm.random_indexing import WordVectors, fit_word_vectors
 
 BATCH_ROWS = 128
 LEARNING_RATE = 0.01
-WEIGHT_DECAY = 1e-3
+WEIGHT_DECAY = 1e-4
 CALIBRATION_FOLDS = 5
 TEMPERATURES = np.geomspace(0.1, 10, 201)
 
@@ -86,10 +86,11 @@ def fit_quality(
     sample = labelled_sample(docs, binary, max_rows, seed)
     pooled = map_texts(sample, lambda texts: [list(vectors.pool(texts))], "inputs array<double>")
     table = pooled.toArrow().sort_by("draw")
-    inputs = pc.list_flatten(table["inputs"]).to_numpy().reshape(-1, vectors.pooled_width)
+    sizes = vectors.pooled_sizes
+    inputs = pc.list_flatten(table["inputs"]).to_numpy().reshape(-1, sum(sizes))
     examples = (inputs, table["label"].to_numpy(), table["weight"].to_numpy())
     unseen = np.arange(len(inputs)) % CALIBRATION_FOLDS == CALIBRATION_FOLDS - 1
-    network = train_network(*(part[~unseen] for part in examples), hidden_units, steps, seed)
+    network = train_network(*(part[~unseen] for part in examples), sizes, hidden_units, steps, seed)
     return QualityModel(vectors, network.calibrated(*(part[unseen] for part in examples)))
 
 
@@ -106,17 +107,23 @@ def train_network(
     inputs: np.ndarray,
     labels: np.ndarray,
     weights: np.ndarray,
+    sizes: list[int],
     hidden_units: int,
     steps: int,
     seed: int,
 ) -> Network:
-    """Minimize the cross-entropy in random batches, with weight decay."""
+    """Minimize the cross-entropy in random batches, with weight decay.
+
+    The inputs come in groups of the given ``sizes``. Each group is scaled to the same variance, so
+    that a wide, noisy one does not drown a single telling number.
+    """
     random, width = np.random.default_rng(seed), inputs.shape[1]
     first = random.normal(0, width**-0.5, (width, hidden_units))
     parameters = [first, np.zeros(hidden_units), np.zeros(hidden_units), np.zeros(1)]
     if not len(inputs):
         return Network(np.zeros(width), np.ones(width), parameters)
-    network = Network(inputs.mean(axis=0), inputs.std(axis=0) + 1e-3, parameters)
+    spread = (inputs.std(axis=0) + 1e-3) * np.repeat(sizes, sizes) ** 0.5
+    network = Network(inputs.mean(axis=0), spread, parameters)
     optimizer = Adam(parameters, LEARNING_RATE, steps)
     for batch in random.integers(len(inputs), size=(steps, BATCH_ROWS)):
         gradients = network.gradients(inputs[batch], labels[batch], weights[batch])

@@ -26,19 +26,19 @@ class WordVectors:
     table: np.ndarray
 
     @property
-    def pooled_width(self) -> int:
-        """The number of values that ``pool`` gives per text."""
-        return 2 * self.table.shape[1] + 4
+    def pooled_sizes(self) -> list[int]:
+        """How many values each of the statistics of ``pool`` has."""
+        return [self.table.shape[1]] * 2 + [1] * 4
 
     def pool(self, texts: pa.Array) -> np.ndarray:
         """One row per text, all 0 for a text without words.
 
-        It holds the mean and deviation of the word vectors, the length of the mean, the mean cosine
-        of words one and two apart, and a term that shows how few words all these rest on.
+        It holds the mean and deviation of the word vectors, the mean cosine of words one and two
+        apart, the length of the mean, and a term that shows how few words all these rest on.
         """
         hashes, bounds = hashed_words(texts, with_marks=True)
         rows = _table_rows(hashes, len(self.table))
-        pooled = np.zeros((len(texts), self.pooled_width))
+        pooled = np.zeros((len(texts), sum(self.pooled_sizes)))
         for text, (start, stop) in enumerate(pairwise(bounds.tolist())):
             if stop > start:
                 pooled[text] = self._pool_one(rows[start:stop])
