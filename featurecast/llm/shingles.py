@@ -43,8 +43,10 @@ class ShingleWeights:
 
     def bags(self, texts: pa.Array) -> Iterator[Bag]:
         """Per text, its sorted shingles and their weights ``(1 + ln tf) × idf``."""
-        for shingles, counts in shingle_counts(texts, self.width):
-            yield shingles, (1 + np.log(counts)) * self.idf[self.common.get_indexer(shingles)]
+        shingles, counts = zip(*shingle_counts(texts, self.width), strict=True)
+        idf = self.idf.take(self.common.get_indexer(np.concatenate(shingles)))
+        weights = (1 + np.log(np.concatenate(counts))) * idf
+        return zip(shingles, np.split(weights, np.cumsum([*map(len, shingles)])), strict=False)
 
 
 def fit_shingle_weights(docs: DataFrame, width: int = 5, rarity: int = 2**18) -> ShingleWeights:

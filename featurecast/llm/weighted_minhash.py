@@ -16,6 +16,10 @@ from featurecast.llm.words import scramble
 SAMPLE_TYPE = np.dtype("<u2")
 SHINGLES_PER_PASS = 256
 GAMMA_TABLE_ROWS = 1024
+EXPECTED_CONTENDERS = 8
+
+# Turns a 32-bit integer into a number that stays below 1 even after rounding.
+UNIT = np.float32(2**-32 * (1 - 2**-23))
 
 # A pair at the threshold agrees less than this many deviations below it once in 10,000 times.
 AGREEMENT_DEVIATIONS = 4
@@ -26,32 +30,53 @@ class Sampler:
 
     def __init__(self, samples: int, seed: int):
         random = np.random.default_rng(seed)
-        self._factors = random.integers(2**32, size=(3, samples, 1), dtype=np.uint32) | 1
-        self._log_c = np.log(random.gamma(2, size=(samples, GAMMA_TABLE_ROWS))).astype(np.float32)
+        self._factors = random.integers(2**32, size=(3, samples), dtype=np.uint32) | 1
+        self._c = random.gamma(2, size=(samples, GAMMA_TABLE_ROWS)).T.astype(np.float32, order="C")
 
     def sketch(self, bag: Bag) -> np.ndarray:
         """A 16-bit fingerprint of each sample: a shingle and its quantized weight ``t``."""
-        places = np.arange(len(self._log_c))
-        least, chosen = np.full(len(places), np.inf, np.float32), np.zeros(len(places), np.uint64)
-        for start in range(0, len(bag[0]), SHINGLES_PER_PASS):
-            shingles, weights = (part[start : start + SHINGLES_PER_PASS] for part in bag)
-            r, log_c, beta = self._draws(shingles)
-            t = np.floor(np.log(weights).astype(np.float32) / r + beta)
-            log_a = log_c - r * (t - beta + 1)
-            winners = log_a.argmin(axis=1)
-            lowest = log_a[places, winners]
-            sample = shingles[winners] + t[places, winners].astype(np.int64).view(np.uint64)
-            chosen, least = np.where(lowest < least, sample, chosen), np.minimum(lowest, least)
-        return scramble(chosen).astype(SAMPLE_TYPE)
-
-    def _draws(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per sample and shingle: r and ln c with r, c ~ Gamma(2, 1), and β ~ Uniform(0, 1)."""
-        more = scramble(shingles)
+        shingles, weights = bag
+        # The winning ``a`` of a sample is exponential with the total weight as its rate.
+        ceiling = EXPECTED_CONTENDERS / weights.sum()
+        while True:
+            least, chosen = self._winners(shingles, weights, ceiling)
+            if least.max() <= np.log(ceiling):
+                return scramble(chosen).astype(SAMPLE_TYPE)
+            ceiling *= 2
+
+    def _winners(
+        self, shingles: np.ndarray, weights: np.ndarray, ceiling: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Per sample, the least ``ln a`` and its winner; right wherever ``a`` is under the ceiling.
+
+        The draws are r = -ln(u1 × u2), c ~ Gamma(2, 1) and a uniform β. No ``a`` is below
+        c × u1 × u2 / weight, which rules out most draws before any logarithm is taken.
+        """
+        more, samples = scramble(shingles), self._c.shape[1]
         seeds = np.stack([shingles, shingles >> 32, more]).astype(np.uint32) | 1
-        uniform = (self._factors * seeds[:, None]).astype(np.float32)
-        uniform *= np.float32(2**-32 * (1 - 2**-23))
-        log_c = self._log_c.take((more >> 32).view(np.int64) % GAMMA_TABLE_ROWS, axis=1)
-        return -np.log(uniform[0] * uniform[1]), log_c, uniform[2]
+        c_rows = (more >> 32).view(np.int64) % GAMMA_TABLE_ROWS
+        limits = (ceiling * weights * 2.0**64).astype(np.float32)
+        contenders = []
+        for start in range(0, len(shingles), SHINGLES_PER_PASS):
+            some = slice(start, start + SHINGLES_PER_PASS)
+            product = (seeds[0, some, None] * self._factors[0]).astype(np.float32)
+            product *= (seeds[1, some, None] * self._factors[1]).astype(np.float32)
+            c = self._c.take(c_rows[some], axis=0)
+            cells = np.flatnonzero(c * product <= limits[some, None])
+            contenders.append((cells + start * samples, product.take(cells), c.take(cells)))
+
+        cells, product, c = map(np.concatenate, zip(*contenders, strict=True))
+        shingle = cells // samples
+        sample = cells - shingle * samples
+        r = -np.log(product * UNIT**2)
+        beta = (seeds[2].take(shingle) * self._factors[2].take(sample)).astype(np.float32) * UNIT
+        t = np.floor(np.log(weights).astype(np.float32).take(shingle) / r + beta)
+        log_a = np.log(c) - r * (t - beta + 1)
+        least, chosen = np.full(samples, np.inf, np.float32), np.zeros(samples, np.uint64)
+        np.minimum.at(least, sample, log_a)
+        won = np.flatnonzero(log_a == least.take(sample))
+        chosen[sample[won]] = shingles[shingle[won]] + t[won].astype(np.int64).view(np.uint64)
+        return least, chosen
 
 
 @dataclass(frozen=True)

@@ -46,13 +46,24 @@ def hashed_words(texts: pa.Array, with_marks: bool = False) -> tuple[np.ndarray,
     """
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pM\pN]", "*")
     data, bounds = utf8_bytes(plain)
-    kinds = BYTE_KINDS[data]
+    kinds = BYTE_KINDS.take(data)
     opens_run = np.ones(len(data) + 1, bool)
     opens_run[1:-1] = kinds[1:] != kinds[:-1]
     opens_run[bounds] = True
     edges = np.flatnonzero(opens_run)
-    starts = edges[:-1]
-    placed_bytes = (places_in_runs(np.diff(edges)) << 8 | data).view(np.uint64)
-    hashes = np.add.reduceat(scramble(placed_bytes), starts)
-    wanted = kinds[starts] != SPACE if with_marks else kinds[starts] == WORD
-    return scramble(hashes[wanted]), np.searchsorted(starts[wanted], bounds)
+    run_kinds = kinds.take(edges[:-1])
+    wanted = np.flatnonzero(run_kinds != SPACE if with_marks else run_kinds == WORD)
+    starts = edges.take(wanted)
+    return _hash_spans(data, starts, edges.take(wanted + 1)), np.searchsorted(starts, bounds)
+
+
+def _hash_spans(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Hash spans of bytes, none of them empty, by reading eight bytes at a time."""
+    padded = np.append(data, np.zeros(8, np.uint8))
+    eights = np.ndarray(len(data), "<u8", padded, strides=1)
+    counts = (stops - starts + 7) >> 3
+    places = places_in_runs(counts)
+    at = np.repeat(starts, counts) + 8 * places
+    surplus = np.maximum(at + 8 - np.repeat(stops, counts), 0).view(np.uint64)
+    terms = scramble((eights[at] << 8 * surplus) + scramble(places.view(np.uint64)))
+    return np.add.reduceat(terms, np.cumsum(counts) - counts)
