@@ -14,7 +14,6 @@ from featurecast.llm.batches import text_slices, whole_text
 from featurecast.llm.bin_packing import best_fit_decreasing, lower_bound
 from featurecast.llm.vocabularies import TextEncoder
 from featurecast.llm.words import places_in_runs
-from featurecast.operators.lookup import broadcast_if_small
 from featurecast.runtime.scratch import materialize
 
 ID_TYPE = np.dtype("<u4")
@@ -77,7 +76,8 @@ def pack_pieces(
             F.xxhash64("doc_id", "piece").alias("tie_break"),
         )
     )
-    loose = materialize(stored.drop("given").where(F.col("length") < capacity))
+    is_full = F.col("length") == capacity
+    loose = materialize(stored.drop("given").where(~is_full))
     bits = math.ceil(math.log2(max(loose.count() / partition_size, 1)))
     schema = ", ".join(f"{name} long" for name in PLAN)
     plan = (
@@ -90,10 +90,10 @@ def pack_pieces(
         pairs = plan.groupBy(F.col("partition").bitwiseOR(1 << bit).alias("pair"))
         plan = pairs.applyInPandas(lambda pair: _exchange(pair, capacity), schema)
 
-    placed = broadcast_if_small(materialize(plan.select("item", F.array(*PLACEMENT).alias("at"))))
-    alone = F.array("item", F.lit(0), *[F.lit(None)] * 3)
-    placement = [F.coalesce("at", alone)[i].alias(name) for i, name in enumerate(PLACEMENT)]
-    return stored.join(placed, "item", "left").select("given.*", *placement)
+    # Only the pieces that share a sequence cross a shuffle with their other columns.
+    alone = stored.where(is_full).selectExpr("given", "item AS sequence_id", "0L AS offset")
+    placed = stored.where(~is_full).select("given", "item").join(plan, "item")
+    return placed.unionByName(alone, allowMissingColumns=True).select("given.*", *PLACEMENT)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
