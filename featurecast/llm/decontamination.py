@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from featurecast.llm.batches import whole_text
 from featurecast.llm.verdicts import text_key, with_verdicts, without_texts
-from featurecast.operators.lookup import broadcast_if_small
+from featurecast.operators.lookup import broadcast_if_small, lookup_join
 from featurecast.runtime.scratch import materialize
 
 # Wherever 4 of 16 tokens are substituted, one of these masks fits on the 12 others.
@@ -26,6 +26,7 @@ def find_overlaps(
     substitutions: int = 4,
     min_item_tokens: int = 8,
     masks: Sequence[str] = MASKS,
+    filter_words: int = 2**20,
 ) -> DataFrame:
     """Every alignment at which a distinct text overlaps an item (``item_id``, ``text``).
 
@@ -35,6 +36,10 @@ def find_overlaps(
     substitutions as the masks are sure to catch. Null items and those under ``min_item_tokens``
     are no evidence and match nothing; repeated items count once.
 
+    The texts' seeds first pass a Bloom filter of at most ``filter_words`` 64-bit words, so that
+    even a benchmark too large to broadcast has few of them shuffled. It never changes the result;
+    allow about one word per benchmark token.
+
     Returns ``text_key``, ``item_id``, the token span ``start`` to ``end`` in the text,
     ``item_start`` and ``matched_tokens``, the number of equal tokens in the span.
     """
@@ -49,10 +54,17 @@ def find_overlaps(
         .distinct()
         .withColumn("item", F.monotonically_increasing_id())
     )
-    item_seeds = _seeds(items, "item", masks).withColumnRenamed("place", "item_place")
+    item_seeds = materialize(
+        _seeds(items, "item", masks)
+        .where("seed IS NOT NULL")
+        .groupBy("seed")
+        .agg(F.expr("collect_list(struct(item, place AS item_place)) AS origins"))
+    )
     text_seeds = _seeds(docs.select(text_key(), _tokens().alias("tokens")), "text_key", masks)
+    likely = materialize(_bloom_filtered(text_seeds, item_seeds, filter_words).distinct())
     hits = (
-        text_seeds.join(broadcast_if_small(item_seeds), "seed")
+        lookup_join(likely, item_seeds, "seed", "text_key")
+        .selectExpr("text_key", "place", "inline(origins)")
         .groupBy("text_key", "item", F.expr("place - item_place").alias("shift"))
         .agg(
             F.expr(f"greatest(min(item_place) - {window}, 0)").alias("low"),
@@ -123,6 +135,15 @@ def _seeds(rows: DataFrame, key: str, masks: Sequence[str]) -> DataFrame:
     return places.selectExpr(key, "place", f"explode(array({seeds})) AS seed")
 
 
+def _bloom_filtered(rows: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """All rows whose ``seed`` is wanted, and a few others. A seed sets four bits of one word."""
+    word = F.pmod(F.shiftright("seed", 24), words).alias("word")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(seed, {6 * i}) & 63))" for i in range(4))
+    table = wanted.groupBy(word).agg(F.expr(f"bit_or({bits}) AS set_bits"))
+    probed = rows.select("*", word).join(F.broadcast(table), "word")
+    return probed.where(f"(({bits}) & ~set_bits) = 0").select(*rows.columns)
+
+
 def _verify(rows: DataFrame, needed: Sequence[int]) -> DataFrame:
     """Compare the tokens themselves around the hits; ``needed[n]`` must agree in a run of ``n``."""
     window = len(needed) - 1

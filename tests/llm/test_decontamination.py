@@ -24,8 +24,8 @@ def alignments_by_trying_all(text, item):
     return found
 
 
-@pytest.mark.parametrize("changes", [{}, NO_BROADCASTS])
-def test_overlaps_equal_those_of_trying_every_alignment(spark, changes):
+@pytest.mark.parametrize(("changes", "words"), [({}, 2**20), (NO_BROADCASTS, 16)])
+def test_overlaps_equal_those_of_trying_every_alignment(spark, changes, words):
     draw = random.Random(0)
 
     def noise(count):
@@ -38,7 +38,7 @@ def test_overlaps_equal_those_of_trying_every_alignment(spark, changes):
         texts.append(" ".join(noise(i % 5 * 4) + damaged[i % 4 :] + noise(i % 7 * 3)))
     with settings(spark, changes):
         docs, benchmark = documents(spark, texts), benchmark_of(spark, items)
-        found = by_id(decontamination.flag_contamination(docs, benchmark), len(texts))
+        found = by_id(decontamination.flag_contamination(docs, benchmark, filter_words=words), 240)
     expected = [sum(alignments_by_trying_all(text, item) for item in items) for text in texts]
     assert 60 < expected.count(0) < 180
     assert [found[i].n_overlaps for i in range(240)] == expected
