@@ -1,9 +1,10 @@
 """Headed UTF-8 CSV with RFC 4180 quoting."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructType
 
-from featurecast.functions.sql import with_expressions
 from featurecast.functions.text import marker_as_null
 from featurecast.sources import deliveries, files, raw_files, tables
 
@@ -14,10 +15,8 @@ ROWS_PER_FILE = 1_000_000
 def csv_sink(df: DataFrame, path: str) -> None:
     """Write a folder of CSV files, replacing earlier output. Null and NaN become empty fields."""
     files.require_replaceable(df.sparkSession, path)
-    numbered = _with_numbered_columns(df)
-    floats = _columns_of_type(numbered, DoubleType, FloatType)
-    rows = with_expressions(numbered, {name: f"if(isnan({name}), NULL, {name})" for name in floats})
-    rows.toDF(*df.columns).write.option("maxRecordsPerFile", ROWS_PER_FILE).csv(
+    rows = _map_columns(df, (DoubleType, FloatType), lambda x: f"if(isnan({x}), NULL, {x})")
+    rows.write.option("maxRecordsPerFile", ROWS_PER_FILE).csv(
         path,
         mode="overwrite",
         header=True,
@@ -74,16 +73,12 @@ def read_published(spark: SparkSession, path: str, schema: StructType | str) ->
         charToEscapeQuoteEscaping='"',
         maxColumns=len(schema) + 1,
     )
-    numbered = _with_numbered_columns(raw)
-    texts = _columns_of_type(numbered, StringType)
-    rows = with_expressions(numbered, {name: marker_as_null(name) for name in texts})
-    return rows.toDF(*raw.columns)
-
-
-def _with_numbered_columns(df: DataFrame) -> DataFrame:
-    """Header names come from outside and can be any text, so they are kept out of SQL."""
-    return df.toDF(*(f"c{index}" for index in range(len(df.columns))))
+    return _map_columns(raw, (StringType,), marker_as_null)
 
 
-def _columns_of_type(df: DataFrame, *types: type) -> list[str]:
-    return [field.name for field in df.schema if isinstance(field.dataType, types)]
+def _map_columns(df: DataFrame, types: tuple[type, ...], rule: Callable[[str], str]) -> DataFrame:
+    """Apply a rule to the columns of some types. Names can be any text and stay out of SQL."""
+    names = [f"c{index}" for index in range(len(df.schema))]
+    typed = zip(names, df.schema, strict=True)
+    cells = [rule(name) if isinstance(field.dataType, types) else name for name, field in typed]
+    return df.toDF(*names).selectExpr(*cells).toDF(*df.columns)
