@@ -22,23 +22,22 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     halves the paths, and are dealt out by node, so that a node's rival parents meet. Links are
     never grouped by parent, so a giant component stays spread over all tasks.
     """
-    links, dealt_by = materialize(links.select("node", "parent")), ["node", "parent"]
+    links = materialize(links.select("node", "parent"))
+    tasks = max(math.ceil(links.count() / links_per_task), 1)
+    dealt = links.repartition(tasks, "node", "parent")
     while True:
-        tasks = max(math.ceil(links.count() / links_per_task), 1)
-        links = materialize(links.repartition(tasks, *dealt_by).mapInArrow(_contract, LINK_SCHEMA))
-        if links.rdd.getNumPartitions() <= 1 or _are_stars(links):
+        links = materialize(dealt.mapInArrow(_contract, LINK_SCHEMA))
+        if links.rdd.getNumPartitions() <= 1 or (unsettled := _unsettled(links)).isEmpty():
             return links
-        above = links.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("above"))
-        skipped = lookup_join(links, above, "parent", "node")
-        links = materialize(skipped.selectExpr("node", "coalesce(above, parent) AS parent"))
-        dealt_by = ["node"]
+        skipped = lookup_join(links, unsettled, "parent", "node")
+        dealt = skipped.selectExpr("node", "coalesce(above, parent)").repartition(tasks, "node")
 
 
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node has one parent at most, and no parent has one."""
-    ends = links.selectExpr("stack(2, node, 1, parent, 0) AS (node, is_child)")
-    unsettled = F.expr("sum(is_child) > 0 AND count(*) > 1").alias("unsettled")
-    return not ends.groupBy("node").agg(unsettled).where("unsettled").count()
+def _unsettled(links: DataFrame) -> DataFrame:
+    """As ``parent``, each child that is in a second link; as ``above``, its least parent."""
+    ends = links.selectExpr("stack(2, node, parent, parent, NULL) AS (parent, above)")
+    counted = ends.groupBy("parent").agg(F.min("above").alias("above"), F.count("*").alias("n"))
+    return materialize(counted.where("above IS NOT NULL AND n > 1").drop("n"))
 
 
 def _contract(batches):

@@ -95,21 +95,25 @@ def _mixers(crowded: DataFrame) -> DataFrame:
 def _cells(members: DataFrame, sketches: DataFrame, classes: DataFrame) -> DataFrame:
     """``node``, ``sketch``, ``class`` and ``cell`` of every text that shares a bucket.
 
-    Texts connected by buckets are a family, and a family is dealt into as many cells as it fills.
+    A text's family is the least node within two buckets of it, and a family is dealt into as many
+    cells as it fills. Texts that already have a class get other cells than the rest. Otherwise
+    every cell of a large class would hold a straggler, and so have to meet every other.
     """
-    families = connected_components(members.selectExpr("node", "leader AS parent").distinct())
-    everyone = families.union(families.selectExpr("parent AS node", "parent").distinct())
-    related = materialize(sketches.join(everyone.withColumnRenamed("parent", "family"), "node"))
-    sizes = related.groupBy("family").agg(F.ceil(F.sum("load")).alias("cells"))
-    return (
-        lookup_join(related, sizes, "family", "node")
+    nearest = members.groupBy("node").agg(F.min("leader").alias("family"))
+    least = F.min("family").alias("family")
+    by_bucket = materialize(members.join(nearest, "node").groupBy("bucket").agg(least))
+    families = lookup_join(members, by_bucket, "bucket", "node").groupBy("node").agg(least)
+    related = materialize(
+        sketches.join(families, "node")
         .join(classes, "node", "left")
-        .selectExpr(
-            "node",
-            "sketch",
-            "coalesce(parent, node) AS class",
-            "xxhash64(family, pmod(xxhash64(node), cells)) AS cell",
-        )
+        .withColumn("family", F.expr("xxhash64(family, parent IS NULL)"))
+    )
+    sizes = related.groupBy("family").agg(F.ceil(F.sum("load")).alias("cells"))
+    return lookup_join(related, sizes, "family", "node").selectExpr(
+        "node",
+        "sketch",
+        "coalesce(parent, node) AS class",
+        "xxhash64(family, pmod(xxhash64(node), cells)) AS cell",
     )
 
 
