@@ -42,7 +42,8 @@ def flatten_strings(lists: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def hashed_words(texts: pa.Array, with_marks: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every lower-cased word, and the offsets that bound each text's words.
 
-    A word is a run of letters and digits. ``with_marks`` makes runs of punctuation words too.
+    A word is a run of letters and digits, or a run of punctuation that stands alone. Punctuation
+    that touches a word is left out, unless ``with_marks`` makes it a word of its own.
     """
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pM\pN]", "*")
     data, bounds = utf8_bytes(plain)
@@ -52,7 +53,12 @@ def hashed_words(texts: pa.Array, with_marks: bool = False) -> tuple[np.ndarray,
     opens_run[bounds] = True
     edges = np.flatnonzero(opens_run)
     run_kinds = kinds.take(edges[:-1])
-    wanted = np.flatnonzero(run_kinds != SPACE if with_marks else run_kinds == WORD)
+    is_wanted = run_kinds != SPACE
+    if not with_marks:
+        is_word, same_text = run_kinds == WORD, ~np.isin(edges[1:-1], bounds, kind="table")
+        is_wanted[1:] &= ~(is_word[:-1] & same_text)
+        is_wanted[:-1] &= ~(is_word[1:] & same_text)
+    wanted = np.flatnonzero(is_wanted)
     starts = edges.take(wanted)
     return _hash_spans(data, starts, edges.take(wanted + 1)), np.searchsorted(starts, bounds)
 
