@@ -53,7 +53,8 @@ def split_boilerplate(
 
     No row is dropped: a null text stays null, and a page of nothing but boilerplate becomes empty.
     Repeated rows are pages like any other. With ``copies_count_once``, a host's pages that have the
-    same lines count as one, so that a much-copied article is not mistaken for a template.
+    same lines count as one, so that a much-copied article is not mistaken for a template. Other
+    columns are safe inside ``page`` whatever their names, and an empty table gives no rows.
     """
     rows = pages.select(
         F.struct("*").alias("page"),

@@ -37,7 +37,8 @@ def format_conversations(
     ``trained_role`` said, and ``n_escaped`` counts the texts that needed escaping.
 
     A null role or text is empty, and rows with a null ``conv_id`` form one conversation. Null turns
-    come last, equal turns are ordered by role and text, and repeated rows are all rendered.
+    come last, equal turns are ordered by role and text, and repeated rows are all rendered. A turn
+    is never cut, however long. Other columns are ignored, and an empty table gives no rows.
     """
     template = template or ChatTemplate()
     rows = turns.select(

@@ -85,7 +85,9 @@ def find_overlaps(
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """Per row: ``doc_id``, ``contaminated``, ``n_overlaps`` and the best one's ``matched_tokens``.
 
-    ``options`` are those of ``find_overlaps``. With an empty benchmark every row is clean.
+    ``options`` are those of ``find_overlaps``. Texts are searched to their end. Null and empty ones
+    are clean, and so is every row if the benchmark is empty. Rows with null or repeated ids all get
+    a result, other columns are ignored, and an empty table gives no rows.
     """
     verdicts = materialize(
         find_overlaps(docs, benchmark, **options)

@@ -16,7 +16,9 @@ def find_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """Per row: ``doc_id``, ``class_id`` (the least id in its class) and ``is_duplicate``.
 
     ``options`` are those of ``classify_texts``. Only the row that names its class is no duplicate;
-    repeats of that very row, equal in id and text, get the same answer as it does.
+    repeats of that very row, equal in id and text, get the same answer as it does. Null and empty
+    texts are copies of each other. A class whose ids are all null has a null ``class_id``. Texts of
+    any length count whole, other columns are ignored, and an empty table gives no rows.
     """
     return with_verdicts(docs.select("doc_id", "text"), classify_texts(docs, **options)).selectExpr(
         "doc.doc_id",

@@ -28,7 +28,8 @@ def cut_into_pieces(
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before the piece),
     ``length`` and ``token_ids`` (little-endian unsigned 32-bit). All pieces of a document but the
-    first are full. An empty text gives one piece that holds ``end_id`` alone.
+    first are full. A null or empty text gives one piece that holds ``end_id`` alone. Rows with null
+    or repeated ids all get their pieces, other columns are ignored, and no rows give no pieces.
     """
     tokenizer_json = Path(tokenizer_path).read_text("utf-8")
     added = StructType.fromDDL("piece int, start long, length long, token_ids binary")

@@ -95,7 +95,11 @@ def fit_quality(
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Per row: ``doc_id`` and ``score``, the probability of label 1. Empty texts score alike."""
+    """Per row: ``doc_id`` and ``score``, the probability of label 1.
+
+    All words of a text are pooled, however many. Null and empty texts share one score. Rows with
+    null or repeated ids are all scored, other columns are ignored, and no rows give no rows.
+    """
 
     def score(texts):
         return [model.network.probabilities(model.vectors.pool(texts))]

@@ -72,6 +72,9 @@ def judge_quality(
     Each tree is grown on ``tree_size`` distinct texts, drawn from all that pass the base rules.
     If any of those is labelled good, only such are drawn: junk that is common would otherwise
     look ordinary.
+
+    Null and empty texts fail the base rules, and no text fails for being long. Rows with null or
+    repeated ids are all judged, other columns are ignored, and an empty table gives no rows.
     """
     failed = f"n_words < {min_words} OR 100 * n_repeat_words > {max_repeat_percent} * n_words"
     counted = materialize(rule_statistics(docs)).selectExpr(

@@ -70,7 +70,8 @@ def count_tokens(docs: DataFrame, pieces: Iterable[bytes]) -> DataFrame:
 
     Words are separated by Unicode white space and may have any length. One that the vocabulary
     cannot spell is unknown and counts as one token. See ``vocabularies.word_pieces`` for reading
-    ``pieces`` from a file.
+    ``pieces`` from a file. A null text is empty, rows with null or repeated ids are all counted,
+    other columns are ignored, and an empty table gives no rows.
     """
     automaton = PieceAutomaton.build(pieces)
 

@@ -83,8 +83,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Per row: ``doc_id``, a ``score`` from 0 to 1, and as ``evidence`` the word that set it.
 
     Case and punctuation inside a word are ignored, and letters spelled out one by one are joined.
-    Of equally toxic words the first is named. A text without words gets the score of a word that
-    resembles no landmark, and null evidence.
+    Of equally toxic words the first is named. A null or wordless text gets the score of a word that
+    resembles no landmark, and null evidence. Rows with null or repeated ids are all scored, other
+    columns are ignored, and an empty table gives no rows.
     """
     logit = F.col("margin") * model.slope + model.intercept
     return _top_margins(docs.select("doc_id", "text"), model.svm).select(
