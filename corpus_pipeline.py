@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes a session, the documents that the stage before it kept, and the data folder. All but
-the last return the columns they were given. Null texts count as empty, null and repeated ids are
-carried along, and an empty table passes through every stage; the operators state the details.
+the last return the columns they were given, whatever their names. Texts of any length are read
+whole, null ids are carried along, and an empty table passes through every stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +22,10 @@ from featurecast.sources.tables import read_table, store
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what is too short, too repetitive, or odd in the way that labelled junk is."""
+    """Drop what is too short, too repetitive, or odd in the way that labelled junk is.
+
+    Null and empty texts go. Repeated rows stay or go together.
+    """
     return quality_rules.drop_low_quality(docs, jobs.read_labels(spark, sf_dir, "quality"))
 
 
@@ -30,6 +33,7 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Take out the lines that a source repeats, and bring ``n_chars`` up to date.
 
     Copies count once here: choosing one of them is the next stage's work, and it needs their text.
+    No row goes. A null text stays null, and rows without a source count as one source.
     """
     cleaned = boilerplate.drop_boilerplate(docs, host="source", copies_count_once=True)
     if "n_chars" not in docs.columns:
@@ -38,17 +42,26 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that with the least id, of each group of exact and near copies."""
+    """Keep one document, that with the least id, of each group of exact and near copies.
+
+    Null ids come last, one of several repeated rows stays, and null and empty texts are one group.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark.
+
+    Null and empty texts stay. Repeated rows stay or go together.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents, and return each piece's token ids with its sequence and offset."""
+    """Tokenize the documents, and return each piece's token ids with its sequence and offset.
+
+    A null or empty text is packed as the end-of-document id alone. Repeated rows are all packed.
+    """
     return packing.pack_pieces(jobs.document_pieces(docs), jobs.SEQUENCE_TOKENS)
 
 
