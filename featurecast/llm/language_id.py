@@ -72,9 +72,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A share is the language's probability averaged over all letters, so a mixed text shows as such.
     The lower-cased text is read in consecutive windows, which lets one long text use the same wide
-    batches as many short ones. Of equally likely languages the first in order wins. A null text, one
-    without a letter, and any text if no language was learned, is ``und`` with score 0. Rows with
-    null or repeated ids all get a result, other columns are ignored, and no rows give no rows.
+    batches as many short ones. Of equally likely languages the first in order wins. A null text,
+    one without a letter, and any text if no language was learned, is ``und`` with score 0. Rows
+    with null or repeated ids all get a result, other columns are ignored, and no rows give no rows.
     """
     names = np.array([*model.languages, UNDETERMINED], object)
 

@@ -6,7 +6,6 @@ words of clean sentences. A text's score rests on its worst word, so length cann
 """
 
 from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass
 from string import ascii_lowercase
 
