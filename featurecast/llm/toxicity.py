@@ -23,6 +23,7 @@ from featurecast.runtime.scratch import materialize
 
 SENTENCE_END = r"[.!?]\s+|\n"
 NOT_A_WORD = r"[^\pL\pM\pN]+"
+LONGEST_TOKEN = 256
 
 # A word is suspect if it is this many times likelier in a toxic sentence, with this much evidence
 # (a log-likelihood ratio). A toxic text names its few most evident suspects as its insults.
@@ -96,9 +97,14 @@ def _readings(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct words that a reader may see; per occurrence, its word and its text.
 
     These are each token without its punctuation, the parts of a token that has punctuation inside,
-    and each run of three or more single letters.
+    and each run of three or more single letters. An endless token is read as consecutive ones,
+    which bounds the kernel's memory.
     """
     tokens, owners = flatten_strings(pc.utf8_split_whitespace(pc.utf8_lower(texts)))
+    if (pc.binary_length(tokens).to_numpy() > LONGEST_TOKEN).any():
+        spaced = pc.replace_substring_regex(tokens, f".{{{LONGEST_TOKEN}}}", r"\0 ")
+        tokens, cut_from = flatten_strings(pc.split_pattern(spaced, " "))
+        owners = owners[cut_from]
     encoded = tokens.cast(pa.string()).dictionary_encode()
     distinct, ids = encoded.dictionary, encoded.indices.to_numpy()
     bare = pc.replace_substring_regex(distinct, NOT_A_WORD, "")

@@ -1,5 +1,6 @@
 import json
 import re
+import runpy
 import zlib
 from itertools import product
 
@@ -12,7 +13,7 @@ import pytest
 import corpus_pipeline
 from featurecast.llm import jobs, jobs_sql
 from tests.llm.samples import documents, odd_documents, prose, substitute
-from tests.support import assert_same_rows, side_by_side
+from tests.support import assert_same_rows, executed_plan, side_by_side
 
 COLUMNS = {
     jobs.score_document_toxicity: "held_out:boolean,score:double,predicted:int",
@@ -92,6 +93,20 @@ def test_cleaned_pages_equal_those_of_duckdb(spark, data_dir):
     assert_same_rows(jobs.strip_page_boilerplate(spark, data_dir).collect(), expected)
 
 
+def test_only_a_tiny_table_is_spread_over_the_cores(spark, small_dir, monkeypatch):
+    assert "Exchange" in executed_plan(jobs.read_texts(spark, small_dir))
+    monkeypatch.setattr(jobs, "MIN_BYTES_PER_CORE", 1)
+    assert "Exchange" not in executed_plan(jobs.read_texts(spark, small_dir))
+
+
+def test_the_command_line_lists_every_job(monkeypatch, capsys):
+    monkeypatch.setattr("sys.argv", ["featurecast.llm", "--help"])
+    with pytest.raises(SystemExit):
+        runpy.run_module("featurecast.llm")
+    shown = capsys.readouterr().out
+    assert all(job.__name__ in shown for job in jobs.JOBS)
+
+
 def test_every_conversation_is_formatted(spark, small_dir):
     turns = pd.read_parquet(f"{small_dir}/conversations.parquet")
     found = {row.conv_id: row.n_turns for row in jobs.format_chats(spark, small_dir).collect()}

@@ -74,7 +74,7 @@ def test_letters_are_not_joined_across_texts(spark, model):
 
 
 def test_odd_rows_and_an_insult_at_the_very_end(spark, model):
-    docs = odd_documents(spark, prose(1), f"{prose(2, 200_000)} {'long' * 20_000} dimwit")
+    docs = odd_documents(spark, prose(1), f"{prose(2, 200_000)} {'long' * 1_000_000} dimwit")
     found = by_id(score_toxicity(docs, model), 7)
     assert {i for i, row in found.items() if row.score >= 0.5} == {5}
     assert found[1][1:] == found[2][1:] == found[3][1:] == (found[1].score, None)
