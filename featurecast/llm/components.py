@@ -24,10 +24,12 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     """
     links = materialize(links.select("node", "parent"))
     tasks = max(math.ceil(links.count() / links_per_task), 1)
-    dealt = links.repartition(tasks, "node", "parent")
+    # Links that were found together tend to touch, so the first pass leaves them together.
+    is_spread = tasks <= links.rdd.getNumPartitions()
+    dealt = links.coalesce(tasks) if is_spread else links.repartition(tasks, "node", "parent")
     while True:
         links = materialize(dealt.mapInArrow(_contract, LINK_SCHEMA))
-        if links.rdd.getNumPartitions() <= 1 or (unsettled := _unsettled(links)).isEmpty():
+        if tasks == 1 or (unsettled := _unsettled(links)).isEmpty():
             return links
         skipped = lookup_join(links, unsettled, "parent", "node")
         dealt = skipped.selectExpr("node", "coalesce(above, parent)").repartition(tasks, "node")
