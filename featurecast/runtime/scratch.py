@@ -1,12 +1,15 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import logging
+import math
 import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from featurecast.sources import files
+
 logger = logging.getLogger(__name__)
 
 
@@ -32,6 +35,17 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute a DataFrame once for several readers, in a way that outlives any executor."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    """Compute a DataFrame once for several readers, in a way that outlives any executor.
+
+    Spark reads a checkpoint with one task per stored part. Small parts are packed together here,
+    as a file scan would do, so that a small result of a wide job is cheap to read many times.
+    """
+    spark = df.sparkSession
+    shared_folder(spark)
+    stored, cores = df.checkpoint(), spark.sparkContext.defaultParallelism
+    parts = stored._jdf.queryExecution().analyzed().rdd()
+    if parts.getNumPartitions() <= cores:
+        return stored
+    task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    size = files.total_size(spark, parts.getCheckpointFile().get())
+    return stored.coalesce(max(cores, math.ceil(size / task_bytes)))

@@ -8,6 +8,7 @@ from featurecast.runtime import scratch
 from featurecast.runtime.frames import small_frame
 from featurecast.sources import csv_files, files, tables
 from featurecast.sources.keyed_table import KeyedTable
+from tests.support import settings
 
 
 def pairs(spark, rows):
@@ -101,6 +102,15 @@ def test_only_earlier_output_is_ever_replaced(spark, tmp_path, write):
     assert notes.read_text() == "keep"
 
 
+def test_small_stored_parts_are_packed_and_large_ones_are_not(spark):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(1000, numPartitions=3 * cores)
+    packed = scratch.materialize(rows)
+    assert (packed.rdd.getNumPartitions(), packed.distinct().count()) == (cores, 1000)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1"}):
+        assert scratch.materialize(rows).rdd.getNumPartitions() == 3 * cores
+
+
 def session_on(master, settings):
     context = Mock(master=master, **{"getCheckpointDir.return_value": None})
     return SimpleNamespace(sparkContext=context, conf=settings)
