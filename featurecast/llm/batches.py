@@ -12,6 +12,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2**20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2**23
 COUNTERS_PER_ROW = 2048
 
 
@@ -20,6 +22,19 @@ def whole_text(name: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))
 
 
+def map_batches(
+    rows: DataFrame, function: Callable[[Iterable], Iterable], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` over rows with their ``whole_text``.
+
+    Spark's default batches are large for texts, and are held in both the JVM and Python. So this
+    lowers the session's ``BATCH_SETTING``, unless it was set. No result depends on it.
+    """
+    if rows.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
+    return rows.withColumn("text", whole_text()).mapInArrow(function, schema)
+
+
 def text_slices(
     batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
@@ -28,6 +43,9 @@ def text_slices(
         sizes = pc.binary_length(batch.column("text")).to_numpy()
         for start, stop in runs_of_size(sizes, slice_bytes):
             yield batch.slice(start, stop - start)
+    # A worker outlives its task, and would hold on to its peak through all later stages.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def runs_of_size(sizes: np.ndarray, total: int) -> Iterator[tuple[int, int]]:
@@ -54,7 +72,7 @@ def map_texts(
             columns = [pa.array(values, kind) for values, kind in computed]
             yield pa.record_batch([*batch.drop_columns("text").columns, *columns], names)
 
-    return rows.withColumn("text", whole_text()).mapInArrow(compute_slices, result)
+    return map_batches(rows, compute_slices, result)
 
 
 def sum_counters(docs: DataFrame, count: Callable[[pa.Array], np.ndarray], size: int) -> np.ndarray:
@@ -85,7 +103,7 @@ def sum_counters(docs: DataFrame, count: Callable[[pa.Array], np.ndarray], size:
             yield as_batch(totals)
 
     schema = "start long, counters binary"
-    parts = docs.select(whole_text().alias("text")).mapInArrow(count_partition, schema)
+    parts = map_batches(docs.select("text"), count_partition, schema)
     result = np.zeros(size, np.int64)
     for start, counters in parts.repartition("start").mapInArrow(add_rows, schema).collect():
         result[start : start + COUNTERS_PER_ROW] = np.frombuffer(counters, np.int64)

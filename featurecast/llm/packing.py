@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from featurecast.llm.batches import text_slices, whole_text
+from featurecast.llm.batches import map_batches, text_slices
 from featurecast.llm.bin_packing import best_fit_decreasing, lower_bound
 from featurecast.llm.vocabularies import TextEncoder
 from featurecast.llm.words import places_in_runs
@@ -31,15 +31,14 @@ def cut_into_pieces(
     first are full. A null or empty text gives one piece that holds ``end_id`` alone. Rows with null
     or repeated ids all get their pieces, other columns are ignored, and no rows give no pieces.
     """
-    tokenizer_json = Path(tokenizer_path).read_text("utf-8")
+    encoder = TextEncoder(Path(tokenizer_path).read_text("utf-8"))
     added = StructType.fromDDL("piece int, start long, length long, token_ids binary")
     schema = StructType([*docs.select("doc_id").schema, *added])
     names = schema.names
 
     def cut(batches):
-        encoder, end = None, np.array([end_id], ID_TYPE)
+        end = np.array([end_id], ID_TYPE)
         for batch in text_slices(batches):
-            encoder = encoder or TextEncoder(tokenizer_json)
             encoded = [encoder.encode(text) for text in batch.column("text").to_pylist()]
             ids = np.concatenate([part for text in encoded for part in (text, end)], dtype=ID_TYPE)
             n_full, rest = np.divmod([len(text) for text in encoded], capacity)
@@ -50,7 +49,7 @@ def cut_into_pieces(
             columns = [batch.column(0).take(row), piece.astype(np.int32), start, length, token_ids]
             yield pa.record_batch(columns, names)
 
-    return docs.select("doc_id", whole_text().alias("text")).mapInArrow(cut, schema)
+    return map_batches(docs.select("doc_id", "text"), cut, schema)
 
 
 def pack_pieces(

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featurecast.llm.batches import sum_counters, text_slices, whole_text
+from featurecast.llm.batches import map_batches, sum_counters, text_slices
 from featurecast.llm.words import hashed_words, scramble
 
 Bag = tuple[np.ndarray, np.ndarray]
@@ -80,8 +80,7 @@ def fit_shingle_weights(docs: DataFrame, width: int = 5, rarity: int = 2**18) ->
             yield pa.record_batch([shingles, counts], ["shingle", "df"])
 
     common = (
-        docs.select(whole_text().alias("text"))
-        .mapInArrow(count_exactly, "shingle long, df long")
+        map_batches(docs.select("text"), count_exactly, "shingle long, df long")
         .groupBy("shingle")
         .agg(F.sum("df").alias("df"))
         .where(F.col("df") > floor)

@@ -57,20 +57,19 @@ class TextEncoder:
     """
 
     def __init__(self, tokenizer_json: str):
+        # The definition is parsed once, here. A task builds its engine when it first needs it.
         self._json, self._general, self._fast = tokenizer_json, None, None
         definition = json.loads(tokenizer_json)
-        if _is_plain_byte_level(definition):
-            self._fast = tiktoken.Encoding(
-                "byte-level",
-                pat_str=SPLIT_PATTERN,
-                mergeable_ranks=byte_level_ids(definition),
-                special_tokens={t["content"]: t["id"] for t in definition["added_tokens"]},
-            )
+        self._ranks = byte_level_ids(definition) if _is_plain_byte_level(definition) else None
+        self._special = {token["content"]: token["id"] for token in definition["added_tokens"]}
 
     def encode(self, text: str) -> np.ndarray:
         """The ids as unsigned 32-bit integers."""
-        if self._fast is None:
+        if self._ranks is None:
             return self._encode_generally(text)
+        self._fast = self._fast or tiktoken.Encoding(
+            "bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens=self._special
+        )
         try:
             return self._fast.encode_to_numpy(text, allowed_special="all")
         except ValueError:
