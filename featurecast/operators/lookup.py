@@ -21,7 +21,7 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Add the columns of ``lookup``, which has one row per key, to every one of ``rows``.
+    """Set every one of ``rows`` beside each row of ``lookup`` with its key, or beside nulls.
 
     The lookup is measured first and broadcast if it is small. Otherwise each key's rows are dealt
     over all shuffle partitions by ``spread_by``, a column that varies within a key, and a lookup
