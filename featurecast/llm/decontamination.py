@@ -27,6 +27,7 @@ def find_overlaps(
     min_item_tokens: int = 8,
     masks: Sequence[str] = MASKS,
     filter_words: int = 2**20,
+    alignments_per_row: int = 1024,
 ) -> DataFrame:
     """Every alignment at which a distinct text overlaps an item (``item_id``, ``text``).
 
@@ -38,7 +39,8 @@ def find_overlaps(
 
     The texts' seeds first pass a Bloom filter of at most ``filter_words`` 64-bit words, so that
     even a benchmark too large to broadcast has few of them shuffled. It never changes the result;
-    allow about one word per benchmark token.
+    allow about one word per benchmark token. Nor does ``alignments_per_row``, the number that are
+    verified at a time. It bounds memory when a text holds a phrase that many items share.
 
     Returns ``text_key``, ``item_id``, the token span ``start`` to ``end`` in the text,
     ``item_start`` and ``matched_tokens``, the number of equal tokens in the span.
@@ -57,26 +59,28 @@ def find_overlaps(
     item_seeds = materialize(
         _seeds(items, "item", masks)
         .where("seed IS NOT NULL")
-        .groupBy("seed")
-        .agg(F.expr("collect_list(struct(item, place AS item_place)) AS origins"))
+        .withColumnRenamed("place", "item_place")
     )
     text_seeds = _seeds(docs.select(text_key(), _tokens().alias("tokens")), "text_key", masks)
     likely = materialize(_bloom_filtered(text_seeds, item_seeds, filter_words).distinct())
     hits = (
         lookup_join(likely, item_seeds, "seed", "text_key")
-        .selectExpr("text_key", "place", "inline(origins)")
+        .where("item IS NOT NULL")
         .groupBy("text_key", "item", F.expr("place - item_place").alias("shift"))
         .agg(
             F.expr(f"greatest(min(item_place) - {window}, 0)").alias("low"),
             F.expr(f"max(item_place) + {window}").alias("high"),
         )
     )
-    # A text's list depends on that text and the benchmark only, not on the size of the corpus.
     suspicion = "struct(item_id, shift, low, slice(tokens, low + 1, high - low) AS wanted)"
+    earlier = "row_number() OVER (PARTITION BY text_key ORDER BY item, shift) - 1"
     suspects = materialize(
         hits.join(broadcast_if_small(items), "item")
-        .groupBy("text_key")
-        .agg(F.collect_list(F.expr(suspicion)).alias("suspicions"))
+        .selectExpr("text_key", "item", "shift", f"{suspicion} AS suspicion")
+        .withColumn("lot", F.expr(f"({earlier}) DIV {alignments_per_row}"))
+        .groupBy("text_key", "lot")
+        .agg(F.collect_list("suspicion").alias("suspicions"))
+        .drop("lot")
     )
     needed = [n - tolerated_substitutions(masks, n, substitutions) for n in range(window + 1)]
     return _verify(with_verdicts(docs.select("doc_id", "text"), suspects), needed)

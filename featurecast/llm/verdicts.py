@@ -18,7 +18,7 @@ def text_key() -> Column:
 
 
 def with_verdicts(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Every row as the struct ``doc``, beside the one row of ``verdicts`` for its ``text_key``."""
+    """Every row as the struct ``doc``, beside each row of ``verdicts`` for its text, if any."""
     rows = docs.select(F.struct("*").alias("doc"), text_key(), F.col("doc_id").alias("spread"))
     return lookup_join(rows, verdicts, "text_key", "spread").drop("spread")
 

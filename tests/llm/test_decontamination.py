@@ -52,6 +52,17 @@ def test_a_passage_with_every_fourth_word_exchanged_is_located(spark):
     assert overlaps.drop("text_key").collect() == [(0, 100, 139, 0, 30)]
 
 
+@pytest.mark.parametrize("changes", [{}, NO_BROADCASTS])
+def test_a_phrase_that_all_items_share_hides_no_overlap_and_makes_none(spark, changes):
+    phrase, passage = "which of the following is the", prose("passage", 20)
+    items = [f"{phrase} {prose(i, 20)} {passage * (i % 3 == 0)}" for i in range(90)]
+    texts = [f"{prose('start')} {held} {prose('end')}" for held in (phrase, items[88], passage)]
+    with settings(spark, changes):
+        docs, benchmark = documents(spark, texts), benchmark_of(spark, items)
+        found = by_id(decontamination.flag_contamination(docs, benchmark, alignments_per_row=7), 3)
+    assert [found[i].n_overlaps for i in range(3)] == [0, 1, 30]
+
+
 def test_masks_that_could_miss_an_overlap_are_refused(spark):
     with pytest.raises(ValueError, match="can miss"):
         decontamination.find_overlaps(documents(spark, []), None, masks=["11111"])
