@@ -1,15 +1,17 @@
 """Rule statistics of each text, and an isolation forest that finds the texts with odd ones."""
 
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featurecast.llm.batches import map_texts
+from featurecast.llm.batches import map_texts, text_slices, whole_text
 from featurecast.llm.isolation_forest import IsolationForest
-from featurecast.llm.verdicts import text_key, without_texts
+from featurecast.llm.verdicts import text_key
 from featurecast.llm.words import BYTE_KINDS, MARK, flatten_strings, utf8_bytes
 from featurecast.runtime.scratch import materialize
 
@@ -26,20 +28,47 @@ COUNTS = (
     "n_marks",
 )
 
-# What the forest sees. Length itself is left out: a long text is unusual, but not bad.
-FEATURES = (
-    "ln((word_chars + 1) / (n_words + 1))",
-    "log1p(4 * n_symbols / (n_words + 1))",
-    "log1p(n_marks / (n_words + 1))",
-    "n_capitals / (word_chars + 1)",
-    "n_dup_lines / (n_lines + 1)",
-    "n_repeat_words / (n_words + 1)",
-)
 FEATURE_RESOLUTION = 0.25
 SCORE_BINS = 4096
 UNCALIBRATED_THRESHOLD = 0.85
 
 
+@dataclass(frozen=True)
+class BaseRules:
+    """The limits that no text may break, whatever the forest says."""
+
+    min_words: int = 20
+    max_repeat_percent: int = 30
+
+    def failed(self, counts: DataFrame | pd.DataFrame) -> Column | pd.Series:
+        """Which rows of ``COUNTS`` are too short or too repetitive."""
+        n_words = counts["n_words"]
+        is_repetitive = 100 * counts["n_repeat_words"] > self.max_repeat_percent * n_words
+        return (n_words < self.min_words) | is_repetitive
+
+
+@dataclass(frozen=True)
+class QualityRules:
+    """The base rules, a forest, and the anomaly score from which a text is rejected."""
+
+    base: BaseRules
+    forest: IsolationForest
+    threshold: float
+
+    def keeps(self) -> Column:
+        """Whether a row's ``text`` passes. It needs no other row, so it can filter a stream too."""
+
+        @F.arrow_udf("boolean")
+        def passes(texts: pa.Array) -> pa.Array:
+            slices = text_slices([pa.record_batch([texts], ["text"])])
+            columns = np.hstack([_count(some.column("text")) for some in slices])
+            counts = pd.DataFrame(columns.T, columns=COUNTS)
+            is_ordinary = self.forest.anomaly_scores(_points(counts)) < self.threshold
+            return pa.array(is_ordinary & ~self.base.failed(counts))
+
+        return passes(whole_text())
+
+
 def rule_statistics(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text_key`` and the exact ``COUNTS`` of every row; all 0 for an empty text.
 
@@ -53,16 +82,16 @@ def rule_statistics(docs: DataFrame) -> DataFrame:
     return map_texts(docs.select("doc_id", text_key(), "text"), _count, schema)
 
 
-def judge_quality(
-    docs: DataFrame,
+def fit_quality_rules(
+    statistics: DataFrame,
     labels: DataFrame,
-    min_words: int = 20,
-    max_repeat_percent: int = 30,
+    min_words: int = BaseRules.min_words,
+    max_repeat_percent: int = BaseRules.max_repeat_percent,
     trees: int = 64,
     tree_size: int = 256,
     seed: int = 42,
-) -> DataFrame:
-    """The rule statistics of every row, with ``base_failed``, ``kept`` and ``anomaly_score``.
+) -> QualityRules:
+    """Grow and calibrate a forest on stored ``rule_statistics``, which are read several times.
 
     A text fails the base rules if it is too short or too repetitive. The others are kept unless
     their anomaly score reaches a threshold, chosen to make the fewest mistakes on all labelled
@@ -72,43 +101,48 @@ def judge_quality(
     Each tree is grown on ``tree_size`` distinct texts, drawn from all that pass the base rules.
     If any of those is labelled good, only such are drawn: junk that is common would otherwise
     look ordinary.
-
-    Null and empty texts fail the base rules, and no text fails for being long. Rows with null or
-    repeated ids are all judged, other columns are ignored, and an empty table gives no rows.
     """
-    failed = f"n_words < {min_words} OR 100 * n_repeat_words > {max_repeat_percent} * n_words"
-    counted = materialize(rule_statistics(docs)).selectExpr(
-        "*", f"{failed} AS base_failed", f"array({', '.join(FEATURES)}) AS point"
-    )
+    base = BaseRules(min_words, max_repeat_percent)
     known = labels.where("label IN (0, 1)").groupBy("doc_id").agg(F.min("label").alias("label"))
-    passed = counted.where("NOT base_failed")
-    labelled = materialize(passed.join(known, "doc_id").select("text_key", "point", "label"))
+    passed = statistics.where(~base.failed(statistics))
+    labelled = materialize(passed.join(known, "doc_id").drop("doc_id"))
 
     points = _draw_points(labelled.where("label = 1"), trees * tree_size, seed)
     if not len(points):
         points = _draw_points(passed, trees * tree_size, seed)
     forest = IsolationForest.grow(points, trees, tree_size, FEATURE_RESOLUTION, seed)
+    threshold = calibrate_threshold(labelled.select(_anomaly_score(forest), "label"))
+    return QualityRules(base, forest, threshold)
 
-    @F.arrow_udf("double")
-    def anomaly_score(point: pa.Array) -> pa.Array:
-        return pa.array(forest.anomaly_scores(_as_matrix(point)))
 
-    # Marked so that a filter on the verdict does not make Spark score each row twice.
-    score = anomaly_score.asNondeterministic()("point").alias("anomaly_score")
-    threshold = calibrate_threshold(labelled.select(score, "label"))
-    return counted.select("*", score).selectExpr(
+def judge_quality(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
+    """The rule statistics of every row, with ``base_failed``, ``kept`` and ``anomaly_score``.
+
+    ``labels`` and ``options`` are those of ``fit_quality_rules``. Null and empty texts fail the
+    base rules, and no text fails for being long. Rows with null or repeated ids are all judged,
+    other columns are ignored, and an empty table gives no rows.
+    """
+    counted = materialize(rule_statistics(docs))
+    rules = fit_quality_rules(counted, labels, **options)
+    failed = rules.base.failed(counted).alias("base_failed")
+    return counted.select("*", failed, _anomaly_score(rules.forest)).selectExpr(
         "doc_id",
         "text_key",
         *COUNTS,
         "base_failed",
-        f"NOT base_failed AND anomaly_score < {threshold}D AS kept",
+        f"NOT base_failed AND anomaly_score < {rules.threshold}D AS kept",
         "anomaly_score",
     )
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
-    """The rows, unchanged, that ``judge_quality`` keeps."""
-    return without_texts(docs, judge_quality(docs, labels, **options).where("NOT kept"))
+    """The rows, unchanged, that ``judge_quality`` keeps.
+
+    The fitted rules are applied in a second scan. Joining the verdicts back instead would shuffle
+    every text of a large corpus.
+    """
+    rules = fit_quality_rules(materialize(rule_statistics(docs)), labels, **options)
+    return docs.where(rules.keeps())
 
 
 def calibrate_threshold(scored: DataFrame) -> float:
@@ -132,12 +166,33 @@ def calibrate_threshold(scored: DataFrame) -> float:
 def _draw_points(rows: DataFrame, size: int, seed: int) -> np.ndarray:
     """The points of at most ``size`` distinct texts, drawn by hash from all rows."""
     draw = F.pmod(F.xxhash64("text_key", F.lit(seed)), 2**52) / 2**52
-    drawn = rows.select(draw.alias("draw"), "point").where(F.col("draw") * rows.count() < size)
-    return _as_matrix(drawn.distinct().orderBy("draw").limit(size).toArrow()["point"])
+    drawn = rows.select(draw.alias("draw"), *COUNTS).where(F.col("draw") * rows.count() < size)
+    return _points(drawn.distinct().orderBy("draw").limit(size).toArrow().to_pandas())
+
 
+def _anomaly_score(forest: IsolationForest) -> Column:
+    @F.arrow_udf("double")
+    def anomaly_score(counts: pa.Array) -> pa.Array:
+        points = _points(pa.RecordBatch.from_struct_array(counts).to_pandas())
+        return pa.array(forest.anomaly_scores(points))
 
-def _as_matrix(points: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(points).to_numpy().reshape(-1, len(FEATURES))
+    # Marked so that a filter on the verdict does not make Spark score each row twice.
+    return anomaly_score.asNondeterministic()(F.struct(*COUNTS)).alias("anomaly_score")
+
+
+def _points(counts: pd.DataFrame) -> np.ndarray:
+    """What the forest sees. Length itself is left out: a long text is unusual, but not bad."""
+    words, chars = counts.n_words + 1, counts.word_chars + 1
+    return np.column_stack(
+        [
+            np.log(chars / words),
+            np.log1p(4 * counts.n_symbols / words),
+            np.log1p(counts.n_marks / words),
+            counts.n_capitals / chars,
+            counts.n_dup_lines / (counts.n_lines + 1),
+            counts.n_repeat_words / words,
+        ]
+    )
 
 
 def _count(texts: pa.Array) -> list[np.ndarray]:
