@@ -6,26 +6,29 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from featurecast.llm.batches import SLICE_BYTES, text_slices, whole_text
 from featurecast.llm.chat_grammar import ChatTemplate, Turn
+from featurecast.operators.lookup import lookup_join
+from featurecast.runtime.scratch import materialize
 
 SEGMENT_COLUMNS = """block long, part int, text string,
     loss_spans array<struct<start: long, end: long>>, n_turns int, n_escaped int"""
 DIGEST_COLUMNS = """n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,
     formatted_chars long"""
 ROW_BYTES = 200
+BLOCK_TURNS = 256
 
 
 def format_conversations(
     turns: DataFrame,
     template: ChatTemplate | None = None,
     trained_role: str = "assistant",
-    block_turns: int = 256,
+    block_turns: int = BLOCK_TURNS,
     segment_chars: int = 2**20,
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``, one result row per segment.
@@ -43,7 +46,7 @@ def format_conversations(
     template = template or ChatTemplate()
     rows = turns.select(
         "conv_id",
-        F.floor(F.col("turn") / block_turns).cast("long").alias("block"),
+        _block(block_turns),
         "turn",
         whole_text("role").alias("role"),
         whole_text().alias("text"),
@@ -73,6 +76,41 @@ def digest_conversations(segments: DataFrame, template: ChatTemplate | None = No
     rendered length. A digest has to see its input in order, so a conversation streams through one
     task, a segment at a time.
     """
+    ordered = segments.repartition("conv_id").sortWithinPartitions(
+        "conv_id", F.asc_nulls_last("block"), "part"
+    )
+    return _digest_in_place(ordered, template)
+
+
+def format_and_digest(
+    turns: DataFrame,
+    template: ChatTemplate | None = None,
+    block_turns: int = BLOCK_TURNS,
+    **options,
+) -> DataFrame:
+    """The result of ``format_conversations`` and then ``digest_conversations``, for any rows.
+
+    A conversation that fits one block is read back by the task that rendered it, so its text is
+    shuffled once. Only the segments of longer ones have to be brought together again.
+    """
+    rows = turns.select("conv_id", "turn", "role", "text", _block(block_turns))
+    spans = F.expr("min(block) < max(block) OR count(block) < count(*)").alias("spans_blocks")
+    spanning = materialize(rows.groupBy("conv_id").agg(spans).where("spans_blocks"))
+    marked = lookup_join(rows, spanning, "conv_id", "turn")
+    fits = F.expr("spans_blocks IS NULL AND conv_id IS NOT NULL")
+    whole, cut = (
+        format_conversations(marked.where(chosen), template, block_turns=block_turns, **options)
+        for chosen in (fits, ~fits)
+    )
+    return _digest_in_place(whole, template).union(digest_conversations(cut, template))
+
+
+def _block(block_turns: int) -> Column:
+    return F.floor(F.col("turn") / block_turns).cast("long").alias("block")
+
+
+def _digest_in_place(segments: DataFrame, template: ChatTemplate | None) -> DataFrame:
+    """Digest conversations whose segments lie in order, side by side in one partition."""
     template = template or ChatTemplate()
     rows = segments.select("conv_id", "block", "part", "text", "loss_spans")
     schema = StructType([rows.schema[0], *StructType.fromDDL(DIGEST_COLUMNS)])
@@ -92,10 +130,7 @@ def digest_conversations(segments: DataFrame, template: ChatTemplate | None = No
                     loss_chars += len(trained)
             yield conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
 
-    ordered = rows.repartition("conv_id").sortWithinPartitions(
-        "conv_id", F.asc_nulls_last("block"), "part"
-    )
-    return _map_rows(ordered, digest, schema)
+    return _map_rows(rows, digest, schema)
 
 
 def _segments(turns: Iterable[Turn], segment_chars: int) -> Iterator[list[Turn]]:

@@ -6,11 +6,11 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from featurecast.llm.chat import digest_conversations, format_conversations
+from featurecast.llm.chat import digest_conversations, format_and_digest, format_conversations
 from featurecast.llm.chat_grammar import ChatTemplate
 from featurecast.runtime.frames import small_frame
-from tests.event_log import largest_shuffle_read
-from tests.llm.samples import with_clashing_columns
+from tests.event_log import largest_shuffle_read, shuffled_bytes
+from tests.llm.samples import NO_BROADCASTS, prose, with_clashing_columns
 from tests.support import settings
 
 TEMPLATES = [ChatTemplate(), ChatTemplate("[[", "||", "]]")]
@@ -88,3 +88,28 @@ def test_an_endless_conversation_is_rendered_in_bounded_segments(spark, event_lo
     assert max(len(row.text) for row in rows) < 2500
     assert "".join(row.text for row in rows) == ChatTemplate().render(turns)[0]
     assert digest_conversations(segments).first()[1:5] == digest_of(turns)
+
+
+@pytest.mark.parametrize("changes", [{}, NO_BROADCASTS])
+def test_digests_do_not_depend_on_how_many_blocks_a_conversation_has(spark, changes):
+    numbers = {1: [0, 1, 1], 2: range(-3, 9), 3: [5, 6, None], 4: [None], None: [0, 1, 7]}
+    rows = [
+        (conv_id, turn, "assistant" if turn else "user", f"### {turn}</turn>")
+        for conv_id, turns in numbers.items()
+        for turn in turns
+    ]
+    with settings(spark, changes):
+        table = with_clashing_columns(turns_of(spark, rows[::-1]))
+        found = format_and_digest(table, block_turns=4, segment_chars=20).collect()
+        assert format_and_digest(turns_of(spark, [])).collect() == []
+    assert len(found) == len(numbers)
+    for row in found:
+        assert row[1:5] == digest_of([turn[2:] for turn in rows if turn[0] == row.conv_id])
+
+
+def test_ordinary_conversations_cross_one_shuffle(spark, event_log):
+    table = turns_of(spark, [(i // 4, i % 4, "user", prose(i, 300)) for i in range(400)])
+    expected = sorted(digest_conversations(format_conversations(table)).collect())
+    twice = shuffled_bytes(event_log.read_new())
+    assert sorted(format_and_digest(table).collect()) == expected
+    assert shuffled_bytes(event_log.read_new()) < 0.6 * twice
