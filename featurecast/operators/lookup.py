@@ -23,14 +23,20 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Set every one of ``rows`` beside each row of ``lookup`` with its key, or beside nulls.
 
-    The lookup is measured first and broadcast if it is small. Otherwise each key's rows are dealt
-    over all shuffle partitions by ``spread_by``, a column that varies within a key, and a lookup
-    row is copied only to the partitions where its key occurs. Materialize a costly lookup first,
-    as it is read twice.
+    The lookup is measured first and broadcast if it is small; otherwise this is ``salted_join``.
+    Materialize a costly lookup first, as it is read twice.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, "left")
+    return salted_join(rows, lookup, key, spread_by)
 
+
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """A left join that deals each key's rows over all shuffle partitions.
+
+    ``spread_by`` is a column that varies within a key. A lookup row is copied only to the
+    partitions where its key occurs.
+    """
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = with_expressions(rows, {"_salt": f"pmod(xxhash64({quoted(spread_by)}), {4 * salts})"})
     copies = salted.select(key, "_salt").distinct().join(lookup.hint("merge"), key)
