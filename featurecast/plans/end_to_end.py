@@ -15,6 +15,7 @@ from featurecast.runtime.scratch import materialize, output_folder
 from featurecast.sources import csv_files, files, tables
 from featurecast.sources.deliveries import LINE_KEYS
 from featurecast.sources.model_store import load_models, save_models
+from featurecast.sources.progress import Progress
 
 METRICS_SCHEMA = "model string, feature_rows bigint, n bigint, mae double, rmse double, r2 double"
 
@@ -83,18 +84,11 @@ def end_to_end_run(
     """
     folder, inputs = output_folder(spark, output_dir), Inputs(data_dir, csv_path)
     paths = [ingest.locate_records(spark, *inputs), tables.table_path(data_dir, tables.SNAPSHOTS)]
-    progress = {"inputs": tables.fingerprint(spark, paths), "finished": []}
-    progress_path = f"{folder}/progress.json"
-    if files.exists(spark, progress_path):
-        earlier = files.read_json(spark, progress_path)
-        progress = earlier if earlier["inputs"] == progress["inputs"] else progress
-    files.write_json(spark, progress_path, progress)
-
+    progress = Progress(spark, folder, paths)
     for stage in STAGES:
-        if stage.__name__ not in progress["finished"]:
+        if stage.__name__ not in progress.finished:
             stage(spark, inputs, folder)
-            progress["finished"].append(stage.__name__)
-            files.write_json(spark, progress_path, progress)
+            progress.finish(stage.__name__)
     return csv_files.read_published(spark, f"{folder}/metrics", METRICS_SCHEMA)
 
 
