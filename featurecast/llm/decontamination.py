@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featurecast.llm.batches import whole_text
-from featurecast.llm.verdicts import text_key, with_verdicts, without_texts
+from featurecast.llm.bloom import FILTER_WORDS, sift
+from featurecast.llm.verdicts import text_key, verdicts_by_id, with_verdicts, without_texts
 from featurecast.operators.lookup import broadcast_if_small, lookup_join
 from featurecast.runtime.scratch import materialize
 
@@ -26,7 +27,7 @@ def find_overlaps(
     substitutions: int = 4,
     min_item_tokens: int = 8,
     masks: Sequence[str] = MASKS,
-    filter_words: int = 2**20,
+    filter_words: int = FILTER_WORDS,
     alignments_per_row: int = 1024,
 ) -> DataFrame:
     """Every alignment at which a distinct text overlaps an item (``item_id``, ``text``).
@@ -62,9 +63,9 @@ def find_overlaps(
         .withColumnRenamed("place", "item_place")
     )
     text_seeds = _seeds(docs.select(text_key(), _tokens().alias("tokens")), "text_key", masks)
-    likely = materialize(_bloom_filtered(text_seeds, item_seeds, filter_words).distinct())
+    likely, _ = sift(text_seeds, item_seeds, "seed", filter_words)
     hits = (
-        lookup_join(likely, item_seeds, "seed", "text_key")
+        lookup_join(materialize(likely.distinct()), item_seeds, "seed", "text_key")
         .where("item IS NOT NULL")
         .groupBy("text_key", "item", F.expr("place - item_place").alias("shift"))
         .agg(
@@ -98,8 +99,8 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, **options) -> Data
         .groupBy("text_key")
         .agg(F.count("*").alias("n_overlaps"), F.max("matched_tokens").alias("matched_tokens"))
     )
-    return with_verdicts(docs.select("doc_id", "text"), verdicts).selectExpr(
-        "doc.doc_id",
+    return verdicts_by_id(docs, verdicts).selectExpr(
+        "doc_id",
         "n_overlaps IS NOT NULL AS contaminated",
         "coalesce(n_overlaps, 0) AS n_overlaps",
         "coalesce(matched_tokens, 0) AS matched_tokens",
@@ -141,15 +142,6 @@ def _seeds(rows: DataFrame, key: str, masks: Sequence[str]) -> DataFrame:
     return places.selectExpr(key, "place", f"explode(array({seeds})) AS seed")
 
 
-def _bloom_filtered(rows: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """All rows whose ``seed`` is wanted, and a few others. A seed sets four bits of one word."""
-    word = F.pmod(F.shiftright("seed", 24), words).alias("word")
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(seed, {6 * i}) & 63))" for i in range(4))
-    table = wanted.groupBy(word).agg(F.expr(f"bit_or({bits}) AS set_bits"))
-    probed = rows.select("*", word).join(F.broadcast(table), "word")
-    return probed.where(f"(({bits}) & ~set_bits) = 0").select(*rows.columns)
-
-
 def _verify(rows: DataFrame, needed: Sequence[int]) -> DataFrame:
     """Compare the tokens themselves around the hits; ``needed[n]`` must agree in a run of ``n``."""
     window = len(needed) - 1

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from featurecast.llm.batches import whole_text
 from featurecast.llm.near_links import link_similar_texts
 from featurecast.llm.shingles import fit_shingle_weights
-from featurecast.llm.verdicts import text_key, with_verdicts
+from featurecast.llm.verdicts import text_key, verdicts_by_id, with_verdicts
 from featurecast.llm.weighted_minhash import Banding
 from featurecast.operators.lookup import broadcast_if_small, lookup_join
 from featurecast.runtime.scratch import materialize
@@ -20,10 +20,10 @@ def find_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     texts are copies of each other. A class whose ids are all null has a null ``class_id``. Texts of
     any length count whole, other columns are ignored, and an empty table gives no rows.
     """
-    return with_verdicts(docs.select("doc_id", "text"), classify_texts(docs, **options)).selectExpr(
-        "doc.doc_id",
-        "if(leads IS NULL, doc.doc_id, class_id) AS class_id",
-        "leads IS NOT NULL AND NOT (leads AND doc.doc_id <=> class_id) AS is_duplicate",
+    return verdicts_by_id(docs, classify_texts(docs, **options)).selectExpr(
+        "doc_id",
+        "if(leads IS NULL, doc_id, class_id) AS class_id",
+        "leads IS NOT NULL AND NOT (leads AND doc_id <=> class_id) AS is_duplicate",
     )
 
 

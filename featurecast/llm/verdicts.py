@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featurecast.llm.batches import whole_text
-from featurecast.operators.lookup import lookup_join
+from featurecast.llm.bloom import sift
+from featurecast.operators.lookup import fits_broadcast, lookup_join, salted_join
 from featurecast.runtime.scratch import materialize
 
 
@@ -18,9 +19,22 @@ def text_key() -> Column:
 
 
 def with_verdicts(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Every row as the struct ``doc``, beside each row of ``verdicts`` for its text, if any."""
+    """Every row as the struct ``doc``, beside each row of ``verdicts`` for its text, if any.
+
+    Verdicts too large to broadcast are preceded by a Bloom filter, so that most texts without one
+    stay out of the shuffle.
+    """
     rows = docs.select(F.struct("*").alias("doc"), text_key(), F.col("doc_id").alias("spread"))
-    return lookup_join(rows, verdicts, "text_key", "spread").drop("spread")
+    if fits_broadcast(verdicts):
+        return rows.join(F.broadcast(verdicts), "text_key", "left").drop("spread")
+    likely, absent = sift(rows, verdicts, "xxhash64(text_key)")
+    joined = salted_join(likely, verdicts, "text_key", "spread")
+    return joined.unionByName(absent, allowMissingColumns=True).drop("spread")
+
+
+def verdicts_by_id(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Every row's ``doc_id`` beside the row of ``verdicts`` for its text. No text is shuffled."""
+    return lookup_join(docs.select("doc_id", text_key()), verdicts, "text_key", "doc_id")
 
 
 def without_texts(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
