@@ -3,8 +3,13 @@
 A data folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic),
 ``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and ``conversations`` (conv_id, turn,
 role, text), each as ``<name>.parquet``. A job reads only those it needs.
+
+A job that trains a classifier saves it under ``<output_dir>/models`` if it is given that folder.
+With ``models_dir`` it applies the saved one instead, and needs no labels.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +25,7 @@ from featurecast.llm import (
     token_counts,
     toxicity,
 )
+from featurecast.llm.model_files import TextModel, load_model, save_model
 from featurecast.llm.vocabularies import tokenizer_file, word_pieces
 from featurecast.runtime.scratch import materialize
 from featurecast.sources import files
@@ -49,19 +55,32 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
-def score_document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_document_toxicity(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
     """Each document's probability of being toxic; a fifth of the labels is held out for testing."""
     docs, held_out = read_texts(spark, data_dir), in_fold(0, 5)
-    model = toxicity.fit_toxicity(docs, read_labels(spark, data_dir, "toxic").where(~held_out))
+
+    def fit():
+        return toxicity.fit_toxicity(docs, read_labels(spark, data_dir, "toxic").where(~held_out))
+
+    model = _load_or_fit(spark, "toxicity", fit, models_dir, output_dir)
     scores = toxicity.score_toxicity(docs, model)
     return scores.select("doc_id", held_out.alias("held_out"), "score", _reaches(0.5), "evidence")
 
 
-def score_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_document_quality(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
     """Each document's probability of being good; a fifth of the labels is held out for testing."""
     docs, held_out = read_texts(spark, data_dir), in_fold(0, 5)
-    labels = read_labels(spark, data_dir, "quality").where(~held_out)
-    scores = quality_classifier.score_quality(docs, quality_classifier.fit_quality(docs, labels))
+
+    def fit():
+        labels = read_labels(spark, data_dir, "quality").where(~held_out)
+        return quality_classifier.fit_quality(docs, labels)
+
+    model = _load_or_fit(spark, "quality", fit, models_dir, output_dir)
+    scores = quality_classifier.score_quality(docs, model)
     return scores.select("doc_id", held_out.alias("held_out"), "score", _reaches(0.3))
 
 
@@ -127,11 +146,18 @@ def flag_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.flag_contamination(read_texts(spark, data_dir), benchmark)
 
 
-def identify_document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+def identify_document_languages(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
     """Each document's language, learned from the table's own; a third is held out for testing."""
     docs, held_out = read_texts(spark, data_dir), in_fold(1, 3)
-    labels = docs.where(~held_out).selectExpr("doc_id", "lang AS label")
-    found = language_id.identify_languages(docs, language_id.fit_languages(docs, labels))
+
+    def fit():
+        labels = docs.where(~held_out).selectExpr("doc_id", "lang AS label")
+        return language_id.fit_languages(docs, labels)
+
+    model = _load_or_fit(spark, "languages", fit, models_dir, output_dir)
+    found = language_id.identify_languages(docs, model)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
@@ -140,6 +166,21 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.find_near_duplicates(read_texts(spark, data_dir))
 
 
+def _load_or_fit(
+    spark: SparkSession,
+    name: str,
+    fit: Callable[[], TextModel],
+    models_dir: str | None,
+    output_dir: str | None,
+) -> TextModel:
+    if models_dir:
+        return load_model(spark, f"{models_dir}/{name}.json")
+    model = fit()
+    if output_dir:
+        save_model(spark, f"{output_dir}/models/{name}.json", model)
+    return model
+
+
 def _reaches(threshold: float) -> Column:
     return (F.col("score") >= threshold).cast("int").alias("predicted")
 
