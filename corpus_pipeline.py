@@ -18,7 +18,10 @@ from featurecast.llm import (
     quality_rules,
 )
 from featurecast.runtime.scratch import output_folder
-from featurecast.sources.tables import read_table, store
+from featurecast.sources.progress import Progress
+from featurecast.sources.tables import read_table, store, table_path
+
+INPUT_TABLES = ("documents", "labels", "benchmark")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,10 +78,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result as ``<output_dir>/<stage name>``."""
+    """Apply the stages to ``documents``, storing each result as ``<output_dir>/<stage name>``.
+
+    A run into the same folder carries on after the last finished stage, unless the input files
+    have changed, in which case it starts over.
+    """
     folder, docs = output_folder(spark, output_dir), jobs.read_texts(spark, sf_dir)
+    progress = Progress(spark, folder, [table_path(sf_dir, name) for name in INPUT_TABLES])
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        if name not in progress.finished:
+            store(stage(spark, docs, sf_dir), f"{folder}/{name}")
+            progress.finish(name)
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
 
 

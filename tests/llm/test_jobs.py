@@ -146,3 +146,29 @@ def test_each_stage_takes_odd_rows_and_an_empty_table(spark, corpus_dir):
 
     counts = side_by_side(run, product(inputs, corpus_pipeline.STAGES))
     assert [count.result() for count in counts.values()] == [4, 7, 4, 7, 7] + [0] * 5
+
+
+def test_the_pipeline_carries_on_after_a_stop_unless_its_input_changed(
+    spark, corpus_dir, monkeypatch
+):
+    started = []
+
+    def drop_least_id(spark, docs, sf_dir):
+        started.append(min(docs.collect()).doc_id)
+        if started == [0, 1]:
+            raise InterruptedError
+        return docs.where(f"doc_id > {started[-1]}")
+
+    def run():
+        kept = corpus_pipeline.run(spark, corpus_dir, f"{corpus_dir}/out")
+        return sorted(row.doc_id for row in kept.collect())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, drop_least_id) for name in "abc"])
+    pq.write_table(pa.table({"doc_id": range(5)}), f"{corpus_dir}/documents.parquet")
+    with pytest.raises(InterruptedError):
+        run()
+    assert run() == run() == [3, 4]
+    assert started == [0, 1, 1, 2]
+    pq.write_table(pa.table({"doc_id": range(10, 13)}), f"{corpus_dir}/documents.parquet")
+    assert run() == []
+    assert started[4:] == [10, 11, 12]
