@@ -1,4 +1,4 @@
-"""Finding the records of a CSV file, and strict RFC 4180 checks and field splitting for each.
+"""Strict RFC 4180 checks and field splitting for one CSV record.
 
 ``from_csv`` needs one layout for all rows and repairs bad quoting silently, so it can neither read
 files with their own headers nor tell which lines to refuse. All quantifiers here are possessive:
@@ -14,25 +14,6 @@ _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _FIELD_AND_COMMA = rf'"?+((?<="){_QUOTED_TEXT}|{_BARE_TEXT})"?+,'
 _BYTE_ORDER_MARK = "\\A\ufeff"
 
-# Looser rules find the records of a file, so that a misquoted one can be refused as a whole.
-_LOOSE_FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+[^,\r\n]*+'
-_RECORD_AND_ENDING = rf"(?:\A\xEF\xBB\xBF)?+({_LOOSE_FIELD}(?:,{_LOOSE_FIELD})*+)(?:\r\n?+|\n|\z)"
-
-
-def file_records(content: str) -> str:
-    """The records in a file's bytes, one character per byte, without endings or byte-order mark.
-
-    LF, CRLF and a lone CR end a record, except inside quotes that start a field. The end of the
-    file always ends one. Empty records are kept, and one may be added at the end.
-    """
-    text = f"decode({content}, 'ISO-8859-1')"
-    return f"regexp_extract_all({text}, {string(_RECORD_AND_ENDING)}, 1)"
-
-
-def as_utf8(record: str) -> str:
-    """One of ``file_records`` as text. Its bytes are unchanged, so it may be invalid UTF-8."""
-    return f"CAST(encode({record}, 'ISO-8859-1') AS STRING)"
-
 
 def without_byte_order_mark(record: str) -> str:
     """The first record of a file without the mark that some programs put before it."""

@@ -1,5 +1,6 @@
 """One restartable job from raw CSV files to saved forecasters and their scores."""
 
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from featurecast.plans import features, ingest, quality, training_set
 from featurecast.plans.forecasting import STANDARD_MODELS, STANDARD_NAMES
 from featurecast.runtime.concurrency import concurrently
 from featurecast.runtime.scratch import materialize, output_folder
-from featurecast.sources import csv_files, files, tables
+from featurecast.sources import csv_files, tables
 from featurecast.sources.deliveries import LINE_KEYS
 from featurecast.sources.model_store import load_models, save_models
 from featurecast.sources.progress import Progress
@@ -25,11 +26,29 @@ class Inputs(NamedTuple):
 
     data_dir: str
     csv_path: str | None
+    single_line: bool
+
+
+def run_stages(
+    spark: SparkSession,
+    stages: Sequence[Callable[[SparkSession, Inputs, str], None]],
+    inputs: Inputs,
+    csv_source: str,
+    folder: str,
+) -> None:
+    """Run the stages that no earlier run into the folder has finished on the same input."""
+    paths = [csv_source, tables.table_path(inputs.data_dir, tables.SNAPSHOTS)]
+    progress = Progress(spark, folder, paths, settings=f"single_line={inputs.single_line}")
+    for stage in stages:
+        if stage.__name__ not in progress.finished:
+            stage(spark, inputs, folder)
+            progress.finish(stage.__name__)
 
 
 def load(spark: SparkSession, inputs: Inputs, folder: str) -> None:
     """Write ``clean`` and ``quarantine``."""
-    ingest.load_delivery(ingest.read_records(spark, *inputs), folder, ingest.store_clean_rows)
+    records = ingest.read_records(spark, folder, *inputs)
+    ingest.load_delivery(records, folder, ingest.store_clean_rows)
 
 
 def publish(spark: SparkSession, inputs: Inputs, folder: str) -> None:
@@ -73,7 +92,11 @@ STAGES = (load, publish, prepare_samples, train, score)
 
 
 def end_to_end_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    csv_path: str | None = None,
+    single_line: bool = False,
 ) -> DataFrame:
     """Load, profile, derive, publish, sample, train and score, and return the scores.
 
@@ -82,13 +105,8 @@ def end_to_end_run(
     ``progress.json`` records the finished ones. A run into the same folder carries on after them,
     unless the input files have changed, in which case it starts over.
     """
-    folder, inputs = output_folder(spark, output_dir), Inputs(data_dir, csv_path)
-    paths = [ingest.locate_records(spark, *inputs), tables.table_path(data_dir, tables.SNAPSHOTS)]
-    progress = Progress(spark, folder, paths)
-    for stage in STAGES:
-        if stage.__name__ not in progress.finished:
-            stage(spark, inputs, folder)
-            progress.finish(stage.__name__)
+    folder, inputs = output_folder(spark, output_dir), Inputs(data_dir, csv_path, single_line)
+    run_stages(spark, STAGES, inputs, ingest.locate_records(spark, data_dir, csv_path), folder)
     return csv_files.read_published(spark, f"{folder}/metrics", METRICS_SCHEMA)
 
 

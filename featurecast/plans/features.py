@@ -9,9 +9,9 @@ from pyspark.sql.types import StructType
 from featurecast import presets
 from featurecast.operators import clean, profile
 from featurecast.plans import players
-from featurecast.plans.ingest import load_delivery, read_records
+from featurecast.plans.ingest import load_delivery, read_raw_records, read_records
 from featurecast.runtime.scratch import output_folder
-from featurecast.sources import csv_files, files, raw_files, tables
+from featurecast.sources import csv_files, files, tables
 from featurecast.sources.deliveries import LINE_KEYS, set_aside
 
 
@@ -57,7 +57,11 @@ def player_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_feature_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    csv_path: str | None = None,
+    single_line: bool = False,
 ) -> DataFrame:
     """Turn raw CSV files into the published feature table, and return it as read back.
 
@@ -65,7 +69,8 @@ def build_feature_table(
     Writes ``features`` (unlisted columns included), ``manifest`` and ``quarantine``.
     """
     folder = output_folder(spark, output_dir)
-    load_delivery(read_records(spark, data_dir, csv_path), folder, publish_feature_table)
+    records = read_records(spark, folder, data_dir, csv_path, single_line)
+    load_delivery(records, folder, publish_feature_table)
     return read_feature_table(spark, folder).selectExpr(
         *LINE_KEYS, *presets.PLAYER_COLUMNS, *presets.FEATURE_COLUMNS
     )
@@ -77,11 +82,10 @@ def features_from_csv(
     """Publish the feature table of a CSV file, or of a folder of files with their own headers.
 
     Files and lines are checked as in ``ingest_player_csv``. ``single_line`` promises that no field
-    holds a line break, which lets many tasks read one file. Writes ``features``, ``manifest``,
-    ``quarantine`` and the ids of the ``files``, and returns the manifest.
+    holds a line break. Writes ``features``, ``manifest``, ``quarantine`` and the ids of the
+    ``files``, and returns the manifest.
     """
-    tables.store(raw_files.list_files(spark, csv_path), f"{output_dir}/files")
-    records = raw_files.read_records(spark, csv_path, single_line)
+    records = read_raw_records(spark, output_dir, None, csv_path, single_line)
     return load_delivery(records, output_dir, publish_feature_table)
 
 

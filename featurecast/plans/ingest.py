@@ -22,12 +22,27 @@ def locate_records(spark: SparkSession, data_dir: str, csv_path: str | None = No
     return csv_path or (split if files.exists(spark, split) else raw)
 
 
-def read_records(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> DataFrame:
-    """The CSV input that ``locate_records`` finds, as records."""
-    if csv_path:
-        return raw_files.read_records(spark, csv_path)
-    if locate_records(spark, data_dir) == tables.table_path(data_dir, tables.DELIVERIES):
+def read_records(
+    spark: SparkSession, folder: str, data_dir: str, csv_path: str | None, single_line: bool
+) -> DataFrame:
+    """The CSV input that ``locate_records`` finds, as records; see ``read_raw_records``."""
+    if locate_records(spark, data_dir, csv_path) == tables.table_path(data_dir, tables.DELIVERIES):
         return tables.read_deliveries(spark, data_dir)
+    return read_raw_records(spark, folder, data_dir, csv_path, single_line)
+
+
+def read_raw_records(
+    spark: SparkSession, folder: str, data_dir: str | None, csv_path: str | None, single_line: bool
+) -> DataFrame:
+    """The records of the files at ``csv_path``, or else of the data folder's table of raw files.
+
+    The ids given to files on disk are written to ``files`` in ``folder``.
+    """
+    if csv_path:
+        listing = tables.store(raw_files.list_files(spark, csv_path), f"{folder}/files")
+        return raw_files.read_records(spark, csv_path, single_line, listing=listing)
+    if single_line:
+        raise ValueError("single_line applies only to the files at csv_path")
     return raw_files.split_records(tables.read_table(spark, data_dir, tables.RAW_FILES))
 
 
@@ -47,9 +62,10 @@ def load_delivery(
 ) -> DataFrame:
     """Write refused lines to ``quarantine``, and clean rows with ``store_rows(rows, folder)``.
 
-    The rows include their unlisted columns. Returns what ``store_rows`` returns.
+    The rows include their unlisted columns. Both writers check the records for themselves, which
+    costs less than a stored copy of every line. Returns what ``store_rows`` returns.
     """
-    delivery = check_player_files(records).stored()
+    delivery = check_player_files(records)
     rows = clean_text_records(delivery.rows())
     stored, _ = concurrently(
         records.sparkSession,
@@ -78,21 +94,21 @@ def ingest_player_csv(
 
 
 def load_csv_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    csv_path: str | None = None,
+    single_line: bool = False,
 ) -> DataFrame:
     """Load raw CSV files from their bytes, and account for every record as loaded or refused.
 
     The files are the rows of the table of raw files, or else those at ``csv_path``. Layouts and
     line endings may differ. Each data record that is not empty gives one row: its clean values, or
     the ``reason`` for refusing it. Writes ``clean`` and ``quarantine`` as ``ingest_player_csv``
-    does, and for files on disk their ids as ``files``.
+    does, and for files on disk their ids as ``files``. Many tasks share a file, whatever its size.
     """
     folder = output_folder(spark, output_dir)
-    if csv_path:
-        tables.store(raw_files.list_files(spark, csv_path), f"{folder}/files")
-        records = raw_files.read_records(spark, csv_path)
-    else:
-        records = raw_files.split_records(tables.read_table(spark, data_dir, tables.RAW_FILES))
+    records = read_raw_records(spark, folder, data_dir, csv_path, single_line)
     loaded = load_delivery(records, folder, store_clean_rows)
     refused = spark.read.parquet(f"{folder}/quarantine").where("line_no <> 1")
     return refused.select(*LINE_KEYS, "reason").unionByName(

@@ -39,7 +39,7 @@ def csv_scan(
     are an error. See ``raw_files.read_records`` for ``single_line``.
     """
     records = raw_files.read_records(spark, path, single_line)
-    delivery = deliveries.check_delivery(records, [], []).stored()
+    delivery = deliveries.check_delivery(records, [], [])
     refused = deliveries.quarantine_of(delivery.lines)
     if quarantine:
         tables.store(refused, quarantine)

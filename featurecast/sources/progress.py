@@ -7,11 +7,17 @@ from featurecast.sources.tables import fingerprint
 
 
 class Progress:
-    """The file ``progress.json`` in a job's folder. It starts afresh if an input has changed."""
+    """The file ``progress.json`` in a job's folder.
 
-    def __init__(self, spark: SparkSession, folder: str, input_paths: list[str]):
+    It starts afresh if an input has changed, or ``settings``, a text that stands for whatever else
+    the results depend on.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, input_paths: list[str], settings: str = ""
+    ):
         self._spark, self._path = spark, f"{folder}/progress.json"
-        self._inputs = fingerprint(spark, input_paths)
+        self._inputs = f"{fingerprint(spark, input_paths)} {settings}"
         self.finished: list[str] = []
         if files.exists(spark, self._path):
             earlier = files.read_json(spark, self._path)

@@ -1,59 +1,74 @@
 """Cutting CSV files, on disk or as bytes in a table, into the records of a delivery."""
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurecast.functions.csv_record import as_utf8, file_records
 from featurecast.functions.sql import aggregate
-from featurecast.operators.lookup import broadcast_if_small, lookup_join
+from featurecast.operators.lookup import lookup_join
 from featurecast.runtime.frames import small_frame
 from featurecast.runtime.scratch import materialize
+from featurecast.sources.blocks import BLOCK_BYTES, blocks_of_contents, blocks_of_files
+from featurecast.sources.record_scan import scan_records
 
 
-def split_records(contents: DataFrame) -> DataFrame:
+def split_records(contents: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Rows of ``file_id`` and binary ``content`` as ``file_id``, ``line_no`` and ``line_text``.
 
-    Where a record ends depends on all the quotes before it, so one task finds a file's boundaries.
-    That is cheap. The records are then dealt over all tasks, which share the work of parsing.
+    The task that reads a row only cuts it into blocks. All tasks then find and parse the records.
     """
-    cut = contents.selectExpr("file_id", f"posexplode({file_records('content')}) AS (i, record)")
-    records = cut.selectExpr("file_id", "i + 1L AS line_no", f"{as_utf8('record')} AS line_text")
-    tasks = int(contents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return materialize(records.repartition(tasks, "file_id", "line_no"))
+    return scan_records(blocks_of_contents(contents, block_bytes))
 
 
-def read_records(spark: SparkSession, path: str, single_line: bool = False) -> DataFrame:
+def read_records(
+    spark: SparkSession,
+    path: str,
+    single_line: bool = False,
+    block_bytes: int = BLOCK_BYTES,
+    listing: DataFrame | None = None,
+) -> DataFrame:
     """The records of a CSV file, or of a folder of them, with the ids of ``list_files``.
 
-    A file is read whole, which Spark allows up to 2 GiB. With ``single_line``, every line break
-    ends a record, even inside quotes; many tasks then read one file, of any size.
+    Many tasks read one file, of any size, and line breaks inside quotes stay as they are. With
+    ``single_line`` every line break ends a record, so a quote left open spoils only its own line.
+    Pass the ``listing`` if you have made it already.
     """
-    ids = broadcast_if_small(list_files(spark, path))
+    if listing is None:
+        listing = list_files(spark, path)
     if not single_line:
-        contents = spark.read.format("binaryFile").load(path)
-        return split_records(contents.select(_path(), "content").join(ids, "path"))
+        return scan_records(blocks_of_files(path, listing, block_bytes))
 
     lines = materialize(
-        spark.read.text(path)
-        .select(_path(), "_metadata.file_block_start", "value", F.monotonically_increasing_id())
-        .toDF("path", "offset", "line_text", "number")
-        .join(ids, "path")
-        .selectExpr("struct(file_id, offset) AS block", "number", "line_text")
+        spark.read.text(path).selectExpr(
+            "struct(_metadata.file_path AS path, _metadata.file_block_start AS offset) AS block",
+            "monotonically_increasing_id() AS number",
+            "value AS line_text",
+        )
+    )
+    blocks = aggregate(lines, ["block"], {"n_lines": "count(*)", "first": "min(number)"})
+    earlier = "sum(n_lines) OVER (PARTITION BY file_id ORDER BY block.offset) - n_lines"
+    shifts = materialize(
+        blocks.join(listing, F.col("block.path") == listing.path).selectExpr(
+            "block", "file_id", f"{earlier} + 1 - first AS shift"
+        )
     )
-    earlier = "sum(size) OVER (PARTITION BY block.file_id ORDER BY block.offset) - size"
-    blocks = aggregate(lines, ["block"], {"size": "count(*)", "first": "min(number)"})
-    shifts = materialize(blocks.selectExpr("block", f"{earlier} + 1 - first AS shift"))
     return lookup_join(lines, shifts, "block", "number").selectExpr(
-        "block.file_id", "number + shift AS line_no", "line_text"
+        "file_id", "number + shift AS line_no", "line_text"
     )
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """``file_id`` and ``path`` of each file that is not empty, numbered from 1 in order of path."""
-    paths = sorted(spark.read.format("binaryFile").load(path).select(_path()).collect())
-    numbered = [(number, row.path) for number, row in enumerate(paths, start=1)]
-    return small_frame(spark, numbered, "file_id bigint, path string")
+    """``file_id``, ``path`` and ``size`` of each file that is not empty, from 1 in order of path.
 
-
-def _path():
-    return F.col("_metadata.file_path").alias("path")
+    Each task numbers its own range of paths; only one count per task is collected.
+    """
+    found = spark.read.format("binaryFile").load(path)
+    ordered = found.selectExpr("_metadata.file_path AS path", "length AS size").orderBy("path")
+    numbers = ("spark_partition_id() AS task", "monotonically_increasing_id() AS n")
+    numbered = materialize(ordered.selectExpr("*", *numbers))
+    ranges = sorted(aggregate(numbered, ["task"], {"low": "min(n)", "held": "count(*)"}).collect())
+    firsts = accumulate((own.held for own in ranges), initial=1)
+    shifts = [(own.task, first - own.low) for own, first in zip(ranges, firsts, strict=False)]
+    shifted = numbered.join(F.broadcast(small_frame(spark, shifts, "task int, shift long")), "task")
+    return shifted.selectExpr("n + shift AS file_id", "path", "size")

@@ -40,7 +40,7 @@ def stream_csv_ingest(
             # New lines need their header, and lines refused for want of one get another chance.
             again = known.where("line_no = 1 OR reason = 'bad_header'").select(*arrived.columns)
             due = materialize(arrived.join(known, list(LINE_KEYS), "left_anti").union(again))
-        delivery = check_player_files(due).stored()
+        delivery = check_player_files(due)
         clean_rows = delivery.spread_unlisted(players.clean_text_records(delivery.rows()))
         text = "if(line_no = 1 OR reason IS NOT NULL OR line_text = '', line_text, NULL) line_text"
         fates = delivery.lines.selectExpr(*LINE_KEYS, "reason", "missing_columns", text)

@@ -1,16 +1,19 @@
 """CSV files as bytes. The damaged files here are made up for the tests."""
 
+import gzip
 import itertools
+import random
 
 import pandas as pd
 import pytest
 
 from featurecast.plans import end_to_end, features, ingest
 from featurecast.runtime.frames import small_frame
-from featurecast.sources import csv_files, raw_files
+from featurecast.sources import blocks, csv_files, raw_files, record_scan
 from tests import builders
 from tests.builders import HEADER, line
-from tests.support import column, settings
+from tests.event_log import shuffled_bytes
+from tests.support import column, executed_plan, settings
 
 
 def split_by_hand(content):
@@ -31,6 +34,27 @@ def split_by_hand(content):
     return [(number, bytes(record)) for number, record in enumerate(records, start=1) if record]
 
 
+def assert_split_like_by_hand(records, contents, first_id):
+    records = records.where("line_text <> ''")
+    found = records.selectExpr("file_id", "line_no", "binary(line_text)").collect()
+    numbered = enumerate(contents, first_id)
+    assert sorted(found) == [(i, *record) for i, text in numbered for record in split_by_hand(text)]
+
+
+def tangled_files(count):
+    """Random quotes and endings, and files that lack one separator or all for a long stretch."""
+    draw = random.Random(0)
+    parts = [b"a", b"\xff", b",", b'"', b'""', b"\n", b"\r", b"\r\n", b"\xef\xbb\xbf"]
+    return [
+        *(b"".join(draw.choices(parts, k=1 + i * 5)) for i in range(count)),
+        b'"a\rb"\r' * 80,
+        b'a,"b\nc"\n' * 40 + b'a,"b\rc"\r' * 40 + b"a,",
+        b'a\n"' + b"x" * 700 + b'"\r\n"open\n',
+        b'\xef\xbb\xbf\xef\xbb\xbf"a\n"b\n"open',
+        b"\xef\xbb\xbf",
+    ]
+
+
 @pytest.fixture
 def exports(tmp_path):
     """Two files whose goals and assists stand in different order, with one line too wide."""
@@ -48,10 +72,59 @@ def test_records_are_found_like_by_hand(spark, small_dir):
     contents += ['﻿"a\nb"\n\x85 \f'.encode(), b'"' + b'x""\n' * 300_000]
     contents += pd.read_parquet(f"{small_dir}/player_files.parquet").content.tolist()
     files = small_frame(spark, enumerate(contents), "file_id long, content binary")
-    records = raw_files.split_records(files).where("line_text <> ''")
-    found = records.selectExpr("file_id", "line_no", "binary(line_text)").collect()
-    expected = [(i, *record) for i, text in enumerate(contents) for record in split_by_hand(text)]
-    assert sorted(found) == expected
+    assert_split_like_by_hand(raw_files.split_records(files), contents, first_id=0)
+
+
+def test_reading_two_blocks_in_turn_equals_reading_them_as_one():
+    for some in itertools.product(b'a,"\r\n', repeat=5):
+        state, ends = record_scan.BlockReader(bytes(some)).read(record_scan.OPEN)
+        for cut in range(5):
+            between, early = record_scan.BlockReader(bytes(some[:cut])).read(record_scan.OPEN)
+            last, late = record_scan.BlockReader(bytes(some[cut:])).read(between)
+            assert (last, [*early, *(late + cut)]) == (state, ends.tolist())
+
+
+@pytest.mark.parametrize("block_bytes", [1, 7])
+def test_tiny_blocks_of_a_table_give_the_same_records(spark, block_bytes):
+    contents = [b"", *tangled_files(60)]
+    files = small_frame(spark, enumerate(contents), "file_id long, content binary")
+    assert_split_like_by_hand(raw_files.split_records(files, block_bytes), contents, first_id=0)
+
+
+def test_tiny_blocks_and_splits_of_files_on_disk_give_the_same_records(spark, tmp_path):
+    contents = [*tangled_files(12), b'a,"b\r\nc"\r\n' * 50]
+    for i, content in enumerate(contents[:-1]):
+        (tmp_path / f"{i:03} %41.csv").write_bytes(content)
+    (tmp_path / "last.csv.gz").write_bytes(gzip.compress(contents[-1]))
+    (tmp_path / "005 empty.csv").touch()
+    splits = {"spark.sql.files.maxPartitionBytes": "211", "spark.sql.files.openCostInBytes": "1"}
+    with settings(spark, splits | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        records = raw_files.read_records(spark, str(tmp_path), block_bytes=9)
+        assert_split_like_by_hand(records, contents, first_id=1)
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r"])
+def test_no_task_holds_a_whole_file_and_few_bytes_are_shuffled(spark, event_log, tmp_path, ending):
+    draw, path = random.Random(0), tmp_path / "big.csv"
+    content = "".join(f'{i},"{draw.random()}{ending}{i}"{ending}' for i in range(60_000)).encode()
+    path.write_bytes(content)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "250000"}):
+        stored = blocks.blocks_of_files(str(path), raw_files.list_files(spark, str(path)), 20_000)
+    assert stored.selectExpr("max(length(data))").first()[0] < 21_000
+    assert stored.rdd.getNumPartitions() > 1
+
+    records = record_scan.scan_records(stored)
+    assert_split_like_by_hand(records, [content], first_id=1)
+    assert shuffled_bytes(event_log.read_new()) < len(content) / 20
+    assert "_inner_records" not in executed_plan(records.where("line_no = 1"))
+
+
+def test_single_line_confines_an_open_quote_to_its_own_line(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("\n".join([HEADER, '"open', line(), line()]))
+    options = {"data_dir": None, "csv_path": f"{tmp_path}/a.csv"}
+    assert column(ingest.load_csv_files(spark, **options), "reason") == ["bad_quoting"]
+    by_line = ingest.load_csv_files(spark, **options, single_line=True).orderBy("line_no")
+    assert column(by_line, "reason") == ["bad_quoting", None, None]
 
 
 def test_every_record_is_loaded_or_has_its_first_reason(spark, tmp_path):
