@@ -14,6 +14,7 @@ from featurecast.plans import (
     history,
     incremental,
     ingest,
+    publishing,
     quality,
     ranges,
     scaling,
@@ -39,6 +40,7 @@ _MODULES = (
     valuation,
     incremental,
     end_to_end,
+    publishing,
     feeds,
     snapshots,
     scoring,

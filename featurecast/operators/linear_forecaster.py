@@ -1,7 +1,7 @@
 """Forecasters that are linear in their inputs, trained from one scan of the samples."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 import numpy as np
@@ -18,6 +18,9 @@ from featurecast.runtime.frames import small_frame
 # directions in which the inputs hardly vary, where a fit would chase noise, stay damped.
 STEP_RIDGE = 0.2
 
+# How far clip limits are moved toward the extreme training inputs, one attempt after another.
+WIDENINGS = (1 / 64, 1 / 16, 1 / 4, 1)
+
 
 @dataclass(frozen=True, eq=False)
 class LinearForecaster:
@@ -111,6 +114,33 @@ def train_linear(samples: DataFrame, specs: Sequence[ForecasterSpec]) -> list[Li
     return [train_in_epochs(spec, summaries) for spec in specs]
 
 
+def train_beyond_linear(samples: DataFrame, spec: ForecasterSpec) -> LinearForecaster:
+    """Train a forecaster with products to a lower training loss than the unclipped linear fit's.
+
+    Clipping protects it from freak inputs, but loses whatever signal lies beyond the limits. If the
+    products do not make up for that, the limits of the plain inputs are widened step by step. The
+    last step clips no training sample, so training then starts from that very fit.
+    """
+    (model,) = train_linear(samples, [spec])
+    if not model.n_train:
+        return model
+    train, plain = samples.where(f"split = '{TRAIN}'"), replace(spec, proportional=(), limits={})
+    summary = summarize_samples(train, [plain])[TRAIN]
+    linear = summary.regression(plain.inputs, "targets", plain.horizon)
+    to_beat = linear.mean_squared_error(linear.solve())
+    if model.losses[-1][0] < to_beat or not spec.limits:
+        return model
+
+    ranges = (f"array(min(array_min({c})), max(array_max({c})))" for c in map(quoted, spec.limits))
+    usual, extreme = np.array([*spec.limits.values()]), np.array(train.selectExpr(*ranges).first())
+    for share in WIDENINGS:
+        limits = zip(spec.limits, ((1 - share) * usual + share * extreme).tolist(), strict=True)
+        (model,) = train_linear(samples, [replace(spec, limits=dict(limits))])
+        if model.losses[-1][0] < to_beat:
+            break
+    return model
+
+
 def weight_table(spark: SparkSession, models: Sequence[LinearForecaster]) -> DataFrame:
     """One row per learned weight. ``lag`` counts steps back from the newest value."""
     rows = []

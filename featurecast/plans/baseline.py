@@ -32,16 +32,23 @@ def with_reversion_parameters(df: DataFrame, form: fitted.Statistics) -> DataFra
 
 
 def read_player_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every player row with its features and ``PARAMETERS``, fitted on all rows.
+    """Every row of the player table with its features and ``PARAMETERS``."""
+    return with_parameters(players.read_featured_players(spark, data_dir))
+
+
+def with_parameters(rows: DataFrame) -> DataFrame:
+    """Add the ``PARAMETERS``, fitted on all of these player rows with features.
 
     The anchor is the current value, or else the median one, in which case ``imputed`` is true.
     """
     featured = with_expressions(
-        players.read_featured_players(spark, data_dir),
+        rows,
         {"anchor": finite_or("current_value"), "imputed": f"{finite_or('current_value')} IS NULL"},
     )
     anchored, form = concurrently(
-        spark, lambda: fitted.impute_median(featured, ["anchor"]), lambda: fit_form(featured)
+        rows.sparkSession,
+        lambda: fitted.impute_median(featured, ["anchor"]),
+        lambda: fit_form(featured),
     )
     return with_reversion_parameters(anchored, form)
 
@@ -54,6 +61,12 @@ def newest_values(snapshots: DataFrame) -> DataFrame:
     return newest.withColumnRenamed("value", "newest_value")
 
 
+def revert(rows: DataFrame) -> DataFrame:
+    """Forecast rows with ``PARAMETERS`` from their ``newest_value``, or else from the anchor."""
+    start = f"coalesce(newest_value, {at_least('anchor', presets.VALUE_FLOOR)})"
+    return mean_reversion.forecast_mean_reversion(with_expressions(rows, {"newest_value": start}))
+
+
 def forecast_mean_reversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast every player row three months ahead, without any training.
 
@@ -65,7 +78,7 @@ def forecast_mean_reversion(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: clean.trim_strings(read_player_parameters(spark, data_dir), ["player"]),
         lambda: materialize(_read_newest_values(spark, data_dir)),
     )
-    forecasts = _forecast(lookup_join(rows, newest, "player", spread_by="row_id"))
+    forecasts = revert(lookup_join(rows, newest, "player", spread_by="row_id"))
     return forecasts.select("row_id", "horizon", "anchor", "newest_value", "prediction", "step_std")
 
 
@@ -75,7 +88,7 @@ def top_value_movers(spark: SparkSession, data_dir: str, k: int = 20) -> DataFra
         read_player_parameters(spark, data_dir), ["role_group", *PARAMETERS]
     )
     movers = (
-        _forecast(current.join(_read_newest_values(spark, data_dir), "player"))
+        revert(current.join(_read_newest_values(spark, data_dir), "player"))
         .where(f"horizon = {presets.HORIZON}")
         .selectExpr("*", "prediction - newest_value AS value_change")
         .where("value_change <> 0")
@@ -94,7 +107,7 @@ def team_value_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
         read_player_parameters(spark, data_dir), ["team", "imputed", *PARAMETERS]
     )
     squads = clean.fill_constant(clean.trim_strings(current, ["team"]), {"team": ""})
-    forecasts = _forecast(squads.join(_read_newest_values(spark, data_dir), "player", "left"))
+    forecasts = revert(squads.join(_read_newest_values(spark, data_dir), "player", "left"))
     totals = {
         "n_players": "count(*)",
         "n_imputed": "count_if(imputed)",
@@ -108,9 +121,4 @@ def _read_newest_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return newest_values(tables.read_table(spark, data_dir, tables.SNAPSHOTS)).drop("snapshot_id")
 
 
-def _forecast(rows: DataFrame) -> DataFrame:
-    start = f"coalesce(newest_value, {at_least('anchor', presets.VALUE_FLOOR)})"
-    return mean_reversion.forecast_mean_reversion(with_expressions(rows, {"newest_value": start}))
-
-
 JOBS = (forecast_mean_reversion, top_value_movers, team_value_outlook)

@@ -17,6 +17,7 @@ from featurecast.operators.forecasters import Forecaster, ForecasterSpec
 from featurecast.operators.linear_forecaster import (
     fit_least_squares,
     summarize_samples,
+    train_beyond_linear,
     train_in_epochs,
     train_linear,
     weight_table,
@@ -101,22 +102,30 @@ def prepare(
 def fit_split_and_limits(
     series: DataFrame, specs: Sequence[ForecasterSpec]
 ) -> tuple[Split, list[ForecasterSpec]]:
-    """Split the players who have samples, and clip form to the training players' percentiles.
-
-    A model with products clips its plain inputs only to the training range. That changes no
-    training sample, so it starts from the very best linear fit.
-    """
+    """Split the players who have samples, and clip form to the training players' percentiles."""
     eligible = sequences.having_samples(series)
     split = fit_split(eligible, "player")
     form = [name for name in presets.FORM_CHANNELS if name in series.columns]
     if not form:
         return split, list(specs)
     months = sequences.unpack_series(split.assign(eligible).where(f"split = '{TRAIN}'"), form)
-    found = percentiles(months, form, [*presets.CLIP_PERCENTILES, 0, 1]).items()
-    usual = {name: cuts[:2] for name, cuts in found if None not in cuts}
-    seen = {name: cuts[2:] for name, cuts in found if None not in cuts}
-    clipped = (spec.clipped_to(usual) for spec in specs)
-    return split, [replace(spec, limits=seen) if spec.proportional else spec for spec in clipped]
+    found = percentiles(months, form, list(presets.CLIP_PERCENTILES))
+    limits = {name: cuts for name, cuts in found.items() if None not in cuts}
+    return split, [spec.clipped_to(limits) for spec in specs]
+
+
+def train_boosted_sequence(spark: SparkSession, data_dir: str) -> TrainingRun:
+    """Train boosted trees for three horizons, and the least-squares fit to the same inputs.
+
+    The trees correct a model in which output and injuries act in proportion to the value.
+    """
+    run, (spec,) = prepare(spark, data_dir, [LEAST_SQUARES])
+    with_products = replace(spec, proportional=NONLINEAR.proportional).clipped_to(spec.limits)
+    summaries = summarize_samples(run.samples, [with_products])
+    trees = GBTRegressor(maxIter=10, maxDepth=3, minInstancesPerNode=100, seed=presets.SEED)
+    base = train_in_epochs(with_products, summaries)
+    boosted = train_mllib(run.samples, replace(spec, name=BOOSTED_SEQUENCE), trees, base)
+    return replace(run, models=[boosted, fit_least_squares(spec, summaries.get(TRAIN))])
 
 
 def forecast_from_today(
@@ -173,10 +182,12 @@ def forecast_nonlinear(
 ) -> DataFrame:
     """Learn next month's value with output and injuries acting in proportion to the value.
 
-    Training starts from the best linear fit, so it can only improve on it. Writes the validation
-    scores to ``metrics``.
+    It fits the training samples better than any linear model, and clips form as tightly as that
+    allows. Writes the validation scores to ``metrics``.
     """
-    return _train_and_score(spark, data_dir, output_dir, NONLINEAR).drop("horizon")
+    run, (spec,) = prepare(spark, data_dir, [NONLINEAR])
+    run = replace(run, models=[train_beyond_linear(run.samples, spec)])
+    return _score(spark, run, output_dir).drop("horizon")
 
 
 def forecast_boosted_trees(
@@ -215,18 +226,11 @@ def nonlinear_model_comparison(
     Writes ``models``, and the validation scores, pooled over the horizons, to ``metrics``.
     """
     folder = output_folder(spark, output_dir)
-    run, (spec,) = prepare(spark, data_dir, [LEAST_SQUARES])
-    with_products = replace(spec, proportional=NONLINEAR.proportional).clipped_to(spec.limits)
-    summaries = summarize_samples(run.samples, [with_products])
-    trees = GBTRegressor(maxIter=10, maxDepth=3, minInstancesPerNode=100, seed=presets.SEED)
-    base = train_in_epochs(with_products, summaries)
-    trained = [
-        train_mllib(run.samples, replace(spec, name=BOOSTED_SEQUENCE), trees, base),
-        fit_least_squares(spec, summaries.get(TRAIN)),
-    ]
-    save_models(spark, f"{folder}/models", trained, run.stats)
+    run = train_boosted_sequence(spark, data_dir)
+    save_models(spark, f"{folder}/models", run.models, run.stats)
 
-    (boosted, linear), _ = load_models(spark, f"{folder}/models", [BOOSTED_SEQUENCE, spec.name])
+    names = [BOOSTED_SEQUENCE, LEAST_SQUARES.name]
+    (boosted, linear), _ = load_models(spark, f"{folder}/models", names)
     csv_sink(replace(run, models=[boosted, linear]).validation_metrics(), f"{folder}/metrics")
     samples = linear.with_forecasts(run.samples.where(f"{linear.n_train} > 0"), "linear")
     return forecasters.predict([boosted], samples).selectExpr(
@@ -283,7 +287,10 @@ def _train_and_score(
     spec: ForecasterSpec,
     estimator: Regressor | None = None,
 ) -> DataFrame:
-    run = train(spark, data_dir, [spec], estimator)
+    return _score(spark, train(spark, data_dir, [spec], estimator), output_dir)
+
+
+def _score(spark: SparkSession, run: TrainingRun, output_dir: str | None) -> DataFrame:
     csv_sink(run.validation_metrics(), f"{output_folder(spark, output_dir)}/metrics")
     predictions = forecasters.predict(run.models, run.samples)
     return predictions.select(*SCORED_COLUMNS)

@@ -140,13 +140,47 @@ def test_a_goal_in_a_single_minute_spoils_no_forecaster(spark, results, data_dir
         naive = data.history[:, -1].repeat(len(rows) // len(data.rows)) / data.scale
         for own in (rows.split == "train", rows.split == "val"):
             assert rmse(rows.label[own], rows.prediction[own]) < rmse(rows.label[own], naive[own])
+    assert_beats_the_linear_fit_on_train(rows, data)
 
+
+def assert_beats_the_linear_fit_on_train(rows, data):
     train = rows[rows.split == "train"]
     x = data.cells[train.index, :12].reshape(len(train), -1)
     linear = apply(least_squares(x, train.label.to_numpy()), x)
     assert rmse(train.label, train.prediction) < rmse(train.label, linear)
 
 
+@pytest.mark.parametrize("months_later", [0, 3], ids=["an input", "never an input"])
+def test_outliers_on_both_sides_do_not_spoil_the_nonlinear_forecaster(
+    spark, results, data_dir, tmp_path, months_later
+):
+    snapshots = pd.read_parquet(f"{data_dir}/player_snapshots.parquet")
+    steps = 12 * snapshots.observed_at.dt.year + snapshots.observed_at.dt.month - 1
+    samples = results["univariate"]
+    val = samples.query("split == 'val'").iloc[5]
+    last = samples.query("split == 'train'").sort_values(["step", "player"]).iloc[-1]
+    for player, step in [(val.player, val.step), (last.player, last.step + months_later)]:
+        cameo = (snapshots.player == player) & (steps == step)
+        snapshots.loc[cameo, ["minutes_played", "goals", "assists"]] = [1, 1, 0]
+    snapshots.to_parquet(tmp_path / "player_snapshots.parquet")
+
+    rows, data = in_order(JOBS["nonlinear"](spark, str(tmp_path))), windows(str(tmp_path))
+    val, naive = rows.split == "val", data.history[:, -1] / data.scale
+    assert rmse(rows.label[val], rows.prediction[val]) < rmse(rows.label[val], naive[val])
+    assert_beats_the_linear_fit_on_train(rows, data)
+
+
+def test_limits_widen_where_the_signal_lies_beyond_them(spark, tmp_path):
+    draw = np.random.default_rng(0)
+    snapshots = pd.DataFrame(builders.histories(120))
+    snapshots["goals"] = draw.lognormal(1, 1.2, len(snapshots))
+    earlier = snapshots.sort_values("observed_at").groupby("player").goals.shift(fill_value=0)
+    snapshots["current_value"] = 50_000 * earlier + draw.normal(100_000, 500, len(snapshots))
+    snapshots.to_parquet(tmp_path / "player_snapshots.parquet", coerce_timestamps="us")
+    rows = in_order(JOBS["nonlinear"](spark, str(tmp_path)))
+    assert_beats_the_linear_fit_on_train(rows, windows(str(tmp_path)))
+
+
 def test_all_models_are_scored_in_one_scan(spark, small_dir):
     run = forecasting.train(spark, small_dir, forecasting.STANDARD_MODELS)
     assert executed_plan(run.validation_metrics()).count("Scan ExistingRDD") == 1
