@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from featurecast.functions.sql import aggregate
 from featurecast.llm.batches import whole_text
-from featurecast.llm.near_links import link_similar_texts
-from featurecast.llm.shingles import fit_shingle_weights
+from featurecast.llm.near_links import link_similar_texts, sketch_bags
+from featurecast.llm.shingles import CHUNK_BYTES, Weighting, weighted_bags
 from featurecast.llm.verdicts import text_key, verdicts_by_id, with_verdicts
 from featurecast.llm.weighted_minhash import Banding
 from featurecast.operators.lookup import broadcast_if_small, lookup_join
@@ -36,9 +37,10 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
 
 def classify_texts(
     docs: DataFrame,
-    shingle_words: int = 5,
+    weighting: Weighting = Weighting(),
     banding: Banding = Banding(),
     block_bytes: int = 2**22,
+    chunk_bytes: int = CHUNK_BYTES,
     seed: int = 42,
 ) -> DataFrame:
     """``text_key``, ``class_id`` and ``leads`` for each distinct text with a copy or near copy.
@@ -49,18 +51,21 @@ def classify_texts(
     document frequencies and cost nothing later. Blank texts are in a class with their exact copies
     only. The text with the least id leads a class; null ids come last, and digests break ties.
     """
-    texts = materialize(
-        docs.groupBy(whole_text().alias("text"))
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-        .select("*", text_key(), F.monotonically_increasing_id().alias("node"))
-    )
-    weights = fit_shingle_weights(texts, shingle_words)
-    links = link_similar_texts(texts, weights, banding, block_bytes, seed)
+    keyed = docs.select("doc_id", text_key(), F.octet_length(whole_text()).alias("bytes"))
+    totals = {"doc_id": "min(doc_id)", "copies": "count(*)"}
+    texts = materialize(aggregate(keyed, ["text_key", "bytes"], totals))
+    size = texts.selectExpr("count(*)", "coalesce(sum(bytes), 0)").first()
+    distinct = _one_row_per_text(docs, texts.where("copies > 1").select("text_key", "copies"))
+    bags = weighted_bags(distinct, *size, weighting, banding.threshold, chunk_bytes)
+    bags = sketch_bags(bags, banding, block_bytes, seed)
+
+    links = link_similar_texts(bags, banding)
     roots = links.selectExpr("parent AS node", "parent").distinct()
+    linked = materialize(bags.select("node", "text_key").join(links.union(roots), "node"))
     members = materialize(
-        texts.join(broadcast_if_small(materialize(links.union(roots))), "node", "left")
+        texts.join(broadcast_if_small(linked), "text_key", "left")
         .where("parent IS NOT NULL OR copies > 1")
-        .selectExpr("text_key", "doc_id", "coalesce(parent, node) AS class")
+        .selectExpr("text_key", "doc_id", "coalesce(hex(parent), hex(text_key)) AS class")
     )
     leaders = members.groupBy("class").agg(
         F.expr("min(struct(doc_id IS NULL AS unnamed, doc_id, text_key)) AS leader")
@@ -70,3 +75,11 @@ def classify_texts(
             "text_key", "leader.doc_id AS class_id", "leader.text_key = text_key AS leads"
         )
     )
+
+
+def _one_row_per_text(docs: DataFrame, copied: DataFrame) -> DataFrame:
+    """``text_key`` and ``text`` of each distinct text. Only the ``copied`` ones are shuffled."""
+    rows = with_verdicts(docs.select("doc_id", "text"), copied)
+    columns = ("text_key", whole_text("doc.text").alias("text"))
+    single, several = (rows.where(own).select(*columns) for own in ("copies IS NULL", "copies > 1"))
+    return single.union(several.distinct())

@@ -3,16 +3,21 @@
 Texts that agree on a band of their sketches share a *bucket*. Every pair in a bucket is accounted
 for, yet pairs are never written out and no task holds more than a fixed load of texts:
 
-1. A crowded bucket is mostly one group of near copies. Its texts first attend two small *meetings*
+1. A crowded bucket is often one group of near copies. Its texts first attend two small *meetings*
    each, where they are compared in full. That joins such a group into one *class* in linear time.
-2. Within a bucket, only pairs from different classes are left. They are covered by *tiles* of
-   bounded size, in which the sketches rule out what cannot reach the threshold.
-3. The texts of the remaining pairs meet and are compared in full. Related texts are kept in one
+2. It may also be a template that many different texts fill in. So its texts are regrouped by their
+   rarest shingles, one of which any similar pair must share (Xiao et al., 2008).
+3. Within a bucket, the pairs that are still open are covered by *tiles* of bounded size, in which
+   the sketches rule out what cannot reach the threshold.
+4. The texts of the remaining pairs meet and are compared in full. Related texts are kept in one
    *cell* and meet cell by cell, so a text travels once rather than once per pair.
+
+At a threshold t, two texts must have t / (1 + t) of their summed weights in common. A text's
+*surplus* is the weight that it can have in common, less 2t / (1 + t) of its own. So the surpluses
+of a similar pair add up to 0 or more, and two texts in deficit need never be compared.
 """
 
 from collections.abc import Callable, Iterator
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -21,64 +26,112 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from featurecast.llm.batches import map_texts, text_slices
+from featurecast.functions.sql import aggregate
 from featurecast.llm.components import LINK_SCHEMA, connected_components
-from featurecast.llm.shingles import ShingleWeights
+from featurecast.llm.shingles import SLACK, bags_of
 from featurecast.llm.weighted_minhash import SAMPLE_TYPE, Banding, Comparer, Sampler
 from featurecast.llm.words import utf8_bytes
 from featurecast.operators.lookup import broadcast_if_small, lookup_join
 from featurecast.runtime.scratch import materialize
 
 BLOCK_TEXTS = 512
+MEMBER_COLUMNS = ("bucket", "node", "load", "surplus")
 
 
-def link_similar_texts(
-    texts: DataFrame, weights: ShingleWeights, banding: Banding, block_bytes: int, seed: int
-) -> DataFrame:
-    """The connected components, as (``node``, ``parent``), of stored rows of ``node`` and ``text``.
+def sketch_bags(bags: DataFrame, banding: Banding, block_bytes: int, seed: int) -> DataFrame:
+    """Store rows of ``weighted_bags`` with a number ``node``, ``sketch``, ``surplus`` and ``load``.
 
-    A block of a bucket, or a cell, holds about ``block_bytes`` of text or ``BLOCK_TEXTS`` texts,
-    whichever is less. This changes how the work is cut, never the result.
+    The load is a text's share of a block or cell, which holds about ``block_bytes`` of shingles or
+    ``BLOCK_TEXTS`` texts, whichever is less. This changes how the work is cut, never the result.
     """
-    sketches = materialize(_sketches(texts, weights, banding, block_bytes, seed))
-    members = materialize(_bucket_members(sketches, banding))
-    compare = partial(_compare, texts=texts, sketches=sketches, weights=weights, banding=banding)
+    sampler = Sampler(banding.samples, seed)
+
+    def sketch(batches):
+        for batch in batches:
+            sketches = [sampler.sketch(bag).tobytes() for bag in bags_of(batch)]
+            surplus = _surplus(batch["shared"].to_numpy(), batch["total"].to_numpy(), banding)
+            sketched = batch.append_column("sketch", pa.array(sketches, pa.binary()))
+            yield sketched.append_column("surplus", pa.array(surplus))
+
+    schema = StructType([*bags.schema, *StructType.fromDDL("sketch binary, surplus double")])
+    slots = f"least(ceil(octet_length(shingles) / {block_bytes} * {BLOCK_TEXTS}), {BLOCK_TEXTS})"
+    return materialize(
+        bags.mapInArrow(sketch, schema).selectExpr(
+            "*", f"{slots} / {BLOCK_TEXTS} AS load", "monotonically_increasing_id() AS node"
+        )
+    )
+
+
+def link_similar_texts(bags: DataFrame, banding: Banding) -> DataFrame:
+    """The connected components, as (``node``, ``parent``), of the rows of ``sketch_bags``."""
+    sketches = materialize(bags.select("node", "load", "surplus", "sketch"))
+    members = open_members = _shared_buckets(_bands(sketches, banding))
     classes = members.selectExpr("node", "node AS parent").limit(0)
     crowded = members.where("bucket_load > 1")
     if crowded.count():
-        classes = connected_components(compare(_mixers(crowded)))
-    nodes = materialize(_cells(members, sketches, classes))
-    return connected_components(compare(_screen(_tiles(members, nodes), banding)).union(classes))
+        classes = connected_components(_compare(_mixers(crowded), bags, banding))
+        regrouped = bags.join(broadcast_if_small(crowded.select("node").distinct()), "node")
+        by_shingle = _shared_buckets(materialize(_prefixes(regrouped, banding)))
+        open_members = members.where("bucket_load <= 1").union(by_shingle)
+    tiles = _tiles(open_members, materialize(_cells(members, sketches, classes)))
+    return connected_components(_compare(_screen(tiles, banding), bags, banding).union(classes))
 
 
-def _sketches(
-    texts: DataFrame, weights: ShingleWeights, banding: Banding, block_bytes: int, seed: int
-) -> DataFrame:
-    """``node``, its ``load`` as a share of a block, and ``sketch``, for each text with words."""
-    sampler = Sampler(banding.samples, seed)
+def _surplus(available: np.ndarray, total: np.ndarray, banding: Banding) -> np.ndarray:
+    return available - (2 * banding.threshold / (1 + banding.threshold) - SLACK) * total
 
-    def sketch(some):
-        bags = weights.bags(some)
-        return [[sampler.sketch(bag).tobytes() if len(bag[0]) else None for bag in bags]]
 
-    slots = f"least(ceil(octet_length(text) / {block_bytes} * {BLOCK_TEXTS}), {BLOCK_TEXTS})"
-    loaded = texts.selectExpr("node", f"{slots} / {BLOCK_TEXTS} AS load", "text")
-    return map_texts(loaded, sketch, "sketch binary").where("sketch IS NOT NULL")
-
-
-def _bucket_members(sketches: DataFrame, banding: Banding) -> DataFrame:
-    """``bucket``, ``node``, ``load``, ``leader`` and ``bucket_load`` in all shared buckets."""
+def _bands(sketches: DataFrame, banding: Banding) -> DataFrame:
+    """The ``MEMBER_COLUMNS`` of each text in the bucket of each of its bands."""
     size = banding.rows * SAMPLE_TYPE.itemsize
     starts = range(1, banding.bands * size, size)
     keys = [f"xxhash64({start}, substring(sketch, {start}, {size}))" for start in starts]
-    bands = sketches.selectExpr(f"explode(array({', '.join(keys)})) AS bucket", "node", "load")
-    shared = materialize(
-        bands.groupBy("bucket")
-        .agg(*map(F.expr, ["min(node) AS leader", "sum(load) AS bucket_load", "count(*) AS size"]))
-        .where("size > 1")
-        .drop("size")
+    return sketches.selectExpr(f"explode(array({', '.join(keys)})) AS bucket", *MEMBER_COLUMNS[1:])
+
+
+def _prefixes(bags: DataFrame, banding: Banding) -> DataFrame:
+    """The ``MEMBER_COLUMNS`` of each text in the bucket of each shingle of its prefix.
+
+    Those are the shingles that can be the rarest one it has in common with a similar text. Its
+    surplus there counts only the weight from that shingle on.
+    """
+
+    def cut(batches):
+        for batch in batches:
+            prefixes = []
+            for shingles, weights in bags_of(batch):
+                left = np.cumsum(weights[::-1])[::-1]
+                left = left[left >= (banding.threshold - SLACK) * left[0]]
+                prefixes.append((shingles[: len(left)], _surplus(left, left[0], banding)))
+            buckets, surplus = map(np.concatenate, zip(*prefixes, strict=True))
+            owners = np.repeat(np.arange(len(batch)), [len(own) for own, _ in prefixes])
+            texts = batch.select(["node", "load"]).take(owners).columns
+            yield pa.record_batch([buckets.view(np.int64), *texts, surplus], MEMBER_COLUMNS)
+
+    schema = "bucket long, node long, load double, surplus double"
+    return bags.select("node", "load", "shingles", "weights").mapInArrow(cut, schema)
+
+
+def _shared_buckets(members: DataFrame) -> DataFrame:
+    """The members that may have a partner in their bucket, with ``leader`` and ``bucket_load``.
+
+    Of several buckets with the same members, one is enough: that with the largest surpluses.
+    """
+    totals = {
+        "leader": "min(node)",
+        "size": "count(*)",
+        "roll": "bit_xor(xxhash64(node))",
+        "bucket_load": "sum(load)",
+        "best": "max(surplus)",
+    }
+    useful = aggregate(members, ["bucket"], totals).where("size > 1 AND best >= 0")
+    distinct = aggregate(
+        useful,
+        ["leader", "size", "roll", "bucket_load"],
+        {"bucket": "max(struct(best, bucket)).bucket", "best": "max(best)"},
     )
-    return lookup_join(bands, shared, "bucket", "node").where("leader IS NOT NULL")
+    placed = lookup_join(members, materialize(distinct.drop("size", "roll")), "bucket", "node")
+    return materialize(placed.where("surplus + best >= 0").drop("best"))
 
 
 def _mixers(crowded: DataFrame) -> DataFrame:
@@ -118,35 +171,44 @@ def _cells(members: DataFrame, sketches: DataFrame, classes: DataFrame) -> DataF
 
 
 def _tiles(members: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Copy each bucket's texts into tiles, so that all pairs from different classes share one.
+    """Copy each bucket's texts into tiles of two blocks, so that every open pair shares a tile.
 
-    The texts outside the bucket's largest class fill its first ``few`` blocks and that class fills
-    the other blocks. A tile is two blocks, one of them among the first few.
+    In a crowded bucket, a block holds texts of one *kind*: 1 is added for a deficit, and 2 for the
+    bucket's largest class. Two kinds that have either in common need not meet.
     """
-    placed = materialize(members.select("bucket", "node", "load").join(nodes, "node"))
+    placed = materialize(members.select(*MEMBER_COLUMNS).join(nodes, "node"))
+    by_class = {"load": "sum(load)", "short": "sum(if(surplus < 0, load, 0))"}
+    by_bucket = {
+        "classes": "count(*)",
+        "held": "sum(load)",
+        "short": "sum(short)",
+        "largest": "max(struct(load, class, short))",
+    }
+    inside = "largest.load - largest.short"
+    loads = (f"held - short - ({inside})", "short - largest.short", inside, "largest.short")
+    blocks = f"if(held > 1, array({', '.join(f'ceil({load})' for load in loads)}), array(1L))"
     layout = materialize(
-        placed.groupBy("bucket", "class")
-        .agg(F.sum("load").alias("load"))
-        .groupBy("bucket")
-        .agg(
-            F.expr("max_by(class, load) AS largest"),
-            F.expr("ceil(sum(load) - max(load)) AS few"),
-            F.expr("ceil(max(load)) AS many"),
-        )
-        .where("few > 0")
+        aggregate(aggregate(placed, ["bucket", "class"], by_class), ["bucket"], by_bucket)
+        .where("classes > 1")
+        .selectExpr("bucket", "largest.class AS largest", f"{blocks} AS blocks")
     )
-    block = "if(class = largest, few + pmod(xxhash64(node), many), pmod(xxhash64(node), few))"
+    kind = "if(size(blocks) > 1, int(surplus < 0) + 2 * int(class = largest), 0)"
     return (
         lookup_join(placed, layout, "bucket", "node")
-        .where("few IS NOT NULL")
-        .selectExpr("*", f"{block} AS block")
-        .selectExpr("*", "explode(sequence(0, if(block < few, few + many, few) - 1)) AS partner")
+        .selectExpr("*", f"{kind} AS kind", "posexplode(blocks) AS (other, other_blocks)")
+        .where("(kind & other) = 0 AND other_blocks > 0")
+        .selectExpr(
+            "*",
+            "kind + 4 * pmod(xxhash64(node), blocks[kind]) AS block",
+            "explode(sequence(bigint(other), 4 * other_blocks - 1, 4)) AS partner",
+        )
         .selectExpr(
             "xxhash64(bucket, least(block, partner), greatest(block, partner)) AS tile",
             "if(block = partner, node, block) AS side",
             "node",
             "class",
             "cell",
+            "surplus",
             "sketch",
         )
     )
@@ -156,12 +218,12 @@ def _screen(tiles: DataFrame, banding: Banding) -> DataFrame:
     """Send each text to meet every cell in which its sketch has a promising partner."""
 
     def invitations(rows, bounds):
-        node, cell = rows["node"].to_numpy(), rows["cell"].to_numpy()
+        node, cell, surplus = (rows[name].to_numpy() for name in ("node", "cell", "surplus"))
         side, group, sketches = rows["side"].to_numpy(), rows["class"].to_numpy(), _matrix(rows)
         for start, stop in pairwise(bounds):
             for one in range(start, stop):
                 is_open = (side[start:stop] != side[one]) & (group[start:stop] != group[one])
-                others = start + np.flatnonzero(is_open)
+                others = start + np.flatnonzero(is_open & (surplus[start:stop] >= -surplus[one]))
                 partners = others[banding.promising(sketches[one], sketches[others])]
                 for other_cell in set(cell[partners].tolist()):
                     yield node[one], group[one], cell[one], other_cell
@@ -178,13 +240,7 @@ def _screen(tiles: DataFrame, banding: Banding) -> DataFrame:
     )
 
 
-def _compare(
-    meetings: DataFrame,
-    texts: DataFrame,
-    sketches: DataFrame,
-    weights: ShingleWeights,
-    banding: Banding,
-) -> DataFrame:
+def _compare(meetings: DataFrame, bags: DataFrame, banding: Banding) -> DataFrame:
     """Links that connect all similar texts from different sides of a meeting.
 
     A pair that is already connected is skipped, so a meeting gives fewer links than it has texts.
@@ -192,9 +248,9 @@ def _compare(
 
     def links(rows, bounds):
         node, side, samples = rows["node"].to_numpy(), rows["side"].to_numpy(), _matrix(rows)
-        bags = (bag for some in text_slices([rows]) for bag in weights.bags(some.column("text")))
+        held = bags_of(rows)
         for start, stop in pairwise(bounds):
-            comparer = Comparer([next(bags) for _ in range(start, stop)])
+            comparer = Comparer([next(held) for _ in range(start, stop)])
             sides, sketched = side[start:stop], samples[start:stop]
             group = rows["class"].to_numpy()[start:stop].copy()
             for one in range(stop - start - 1):
@@ -208,11 +264,8 @@ def _compare(
                         group[group == group[other]] = group[one]
                         yield node[start + other], node[start + one]
 
-    meetings = materialize(meetings)
-    invited = broadcast_if_small(materialize(meetings.select("node").distinct()))
-    attendance = meetings
-    for belongings in (sketches.select("node", "sketch"), texts.select("node", "text")):
-        attendance = attendance.join(belongings.join(invited, "node"), "node")
+    belongings = bags.select("node", "sketch", "shingles", "weights")
+    attendance = belongings.join(broadcast_if_small(materialize(meetings)), "node")
     return _map_groups(attendance, "meeting", links, LINK_SCHEMA)
 
 

@@ -1,5 +1,13 @@
-"""Word shingles with TF-IDF weights, from document frequencies counted over all texts."""
+"""Word shingles with TF-IDF weights, from the exact document frequency of every shingle.
 
+Frequencies are counted and joined back in one round trip. Each *chunk* of texts sends its distinct
+shingles, with the number of its texts that hold each, to *buckets* by hash. A bucket adds these up
+and sends back the shingles that more than one text holds. Only one mention per chunk goes to a
+bucket, so a shingle that is in every text overloads no task. The shingles between one chunk and one
+bucket travel as one row, which costs Spark far less than a row for each.
+"""
+
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -7,17 +15,43 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from featurecast.llm.batches import map_batches, sum_counters, text_slices
-from featurecast.llm.words import hashed_words, scramble
+from featurecast.llm.batches import map_batches, text_slices
+from featurecast.llm.words import hashed_words, pack_runs, scramble, unpack_runs
 
 Bag = tuple[np.ndarray, np.ndarray]
 
-COUNTERS_PER_COMMON_SHINGLE = 4
+CHUNK_BYTES = 2**23
 ROLLING_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
+# Bounds on sums of weights are relaxed by this share, so that rounding never loses a tie.
+SLACK = 1e-9
+
+# Packed arrays with an entry per mention of a shingle by a text, and with an entry per text.
+MENTIONS = {"shingle": np.uint64, "holder": np.uint32, "tf": np.uint32, "df": np.int64}
+MAIL_SCHEMA = ", ".join(
+    ["bucket long", "chunk long", *(f"{name} binary" for name in (*MENTIONS, "keys", "masses"))]
+)
+BAG_SCHEMA = "text_key binary, shingles binary, weights binary, total double, shared double"
+
+
+@dataclass(frozen=True)
+class Weighting:
+    """A shingle of ``width`` words weighs ``(1 + ln tf) × (1 + ln((N + s) / (df + s)))``.
+
+    The ``smoothing`` s is a number of imagined texts that hold every shingle. It keeps IDF from
+    working against its purpose: a text should not lose weight for having a few near copies.
+    """
+
+    width: int = 5
+    smoothing: float = 100
+
+    def idf(self, df: np.ndarray, n_texts: int) -> np.ndarray:
+        """The weight of one occurrence of shingles that ``df`` of ``n_texts`` texts hold."""
+        return 1 + np.log((n_texts + self.smoothing) / (df + self.smoothing))
+
 
 def shingle_counts(texts: pa.Array, width: int) -> Iterator[Bag]:
     """Per text, the sorted hashes of its distinct runs of ``width`` words, and their counts.
@@ -33,61 +67,123 @@ def shingle_counts(texts: pa.Array, width: int) -> Iterator[Bag]:
             yield np.unique(_runs(words[start:stop], max(stop - start, 1)), return_counts=True)
 
 
-@dataclass(frozen=True)
-class ShingleWeights:
-    """The IDF of each ``common`` shingle, followed by the one IDF of all rarer shingles."""
+def weighted_bags(
+    texts: DataFrame,
+    n_texts: int,
+    n_bytes: int,
+    weighting: Weighting,
+    min_shared: float,
+    chunk_bytes: int = CHUNK_BYTES,
+) -> DataFrame:
+    """The weighted shingles, rarest first, of ``n_texts`` distinct (``text_key``, ``text``) rows.
+
+    The shingles that no other text holds are merged into one of their summed weight, which changes
+    no similarity. ``total`` is a bag's weight and ``shared`` that of the other shingles. No text is
+    more similar to any other than ``shared / total``, so those under ``min_shared`` are left out.
+    ``n_bytes``, the size of all texts, and ``chunk_bytes`` decide only how the work is cut.
+    """
+    buckets = max(math.ceil(n_bytes / chunk_bytes), 1)
+
+    def send(batches):
+        first = TaskContext.get().partitionId() << 32
+        for chunk, rows in enumerate(text_slices(batches, chunk_bytes), first):
+            yield _mail(rows, chunk, buckets, weighting.width)
 
-    width: int
-    common: pd.Index
-    idf: np.ndarray
+    def weigh(replies):
+        return _weigh(replies, weighting, n_texts, min_shared)
 
-    def bags(self, texts: pa.Array) -> Iterator[Bag]:
-        """Per text, its sorted shingles and their weights ``(1 + ln tf) × idf``."""
-        shingles, counts = zip(*shingle_counts(texts, self.width), strict=True)
-        idf = self.idf.take(self.common.get_indexer(np.concatenate(shingles)))
-        weights = (1 + np.log(np.concatenate(counts))) * idf
-        return zip(shingles, np.split(weights, np.cumsum([*map(len, shingles)])), strict=False)
+    # Sorted, so that a task that is run again forms the very same chunks.
+    ordered = texts.select("text_key", "text").sortWithinPartitions("text_key")
+    mail = map_batches(ordered, send, MAIL_SCHEMA)
+    replies = mail.groupBy("bucket").applyInArrow(_add_frequencies, MAIL_SCHEMA)
+    return replies.groupBy("chunk").applyInArrow(weigh, BAG_SCHEMA)
 
 
-def fit_shingle_weights(docs: DataFrame, width: int = 5, rarity: int = 2**18) -> ShingleWeights:
-    """Weights with ``idf = ln(1 + texts / max(df, floor))``, from exact counts over all texts.
+def bags_of(rows: pa.RecordBatch) -> Iterator[Bag]:
+    """The shingles and weights in rows of ``weighted_bags``."""
+    shingles, bounds = unpack_runs(rows["shingles"], np.uint64)
+    weights, _ = unpack_runs(rows["weights"], np.float64)
+    return ((shingles[start:stop], weights[start:stop]) for start, stop in pairwise(bounds))
 
-    The floor is one ``rarity``-th of the sum of all document frequencies, and at least 1. It keeps
-    IDF from working against its purpose here: a text's shingles would otherwise lose weight just
-    because it has a few near copies. It also proves that fewer than ``rarity`` shingles need a
-    weight of their own, so the weights can go to every task whatever the size of the corpus.
 
-    A first pass adds all shingles into hashed counters (Park, Chen and Yu, 1995). No shingle can be
-    above the floor unless its counter is, so the exact second pass need not shuffle the others.
+def _mail(rows: pa.RecordBatch, chunk: int, buckets: int, width: int) -> pa.RecordBatch:
+    """A chunk's row for each bucket, after a row for a bucket of its own.
+
+    That one carries all later mentions of a shingle, with a ``df`` of 0, and each text's key and
+    mass, the sum of its damped term frequencies.
     """
-    size = np.uint64(COUNTERS_PER_COMMON_SHINGLE * rarity)
-
-    def shingles_of(texts):
-        return np.concatenate([shingles for shingles, _ in shingle_counts(texts, width)])
-
-    def count_hashed(texts):
-        return np.bincount((shingles_of(texts) % size).view(np.int64), minlength=size)
-
-    counters = sum_counters(docs, count_hashed, int(size))
-    floor = max(float(counters.sum() / rarity), 1.0)
-    may_be_common = counters > floor
-
-    def count_exactly(batches):
-        for batch in batches:
-            slices = (shingles_of(part.column("text")) for part in text_slices([batch]))
-            held = np.concatenate([some[may_be_common[some % size]] for some in slices])
-            shingles, counts = np.unique(held.view(np.int64), return_counts=True)
-            yield pa.record_batch([shingles, counts], ["shingle", "df"])
-
-    common = (
-        map_batches(docs.select("text"), count_exactly, "shingle long, df long")
-        .groupBy("shingle")
-        .agg(F.sum("df").alias("df"))
-        .where(F.col("df") > floor)
-        .toArrow()
+    bags = [bag for some in text_slices([rows]) for bag in shingle_counts(some["text"], width)]
+    shingles, tf = map(np.concatenate, zip(*bags, strict=True))
+    holders = np.repeat(np.arange(len(bags), dtype=np.uint32), [len(own) for own, _ in bags])
+    ids = pd.factorize(shingles)[0]
+    is_first = np.diff(np.maximum.accumulate(ids), prepend=-1) > 0
+    df = np.bincount(ids)[ids] * is_first
+
+    routes = np.where(is_first, (shingles % np.uint64(buckets)).view(np.int64), -1)
+    routes, order = np.divmod(np.sort(routes << 32 | np.arange(len(routes))), 2**32)
+    starts = np.flatnonzero(np.diff(routes, prepend=-1))
+    bounds = np.concatenate([[0], starts, [len(routes)]])
+    mentions = zip(MENTIONS.items(), (shingles, holders, tf, df), strict=True)
+    per_text = {
+        "keys": unpack_runs(rows["text_key"], np.uint8)[0],
+        "masses": np.bincount(holders, 1 + np.log(tf), len(bags)).astype(float),
+    }
+    return pa.record_batch(
+        {
+            "bucket": np.append(-1 - chunk, routes[starts]),
+            "chunk": np.full(1 + len(starts), chunk),
+            **{name: pack_runs(own.astype(kind)[order], bounds) for (name, kind), own in mentions},
+            **{name: [own.tobytes()] + [None] * len(starts) for name, own in per_text.items()},
+        }
     )
-    idf = np.log1p(docs.count() / np.append(common["df"].to_numpy(), floor))
-    return ShingleWeights(width, pd.Index(common["shingle"].to_numpy().view(np.uint64)), idf)
+
+
+def _add_frequencies(mail: pa.Table) -> pa.Table:
+    """The rows with each shingle's summed ``df``, and without the shingles where that is 1."""
+    mentions, bounds = _summed_mentions(mail)
+    kept = np.flatnonzero(mentions["df"] != 1)
+    bounds = np.searchsorted(kept, bounds)
+    columns = {name: mail[name] for name in mail.column_names}
+    replies = pa.table(columns | {n: pack_runs(own[kept], bounds) for n, own in mentions.items()})
+    return replies.filter((np.diff(bounds) > 0) | (mail["bucket"].to_numpy() < 0))
+
+
+def _weigh(replies: pa.Table, weighting: Weighting, n_texts: int, min_shared: float) -> pa.Table:
+    """The bags of one chunk's texts."""
+    (own,) = replies.select(["keys", "masses"]).drop_null().to_pylist()
+    keys, masses = np.frombuffer(own["keys"], "V16"), np.frombuffer(own["masses"])
+    mentions, _ = _summed_mentions(replies)
+    damped = 1 + np.log(mentions["tf"])
+    unshared = (masses - np.bincount(mentions["holder"], damped, len(keys))).round(9)
+    merged = np.flatnonzero(unshared > 0.5)
+
+    holders = np.append(mentions["holder"], merged)
+    shingles = np.append(mentions["shingle"], keys.view(np.uint64)[2 * merged])
+    df = np.append(mentions["df"], np.ones_like(merged))
+    weights = np.append(damped, unshared[merged]) * weighting.idf(df, n_texts)
+    total, shared = (np.bincount(holders, w, len(keys)) for w in (weights, weights * (df > 1)))
+    is_wanted = shared > (min_shared - SLACK) * total
+
+    order = np.flatnonzero(is_wanted[holders])
+    order = order[np.lexsort((shingles[order], df[order], holders[order]))]
+    bounds = np.searchsorted(holders[order], np.append(np.flatnonzero(is_wanted), len(keys)))
+    return pa.table(
+        {
+            "text_key": pack_runs(keys[is_wanted], np.arange(len(bounds))),
+            "shingles": pack_runs(shingles[order], bounds),
+            "weights": pack_runs(weights[order], bounds),
+            "total": total[is_wanted].astype(float),
+            "shared": shared[is_wanted].astype(float),
+        }
+    )
+
+
+def _summed_mentions(rows: pa.Table) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """The mentions in all rows, with ``df`` summed by shingle, and the offsets between rows."""
+    mentions = {name: unpack_runs(rows[name], kind)[0] for name, kind in MENTIONS.items()}
+    ids = pd.factorize(mentions["shingle"])[0]
+    mentions["df"] = np.bincount(ids, mentions["df"]).astype(np.int64)[ids]
+    return mentions, unpack_runs(rows["tf"], MENTIONS["tf"])[1]
 
 
 def _runs(words: np.ndarray, width: int) -> np.ndarray:

@@ -4,6 +4,7 @@ Two sketches agree at any one place with a probability equal to the weighted Jac
 their sets: the sum of the smaller weights over the sum of the larger ones.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -24,6 +25,10 @@ UNIT = np.float32(2**-32 * (1 - 2**-23))
 # A pair at the threshold agrees less than this many deviations below it once in 10,000 times.
 AGREEMENT_DEVIATIONS = 4
 
+# How often a pair at the threshold should agree on any one band, and how often on none.
+BAND_AGREEMENT = 0.25
+MISSED_SHARE = 0.002
+
 
 class Sampler:
     """Draws ``samples`` consistent samples from a bag. All its randomness follows from ``seed``."""
@@ -90,6 +95,14 @@ class Banding:
     bands: int = 21
     rows: int = 6
 
+    @classmethod
+    def for_threshold(cls, threshold: float) -> "Banding":
+        """Bands that find a pair at another threshold as surely as the defaults do at theirs."""
+        if not 0 < threshold < 1:
+            raise ValueError("The threshold must lie between 0 and 1")
+        rows = max(int(math.log(BAND_AGREEMENT, threshold)), 2)
+        return cls(threshold, math.ceil(math.log(MISSED_SHARE, 1 - threshold**rows)), rows)
+
     @property
     def samples(self) -> int:
         """The length of a sketch."""

@@ -26,6 +26,21 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def pack_runs(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The raw bytes of the values between each two offsets, as one binary cell per run."""
+    offsets = pa.array(bounds * values.itemsize).cast(pa.int32()).buffers()[1]
+    data = pa.py_buffer(np.ascontiguousarray(values).view(np.uint8))
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, data])
+
+
+def unpack_runs(cells: pa.Array | pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """Undo ``pack_runs``."""
+    if isinstance(cells, pa.ChunkedArray):
+        cells = cells.combine_chunks()
+    data, bounds = utf8_bytes(cells)
+    return data.view(dtype), bounds // np.dtype(dtype).itemsize
+
+
 def places_in_runs(lengths: np.ndarray) -> np.ndarray:
     """Count from 0 within each of several runs that lie end to end."""
     return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
