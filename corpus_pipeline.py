@@ -5,6 +5,8 @@ the last return the columns they were given, whatever their names. Texts of any
 whole, null ids are carried along, and an empty table passes through every stage.
 """
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from featurecast.llm import (
     packing,
     quality_rules,
 )
+from featurecast.llm.vocabularies import tokenizer_file
 from featurecast.runtime.scratch import output_folder
 from featurecast.sources.progress import Progress
 from featurecast.sources.tables import read_table, store, table_path
@@ -80,11 +83,13 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``, storing each result as ``<output_dir>/<stage name>``.
 
-    A run into the same folder carries on after the last finished stage, unless the input files
-    have changed, in which case it starts over.
+    A run into the same folder carries on after the last finished stage, unless the input files or
+    the tokenizer have changed, in which case it starts over.
     """
     folder, docs = output_folder(spark, output_dir), jobs.read_texts(spark, sf_dir)
-    progress = Progress(spark, folder, [table_path(sf_dir, name) for name in INPUT_TABLES])
+    paths = [table_path(sf_dir, name) for name in INPUT_TABLES]
+    tokenizer = sha256(tokenizer_file(jobs.TOKENIZER).read_bytes()).hexdigest()
+    progress = Progress(spark, folder, paths, settings=tokenizer)
     for name, stage in STAGES:
         if name not in progress.finished:
             store(stage(spark, docs, sf_dir), f"{folder}/{name}")

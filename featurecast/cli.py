@@ -24,6 +24,7 @@ PARAMETERS = {
     "months": {"nargs": "+", "metavar": "YYYY-MM", "help": "rebuild only these months"},
     "cutoff": {"metavar": "TIMESTAMP", "help": "take in the snapshots received from this time on"},
     "rank_error": {"type": float, "help": "allowed rank error of percentiles, as a share"},
+    "threshold": {"type": float, "help": "least similarity that counts, from 0 to 1"},
     "k": {"type": int, "help": "length of each shortlist"},
 }
 

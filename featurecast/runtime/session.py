@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The JVM never compiles longer methods, and wide parsing and scoring stages generate them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # An Arrow batch is held by both the JVM and Python, and the default is large for long rows.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Lets Spark drop a checkpoint of its own once no DataFrame uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
