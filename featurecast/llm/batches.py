@@ -12,9 +12,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2**20
-BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 2**23
-COUNTERS_PER_ROW = 2048
 
 
 def whole_text(name: str = "text") -> Column:
@@ -25,13 +22,7 @@ def whole_text(name: str = "text") -> Column:
 def map_batches(
     rows: DataFrame, function: Callable[[Iterable], Iterable], schema: StructType | str
 ) -> DataFrame:
-    """``mapInArrow`` over rows with their ``whole_text``.
-
-    Spark's default batches are large for texts, and are held in both the JVM and Python. So this
-    lowers the session's ``BATCH_SETTING``, unless it was set. No result depends on it.
-    """
-    if rows.sparkSession.conf.get(BATCH_SETTING, None) is None:
-        rows.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
+    """``mapInArrow`` over rows with their ``whole_text``."""
     return rows.withColumn("text", whole_text()).mapInArrow(function, schema)
 
 
@@ -43,7 +34,11 @@ def text_slices(
         sizes = pc.binary_length(batch.column("text")).to_numpy()
         for start, stop in runs_of_size(sizes, slice_bytes):
             yield batch.slice(start, stop - start)
-    # A worker outlives its task, and would hold on to its peak through all later stages.
+    release_memory()
+
+
+def release_memory() -> None:
+    """A worker outlives its task, and would hold on to its peak through all later stages."""
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
         pool.release_unused()
 
@@ -73,38 +68,3 @@ def map_texts(
             yield pa.record_batch([*batch.drop_columns("text").columns, *columns], names)
 
     return map_batches(rows, compute_slices, result)
-
-
-def sum_counters(docs: DataFrame, count: Callable[[pa.Array], np.ndarray], size: int) -> np.ndarray:
-    """Add up ``size`` integer counters over all texts.
-
-    Every task keeps one running total and sends it in short rows, so the reduction is spread over
-    many tasks and only the final ``size`` numbers are collected.
-    """
-
-    def as_batch(totals):
-        columns = [list(totals), [part.tobytes() for part in totals.values()]]
-        return pa.record_batch(columns, ["start", "counters"])
-
-    def count_partition(batches):
-        total = np.zeros(size, np.int64)
-        for batch in text_slices(batches):
-            total += count(batch.column("text"))
-        starts = range(0, size, COUNTERS_PER_ROW)
-        if total.any():
-            yield as_batch({start: total[start : start + COUNTERS_PER_ROW] for start in starts})
-
-    def add_rows(batches):
-        totals = {}
-        for batch in batches:
-            for start, counters in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                totals[start] = totals.get(start, 0) + np.frombuffer(counters.as_py(), np.int64)
-        if totals:
-            yield as_batch(totals)
-
-    schema = "start long, counters binary"
-    parts = map_batches(docs.select("text"), count_partition, schema)
-    result = np.zeros(size, np.int64)
-    for start, counters in parts.repartition("start").mapInArrow(add_rows, schema).collect():
-        result[start : start + COUNTERS_PER_ROW] = np.frombuffer(counters, np.int64)
-    return result

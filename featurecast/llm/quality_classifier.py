@@ -6,7 +6,6 @@ import numpy as np
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from featurecast.llm.batches import map_texts
 from featurecast.llm.learning import Adam, labelled_sample, sigmoid, smoothed_targets
 from featurecast.llm.random_indexing import WordVectors, fit_word_vectors
 
@@ -74,17 +73,19 @@ def fit_quality(
     hidden_units: int = 32,
     steps: int = 1500,
     seed: int = 42,
+    **vector_options,
 ) -> QualityModel:
     """Learn word vectors from all of ``docs``, and the network from at most ``max_rows`` of them.
 
     ``labels`` has ``doc_id`` and ``label``, 1 for good and 0 for bad; other values are ignored. A
     fifth of the sample is kept from the network to set its temperature. With no labelled row, every
-    text scores 0.5; with one class only, scores lean to that class.
+    text scores 0.5; with one class only, scores lean to that class. ``vector_options`` are those of
+    ``fit_word_vectors``.
     """
-    vectors = fit_word_vectors(docs)
+    vectors = fit_word_vectors(docs, **vector_options)
     binary = labels.where("label IN (0, 1)").selectExpr("doc_id", "int(label) AS label")
     sample = labelled_sample(docs, binary, max_rows, seed)
-    pooled = map_texts(sample, lambda texts: [list(vectors.pool(texts))], "inputs array<double>")
+    pooled = vectors.map_pooled(sample, lambda inputs: [list(inputs)], "inputs array<double>")
     table = pooled.toArrow().sort_by("draw")
     sizes = vectors.pooled_sizes
     inputs = pc.list_flatten(table["inputs"]).to_numpy().reshape(-1, sum(sizes))
@@ -100,11 +101,8 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     All words of a text are pooled, however many. Null and empty texts share one score. Rows with
     null or repeated ids are all scored, other columns are ignored, and no rows give no rows.
     """
-
-    def score(texts):
-        return [model.network.probabilities(model.vectors.pool(texts))]
-
-    return map_texts(docs.select("doc_id", "text"), score, "score double")
+    rows, network = docs.select("doc_id", "text"), model.network
+    return model.vectors.map_pooled(rows, lambda x: [network.probabilities(x)], "score double")
 
 
 def train_network(

@@ -5,30 +5,109 @@ vector is the sum of the index vectors of its neighbours, wherever it occurs in
 need no iteration, so one pass over all texts is the whole training.
 """
 
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from featurecast.llm.batches import sum_counters
-from featurecast.llm.words import hashed_words
+from featurecast.llm.batches import map_batches, map_texts, text_slices, whole_text
+from featurecast.llm.words import hashed_words, pack_runs, places_in_runs, unpack_runs
+from featurecast.runtime.scratch import materialize
 
 NONZEROS = 2
 WORDS_PER_PASS = 4096
+LOT_BYTES = 2**24
+BROADCAST_WORDS = 2**18
 
 
 @dataclass(frozen=True)
 class WordVectors:
-    """Unit vectors in a table of fixed size, in which a word's hash picks its row."""
+    """A stored ``table`` of each ``word``'s 64-bit hash, its count ``n`` and its mean ``context``.
 
-    table: np.ndarray
+    ``rare`` is the mean context of the words that are not in it, and ``usual`` that of all words.
+    The latter is taken off, because the commonest neighbours would otherwise make all vectors
+    alike. At most ``broadcast_words`` common words go to every task, and the others are joined.
+    """
+
+    table: DataFrame
+    rare: np.ndarray
+    usual: np.ndarray
+    broadcast_words: int = BROADCAST_WORDS
 
     @property
     def pooled_sizes(self) -> list[int]:
-        """How many values each of the statistics of ``pool`` has."""
-        return [self.table.shape[1]] * 2 + [1] * 4
+        """How many values each of the statistics of ``Lexicon.pool`` has."""
+        return [len(self.usual)] * 2 + [1] * 4
+
+    def map_pooled(
+        self, rows: DataFrame, compute: Callable[[np.ndarray], Sequence], schema: str
+    ) -> DataFrame:
+        """Replace ``text`` by the columns that ``compute`` makes from texts' pooled vectors."""
+        (common, others), rare, usual = self._parts, self.rare, self.usual
+        if others is None:
+            return map_texts(rows, lambda texts: compute(common.value.pool(texts)), schema)
+        result = StructType([*rows.drop("text").schema, *StructType.fromDDL(schema)])
+
+        def missing_words(lot):
+            slices = (some["text"] for some in text_slices(lot.to_batches()))
+            words = pd.unique(np.concatenate([_words(texts)[0] for texts in slices]))
+            words = words[common.value.words.get_indexer(words) < 0]
+            return pa.table({"lot": np.full(len(words), lot["lot"][0].as_py()), "word": words})
+
+        def pool_lot(lot, found):
+            lexicon = common.value.extended(Lexicon.of(found, rare, usual))
+            pooled = [lexicon.pool(some["text"]) for some in text_slices(lot.to_batches())]
+            columns = [*lot.drop_columns(["text", "lot"]).columns, *compute(np.vstack(pooled))]
+            return pa.table(columns, result.names).cast(to_arrow_schema(result))
+
+        size = rows.selectExpr("coalesce(sum(octet_length(string(text))), 0) + count(*) * 64")
+        lot = F.pmod(F.xxhash64(*rows.columns), math.ceil(size.first()[0] / LOT_BYTES) or 1)
+        lots = rows.withColumns({"text": whole_text(), "lot": lot}).groupBy("lot")
+        wanted = lots.applyInArrow(missing_words, "lot long, word long")
+        found = wanted.join(others.hint("merge"), "word").groupBy("lot")
+        return lots.cogroup(found).applyInArrow(pool_lot, result)
+
+    @cached_property
+    def _parts(self) -> tuple[Broadcast, DataFrame | None]:
+        """The common words as a broadcast ``Lexicon``, and the rows of the others if any exist."""
+        level = F.floor(4 * F.log2("n"))
+        sizes = sorted(self.table.groupBy(level).count().collect(), reverse=True)
+        fitting = np.sum(np.cumsum([size for _, size in sizes]) <= self.broadcast_words)
+        beyond = sizes[fitting][0] if fitting < len(sizes) else -1
+        common = Lexicon.of(self.table.where(level > beyond).toArrow(), self.rare, self.usual)
+        others = self.table.where(level <= beyond) if beyond >= 0 else None
+        return self.table.sparkSession.sparkContext.broadcast(common), others
+
+
+@dataclass(frozen=True)
+class Lexicon:
+    """Some ``words`` and their unit vectors in 127ths, followed by that of any other word."""
+
+    words: pd.Index
+    table: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table, rare: np.ndarray, usual: np.ndarray) -> "Lexicon":
+        """From rows of the table of ``WordVectors``."""
+        contexts = unpack_runs(rows["context"], np.float16)[0].reshape(-1, len(usual))
+        table = np.vstack([contexts, rare], dtype=np.float32)
+        table -= usual
+        table /= np.maximum(np.sqrt(np.einsum("ij,ij->i", table, table)), 1e-9)[:, None]
+        return cls(pd.Index(rows["word"].to_numpy()), np.rint(table * 127).astype(np.int8))
+
+    def extended(self, more: "Lexicon") -> "Lexicon":
+        """With the words of another, which must all be new."""
+        return Lexicon(self.words.append(more.words), np.vstack([self.table[:-1], more.table]))
 
     def pool(self, texts: pa.Array) -> np.ndarray:
         """One row per text, all 0 for a text without words.
@@ -36,9 +115,9 @@ class WordVectors:
         It holds the mean and deviation of the word vectors, the mean cosine of words one and two
         apart, the length of the mean, and a term that shows how few words all these rest on.
         """
-        hashes, bounds = hashed_words(texts, with_marks=True)
-        rows = _table_rows(hashes, len(self.table))
-        pooled = np.zeros((len(texts), sum(self.pooled_sizes)))
+        words, bounds = _words(texts)
+        rows = self.words.get_indexer(words)
+        pooled = np.zeros((len(texts), 2 * self.table.shape[1] + 4))
         for text, (start, stop) in enumerate(pairwise(bounds.tolist())):
             if stop > start:
                 pooled[text] = self._pool_one(rows[start:stop])
@@ -49,6 +128,7 @@ class WordVectors:
         cosines = np.zeros(2)
         for start in range(0, len(rows), WORDS_PER_PASS):
             reach = self.table.take(rows[start : start + WORDS_PER_PASS + 2], axis=0)
+            reach = reach * np.float32(1 / 127)
             own = reach[:WORDS_PER_PASS]
             ones = np.ones(len(own), np.float32)
             total += ones @ own
@@ -63,37 +143,101 @@ class WordVectors:
 
 
 def fit_word_vectors(
-    docs: DataFrame, table_rows: int = 2**14, dimensions: int = 64, window: int = 2
+    docs: DataFrame, dimensions: int = 64, window: int = 2, min_count: int = 20
 ) -> WordVectors:
     """Sum, over all texts, the index vectors of the ``window`` words on each side of every word.
 
-    Runs of punctuation count as words. The corpus's average context is taken off, because the
-    commonest neighbours would otherwise make all vectors alike.
+    Runs of punctuation count as words. Each word has a vector of its own, however many there are,
+    unless it occurs fewer than ``min_count`` times. So few neighbours say little about a word, and
+    all such words are read as one.
     """
-    size = table_rows * dimensions
-
-    def count(texts):
-        hashes, bounds = hashed_words(texts, with_marks=True)
-        owners = np.repeat(np.arange(len(texts)), np.diff(bounds))
-        rows = _table_rows(hashes, table_rows)
-        counters = np.zeros(size + table_rows, np.int64)
-        counters[size:] = np.bincount(rows, minlength=table_rows)
-        cells = rows * dimensions
-        for entry in range(NONZEROS):
-            bits = (hashes >> np.uint64(16 * entry)).astype(np.uint16).astype(np.int64)
-            place, sign = (bits >> 1) % dimensions, 2 * (bits & 1) - 1
+    if not 0 < dimensions <= 256:
+        raise ValueError("Vectors have from 1 to 256 dimensions")
+
+    def count(batches):
+        for lot in text_slices(batches, LOT_BYTES):
+            yield from _partial_sums(lot, dimensions, window)
+
+    def add_up(batches):
+        totals = np.zeros((2, dimensions + 1), np.int64)
+        for words, sums in _sums_by_word(batches, dimensions):
+            is_rare = sums[:, -1] < min_count
+            totals += [sums[is_rare].sum(axis=0), sums.sum(axis=0)]
+            words, sums = words[~is_rare], sums[~is_rare]
+            means = (sums[:, :-1] / sums[:, -1:]).astype(np.float16).ravel()
+            contexts = pack_runs(means, np.arange(len(words) + 1) * dimensions)
+            yield pa.record_batch({"word": words, "n": sums[:, -1], "context": contexts})
+        # A row with a count of 0 carries this task's totals.
+        yield pa.record_batch({"word": [0], "n": [0], "context": [totals.tobytes()]})
+
+    parts = map_batches(docs.select("text"), count, "word long, n long, places binary, sums binary")
+    ordered = parts.repartition("word").sortWithinPartitions("word")
+    stored = materialize(ordered.mapInArrow(add_up, "word long, n long, context binary"))
+    totals = np.zeros((2, dimensions + 1))
+    for row in stored.where("n = 0").collect():
+        totals += np.frombuffer(row.context, np.int64).reshape(totals.shape)
+    return WordVectors(stored.where("n > 0"), *(totals[:, :-1] / np.maximum(totals[:, -1:], 1)))
+
+
+def index_entries(words: np.ndarray, dimensions: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each nonzero entry of the words' index vectors, its places and signs."""
+    for entry in range(NONZEROS):
+        bits = (words >> 16 * entry).astype(np.uint16).astype(np.int32)
+        yield (bits >> 1) % dimensions, 2 * (bits & 1) - 1
+
+
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    hashes, bounds = hashed_words(texts, with_marks=True)
+    return hashes.view(np.int64), bounds
+
+
+def _partial_sums(lot: pa.RecordBatch, dimensions: int, window: int) -> Iterator[pa.RecordBatch]:
+    """Each word's count and sparse context in a lot. A sum beyond one byte is sent in parts."""
+    slices = [_words(some["text"]) for some in text_slices([lot])]
+    distinct = pd.Index(pd.unique(np.concatenate([pd.unique(words) for words, _ in slices])))
+    counts, sums = np.zeros(len(distinct), int), np.zeros(len(distinct) * dimensions, np.int32)
+    for words, bounds in slices:
+        rows = distinct.get_indexer(words)
+        owners, cells = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)), rows * dimensions
+        np.add.at(counts, rows, 1)
+        for place, sign in index_entries(words, dimensions):
             for apart in range(1, window + 1):
                 together = owners[apart:] == owners[:-apart]
-                np.add.at(counters, cells[:-apart] + place[apart:], sign[apart:] * together)
-                np.add.at(counters, cells[apart:] + place[:-apart], sign[:-apart] * together)
-        return counters
-
-    counters = sum_counters(docs, count, size + table_rows)
-    contexts, occurrences = counters[:size].reshape(table_rows, dimensions), counters[size:]
-    centred = contexts - np.outer(occurrences / max(occurrences.sum(), 1), contexts.sum(axis=0))
-    lengths = np.linalg.norm(centred, axis=1, keepdims=True)
-    return WordVectors((centred / np.maximum(lengths, 1e-9)).astype(np.float32))
-
-
-def _table_rows(hashes: np.ndarray, table_rows: int) -> np.ndarray:
-    return (hashes >> np.uint64(32)).astype(np.int64) % table_rows
+                np.add.at(sums, cells[:-apart] + place[apart:], sign[apart:] * together)
+                np.add.at(sums, cells[apart:] + place[:-apart], sign[:-apart] * together)
+
+    for start in range(0, len(distinct), WORDS_PER_PASS):
+        some = slice(start, start + WORDS_PER_PASS)
+        contexts = sums.reshape(-1, dimensions)[some]
+        cells = np.flatnonzero(contexts)
+        parts = (np.abs(contexts.take(cells)) + 126) // 127
+        cells = np.repeat(cells, parts)
+        whole = contexts.take(cells)
+        values = np.sign(whole) * np.minimum(np.abs(whole) - 127 * places_in_runs(parts), 127)
+        bounds = np.searchsorted(cells, np.arange(len(contexts) + 1) * dimensions)
+        yield pa.record_batch(
+            {
+                "word": distinct.to_numpy()[some],
+                "n": counts[some],
+                "places": pack_runs((cells % dimensions).astype(np.uint8), bounds),
+                "sums": pack_runs(values.astype(np.int8), bounds),
+            }
+        )
+
+
+def _sums_by_word(
+    batches: Iterable[pa.RecordBatch], dimensions: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """From partial sums in order of word: the words, and each one's context and then its count."""
+    held = np.zeros(0, np.int64), np.zeros((0, dimensions + 1), np.int64)
+    for batch in batches:
+        rows, words = pd.factorize(np.append(held[0], batch["word"].to_numpy()))
+        rows, sums = rows[len(held[0]) :], np.zeros((len(words), dimensions + 1), np.int64)
+        sums[: len(held[0])] = held[1]
+        places, bounds = unpack_runs(batch["places"], np.uint8)
+        cells = np.repeat(rows * (dimensions + 1), np.diff(bounds)) + places
+        np.add.at(sums.ravel(), cells, unpack_runs(batch["sums"], np.int8)[0].astype(np.int64))
+        np.add.at(sums[:, -1], rows, batch["n"].to_numpy())
+        yield words[:-1], sums[:-1]
+        held = words[-1:], sums[-1:]
+    yield held

@@ -1,3 +1,7 @@
+import re
+from collections import Counter, defaultdict
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -5,7 +9,9 @@ import pytest
 from featurecast.llm import random_indexing
 from featurecast.llm.learning import labelled_sample, sigmoid
 from featurecast.llm.quality_classifier import Network, fit_quality, score_quality
+from featurecast.llm.words import hashed_words
 from tests.llm.samples import by_id, documents, labels_of, odd_documents, prose
+from tests.support import settings
 
 
 def corpus(numbers):
@@ -28,20 +34,73 @@ def test_unseen_texts_are_told_apart(spark, model):
     assert sum((row.score >= 0.5) != (i % 3 > 0) for i, row in found.items()) <= 3
 
 
+def pooled(vectors, docs):
+    found = by_id(vectors.map_pooled(docs, lambda inputs: [list(inputs)], "inputs array<double>"))
+    return np.array([row.inputs for _, row in sorted(found.items())])
+
+
+def words_of(text):
+    return re.findall(r"\w+|[^\w\s]+", text.lower())
+
+
+def pooled_by_dictionary(texts, corpus_texts, min_count):
+    """Pooled vectors from a plain dictionary of words, in which None stands for the rare ones."""
+    counts = Counter(word for text in corpus_texts for word in words_of(text))
+    index, hashes = np.zeros((len(counts), 64)), hashed_words(pa.array(counts), with_marks=True)[0]
+    for places, signs in random_indexing.index_entries(hashes.view(np.int64), 64):
+        index[range(len(counts)), places] += signs
+    index, contexts = dict(zip(counts, index, strict=True)), defaultdict(list)
+    for words in map(words_of, corpus_texts):
+        for i, word in enumerate(words):
+            near = sum(index[other] for other in words[max(i - 2, 0) : i] + words[i + 1 : i + 3])
+            contexts[word if counts[word] >= min_count else None].append(near)
+    usual = np.mean([near for own in contexts.values() for near in own], axis=0)
+    centred = {word: np.mean(own, axis=0) - usual for word, own in contexts.items()}
+    for words in map(words_of, texts):
+        own = np.array([centred[word if word in centred else None] for word in words])
+        own /= np.linalg.norm(own, axis=1, keepdims=True)
+        cosines = [(own[apart:] * own[:-apart]).sum() / len(own) for apart in (1, 2)]
+        mean = own.mean(axis=0)
+        yield [*mean, *own.std(axis=0), *cosines, np.linalg.norm(mean), len(own) ** -0.5]
+
+
+@pytest.mark.parametrize("broadcast_words", [2**18, 300, 0])
+def test_every_word_has_the_vector_of_a_plain_dictionary(spark, monkeypatch, broadcast_words):
+    monkeypatch.setattr(random_indexing, "LOT_BYTES", 20_000)
+    texts = [*corpus(range(150)), "ka ri " * 500]
+    docs = documents(spark, texts)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        vectors = random_indexing.fit_word_vectors(docs, min_count=1)
+    assert vectors.table.count() == len({word for text in texts for word in words_of(text)})
+    found = pooled(replace(vectors, broadcast_words=broadcast_words), docs)
+    assert np.allclose(found, list(pooled_by_dictionary(texts, texts, 1)), atol=0.01)
+
+
+def test_scores_equal_a_plain_network_on_dictionary_vectors(spark, model):
+    texts, network = corpus(range(600, 630)), model.network
+    found = by_id(score_quality(documents(spark, texts), model))
+    first, first_bias, second, second_bias = network.parameters
+    for i, inputs in enumerate(pooled_by_dictionary(texts, corpus(range(600)), 20)):
+        scaled = (inputs - network.center) / network.spread
+        hidden = [max(scaled @ own + bias, 0) for own, bias in zip(first.T, first_bias)]
+        logit = (np.dot(hidden, second) + second_bias[0]) / network.temperature
+        assert found[i].score == pytest.approx(1 / (1 + np.exp(-logit)), abs=0.01)
+
+
 def test_words_in_the_same_company_get_like_vectors_however_rows_are_split(spark):
     texts = [f"the old {pet} sleeps here" for pet in ("cat", "dog")] + ["we pay taxes every year"]
-    docs = documents(spark, texts * 5)
-    vectors = random_indexing.fit_word_vectors(docs.coalesce(1))
-    assert np.array_equal(vectors.table, random_indexing.fit_word_vectors(docs).table)
-    cat, dog, taxes = vectors.pool(pa.array(["cat", "DOG", "taxes"]))[:, :64]
+    docs, words = documents(spark, texts * 20), documents(spark, ["cat", "DOG", "taxes"])
+    found = pooled(random_indexing.fit_word_vectors(docs.coalesce(1)), words)
+    assert np.array_equal(found, pooled(random_indexing.fit_word_vectors(docs), words))
+    cat, dog, taxes = found[:, :64]
     assert cat @ dog > 0.99 and abs(cat @ taxes) < 0.5
 
 
-def test_pooling_does_not_depend_on_how_a_long_text_is_cut(model, monkeypatch):
-    text = pa.array([prose(1, 1000)])
-    whole = model.vectors.pool(text)
+def test_pooling_does_not_depend_on_how_a_long_text_is_cut(spark, model, monkeypatch):
+    text = documents(spark, [prose(1, 1000)])
+    whole = pooled(model.vectors, text)
     monkeypatch.setattr(random_indexing, "WORDS_PER_PASS", 7)
-    assert np.allclose(model.vectors.pool(text), whole, atol=1e-5)
+    assert np.allclose(pooled(model.vectors, text), whole, atol=1e-5)
 
 
 def test_gradients_equal_finite_differences():
