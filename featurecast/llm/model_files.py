@@ -1,7 +1,7 @@
 """Saving a fitted text model, so that one training run can serve many scoring runs.
 
-A model is one JSON file with its arrays in NumPy's own format. Nothing is pickled, so loading a
-file cannot run code from it.
+A model is one JSON file with its arrays in NumPy's own format, and a Parquet folder beside it if
+it has a table of word vectors. Nothing is pickled, so loading a file cannot run code from it.
 """
 
 import base64
@@ -10,7 +10,7 @@ import io
 from typing import Any
 
 import numpy as np
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from featurecast.llm.byte_gru import ByteGru
 from featurecast.llm.isolation_forest import IsolationForest, IsolationTree
@@ -18,9 +18,9 @@ from featurecast.llm.language_id import LanguageModel
 from featurecast.llm.quality_classifier import Network, QualityModel
 from featurecast.llm.quality_rules import BaseRules, QualityRules
 from featurecast.llm.random_indexing import WordVectors
-from featurecast.llm.string_kernel import LandmarkKernel, WordSvm
+from featurecast.llm.string_kernel import LandmarkKernel, SpanSvm
 from featurecast.llm.toxicity import ToxicityModel
-from featurecast.sources import files
+from featurecast.sources import files, tables
 
 TextModel = ToxicityModel | QualityModel | LanguageModel | QualityRules
 
@@ -28,7 +28,7 @@ TextModel = ToxicityModel | QualityModel | LanguageModel | QualityRules
 PARTS = {
     part.__name__: part
     for parts in (
-        (ToxicityModel, WordSvm, LandmarkKernel),
+        (ToxicityModel, SpanSvm, LandmarkKernel),
         (QualityModel, WordVectors, Network),
         (LanguageModel, ByteGru),
         (QualityRules, BaseRules, IsolationForest, IsolationTree),
@@ -39,17 +39,20 @@ PARTS = {
 
 def save_model(spark: SparkSession, path: str, model: TextModel) -> None:
     """Write a model to a file on any Hadoop file system, in place of an earlier one."""
-    files.write_json(spark, path, _as_json(model))
+    files.write_json(spark, path, _as_json(model, path))
 
 
 def load_model(spark: SparkSession, path: str) -> TextModel:
     """Read what ``save_model`` wrote. It scores exactly as the original does."""
-    return _from_json(files.read_json(spark, path))
+    return _from_json(files.read_json(spark, path), spark, path)
 
 
-def _as_json(value: Any) -> Any:
+def _as_json(value: Any, path: str) -> Any:
+    if isinstance(value, DataFrame):
+        tables.store(value, f"{path}.parquet")
+        return {"table": "beside"}
     if isinstance(value, list):
-        return [_as_json(item) for item in value]
+        return [_as_json(item, path) for item in value]
     if isinstance(value, np.ndarray):
         buffer = io.BytesIO()
         np.save(buffer, value, allow_pickle=False)
@@ -57,18 +60,21 @@ def _as_json(value: Any) -> Any:
     if type(value) not in PARTS.values():
         return value
     names = inspect.signature(type(value)).parameters
-    fields = {name: _as_json(getattr(value, name)) for name in names}
+    fields = {name: _as_json(getattr(value, name), path) for name in names}
     return {"part": type(value).__name__, "fields": fields}
 
 
-def _from_json(value: Any) -> Any:
+def _from_json(value: Any, spark: SparkSession, path: str) -> Any:
     match value:
         case list():
-            return [_from_json(item) for item in value]
+            return [_from_json(item, spark, path) for item in value]
+        case {"table": "beside"}:
+            return spark.read.parquet(f"{path}.parquet")
         case {"array": encoded}:
             return np.load(io.BytesIO(base64.b64decode(encoded)), allow_pickle=False)
         case {"part": part, "fields": fields} if part in PARTS:
-            return PARTS[part](**{name: _from_json(field) for name, field in fields.items()})
+            arguments = {name: _from_json(field, spark, path) for name, field in fields.items()}
+            return PARTS[part](**arguments)
         case dict():
             raise ValueError("The file holds something other than a text model")
     return value

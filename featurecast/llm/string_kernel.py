@@ -1,63 +1,136 @@
-"""A gap-weighted subsequence kernel on words, and a support vector machine on its landmarks.
+"""A gap-weighted subsequence kernel, and a support vector machine on its landmarks.
 
-The kernel (Lodhi et al., 2002) counts the three-character subsequences that two words share, each
-discounted for the characters it skips. An inserted character thus weakens a match without
-breaking it. Words are framed by a start and an end mark, and the kernel is normalized to 1.
+The kernel (Lodhi et al., 2002) counts the subsequences that two strings share, each discounted for
+the characters it skips. An inserted character thus weakens a match without breaking it. A blank is
+a character like any other, so subsequences run across words and may skip a gap.
+
+A landmark enters with its unbroken subsequences only. Skips on its side would make every word that
+lacks one of its letters look as much like it as a word with a letter put in.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
 
-from featurecast.llm.words import scramble
+from featurecast.llm.spans import Characters
+from featurecast.llm.words import places_in_runs
 
-DECAY = 0.6
-MAX_SKIPPED = 3
-START_MARK, END_MARK = 1, 2
+SHORTEST, LONGEST = 4, 22
+MAX_SKIPPED = 2
+DECAY = 0.5
 
-# A power of a kernel is a kernel. It keeps a landmark's influence to words that really resemble it.
-DEGREE = 3
+DENSE_EDGES = 2**21
+STRINGS_PER_PASS = 512
+PLACES_PER_PASS = 2**15
 
-WORDS_PER_PASS = 8192
-SUBSEQUENCES_PER_PASS = 1024
+# Weights are multiples of this, so their sums are exact in any order and ties are real ties.
+WEIGHT_STEP = 2.0**-20
 
 
 class LandmarkKernel:
-    """The normalized subsequence kernel between any words and a fixed list of landmark words."""
+    """The kernel between any strings and a fixed list of landmarks, where a full match is about 1.
+
+    The landmarks' subsequences form a trie. A string is compared with all landmarks at once, by
+    following only those of its own subsequences that stay in the trie.
+    """
 
     def __init__(self, landmarks: Sequence[str]):
         self.landmarks = list(landmarks)
-        entries = [
-            (keys.ravel(), np.repeat(rows, len(weights)), (weights / norms[:, None]).ravel())
-            for rows, keys, weights, norms in _subsequences(self.landmarks)
-        ]
-        keys, columns, values = map(np.concatenate, zip(*entries, strict=True))
-        self._keys = pd.Index(np.unique(keys))
-        # The extra last row stays 0, for the subsequences that no landmark has.
-        self._features = np.zeros((len(self._keys) + 1, len(self.landmarks)), np.float32)
-        np.add.at(self._features, (self._keys.get_indexer(keys), columns), values)
+        held = Characters.verbatim(self.landmarks, MAX_SKIPPED + 1)
+        alphabet = np.unique(held.points)
+        self._width, self._letters = len(alphabet), np.zeros(alphabet[-1] + 2, np.intp)
+        self._letters[alphabet] = np.arange(len(alphabet))
+        self._levels, self.n_nodes = [], 0
+        owners, nodes, _ = self._occurrences(held, max_skipped=0)
+        cells, counts = np.unique(nodes * len(self.landmarks) + owners, return_counts=True)
+        self._nodes, self._columns = np.divmod(cells, len(self.landmarks))
+        self._squares = np.bincount(self._columns, counts**2)
+        self._values = counts / self._squares[self._columns]
+        self._firsts = np.searchsorted(self._nodes, np.arange(self.n_nodes + 1))
 
     def __reduce__(self):
         return type(self), (self.landmarks,)
 
-    def __call__(self, words: Sequence[str]) -> np.ndarray:
-        """One row per word and one column per landmark, from 0 to 1."""
-        result = np.zeros((len(words), len(self.landmarks)), np.float32)
-        for rows, keys, weights, norms in _subsequences(words):
-            found = self._keys.get_indexer(keys.ravel()).reshape(keys.shape)
-            sums = np.zeros((len(rows), len(self.landmarks)), np.float32)
-            for some_words in _passes(len(rows), max(SUBSEQUENCES_PER_PASS // len(weights), 1)):
-                for some in _passes(len(weights), SUBSEQUENCES_PER_PASS):
-                    features = self._features.take(found[some_words, some], axis=0)
-                    sums[some_words] += weights[some] @ features
-            result[rows] = sums / norms[:, None]
+    def __call__(self, strings: Sequence[str], max_skipped: int = MAX_SKIPPED) -> np.ndarray:
+        """One row per string and one column per landmark."""
+        result = np.zeros((len(strings), len(self.landmarks)), np.float32)
+        for start in range(0, len(strings), STRINGS_PER_PASS):
+            some = slice(start, start + STRINGS_PER_PASS)
+            held = Characters.verbatim(strings[some], MAX_SKIPPED + 1)
+            rows, nodes, values = self._occurrences(held, max_skipped)
+            counts = self._firsts[nodes + 1] - self._firsts[nodes]
+            entries = np.repeat(self._firsts[nodes], counts) + places_in_runs(counts)
+            cells = np.repeat(rows * len(self.landmarks), counts) + self._columns[entries]
+            products = np.repeat(values, counts) * self._values[entries]
+            result[some].flat = np.bincount(cells, products, result[some].size)
         return result
 
+    def cosines(self) -> np.ndarray:
+        """The kernel among the landmarks themselves, normalized to 1."""
+        norms = np.sqrt(self._squares)
+        return self(self.landmarks, max_skipped=0) * norms / norms[:, None]
+
+    def node_weights(self, coefficients: np.ndarray) -> np.ndarray:
+        """What an unbroken occurrence of each subsequence adds to a weighted sum of landmarks."""
+        return np.bincount(self._nodes, self._values * coefficients[self._columns], self.n_nodes)
+
+    def walk(
+        self, points: np.ndarray, max_skipped: int = MAX_SKIPPED
+    ) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """Per length and number of skips, the starts and nodes of the subsequences in the trie.
+
+        The first walk, over the landmarks, is the one that builds the trie.
+        """
+        letters = self._letters.take(np.pad(points, (0, LONGEST + MAX_SKIPPED)), mode="clip")
+        alive, first = [(np.arange(len(points)), np.zeros(len(points), np.intp))], 0
+        for length in range(1, LONGEST + 1):
+            starts, states = map(np.concatenate, zip(*alive, strict=True))
+            sizes = np.cumsum([len(own) for own, _ in alive])
+            states, steps = states * self._width, []
+            for skipped in range(1 + max_skipped * (length > 1)):
+                size = sizes[min(skipped, len(sizes) - 1)]
+                following = letters[length - 1 + skipped :].take(starts[:size])
+                steps.append(states[:size] + following)
+            if length > len(self._levels):
+                self._add_level(np.unique(np.concatenate(steps)))
+            size, follow = self._levels[length - 1]
+            alive = []
+            for skipped, reached in enumerate(map(follow, steps)):
+                found = np.flatnonzero(reached >= 0)
+                alive.append((starts.take(found), reached.take(found).astype(np.intp)))
+                if length >= SHORTEST:
+                    yield length, skipped, alive[-1][0], first + alive[-1][1]
+            if length >= SHORTEST and not any(len(own) for own, _ in alive):
+                return
+            first += size
+
+    def _add_level(self, edges: np.ndarray) -> None:
+        """Number the edges, in a plain table where that is small and else in a hash table."""
+        edges = edges[edges % self._width > 0]
+        possible = self._width * (self._levels[-1][0] if self._levels else 1)
+        follow = pd.Index(edges).get_indexer
+        if possible <= DENSE_EDGES:
+            table = np.full(possible, -1, np.int32)
+            table[edges] = np.arange(len(edges))
+            follow = table.take
+        self._levels.append((len(edges), follow))
+        self.n_nodes += len(edges)
+
+    def _occurrences(self, held: Characters, max_skipped: int) -> tuple[np.ndarray, ...]:
+        """The string, the node and the discount of every subsequence in the trie."""
+        found = [
+            (starts, nodes, np.full(len(nodes), DECAY**skipped))
+            for _, skipped, starts, nodes in self.walk(held.points, max_skipped)
+        ]
+        starts, nodes, values = map(np.concatenate, zip(*found, strict=True))
+        return np.searchsorted(held.bounds, starts, "right") - 1, nodes, values
+
 
 @dataclass(frozen=True)
-class WordSvm:
+class SpanSvm:
     """A support vector machine that is supported on landmarks (Williams and Seeger, 2001)."""
 
     kernel: LandmarkKernel
@@ -66,26 +139,43 @@ class WordSvm:
 
     @classmethod
     def fit(
-        cls, landmarks: Sequence[str], words: Sequence[str], signs: np.ndarray, costs: np.ndarray
-    ) -> "WordSvm":
+        cls, landmarks: Sequence[str], spans: Sequence[str], signs: np.ndarray, costs: np.ndarray
+    ) -> "SpanSvm":
         """Minimize the squared hinge loss on the Nyström features, by Newton's method."""
         kernel = LandmarkKernel(landmarks)
-        spread, axes = np.linalg.eigh(kernel(landmarks).astype(float) ** DEGREE)
+        spread, axes = np.linalg.eigh(kernel.cosines())
         whitening = axes[:, spread > 1e-4] / np.sqrt(spread[spread > 1e-4])
-        features = np.column_stack([kernel(words) ** DEGREE @ whitening, np.ones(len(words))])
+        features = np.column_stack([kernel(spans) @ whitening, np.ones(len(spans))])
         solution = _fit_squared_hinge(features, signs, costs)
-        return cls(kernel, (whitening @ solution[:-1]).astype(np.float32), float(solution[-1]))
-
-    def margins(self, words: Sequence[str]) -> np.ndarray:
-        """The decision value of each word; above 0 means the positive class."""
-        margins = np.full(len(words), self.bias)
-        for some in _passes(len(words), WORDS_PER_PASS):
-            similar = self.kernel(words[some])
-            terms = similar * self.coefficients
-            for _ in range(DEGREE - 1):
-                terms *= similar
-            margins[some] += terms.sum(axis=1)
-        return margins
+        return cls(kernel, whitening @ solution[:-1], float(solution[-1]))
+
+    def margins(self, spans: Sequence[str]) -> np.ndarray:
+        """The decision value of each span; above 0 means the positive class."""
+        return self.kernel(spans) @ self.coefficients + self.bias
+
+    def sliding_margins(self, points: np.ndarray, width: int) -> np.ndarray:
+        """The decision value of the span of ``width`` characters from every place.
+
+        It is a sum over the span's subsequences, so all spans share one walk: take those that have
+        ended by a span's end, less those that began before its start.
+        """
+        margins = np.empty(len(points))
+        for low in range(0, len(points), PLACES_PER_PASS):
+            reach = points[low : low + PLACES_PER_PASS + width]
+            begun, ended = np.zeros((2, len(reach) + width))
+            for length, skipped, starts, nodes in self.kernel.walk(reach):
+                weights = self._weights[skipped].take(nodes)
+                np.add.at(begun[1:], starts, weights)
+                np.add.at(ended[length + skipped - 1 :], starts, weights)
+            own = margins[low : low + PLACES_PER_PASS]
+            own[:] = ended.cumsum()[width - 1 :][: len(own)] - begun.cumsum()[: len(own)]
+        return margins + self.bias
+
+    @cached_property
+    def _weights(self) -> np.ndarray:
+        discounts = DECAY ** np.arange(MAX_SKIPPED + 1)
+        exact = np.outer(discounts, self.kernel.node_weights(self.coefficients))
+        return np.round(exact / WEIGHT_STEP) * WEIGHT_STEP
 
 
 def _fit_squared_hinge(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
@@ -105,35 +195,3 @@ def _fit_squared_hinge(features: np.ndarray, signs: np.ndarray, costs: np.ndarra
         if objective(weights) > before * (1 - 1e-4):
             break
     return weights
-
-
-def _subsequences(words: Sequence[str]) -> Iterator[tuple[np.ndarray, ...]]:
-    """Per word length: the words' places, subsequence keys, the keys' weights, and the norms."""
-    lengths = np.fromiter(map(len, words), int, len(words))
-    gaps = [(a, b) for a in range(MAX_SKIPPED + 1) for b in range(MAX_SKIPPED + 1 - a)]
-    for length in np.unique(lengths).tolist():
-        rows = np.flatnonzero(lengths == length)
-        framed = "".join([f"{START_MARK:c}{words[row]}{END_MARK:c}" for row in rows.tolist()])
-        codes = np.frombuffer(framed.encode("utf-32-le"), "<u4").reshape(len(rows), -1)
-        codes = codes.astype(np.uint64)
-        places = [np.arange(length - a - b)[:, None] + (0, a + 1, a + b + 2) for a, b in gaps]
-        first, middle, last = np.concatenate(places).T
-        if length:
-            keys = (codes << 42).take(first, 1) | (codes << 21).take(middle, 1)
-            keys, skipped = scramble(keys | codes.take(last, 1)), last - first - 2
-            yield rows, keys, (DECAY**skipped).astype(np.float32), _norms(keys, skipped)
-
-
-def _norms(keys: np.ndarray, skipped: np.ndarray) -> np.ndarray:
-    """Each row's length as a vector, in which the weights of equal subsequences add up."""
-    ordered = np.sort(keys << 8 | skipped.astype(np.uint64), axis=1)
-    is_new = np.ones(keys.shape, bool)
-    is_new[:, 1:] = (ordered[:, 1:] ^ ordered[:, :-1]) > 255
-    weights = (DECAY ** np.arange(MAX_SKIPPED + 1)).take(ordered.ravel().astype(np.uint8))
-    totals = np.bincount(np.cumsum(is_new) - 1, weights)
-    per_row = is_new.sum(axis=1)
-    return np.sqrt(np.add.reduceat(totals**2, np.cumsum(per_row) - per_row)).astype(np.float32)
-
-
-def _passes(count: int, size: int) -> Iterator[slice]:
-    return (slice(start, start + size) for start in range(0, count, size))

@@ -1,264 +1,226 @@
 """Scoring toxicity with a string-kernel support vector machine that sees through disguises.
 
-A sentence is toxic if one of its words is, and a text if one of its sentences is. Training finds
-out which words earned the sentences their labels, and the machine learns to tell those from the
-words of clean sentences. A text's score rests on its worst word, so length cannot dilute it.
+The machine reads *spans*: ``SPAN`` characters from any place of a sentence, blanks included. Every
+span of a clean sentence is clean, and a toxic sentence has a toxic span somewhere (Andrews et al.,
+2002). It learns from the most telling span of each toxic sentence and the most suspect span of each
+clean one. A text's score rests on its worst span, so length cannot dilute it.
 """
 
-from collections import Counter
+import math
+import re
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import combinations
 from string import ascii_lowercase
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featurecast.llm.batches import map_texts, text_slices
+from featurecast.functions.sql import aggregate
+from featurecast.llm.batches import map_texts, release_memory
 from featurecast.llm.learning import labelled_sample, sigmoid, smoothed_targets
-from featurecast.llm.string_kernel import LandmarkKernel, WordSvm
-from featurecast.llm.words import flatten_strings
+from featurecast.llm.spans import Characters, telling_spans
+from featurecast.llm.string_kernel import LONGEST, MAX_SKIPPED, SHORTEST, SpanSvm
 from featurecast.runtime.scratch import materialize
 
-SENTENCE_END = r"[.!?]\s+|\n"
-NOT_A_WORD = r"[^\pL\pM\pN]+"
-LONGEST_TOKEN = 256
+SENTENCE_END = r"[.!?]\s+|[\n。！？]"
+SPAN = LONGEST + MAX_SKIPPED
+GROUP_BYTES = 2**23
 
-# A word is suspect if it is this many times likelier in a toxic sentence, with this much evidence
-# (a log-likelihood ratio). A toxic text names its few most evident suspects as its insults.
-MIN_ODDS = 8
-MIN_EVIDENCE = 7.0
-INSULTS_PER_TEXT = 3
+# In a toxic text, the sentence with the most evidence is toxic, and so is any with this much.
+SURE_EVIDENCE = 9.0
 
-SUSPECTS_PER_LANDMARK = 8
-CLEAN_WORDS_PER_LANDMARK = 24
-DISGUISES = 32
-DISGUISE_WEIGHT = 0.25
-COST = 4.0
+ROUNDS = 3
+COST = 30.0
 
-# Calibration adds this share of toxic texts that hold nothing worse than one disguised insult.
+# Each kind of toxic span is also shown in disguises, which together weigh this share of it.
+DISGUISES = 64
 DISGUISED_SHARE = 0.2
 
-REMEMBERED_WORDS = 500_000
+EXAMPLE_SCHEMA = "before string, core string, after string, stands_out boolean"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """The machine, or none if nothing could be learned, and the map from margin to probability."""
 
-    svm: WordSvm | None
+    svm: SpanSvm | None
     slope: float
     intercept: float
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 12_000, landmarks: int = 256, seed: int = 42
+    docs: DataFrame, labels: DataFrame, max_rows: int = 12_000, landmarks: int = 512, seed: int = 42
 ) -> ToxicityModel:
     """Train on the sentences of at most ``max_rows`` texts that ``labels`` marks 1 (toxic) or 0.
 
-    A labelled text may be one sentence or a whole document; its sentences take its label, and a
-    sentence counts once however often it is copied. The number of words that the machine is fitted
-    on is a fixed multiple of ``landmarks``. If no word sets the toxic sentences apart, as when a
+    A labelled text may be one sentence or a whole document. A sentence counts once however often it
+    is copied, and is clean if any clean text holds it. Executors search all those sentences; the
+    machine is fitted on spans of at most ``max_rows`` toxic ones and as many clean ones, and is
+    supported on at most ``landmarks`` spans. If nothing sets the toxic sentences apart, as when a
     class is missing, every text gets the smoothed share of toxic rows as its score.
     """
     binary = labels.where("label IN (0, 1)").withColumn("label", F.col("label").cast("int"))
     sample = labelled_sample(docs, binary, max_rows, seed)
-    words = materialize(_sentences_per_word(sample))
-    insults = _find_insults(sample, words, SUSPECTS_PER_LANDMARK * landmarks)
-    random = np.random.default_rng(seed)
-    svm = _fit_machine(insults, words, landmarks, random) if insults else None
-
-    scored = _top_margins(sample, svm).toArrow().sort_by("draw")
+    split = sample.select("label", "draw", F.explode(F.split("text", SENTENCE_END)).alias("text"))
+    least = {"label": "min(label)", "draw": "min(draw)"}
+    sentences = materialize(aggregate(split, ["text"], least))
+    toxic, svm = _toxic_examples(sentences, max_rows), None
+    if len(toxic):
+        disguised = _disguised(toxic, np.random.default_rng(seed))
+        clean = sentences.where("label = 0").select("text")
+        svm = _fit_machine(toxic, disguised, clean, landmarks, max_rows // (ROUNDS + 1))
+
+    scored = _worst_spans(sample, svm).drop("span", "evidence").toArrow().sort_by("draw")
     rows = np.array([scored[name] for name in ("margin", "label", "weight")])
     if svm:
-        disguised = _disguises(dict(insults.most_common(landmarks)), random)
-        votes = np.array(list(disguised.values()))
-        weights = DISGUISED_SHARE * (rows[1] @ rows[2]) * votes / votes.sum()
-        rows = np.hstack([rows, [svm.margins(list(disguised)), np.ones(len(votes)), weights]])
+        weights = disguised.weight * (rows[1] @ rows[2]) / len(toxic)
+        rows = np.hstack([rows, [svm.margins([*disguised.span]), np.ones(len(weights)), weights]])
     return ToxicityModel(svm, *_fit_logistic(*rows))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Per row: ``doc_id``, a ``score`` from 0 to 1, and as ``evidence`` the word that set it.
+    """Per row: ``doc_id``, a ``score`` from 0 to 1, and as ``evidence`` the words that set it.
 
-    Case and punctuation inside a word are ignored, and letters spelled out one by one are joined.
-    Of equally toxic words the first is named. A null or wordless text gets the score of a word that
-    resembles no landmark, and null evidence. Rows with null or repeated ids are all scored, other
-    columns are ignored, and an empty table gives no rows.
+    The span at every offset of a text is scored, across the ends of words and sentences, so no cut
+    can hide an insult. Of equally toxic spans the first is named, and a text with no span on the
+    toxic side has null evidence. A null or wordless text gets the score of a span that resembles no
+    landmark. Rows with null or repeated ids are all scored, other columns are ignored, and an empty
+    table gives no rows.
     """
     logit = F.col("margin") * model.slope + model.intercept
-    return _top_margins(docs.select("doc_id", "text"), model.svm).select(
+    return _worst_spans(docs.select("doc_id", "text"), model.svm).select(
         "doc_id", (1 / (1 + F.exp(-logit))).alias("score"), "evidence"
     )
 
 
-def _readings(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct words that a reader may see; per occurrence, its word and its text.
-
-    These are each token without its punctuation, the parts of a token that has punctuation inside,
-    and each run of three or more single letters. An endless token is read as consecutive ones,
-    which bounds the kernel's memory.
-    """
-    tokens, owners = flatten_strings(pc.utf8_split_whitespace(pc.utf8_lower(texts)))
-    if (pc.binary_length(tokens).to_numpy() > LONGEST_TOKEN).any():
-        spaced = pc.replace_substring_regex(tokens, f".{{{LONGEST_TOKEN}}}", r"\0 ")
-        tokens, cut_from = flatten_strings(pc.split_pattern(spaced, " "))
-        owners = owners[cut_from]
-    encoded = tokens.cast(pa.string()).dictionary_encode()
-    distinct, ids = encoded.dictionary, encoded.indices.to_numpy()
-    bare = pc.replace_substring_regex(distinct, NOT_A_WORD, "")
-
-    is_compound = pc.match_substring_regex(distinct, rf"[\pL\pN]{NOT_A_WORD}[\pL\pN]")
-    compounds = np.flatnonzero(is_compound.to_numpy(zero_copy_only=False)[ids])
-    split = pc.split_pattern_regex(distinct.take(ids[compounds]), NOT_A_WORD)
-    parts, part_of = flatten_strings(split)
-
-    lengths = pc.utf8_length(bare).to_numpy()[ids]
-    spoken = np.flatnonzero(lengths)
-    singles = np.flatnonzero(lengths[spoken] == 1)
-    letters, letter_owners = bare.take(ids[spoken[singles]]), owners[spoken[singles]]
-    starts = np.flatnonzero(np.diff(singles + letter_owners, prepend=-2) > 1)
-    edges = np.append(starts, len(singles))
-    is_long = np.diff(edges) >= 3
-    spelled = pc.binary_join(pa.ListArray.from_arrays(edges, letters), "").filter(is_long)
-
-    words = pa.concat_arrays([bare, parts, spelled]).dictionary_encode()
-    places = np.concatenate([ids[spoken], np.arange(len(bare), len(words))])
-    owners = [owners[spoken], owners[compounds[part_of]], letter_owners[starts[is_long]]]
-    return words.dictionary, words.indices.to_numpy()[places], np.concatenate(owners)
-
-
-def _top_margins(rows: DataFrame, svm: WordSvm | None) -> DataFrame:
-    """Replace ``text`` by the highest ``margin`` among its words, and that word as ``evidence``."""
+def _worst_spans(rows: DataFrame, svm: SpanSvm | None) -> DataFrame:
+    """Replace ``text`` by its first ``span`` with the highest ``margin``, and the ``evidence``."""
     if svm is None:
-        return rows.drop("text").selectExpr("*", "0D AS margin", "string(NULL) AS evidence")
-    remembered: dict[str, float] = {}
-
-    def top_margins(texts):
-        distinct, ids, owners = _readings(texts)
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        if len(remembered) > REMEMBERED_WORDS:
-            remembered.clear()
-        unseen = [word for word in words if word not in remembered]
-        remembered.update(zip(unseen, svm.margins(unseen).tolist(), strict=True))
-        margins = np.fromiter(map(remembered.get, words), float, len(words))[ids]
-        top, first = np.full(len(texts), -np.inf), np.full(len(texts), len(ids))
-        np.maximum.at(top, owners, margins)
-        is_top = np.flatnonzero(margins == top[owners])
-        np.minimum.at(first, owners[is_top], is_top)
-        no_words = first == len(ids)
-        evidence = distinct.take(pa.array(ids).take(pa.array(first, mask=no_words)))
-        return np.maximum(top, svm.bias), evidence
-
-    return map_texts(rows, top_margins, "margin double, evidence string", slice_bytes=2**22)
-
-
-def _sentences_per_word(sample: DataFrame) -> DataFrame:
-    """Per ``word``, the numbers of distinct ``toxic`` and ``clean`` sentences that hold it."""
-
-    def count(batches):
-        for batch in text_slices(batches):
-            distinct, ids, owners = _readings(batch.column("text"))
-            pairs = np.sort(owners << 32 | ids)
-            owners, ids = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 2**32)
-            is_toxic = batch.column("label").to_numpy()[owners] == 1
-            counts = [np.bincount(ids[side], None, len(distinct)) for side in (is_toxic, ~is_toxic)]
-            yield pa.record_batch([distinct, *counts], ["word", "toxic", "clean"])
-
-    sentences = sample.select("label", F.explode(F.split("text", SENTENCE_END)).alias("text"))
-    return (
-        sentences.distinct()
-        .mapInArrow(count, "word string, toxic long, clean long")
-        .groupBy("word")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    )
+        nothing = (f"string(NULL) AS {name}" for name in ("span", "evidence"))
+        return rows.drop("text").selectExpr("*", "0D AS margin", *nothing)
 
+    def worst_spans(texts):
+        held = Characters.plain(texts.to_pylist(), SPAN)
+        margins = svm.sliding_margins(held.points, SPAN)
+        places = held.best_places(margins)
+        spans = np.array([held.span(place, SPAN) for place in places], object)
+        is_toxic, evidence = margins[places] > 0, np.full(len(spans), None)
+        evidence[is_toxic] = [words.strip() for words in _gists(svm, spans[is_toxic])]
+        return margins[places], spans, evidence
 
-def _find_insults(sample: DataFrame, words: DataFrame, max_suspects: int) -> Counter:
-    """The words that explain the toxic labels best, with the number of texts that name each.
+    return map_texts(rows, worst_spans, "margin double, span string, evidence string")
+
+
+def _gists(svm: SpanSvm, spans: Sequence[str]) -> Iterator[str]:
+    """Each span's shortest run of words that gives most of what lifts it above the bias."""
+    choices = []
+    for span in spans:
+        edges = sorted({0, len(span), *(blank.start() for blank in re.finditer(" ", span))})
+        choices.append(sorted((span[a : b + 1] for a, b in combinations(edges, 2)), key=len))
+    gains = svm.margins([run for runs in choices for run in runs]) - svm.bias
+    for runs, own in zip(choices, np.split(gains, np.cumsum([*map(len, choices)])), strict=False):
+        yield runs[np.argmax(own >= 0.8 * own.max())]
 
-    A word that merely keeps company with an insult is never among a text's most evident ones.
-    """
-    toxic, clean = words.agg(F.sum("toxic"), F.sum("clean")).first()
-    if not toxic or not clean:
-        return Counter()
-    evidence = " + ".join(
-        f"coalesce({side} * ln({side} / (toxic + clean) * {(toxic + clean) / total}D), 0)"
-        for side, total in (("toxic", toxic), ("clean", clean))
-    )
-    suspects = (
-        words.where(f"toxic / {toxic} > {MIN_ODDS} * clean / {clean}")
-        .selectExpr("word", f"{evidence} AS evidence")
-        .orderBy(F.desc("evidence"), "word")
-        .limit(max_suspects)
-        .collect()
-    )
-    needed = min([MIN_EVIDENCE, *(best.evidence / 2 for best in suspects[:1])])
-    ranked = [suspect.word for suspect in suspects if suspect.evidence >= needed]
 
-    def name_insults(texts):
-        distinct, ids, owners = _readings(texts)
-        ranks = pc.index_in(distinct, pa.array(ranked, pa.string())).fill_null(-1).to_numpy()[ids]
-        held = [set() for _ in texts]
-        for owner, rank in zip(owners[ranks >= 0], ranks[ranks >= 0].tolist(), strict=True):
-            held[owner].add(rank)
-        return [[sorted(found)[:INSULTS_PER_TEXT] for found in held]]
+def _toxic_examples(sentences: DataFrame, max_rows: int) -> pd.DataFrame:
+    """One span of each toxic sentence: its telling ``core``, and what stands before and after.
 
-    named = map_texts(sample.where("label = 1").select("text"), name_insults, "ranks array<int>")
-    votes = named.select(F.explode("ranks").alias("rank")).groupBy("rank").count().collect()
-    return Counter({ranked[rank]: count for rank, count in sorted(votes)})
+    The sentences are compared in random groups of about ``GROUP_BYTES``, one task for each.
+    """
+    size = sentences.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
+    group = F.pmod("draw", max(round(size / GROUP_BYTES), 1)).alias("group")
+    groups = sentences.select("*", group).groupBy("group")
+    examples = groups.applyInArrow(_examples_in_group, EXAMPLE_SCHEMA)
+    return examples.orderBy(F.xxhash64(*examples.columns)).limit(max_rows).toArrow().to_pandas()
+
+
+def _examples_in_group(group: pa.Table) -> pa.Table:
+    rows = group.sort_by([("draw", "ascending"), ("text", "ascending")]).to_pandas()
+    toxic, clean, examples = rows[rows.label == 1], rows[rows.label == 0], []
+    if len(toxic) and len(clean):
+        marked, others = (Characters.plain(side.text, 1) for side in (toxic, clean))
+        sources = pd.factorize(toxic.draw)[0]
+        starts, lengths, evidence = telling_spans(marked, sources, others, SHORTEST, LONGEST)
+        needed = np.minimum(pd.Series(evidence).groupby(sources).transform("max"), SURE_EVIDENCE)
+        for own in np.flatnonzero((evidence > 0) & (evidence >= needed)):
+            lead = min((SPAN - lengths[own]) // 2, starts[own] - marked.bounds[own])
+            span, end = marked.span(starts[own] - lead, SPAN), lead + lengths[own]
+            examples.append((span[:lead], span[lead:end], span[end:]))
+        harmless = others.points.tobytes().decode("utf-32-le")
+    found = pd.DataFrame(examples, columns=["before", "core", "after"], dtype="string")
+    found = found[found.core.duplicated(keep=False)]
+    stands_out = {core: _stands_out(core, harmless) for core in found.core.unique()}
+    release_memory()
+    found = found.assign(stands_out=found.core.map(stands_out).astype(bool))
+    return pa.Table.from_pandas(found, preserve_index=False)
+
+
+def _stands_out(core: str, harmless: str) -> bool:
+    """Whether some two thirds of a core are no more common in harmless text than all of it.
+
+    Otherwise harmless words can form it by accident, and it means nothing inside another word.
+    """
+    bare, as_whole = core.strip(), harmless.count(core)
+    size = math.ceil(len(bare) * 2 / 3)
+    parts = (bare[start : start + size] for start in range(len(bare) - size + 1))
+    return len(bare) >= SHORTEST and any(harmless.count(part) <= as_whole for part in parts)
+
+
+def _disguised(toxic: pd.DataFrame, random: np.random.Generator) -> pd.DataFrame:
+    """Toxic spans with letters or blanks put into the core, or with the blanks around it gone."""
+    disguised = []
+    for core, own in toxic.groupby("core"):
+        kinds = 3 if own.stands_out.all() else 1
+        for number, row in enumerate(own.take(random.integers(len(own), size=DISGUISES)).values):
+            kind, letters = number % kinds, list(core)
+            stray = random.choice([*ascii_lowercase], LONGEST).tolist()
+            if kind == 2:
+                letters[0], letters[-1] = (core[end].strip() or stray[end] for end in (0, -1))
+            else:
+                for put_in in stray[: 1 + random.integers(max(len(core) // 5, 1))]:
+                    letters.insert(random.integers(2, len(letters) - 1), " " if kind else put_in)
+            span = row[0][len(letters) - len(core) :] + "".join(letters) + row[2]
+            disguised.append((span[:SPAN], DISGUISED_SHARE * len(own) / DISGUISES))
+    return pd.DataFrame(disguised, columns=["span", "weight"])
 
 
 def _fit_machine(
-    insults: Counter, words: DataFrame, n_landmarks: int, random: np.random.Generator
-) -> WordSvm:
-    """Separate the insults and their disguises from the commonest and most similar clean words.
+    toxic: pd.DataFrame, disguised: pd.DataFrame, clean: DataFrame, n_landmarks: int, per_round: int
+) -> SpanSvm:
+    """Fit, add the clean spans that come too near the toxic side, and fit again.
 
-    Up to three quarters of the landmarks are insults. The rest are the clean words that a first fit
-    got most wrong.
+    Up to half of the landmarks are cores of toxic spans; the others come from those clean spans.
     """
-    landmarks = [word for word, _ in insults.most_common(max(n_landmarks * 3 // 4, 1))]
-    kernel = LandmarkKernel(landmarks)
-    clean = words.where("clean > 0").select("word", "clean", F.col("word").alias("text"))
-    clean = materialize(
-        map_texts(clean, lambda some: [kernel(some.to_pylist()).max(axis=1)], "nearness float")
-    )
-    count = CLEAN_WORDS_PER_LANDMARK * n_landmarks
-    harmless = {
-        row.word: row.clean
-        for order, size in (("nearness", count), ("clean", count // 4))
-        for row in clean.orderBy(F.desc(order), "word").limit(size).collect()
-        if row.word not in insults
-    }
-    disguised = _disguises({word: insults[word] for word in landmarks}, random)
-    examples = [
-        *((word, -1, sentences**0.5) for word, sentences in harmless.items()),
-        *((word, 1, texts**0.5) for word, texts in insults.items()),
-        *(
-            (word, 1, DISGUISE_WEIGHT * texts**0.5)
-            for word, texts in disguised.items()
-            if word not in harmless
-        ),
-    ]
-    spellings, signs, weights = zip(*examples, strict=True)
-    training = (spellings, np.array(signs, float), COST * np.array(weights))
-    hardest = np.argsort(-WordSvm.fit(landmarks, *training).margins(list(harmless)), kind="stable")
-    landmarks += [spellings[place] for place in hardest[: n_landmarks - len(landmarks)]]
-    return WordSvm.fit(landmarks, *training)
-
-
-def _disguises(insults: dict[str, int], random: np.random.Generator) -> Counter:
-    """Each insult with stray or doubled letters put in, up to one per four of its own."""
-    disguised = Counter()
-    for word, texts in insults.items():
-        for insertions in 1 + random.integers(np.clip(len(word) // 4, 1, 3), size=DISGUISES):
-            letters = list(word)
-            for place in random.integers(1, max(len(word), 2), insertions):
-                stray = ascii_lowercase[random.integers(26)]
-                letters.insert(place, letters[place - 1] if random.random() < 0.2 else stray)
-            disguised["".join(letters)] += texts
-    return disguised
+    cores = toxic.groupby("core").stands_out.agg(["size", "all"])
+    cores = cores.sort_values("size", ascending=False, kind="stable")["all"]
+    forms = (form for core, bare in cores.items() for form in (core, core.strip())[: 1 + bare])
+    landmarks = list(dict.fromkeys(forms))[: max(n_landmarks // 2, 1)]
+    positives = [*(toxic.before + toxic.core + toxic.after), *disguised.span]
+
+    def openings(texts):
+        held = Characters.plain(texts.to_pylist(), SPAN)
+        return [[held.span(start, SPAN) for start in held.bounds[:-1]]]
+
+    def fit(negatives):
+        signs = np.repeat([1.0, -1.0], [len(positives), len(negatives)])
+        weights = np.concatenate([np.ones(len(toxic)), disguised.weight, np.ones(len(negatives))])
+        return SpanSvm.fit(landmarks, positives + negatives, signs, COST * weights)
+
+    drawn = map_texts(clean.orderBy(F.xxhash64("text")).limit(per_round), openings, "span string")
+    negatives = sorted(row.span for row in drawn.collect())
+    for rounds_left in range(ROUNDS, 0, -1):
+        svm = fit(negatives)
+        near = _worst_spans(clean, svm).where("margin > -1").select("margin", "span").distinct()
+        hard = [row.span for row in near.orderBy(F.desc("margin"), "span").head(per_round)]
+        negatives = list(dict.fromkeys(negatives + hard))
+        room = len(landmarks) + (n_landmarks - len(landmarks)) // rounds_left
+        gists = [gist for gist in _gists(svm, hard[:n_landmarks]) if len(gist) >= SHORTEST]
+        landmarks = list(dict.fromkeys(landmarks + gists))[:room]
+    return fit(negatives)
 
 
 def _fit_logistic(margins: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> list[float]:

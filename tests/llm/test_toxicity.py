@@ -1,6 +1,8 @@
 """The insults here, and their disguises, are made up for the tests."""
 
+import re
 from collections import Counter
+from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
@@ -9,11 +11,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from featurecast.llm import string_kernel
-from featurecast.llm.toxicity import fit_toxicity, score_toxicity
+from featurecast.llm.spans import Characters
+from featurecast.llm.toxicity import SPAN, ToxicityModel, fit_toxicity, score_toxicity
 from tests.llm.samples import by_id, documents, labels_of, odd_documents, prose, substitute
 
 INSULTS = ["blockhead", "nincompoop", "dimwit", "buffoon"]
-words = st.lists(st.text("abя😀", min_size=1, max_size=9), min_size=1, max_size=4)
+words = st.lists(st.text("a я😀", min_size=4, max_size=12), min_size=1, max_size=4)
 
 
 def corpus(numbers):
@@ -21,13 +24,22 @@ def corpus(numbers):
     return [substitute(prose(i), () if i % 4 else {i % 60}, INSULTS[i // 4 % 4]) for i in numbers]
 
 
-def subsequences_by_listing(word):
-    framed, weights = f"^{word}$", Counter()
-    for a, b, c in combinations(range(len(framed)), 3):
-        if c - a - 2 <= string_kernel.MAX_SKIPPED:
-            weights[framed[a], framed[b], framed[c]] += string_kernel.DECAY ** (c - a - 2)
-    norm = np.linalg.norm(list(weights.values()))
-    return Counter({key: weight / norm for key, weight in weights.items()})
+def subsequences_by_listing(string, max_skipped):
+    weights = Counter()
+    for start, stop in combinations(range(len(string) + 1), 2):
+        for skipped in range(max_skipped + 1):
+            if string_kernel.SHORTEST <= stop - start - skipped <= string_kernel.LONGEST:
+                for gaps in combinations(range(start + 1, stop - 1), skipped):
+                    kept = "".join(string[i] for i in range(start, stop) if i not in gaps)
+                    weights[kept] += string_kernel.DECAY**skipped
+    return weights
+
+
+def kernel_by_listing(strings, landmarks):
+    columns = [subsequences_by_listing(landmark, 0) for landmark in landmarks]
+    rows = (subsequences_by_listing(string, string_kernel.MAX_SKIPPED) for string in strings)
+    products = [[sum(row[key] * n for key, n in own.items()) for own in columns] for row in rows]
+    return np.array(products) / [sum(n * n for n in own.values()) for own in columns]
 
 
 @pytest.fixture(scope="module")
@@ -39,9 +51,28 @@ def model(spark):
 @settings(deadline=None)
 @given(words, words)
 def test_the_kernel_equals_a_sum_over_all_subsequences(landmarks, others):
-    rows, columns = ([subsequences_by_listing(w) for w in some] for some in (others, landmarks))
-    expected = [[sum(row[key] * column[key] for key in row) for column in columns] for row in rows]
-    assert np.allclose(string_kernel.LandmarkKernel(landmarks)(others), expected, atol=1e-5)
+    found = string_kernel.LandmarkKernel(landmarks)(others + landmarks)
+    assert np.allclose(found, kernel_by_listing(others + landmarks, landmarks), atol=1e-5)
+
+
+def test_scores_equal_a_plain_loop_over_all_spans(spark, model):
+    texts = ["Kari, dim wit!", "volen tus", "xBUFFOONx mi", "tus blocxkhead kari nincompoop volen"]
+    found = by_id(score_toxicity(documents(spark, texts).coalesce(1), model))
+    for i, text in enumerate(texts):
+        plain = f" {' '.join(re.findall('[a-z]+', text.lower()))} "
+        spans = [plain[start : start + SPAN] for start in range(len(plain))]
+        sums = kernel_by_listing(spans, model.svm.kernel.landmarks) @ model.svm.coefficients
+        logit = (sums.max() + model.svm.bias) * model.slope + model.intercept
+        assert found[i].score == pytest.approx(1 / (1 + np.exp(-logit)), abs=1e-4)
+
+
+def test_neither_passes_nor_hashed_edges_change_a_margin(model, monkeypatch):
+    points = Characters.plain(corpus(range(8)), SPAN).points
+    whole = model.svm.sliding_margins(points, SPAN)
+    monkeypatch.setattr(string_kernel, "PLACES_PER_PASS", 7)
+    monkeypatch.setattr(string_kernel, "DENSE_EDGES", 0)
+    hashed = replace(model.svm, kernel=string_kernel.LandmarkKernel(model.svm.kernel.landmarks))
+    assert np.array_equal(hashed.sliding_margins(points, SPAN), whole)
 
 
 def test_unseen_texts_are_told_apart(spark, model):
@@ -62,12 +93,38 @@ def test_disguised_insults_are_caught(spark, model):
         "ninxcompoqop",
         "dim\u200bwit",
         "kari,dimwit/volen",
+        "di mwit",
+        "youdimwityou",
+        "block head",
+        *("x," * count + "dimwit" for count in range(120, 135)),
+        *("ka" * count + "nincompoop" + "ri" * 99 for count in range(120, 135)),
     ]
     texts = [f"{prose(1, 20)} {disguise} {prose(2, 20)}" for disguise in disguises]
     found = by_id(score_toxicity(documents(spark, texts), model))
     assert [disguises[i] for i, row in found.items() if row.score < 0.5] == []
 
 
+def test_an_insult_made_of_harmless_words_is_learned_from_sentences(spark):
+    harmless = ["go kiss kari", "mi kiss mud", "go tus mud", "mud go kiss"]
+
+    def sentence(i):
+        return f"{prose(i, 5)} {harmless[i % 5 - 1] if i % 5 else 'go kiss mud'} {prose(-i, 4)}"
+
+    labels = labels_of(spark, [int(i % 5 == 0) for i in range(600)])
+    trained = fit_toxicity(documents(spark, map(sentence, range(600))), labels)
+    found = by_id(score_toxicity(documents(spark, map(sentence, range(600, 800))), trained))
+    assert [i for i, row in found.items() if (row.score >= 0.5) != (i % 5 == 0)] == []
+
+
+def test_of_equally_toxic_spans_the_first_is_named(spark):
+    kernel = string_kernel.LandmarkKernel([" dolt ", " numb "])
+    even = ToxicityModel(string_kernel.SpanSvm(kernel, np.array([2.0, 2.0]), -1.0), 1.0, 0.0)
+    texts = [f"{a} {prose(1)} {b}" for a, b in [("dolt", "numb"), ("numb", "dolt")]]
+    found = by_id(score_toxicity(documents(spark, texts), even))
+    assert (found[0].evidence, found[1].evidence) == ("dolt", "numb")
+    assert found[0].score == found[1].score
+
+
 def test_letters_are_not_joined_across_texts(spark, model):
     docs = documents(spark, ["d i", "m w", "i t"]).coalesce(1)
     assert all(row.score < 0.5 for row in score_toxicity(docs, model).collect())
