@@ -1,105 +1,64 @@
 """Finding benchmark passages in training texts by spaced seeds, in Spark SQL alone.
 
-A spaced seed (Ma, Tromp and Li, 2002) hashes the tokens under the 1s of a mask and ignores those
-under its 0s. It still matches where substitutions have broken every long run of equal tokens.
+The seeds of texts and items are joined, and the tokens around each hit are then compared. See
+``seed_index`` for why no overlap is missed, and why a phrase that all share costs linear work.
 """
 
-from collections.abc import Sequence
-from itertools import combinations
+from pyspark.sql import DataFrame
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from featurecast.llm.batches import whole_text
+from featurecast.functions.sql import aggregate
 from featurecast.llm.bloom import FILTER_WORDS, sift
+from featurecast.llm.seed_index import (
+    SeedIndex,
+    index_benchmark,
+    neighbour_hash,
+    seeds_of,
+    tokens_of,
+)
 from featurecast.llm.verdicts import text_key, verdicts_by_id, with_verdicts, without_texts
-from featurecast.operators.lookup import broadcast_if_small, lookup_join
+from featurecast.operators.lookup import lookup_join
 from featurecast.runtime.scratch import materialize
 
-# Wherever 4 of 16 tokens are substituted, one of these masks fits on the 12 others.
-MASKS = ("11111", "111000101", "10100100011")
-
 
-def find_overlaps(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    window: int = 16,
-    substitutions: int = 4,
-    min_item_tokens: int = 8,
-    masks: Sequence[str] = MASKS,
-    filter_words: int = FILTER_WORDS,
-    alignments_per_row: int = 1024,
-) -> DataFrame:
+def find_overlaps(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """Every alignment at which a distinct text overlaps an item (``item_id``, ``text``).
 
-    Tokens are lower-cased runs of letters and digits. An overlap is a run of ``window`` item tokens
-    of which the text, aligned without gaps, lacks at most ``substitutions``. The masks must be able
-    to catch every such run, so none is missed. A shorter item is matched whole, with as many
-    substitutions as the masks are sure to catch. Null items and those under ``min_item_tokens``
-    are no evidence and match nothing; repeated items count once.
+    An overlap is a window of item tokens of which the text, aligned without gaps, lacks only a few.
+    ``options`` are those of ``index_benchmark``, and two that never change the result:
 
-    The texts' seeds first pass a Bloom filter of at most ``filter_words`` 64-bit words, so that
-    even a benchmark too large to broadcast has few of them shuffled. It never changes the result;
-    allow about one word per benchmark token. Nor does ``alignments_per_row``, the number that are
-    verified at a time. It bounds memory when a text holds a phrase that many items share.
+    * ``filter_words``: the texts' seeds first pass a Bloom filter of this many 64-bit words, so few
+      of them are shuffled. Allow about one word per benchmark token.
+    * ``alignments_per_row``: about this many of a text's alignments are verified at a time.
 
     Returns ``text_key``, ``item_id``, the token span ``start`` to ``end`` in the text,
-    ``item_start`` and ``matched_tokens``, the number of equal tokens in the span.
+    ``item_start`` and ``matched_tokens``, the number of equal tokens in overlapping windows.
     """
-    if tolerated_substitutions(masks, window, substitutions) < substitutions:
-        raise ValueError(f"The masks can miss {substitutions} substitutions in {window} tokens")
-    if tolerated_substitutions(masks, min_item_tokens, 0) < 0:
-        raise ValueError(f"No mask fits into an item of {min_item_tokens} tokens")
-
-    items = materialize(
-        benchmark.select("item_id", _tokens().alias("tokens"))
-        .where(F.size("tokens") >= min_item_tokens)
-        .distinct()
-        .withColumn("item", F.monotonically_increasing_id())
-    )
-    item_seeds = materialize(
-        _seeds(items, "item", masks)
-        .where("seed IS NOT NULL")
-        .withColumnRenamed("place", "item_place")
+    index, matches = _search(docs, benchmark, **options)
+    owned = lookup_join(materialize(matches.distinct()), index.owners, "passage", "text_key")
+    return aggregate(
+        owned.selectExpr("text_key", "item", "item_id", "shift - offset AS shift", "places"),
+        ["text_key", "item", "item_id", "shift"],
+        {"places": "array_distinct(flatten(collect_list(places)))"},
+    ).selectExpr(
+        "text_key",
+        "item_id",
+        "array_min(places) AS start",
+        "array_max(places) + 1 AS end",
+        "array_min(places) - shift AS item_start",
+        "size(places) AS matched_tokens",
     )
-    text_seeds = _seeds(docs.select(text_key(), _tokens().alias("tokens")), "text_key", masks)
-    likely, _ = sift(text_seeds, item_seeds, "seed", filter_words)
-    hits = (
-        lookup_join(materialize(likely.distinct()), item_seeds, "seed", "text_key")
-        .where("item IS NOT NULL")
-        .groupBy("text_key", "item", F.expr("place - item_place").alias("shift"))
-        .agg(
-            F.expr(f"greatest(min(item_place) - {window}, 0)").alias("low"),
-            F.expr(f"max(item_place) + {window}").alias("high"),
-        )
-    )
-    suspicion = "struct(item_id, shift, low, slice(tokens, low + 1, high - low) AS wanted)"
-    earlier = "row_number() OVER (PARTITION BY text_key ORDER BY item, shift) - 1"
-    suspects = materialize(
-        hits.join(broadcast_if_small(items), "item")
-        .selectExpr("text_key", "item", "shift", f"{suspicion} AS suspicion")
-        .withColumn("lot", F.expr(f"({earlier}) DIV {alignments_per_row}"))
-        .groupBy("text_key", "lot")
-        .agg(F.collect_list("suspicion").alias("suspicions"))
-        .drop("lot")
-    )
-    needed = [n - tolerated_substitutions(masks, n, substitutions) for n in range(window + 1)]
-    return _verify(with_verdicts(docs.select("doc_id", "text"), suspects), needed)
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """Per row: ``doc_id``, ``contaminated``, ``n_overlaps`` and the best one's ``matched_tokens``.
 
-    ``options`` are those of ``find_overlaps``. Texts are searched to their end. Null and empty ones
-    are clean, and so is every row if the benchmark is empty. Rows with null or repeated ids all get
-    a result, other columns are ignored, and an empty table gives no rows.
+    ``options`` are those of ``find_overlaps``. Texts are searched to their end, for items of any
+    length. Null and empty ones are clean, and so is every row if the benchmark is empty. Rows with
+    null or repeated ids all get a result, other columns are ignored, and no rows give no rows.
     """
-    verdicts = materialize(
-        find_overlaps(docs, benchmark, **options)
-        .groupBy("text_key")
-        .agg(F.count("*").alias("n_overlaps"), F.max("matched_tokens").alias("matched_tokens"))
-    )
-    return verdicts_by_id(docs, verdicts).selectExpr(
+    totals = {"n_overlaps": "count(*)", "matched_tokens": "max(matched_tokens)"}
+    verdicts = aggregate(find_overlaps(docs, benchmark, **options), ["text_key"], totals)
+    return verdicts_by_id(docs, materialize(verdicts)).selectExpr(
         "doc_id",
         "n_overlaps IS NOT NULL AS contaminated",
         "coalesce(n_overlaps, 0) AS n_overlaps",
@@ -108,54 +67,85 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, **options) -> Data
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The rows, unchanged, in which ``find_overlaps`` finds nothing."""
-    return without_texts(docs, find_overlaps(docs, benchmark, **options))
+    """The rows, unchanged, in which ``find_overlaps`` finds nothing.
 
+    A passage that many items share is found once per text; those items are never listed.
+    """
+    return without_texts(docs, _search(docs, benchmark, **options)[1])
 
-def tolerated_substitutions(masks: Sequence[str], length: int, most: int) -> int:
-    """How many substitutions in ``length`` tokens, up to ``most``, always leave a seed intact.
 
-    It is -1 if no mask fits at all.
-    """
-    seeds = [int(mask, 2) << shift for mask in masks for shift in range(length - len(mask) + 1)]
-    for count in range(most + 1):
-        for places in combinations(range(length), count):
-            damage = sum(1 << place for place in places)
-            if all(seed & damage for seed in seeds):
-                return count - 1
-    return most
+def _search(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    filter_words: int = FILTER_WORDS,
+    alignments_per_row: int = 1024,
+    **options,
+) -> tuple[SeedIndex, DataFrame]:
+    """The index, and the verified matches of its passages."""
+    index = index_benchmark(benchmark, **options)
+    suspects = _alignments(docs, index, filter_words, alignments_per_row)
+    suspects = lookup_join(suspects, index.passages, "passage", "text_key").selectExpr(
+        "text_key",
+        "struct(passage, shift, low, needed, slice(tokens, low + 1, high - low) AS wanted) AS note",
+    )
+    return index, _verify(_beside_tokens(docs, suspects, alignments_per_row), index.window)
+
 
+def _alignments(docs: DataFrame, index: SeedIndex, filter_words: int, per_row: int) -> DataFrame:
+    """Per ``text_key``, ``passage`` and ``shift`` with a hit, the passage's places to compare."""
 
-def _tokens(name: str = "text") -> Column:
-    return F.array_remove(F.split(F.lower(whole_text(name)), r"[^\p{L}\p{M}\p{N}]+"), "")
+    def hits(seeds):
+        likely, _ = sift(seeds, index.seeds, "seed", filter_words)
+        known = index.seeds.selectExpr("*", "passage IS NULL AS is_crowded")
+        return lookup_join(materialize(likely.distinct()), known, "seed", "text_key")
 
+    found = hits(seeds_of(docs.select(text_key(), tokens_of("text")), "text_key", index.masks))
+    if index.reach:
+        notes = found.where("is_crowded").selectExpr("text_key", "struct(place, seed) AS note")
+        found = found.union(hits(_extended_seeds(_beside_tokens(docs, notes, per_row), index)))
+    aligned = found.where("NOT is_crowded").selectExpr("*", "place - passage_place AS shift")
+    reach = {
+        "low": f"greatest(min(passage_place) - {index.window}, 0)",
+        "high": f"max(passage_place) + {index.window}",
+    }
+    return aggregate(aligned, ["text_key", "passage", "shift"], reach)
 
-def _seeds(rows: DataFrame, key: str, masks: Sequence[str]) -> DataFrame:
-    """One row of ``key``, ``place`` and ``seed`` for every mask at every place where it fits."""
 
-    def seed(number, mask):
-        cared = ", ".join(f"tokens[place + {i}]" for i, bit in enumerate(mask) if bit == "1")
-        return f"if(place + {len(mask)} <= size(tokens), xxhash64({number}, {cared}), NULL)"
+def _extended_seeds(rows: DataFrame, index: SeedIndex) -> DataFrame:
+    """Extend the seed in each note by every two tokens that can lie in one window with it."""
+    neighbour = neighbour_hash("note.seed", "distance", "get(tokens, note.place + distance)")
+    near = f"transform(sequence({index.reach[0]}, {index.reach[-1]}), distance -> {neighbour})"
+    return (
+        rows.selectExpr("text_key", f"inline(transform(notes, note -> (note.place, {near})))")
+        .toDF("text_key", "place", "near")
+        .selectExpr("*", "posexplode(near) AS (i, first)")
+        .selectExpr("*", f"explode(slice(near, i + 2, {index.window - 1})) AS second")
+        .selectExpr("text_key", "place", "first ^ second AS seed")
+    )
+
 
-    seeds = ", ".join(seed(number, mask) for number, mask in enumerate(masks))
-    places = rows.selectExpr(key, "tokens", "explode(sequence(0, size(tokens))) AS place")
-    return places.selectExpr(key, "place", f"explode(array({seeds})) AS seed")
+def _beside_tokens(docs: DataFrame, notes: DataFrame, per_row: int) -> DataFrame:
+    """Bring each ``note`` to its text's ``tokens``, in lots of about ``per_row`` ``notes``."""
+    notes = materialize(notes.selectExpr("*", "xxhash64(note) AS draw"))
+    lots = aggregate(notes, ["text_key"], {"lots": f"ceil(count(*) / {per_row})"}).where("lots > 1")
+    dealt = lookup_join(notes, lots, "text_key", "draw").selectExpr("*", "pmod(draw, lots) AS lot")
+    gathered = aggregate(dealt, ["text_key", "lot"], {"notes": "collect_list(note)"})
+    rows = with_verdicts(docs.select("doc_id", "text"), materialize(gathered.drop("lot")))
+    return rows.where("notes IS NOT NULL").select("text_key", "notes", tokens_of("doc.text"))
 
 
-def _verify(rows: DataFrame, needed: Sequence[int]) -> DataFrame:
-    """Compare the tokens themselves around the hits; ``needed[n]`` must agree in a run of ``n``."""
-    window = len(needed) - 1
+def _verify(rows: DataFrame, window: int) -> DataFrame:
+    """Compare the tokens themselves, and give the text's equal ``places`` in full overlaps."""
+    matched = "array_distinct(flatten(transform(runs, j -> slice(equal, j + 1, needed))))"
     return (
-        rows.where("suspicions IS NOT NULL")
-        .select("text_key", "suspicions", _tokens("doc.text").alias("tokens"))
-        .selectExpr("text_key", "tokens", "inline(suspicions)")
+        rows.selectExpr("text_key", "tokens", "inline(notes)")
         .selectExpr(
             "text_key",
-            "item_id",
+            "passage",
             "shift",
-            f"array({', '.join(map(str, needed))})[least(size(wanted), {window})] AS needed",
-            """filter(sequence(low, low + size(wanted) - 1),
-                      i -> wanted[i - low] <=> get(tokens, i + shift)) AS equal""",
+            "needed",
+            """filter(sequence(low + shift, low + shift + size(wanted) - 1),
+                      i -> wanted[i - shift - low] <=> get(tokens, i)) AS equal""",
         )
         .selectExpr(
             "*",
@@ -163,13 +153,5 @@ def _verify(rows: DataFrame, needed: Sequence[int]) -> DataFrame:
                     j -> get(equal, j + needed - 1) - get(equal, j) < {window}))) AS runs""",
         )
         .where("size(runs) > 0")
-        .selectExpr(
-            "text_key",
-            "item_id",
-            "equal[array_min(runs)] + shift AS start",
-            "equal[array_max(runs) + needed - 1] + shift + 1 AS end",
-            "equal[array_min(runs)] AS item_start",
-            "array_max(runs) - array_min(runs) + needed AS matched_tokens",
-        )
-        .distinct()
+        .selectExpr("text_key", "passage", "shift", f"{matched} AS places")
     )

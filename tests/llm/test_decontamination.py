@@ -1,9 +1,10 @@
 import random
 from collections import Counter
+from functools import cache
 
 import pytest
 
-from featurecast.llm import decontamination
+from featurecast.llm import decontamination, seed_index
 from featurecast.runtime.frames import small_frame
 from tests.llm.samples import NO_BROADCASTS, by_id, documents, odd_documents, prose, substitute
 from tests.support import settings
@@ -13,10 +14,15 @@ def benchmark_of(spark, texts):
     return small_frame(spark, enumerate(texts), "item_id long, text string")
 
 
+@cache
+def needed_in(window):
+    return window - max(seed_index.tolerated_substitutions(seed_index.MASKS, window, 4), 0)
+
+
 def alignments_by_trying_all(text, item):
     words, wanted = dict(enumerate(text.split())), item.split()
     window = min(len(wanted), 16)
-    needed = window - decontamination.tolerated_substitutions(decontamination.MASKS, window, 4)
+    needed = needed_in(window)
     found = 0
     for shift in range(-len(wanted), len(words)):
         equal = [words.get(i + shift) == word for i, word in enumerate(wanted)]
@@ -45,6 +51,49 @@ def test_overlaps_equal_those_of_trying_every_alignment(spark, changes, words):
     assert all(row.contaminated == (row.n_overlaps > 0) for row in found.values())
 
 
+def test_extending_crowded_seeds_loses_no_alignment(spark):
+    draw = random.Random(1)
+
+    def noise(count):
+        return draw.choices(["a", "bb", "c", "ddd", "e", "f", "g"], k=count)
+
+    phrases = [noise(count) for count in (6, 9, 11, 13, 22)]
+    items = [" ".join(noise(i % 7 * 2) + phrases[i % 5] + noise(i % 9)) for i in range(30)]
+    texts = []
+    for i in range(120):
+        damaged = ["x" if draw.random() < i / 300 else word for word in items[i % 30].split()]
+        texts.append(" ".join(noise(i % 4 * 3) + damaged + noise(i % 3 * 3)))
+    docs, benchmark = documents(spark, texts), benchmark_of(spark, items)
+    plain, extended = (
+        sorted(decontamination.find_overlaps(docs, benchmark, crowd=crowd).collect())
+        for crowd in (1000, 1)
+    )
+    assert extended == plain
+    assert len(plain) == sum(alignments_by_trying_all(t, i) for t in set(texts) for i in items)
+
+
+def test_candidates_from_a_stock_phrase_do_not_grow_as_texts_times_items(spark):
+    def candidates(n_texts, n_items):
+        phrase = "which of the following is the"
+        items = [f"{prose(-i, 5)} {phrase} {prose(f'item {i}', 20)}" for i in range(n_items)]
+        texts = [f"{prose(f'a{i}', 20)} {phrase} {prose(f'z{i}', 20)}" for i in range(n_texts)]
+        index = seed_index.index_benchmark(benchmark_of(spark, items))
+        return decontamination._alignments(documents(spark, texts), index, 2**20, 1024).count()
+
+    few, many = candidates(500, 200), candidates(2000, 800)
+    assert many < 4 * few
+    assert many < 2000 * 800 / 100
+
+
+def test_short_items_and_unspaced_scripts_are_found_whole(spark):
+    items = ["name three primes", "who wrote the novel war and peace", "水的沸点是多少？请解释原因。"]
+    held = ["Name three primes!", f"{items[1]}?", f"今天的问题{items[2]}谢谢"]
+    near = ["name two primes", "who wrote the novel war and love", "水的冰点很低"]
+    docs = documents(spark, [f"{prose(1)} {text} {prose(2)}" for text in held + near])
+    found = by_id(decontamination.flag_contamination(docs, benchmark_of(spark, items)))
+    assert [found[i].matched_tokens for i in range(6)] == [3, 7, 12, 0, 0, 0]
+
+
 def test_a_passage_with_every_fourth_word_exchanged_is_located(spark):
     item = prose("item", 39)
     text = f"{prose(1, 100)} {substitute(item, range(3, 39, 4)).upper()}!! {prose(2)}"
@@ -71,10 +120,13 @@ def test_masks_that_could_miss_an_overlap_are_refused(spark):
 def test_odd_rows_and_odd_items(spark):
     item = prose("item", 30)
     docs = odd_documents(spark, "a short item", f"{prose(2, 150_000)} {item}")
-    benchmark = benchmark_of(spark, [None, "", "a short item", item])
+    benchmark = benchmark_of(spark, [None, "", "another short item", item])
     kept = decontamination.drop_contaminated(docs, benchmark.union(benchmark))
     assert kept.columns == docs.columns
     assert Counter(kept.collect()) == Counter(docs.collect()[:-1])
+    flagged = decontamination.flag_contamination(docs, benchmark.union(benchmark)).collect()
+    clean = [(doc_id, False, 0, 0) for doc_id in (1, 2, 3, None, 4, 4)]
+    assert Counter(flagged) == Counter([*clean, (5, True, 1, 30)])
 
 
 def test_empty_tables(spark):
