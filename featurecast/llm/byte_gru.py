@@ -1,10 +1,12 @@
-"""A bidirectional gated recurrent network (Cho et al., 2014) that labels every byte of a window.
+"""A bidirectional gated recurrent network (Cho et al., 2014) that labels every byte of a text.
 
-Both directions run as one batch: the second reads the window backward with weights of its own.
+Texts are cut into windows of one length, so that one long text fills the same wide batches as many
+short ones. Both directions run as one batch: the second reads backward with weights of its own.
 States have the axes (step, direction, window, unit), and gates come in the order update, reset,
 candidate.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +17,13 @@ BATCH_WINDOWS = 64
 LEARNING_RATE = 0.06
 MAX_GRADIENT_NORM = 1.0
 
+# Fills up a text's last window. It is never part of UTF-8, and leaves the state as it is.
+FILLER = 0xFF
+
+LANES = 512
+MIN_WINDOWS_PER_LANE = 16
+STATE_TOLERANCE = 1e-6
+
 
 @dataclass(frozen=True)
 class ByteGru:
@@ -30,8 +39,10 @@ class ByteGru:
         cls, units: int, classes: int, random: np.random.Generator, dtype: type = np.float32
     ) -> "ByteGru":
         """Small random weights, but 0 for the inputs, so that a byte never seen says nothing."""
+        inputs = np.zeros((3, 2 * 256, units))
+        inputs[0, FILLER::256] = 50
         weights = (
-            np.zeros((3, 2 * 256, units)),
+            inputs,
             random.normal(0, units**-0.5, (3, 2, units, units)),
             random.normal(0, units**-0.5, (2, classes, units)),
             np.zeros((classes, 1)),
@@ -43,31 +54,70 @@ class ByteGru:
         """All weights, in the order of ``gradients``."""
         return [self.inputs, self.recurrent, self.readout, self.bias]
 
-    def probabilities(self, windows: np.ndarray) -> np.ndarray:
+    def with_weights(self, flat: np.ndarray) -> "ByteGru":
+        """A network of the same shape, whose ``parameters`` end to end are ``flat``."""
+        parts = np.split(flat, np.cumsum([own.size for own in self.parameters]))
+        shaped = zip(parts, self.parameters, strict=False)
+        return ByteGru(*(part.reshape(own.shape).astype(own.dtype) for part, own in shaped))
+
+    def probabilities(self, windows: np.ndarray, entering: np.ndarray | float = 0) -> np.ndarray:
         """For bytes by (window, position), probabilities by (position, class, window)."""
-        return self._read_out(self._run(_input_rows(windows)))
+        return self._read_out(self._run(_input_rows(windows, windows), entering))
+
+    def entering_states(self, windows: np.ndarray, owners: np.ndarray) -> np.ndarray:
+        """The states with which one pass over each whole text, in each direction, enters a window.
+
+        Many lanes start at once from a guess of 0. Each runs on into the next lane and corrects it,
+        until it meets a state that is right already. A network that forgets gets there within a few
+        windows; one that does not is followed to the end of the text.
+        """
+        entering = np.zeros((2, len(windows), self.inputs.shape[2]), self.inputs.dtype)
+        goes_on = np.diff([owners, owners[::-1]], prepend=-1)[..., None] == 0
+        lane = max(math.ceil(len(windows) / LANES), MIN_WINDOWS_PER_LANE)
+        active, steps = np.arange(0, len(windows) - 1, lane), 0
+        while len(active):
+            rows = _input_rows(windows[active], windows[::-1][active])
+            leaving = self._run(rows, entering[:, active])[-1] * goes_on[:, active + 1]
+            active, steps = active + 1, steps + 1
+            differs = np.abs(leaving - entering[:, active]).max(axis=(0, 2)) > STATE_TOLERANCE
+            entering[:, active] = leaving
+            active = active[(differs | (steps < lane)) & (active < len(windows) - 1)]
+        return np.stack([entering[0], entering[1, ::-1]])
 
     def train(
         self,
         windows: np.ndarray,
         labels: np.ndarray,
         counted: np.ndarray,
-        steps: int,
+        min_steps: int,
+        pace: float,
         random: np.random.Generator,
     ) -> None:
-        """Teach the ``counted`` positions of each window that window's label."""
-        optimizer = Adam(self.parameters, LEARNING_RATE, steps)
-        for batch in random.integers(len(windows), size=(steps, BATCH_WINDOWS)):
-            gradients = self.gradients(windows[batch], labels[batch], counted[batch])
+        """Teach the ``counted`` positions of every window its label, at ``pace`` times the rate.
+
+        Half of the windows are entered as if an unrelated one came before them. The network thus
+        learns to give up a state that the bytes contradict, and can follow a change of language.
+        """
+        steps = max(min_steps, math.ceil(len(windows) / BATCH_WINDOWS))
+        optimizer = Adam(self.parameters, pace * LEARNING_RATE, steps)
+        for batch in np.resize(random.permutation(len(windows)), (steps, BATCH_WINDOWS)):
+            before = windows[random.integers(len(windows), size=BATCH_WINDOWS)]
+            entering = self._run(_input_rows(before, before), 0)[-1]
+            entering[:, ::2] = 0
+            gradients = self.gradients(windows[batch], labels[batch], counted[batch], entering)
             norm = sum(float(np.square(gradient).sum()) for gradient in gradients) ** 0.5
             optimizer.step([gradient / max(norm / MAX_GRADIENT_NORM, 1) for gradient in gradients])
 
     def gradients(
-        self, windows: np.ndarray, labels: np.ndarray, counted: np.ndarray
+        self,
+        windows: np.ndarray,
+        labels: np.ndarray,
+        counted: np.ndarray,
+        entering: np.ndarray | float = 0,
     ) -> list[np.ndarray]:
         """The gradient of the mean cross-entropy, by backpropagation through time."""
-        rows, tape = _input_rows(windows), []
-        states = self._run(rows, tape)
+        rows, tape = _input_rows(windows, windows), []
+        states = self._run(rows, entering, tape)
         error = self._read_out(states)
         error[:, labels, np.arange(len(windows))] -= 1
         error *= counted.T[:, None] / max(counted.sum(), 1)
@@ -97,10 +147,12 @@ class ByteGru:
             error.sum(axis=(0, 2))[:, None],
         ]
 
-    def _run(self, rows: np.ndarray, tape: list | None = None) -> np.ndarray:
+    def _run(
+        self, rows: np.ndarray, entering: np.ndarray | float, tape: list | None = None
+    ) -> np.ndarray:
         """The state before the first step and after each; ``tape`` receives the gates."""
         states = np.empty((len(rows) + 1, *rows.shape[1:], self.inputs.shape[2]), self.inputs.dtype)
-        states[0] = 0
+        states[0] = entering
         for step, step_rows in enumerate(rows):
             given, memory = self.inputs.take(step_rows, axis=1), states[step] @ self.recurrent
             update, reset = sigmoid(given[:2] + memory[:2])
@@ -117,7 +169,9 @@ class ByteGru:
         return odds / odds.sum(axis=1, keepdims=True)
 
 
-def _input_rows(windows: np.ndarray) -> np.ndarray:
-    """The row of the input weights to use, by (step, direction, window)."""
-    forward = windows.T.astype(np.intp, order="C")
-    return np.stack([forward, forward[::-1] + 256], axis=1)
+def _input_rows(forward: np.ndarray, backward: np.ndarray) -> np.ndarray:
+    """For each direction's windows, the rows of the input weights by (step, direction, window)."""
+    rows = np.empty((forward.shape[1], 2, len(forward)), np.intp)
+    rows[:, 0], rows[:, 1] = forward.T, backward.T[::-1]
+    rows[:, 1] += 256
+    return rows

@@ -1,5 +1,7 @@
 """Naming the language of a text from a recurrent network's label for each of its bytes."""
 
+import math
+from copy import deepcopy
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,14 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featurecast.llm.batches import map_texts
-from featurecast.llm.byte_gru import ByteGru
+from featurecast.llm.byte_gru import BATCH_WINDOWS, FILLER, ByteGru
 from featurecast.llm.learning import labelled_sample
-from featurecast.llm.words import utf8_bytes
+from featurecast.llm.words import pack_runs, unpack_runs, utf8_bytes
+from featurecast.runtime.scratch import materialize
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 64
 WINDOWS_PER_PASS = 512
-IS_LETTER_BYTE = np.array([byte > 127 or chr(byte).isalpha() for byte in range(256)])
+ROUNDS = 4
+IS_LETTER_BYTE = np.array([127 < b < FILLER or bytes([b]).isalpha() for b in range(256)])
 
 
 @dataclass(frozen=True)
@@ -31,50 +35,41 @@ def fit_languages(
     docs: DataFrame,
     labels: DataFrame,
     max_rows: int = 4000,
-    windows_per_row: int = 8,
     units: int = 8,
     steps: int = 300,
     seed: int = 42,
 ) -> LanguageModel:
-    """Train on up to ``windows_per_row`` evenly spaced windows of at most ``max_rows`` texts.
+    """Train on every window that has a letter, of at most ``max_rows`` whole texts.
+
+    The windows are dealt into portions of bounded size. In each of the ``ROUNDS``, tasks train a
+    copy of the network on a portion each, for that round's share of the ``steps``, and the copies
+    are averaged (Zinkevich et al., 2010).
 
     ``labels`` has ``doc_id`` and the language as ``label``. Rows without a label or without letters
     teach nothing; if no other row is left, the model knows no language.
     """
-
-    def pick_windows(texts):
-        windows, owners = _cut_into_windows(texts)
-        useful = IS_LETTER_BYTE[windows].any(axis=1) & _has_letter(texts)[owners]
-        windows, bounds = windows[useful], np.searchsorted(owners[useful], range(len(texts) + 1))
-        spacing = (np.arange(windows_per_row) + 0.5) / windows_per_row
-        picked = []
-        for own in np.split(windows, bounds[1:-1]):
-            picked.append(own[np.unique((spacing * len(own)).astype(int))[: len(own)]].tobytes())
-        return [picked]
-
     sample = labelled_sample(docs, labels.selectExpr("doc_id", "string(label)"), max_rows, seed)
-    picked = map_texts(sample.select("draw", "label", "text"), pick_windows, "windows binary")
-    picked = sorted(row for row in picked.collect() if row.windows)
-    languages = sorted({row.label for row in picked})
-    random = np.random.default_rng(seed)
-    network = ByteGru.random(units, len(languages), random)
-    if languages:
-        windows = np.frombuffer(b"".join(row.windows for row in picked), np.uint8)
-        windows = windows.reshape(-1, WINDOW_BYTES)
-        classes = [languages.index(row.label) for row in picked]
-        classes = np.repeat(classes, [len(row.windows) // WINDOW_BYTES for row in picked])
-        network.train(windows, classes, IS_LETTER_BYTE[windows], steps, random)
-    return LanguageModel(languages, network)
+    windows = materialize(_labelled_windows(sample))
+    counts = dict(windows.groupBy("label").count().collect())
+    languages, round_steps = sorted(counts), math.ceil(steps / ROUNDS)
+    network = ByteGru.random(units, len(languages), np.random.default_rng(seed))
+    model = LanguageModel(languages, network)
+    portions = math.ceil(sum(counts.values()) / (round_steps * BATCH_WINDOWS))
+    for number in range(ROUNDS if languages else 0):
+        dealt = windows.withColumn("portion", F.pmod("draw", portions))
+        due = dealt.where((dealt.portion - number) % min(ROUNDS, portions) == 0)
+        model = _train_round(model, due, round_steps, pace=1 - number / ROUNDS)
+    return model
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Per row: ``doc_id``, ``lang_pred``, its ``score``, and the ``shares`` of all languages.
 
     A share is the language's probability averaged over all letters, so a mixed text shows as such.
-    The lower-cased text is read in consecutive windows, which lets one long text use the same wide
-    batches as many short ones. Of equally likely languages the first in order wins. A null text,
-    one without a letter, and any text if no language was learned, is ``und`` with score 0. Rows
-    with null or repeated ids all get a result, other columns are ignored, and no rows give no rows.
+    The network reads the lower-cased text from end to end in both directions, however long it is.
+    Of equally likely languages the first in order wins. A null text, one without a letter, and any
+    text if no language was learned, is ``und`` with score 0. Rows with null or repeated ids all get
+    a result, other columns are ignored, and no rows give no rows.
     """
     names = np.array([*model.languages, UNDETERMINED], object)
 
@@ -91,23 +86,58 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return found.withColumn("shares", F.map_from_arrays(languages, "shares"))
 
 
+def _labelled_windows(sample: DataFrame) -> DataFrame:
+    def cut(texts):
+        windows, owners = _cut_into_windows(texts)
+        useful = IS_LETTER_BYTE[windows].any(axis=1) & _has_letter(texts)[owners]
+        cells = pack_runs(windows[useful].ravel(), np.arange(useful.sum() + 1) * WINDOW_BYTES)
+        bounds = np.searchsorted(owners[useful], range(len(texts) + 1))
+        return [pa.ListArray.from_arrays(bounds, cells)]
+
+    return (
+        map_texts(sample.select("draw", "label", "text"), cut, "windows array<binary>")
+        .selectExpr("draw", "label", "posexplode(windows) AS (place, bytes)")
+        .selectExpr("xxhash64(draw, place) AS draw", "label", "bytes")
+    )
+
+
+def _train_round(
+    model: LanguageModel, windows: DataFrame, steps: int, pace: float
+) -> LanguageModel:
+    def train_copy(portion):
+        rows = portion.sort_by("draw")
+        data = unpack_runs(rows["bytes"], np.uint8)[0].reshape(-1, WINDOW_BYTES)
+        classes = pc.index_in(rows["label"], pa.array(model.languages)).to_numpy()
+        network, random = deepcopy(model.network), np.random.default_rng(len(rows))
+        network.train(data, classes, IS_LETTER_BYTE[data], steps, pace, random)
+        flat = np.concatenate([own.ravel() for own in network.parameters])
+        return pa.table({"place": np.arange(len(flat)), "weight": flat})
+
+    tasks = windows.sparkSession.sparkContext.defaultParallelism
+    portions = windows.repartition(4 * tasks, "portion").groupBy("portion")
+    copies = portions.applyInArrow(train_copy, "place long, weight float")
+    means = copies.groupBy("place").agg(F.avg("weight").alias("weight")).toArrow().sort_by("place")
+    return LanguageModel(model.languages, model.network.with_weights(means["weight"].to_numpy()))
+
+
 def _pool_probabilities(network: ByteGru, texts: pa.Array) -> np.ndarray:
     windows, owners = _cut_into_windows(texts)
     totals = np.zeros((len(texts), len(network.bias)))
+    entering = network.entering_states(windows, owners)
     for start in range(0, len(windows), WINDOWS_PER_PASS):
         some = slice(start, start + WINDOWS_PER_PASS)
         is_letter = IS_LETTER_BYTE[windows[some].T].astype(np.float32, order="C")[:, None]
-        per_window = (network.probabilities(windows[some]) * is_letter).sum(axis=0)
-        np.add.at(totals, owners[some], per_window.T)
+        per_byte = network.probabilities(windows[some], entering[:, some]) * is_letter
+        np.add.at(totals, owners[some], per_byte.sum(axis=0).T)
     return totals / np.maximum(totals.sum(axis=1, keepdims=True), 1e-9)
 
 
 def _cut_into_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All bytes of all texts as rows of one length, filled up with blanks, and each row's text."""
+    """All bytes of all texts as rows of one length, the last filled up, and each row's text."""
     data, bounds = utf8_bytes(pc.utf8_lower(texts))
     lengths = np.diff(bounds)
     counts = -(-lengths // WINDOW_BYTES)
-    padded = np.full(counts.sum() * WINDOW_BYTES, ord(" "), np.uint8)
+    padded = np.full(counts.sum() * WINDOW_BYTES, FILLER, np.uint8)
     shifts = (np.cumsum(counts) - counts) * WINDOW_BYTES - bounds[:-1]
     padded[np.arange(len(data)) + np.repeat(shifts, lengths)] = data
     return padded.reshape(-1, WINDOW_BYTES), np.repeat(np.arange(len(texts)), counts)

@@ -1,8 +1,11 @@
+from copy import deepcopy
+
 import numpy as np
 import pytest
 
+from featurecast.llm import language_id
 from featurecast.llm.byte_gru import ByteGru
-from featurecast.llm.language_id import fit_languages, identify_languages
+from featurecast.llm.language_id import LanguageModel, fit_languages, identify_languages
 from tests.llm.samples import by_id, documents, labels_of, odd_documents, prose
 
 LANGUAGES = ["north", "south", "east", "mirror"]
@@ -37,6 +40,44 @@ def test_odd_rows_and_a_long_text_that_changes_language(spark, model):
     assert {row[1:3] for row in found.values()} == {("und", 0)}
 
 
+def shares_by_one_pass(network, text):
+    """The plain recurrence, a byte at a time over the whole text."""
+    data, logits = text.lower().encode(), 0
+    for direction, order in enumerate([1, -1]):
+        state, votes = np.zeros(network.inputs.shape[2]), []
+        for byte in data[::order]:
+            given = network.inputs[:, 256 * direction + byte]
+            memory = state @ network.recurrent[:, direction]
+            update, reset = 1 / (1 + np.exp(-given[:2] - memory[:2]))
+            state = update * state + (1 - update) * np.tanh(given[2] + reset * memory[2])
+            votes.append(network.readout[direction] @ state)
+        logits = logits + np.array(votes[::order])
+    odds = np.exp(logits + network.bias.T)[[byte > 127 or chr(byte).isalpha() for byte in data]]
+    return (odds / odds.sum(axis=1, keepdims=True)).mean(axis=0)
+
+
+@pytest.mark.parametrize("retention", [0, 7], ids=["as trained", "with a long memory"])
+def test_shares_equal_one_pass_over_each_whole_text(spark, model, retention):
+    network = deepcopy(model.network)
+    network.inputs[0] += retention
+    texts = [f"{text_in('east', n, n)} {text_in('south', n, n)}" for n in (1, 9, 300, 2, 70)]
+    docs = documents(spark, texts).coalesce(1)
+    found = by_id(identify_languages(docs, LanguageModel(model.languages, network)))
+    for i, text in enumerate(texts):
+        shares = [found[i].shares[language] for language in model.languages]
+        assert shares == pytest.approx(shares_by_one_pass(network, text), abs=1e-4)
+
+
+def test_training_takes_every_window_of_a_long_text(spark):
+    sample = documents(spark, ["ka" * 3200]).selectExpr("doc_id AS draw", "'north' label", "text")
+    assert language_id._labelled_windows(sample).count() == 6400 / language_id.WINDOW_BYTES
+
+
+def test_of_equally_likely_languages_the_first_wins(spark):
+    undecided = LanguageModel(["a", "b"], ByteGru.random(2, 2, np.random.default_rng(0)))
+    assert identify_languages(documents(spark, ["text"]), undecided).first()[1:3] == ("a", 0.5)
+
+
 def test_a_model_of_an_empty_table_names_no_language(spark):
     untrained = fit_languages(documents(spark, []), labels_of(spark, [], "string"))
     assert identify_languages(documents(spark, []), untrained).collect() == []
