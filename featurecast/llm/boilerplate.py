@@ -1,8 +1,11 @@
 """Dropping the lines that a site repeats on many of its pages, in Spark SQL alone."""
 
+from html.entities import name2codepoint
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from featurecast.functions.sql import quoted
 from featurecast.llm.batches import whole_text
 from featurecast.operators.lookup import lookup_join
 from featurecast.runtime.scratch import materialize
@@ -10,6 +13,10 @@ from featurecast.runtime.scratch import materialize
 # Tags that stand inside a line of text, and so do not end it.
 INLINE_TAGS = "a|abbr|b|cite|code|em|font|i|mark|q|s|small|span|strong|sub|sup|time|u"
 
+# The named characters of HTML 4 and XML, with their code points.
+ENTITIES = {**name2codepoint, "apos": ord("'")}
+ENTITY = r"^&(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[0-9a-zA-Z]{2,8});"
+
 LINE_HASH = r"xxhash64(btrim(line, ' \t\r'))"
 
 
@@ -19,21 +26,37 @@ def host_of(url: str) -> Column:
 
 
 def markup_lines(html: str) -> Column:
-    """The text in a column of HTML with one line per block. Entities stay as they are."""
+    """The text in a column of HTML with one line per block. See also ``decode_entities``."""
     hidden = r"script\b.*?(?:</script>|\z)|style\b.*?(?:</style>|\z)|!--.*?(?:-->|\z)"
     blocks = F.regexp_replace(html, rf"(?is)<(?:{hidden}|/?(?:{INLINE_TAGS})\b[^<>]*+>)", "")
     return F.btrim(F.regexp_replace(blocks, r"<[^<>]*+>\s*+(?:<[^<>]*+>\s*+)*+", "\n"), F.lit("\n"))
 
 
+def decode_entities(text: str) -> Column:
+    """A text column with its ``ENTITIES`` and numeric references as characters, in one pass.
+
+    Unknown names, and numbers that stand for no character, stay as they are.
+    """
+    named = ", ".join(f"'{name}', {point}" for name, point in ENTITIES.items())
+    point = f"""CASE WHEN name ILIKE '#x%' THEN int(conv(substring(name, 3), 16, 10))
+        WHEN name LIKE '#%' THEN int(substring(name, 2))
+        ELSE try_element_at(map({named}), name) END"""
+    character = "decode(unhex(lpad(hex(point), 8, '0')), 'UTF-32')"
+    decoded = f"""if(point BETWEEN 1 AND {0xD7FF} OR point BETWEEN {0xE000} AND {0x10FFFF},
+        {character} || substring(part, length(name) + 3), part)"""
+    name = f"regexp_extract(part, '{ENTITY}', 1)"
+    part = f"transform(array({name}), name -> transform(array({point}), point -> {decoded})[0])[0]"
+    return F.expr(f"array_join(transform(split({quoted(text)}, '(?=&)'), part -> {part}), '')")
+
+
 def drop_boilerplate(
     pages: DataFrame,
     host: str = "host",
     ratio: float = 0.05,
-    min_pages: int = 3,
     copies_count_once: bool = False,
 ) -> DataFrame:
     """The rows with the same columns, and ``text`` without what ``split_boilerplate`` drops."""
-    split = split_boilerplate(pages, host, ratio, min_pages, copies_count_once)
+    split = split_boilerplate(pages, host, ratio, copies_count_once)
     return split.select(F.col("page").withField("text", split.text).alias("page")).select("page.*")
 
 
@@ -41,15 +64,14 @@ def split_boilerplate(
     pages: DataFrame,
     host: str = "host",
     ratio: float = 0.05,
-    min_pages: int = 3,
     copies_count_once: bool = False,
 ) -> DataFrame:
     """Every row as the struct ``page``, with its remaining ``text``, ``n_lines`` and ``n_dropped``.
 
-    A line is boilerplate on a host if it is on more than the share ``ratio`` of that host's pages
-    and on ``min_pages`` at least, so that a tiny site keeps its content. A share equal to the ratio
-    stays. Lines are compared without outer blanks, a page counts once however often it repeats a
-    line, and blank lines always stay. Pages with a null or empty host form one site.
+    A line that a host repeats is boilerplate if it is on more than the share ``ratio`` of that
+    host's pages, however few those are. A share equal to the ratio stays, and so does a line that
+    only one page has. Lines are compared without outer blanks, a page counts once however often it
+    repeats a line, and blank lines always stay. Pages with a null or empty host form one site.
 
     No row is dropped: a null text stays null, and a page of nothing but boilerplate becomes empty.
     Repeated rows are pages like any other. With ``copies_count_once``, a host's pages that have the
@@ -66,7 +88,7 @@ def split_boilerplate(
         "site", f"array_distinct(transform(lines, line -> {LINE_HASH})) AS hashes"
     )
     line_sets = materialize(line_sets.distinct() if copies_count_once else line_sets)
-    templates = materialize(_site_templates(line_sets, ratio, min_pages))
+    templates = materialize(_site_templates(line_sets, ratio))
     is_boilerplate = (
         f"exists(array({LINE_HASH}), h -> array_contains(shelves[pmod(h, size(shelves))], h))"
     )
@@ -83,7 +105,7 @@ def split_boilerplate(
     )
 
 
-def _site_templates(line_sets: DataFrame, ratio: float, min_pages: int) -> DataFrame:
+def _site_templates(line_sets: DataFrame, ratio: float) -> DataFrame:
     """Per site, the hashes of its boilerplate lines, dealt onto ``shelves`` for a quick search.
 
     However many pages a site has, at most ``1 / ratio`` times the lines of its average page can be
@@ -95,7 +117,7 @@ def _site_templates(line_sets: DataFrame, ratio: float, min_pages: int) -> DataF
         .where("line != xxhash64('')")
         .groupBy("site", "line")
         .agg(F.count("*").alias("n_pages"))
-        .where(F.col("n_pages") >= min_pages)
+        .where("n_pages > 1")
     )
     shelves = "transform(sequence(0, n - 1), shelf -> filter(hashes, h -> pmod(h, n) = shelf))"
     return (

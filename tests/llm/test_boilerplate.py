@@ -41,8 +41,9 @@ def test_lines_are_dropped_by_their_share_of_the_hosts_pages(spark, event_log, c
 
 def test_ties_padding_blank_lines_and_tiny_sites(spark):
     site = ["menu\nhalf\n\na", " menu\r\nhalf\n\nb", "menu\n\nc\nmenu", "d\n\nd\nd"]
-    pages = pages_of(spark, [("site", text) for text in site] + [("tiny", "menu\nx")] * 2)
-    expected = ["half\n\na", "half\n\nb", "\nc", "d\n\nd\nd", "menu\nx", "menu\nx"]
+    tiny = [("two", "menu\nx"), ("two", "menu\ny"), ("one", "menu\nz")]
+    pages = pages_of(spark, [("site", text) for text in site] + tiny)
+    expected = ["half\n\na", "half\n\nb", "\nc", "d\n\nd\nd", "x", "y", "menu\nz"]
     assert remaining_texts(pages, ratio=0.5) == expected
 
 
@@ -73,3 +74,13 @@ def test_hosts_and_lines_of_raw_pages(spark):
     pages = small_frame(spark, rows, "url string, html string")
     found = pages.select(boilerplate.host_of("url"), boilerplate.markup_lines("html")).collect()
     assert found == [("www.a.test", "One line\n2\n3"), ("b.test", "1 < 2"), ("", ""), (None, None)]
+
+
+def test_entities_are_decoded_once(spark):
+    cases = {
+        "&amp;lt; R&amp;D &copy;&#233;&#x1F600;&apos;": "&lt; R&D ©é😀'",
+        **{same: same for same in ("a & b &nosuch; &#0; &#xD800; &#9999999; &amp", "", None)},
+    }
+    texts = small_frame(spark, [(text,) for text in cases], "text string")
+    decoded = texts.select(boilerplate.decode_entities("text").alias("text"))
+    assert column(decoded, "text") == list(cases.values())
