@@ -17,9 +17,13 @@ from featurecast.llm import (
     boilerplate,
     chat,
     decontamination,
+    impact_index,
     language_id,
+    lexical_search,
+    licenses,
     near_duplicates,
     packing,
+    periodic_runs,
     quality_classifier,
     quality_rules,
     token_counts,
@@ -27,6 +31,7 @@ from featurecast.llm import (
 )
 from featurecast.llm.model_files import TextModel, load_model, save_model
 from featurecast.llm.vocabularies import tokenizer_file, word_pieces
+from featurecast.llm.weighted_minhash import Banding
 from featurecast.runtime.scratch import materialize
 from featurecast.sources import files
 from featurecast.sources.tables import read_table, table_path
@@ -91,6 +96,7 @@ def strip_page_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
         boilerplate.host_of("url").alias("host"),
         boilerplate.markup_lines("html").alias("text"),
     )
+    pages = pages.withColumn("text", boilerplate.decode_entities("text"))
     return boilerplate.split_boilerplate(materialize(pages)).select(
         F.col("page.doc_id").alias("page_id"), "page.host", "n_lines", "n_dropped", "text"
     )
@@ -161,9 +167,26 @@ def identify_document_languages(
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
-def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+def group_near_duplicates(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
     """Each document's class of exact and near copies, and whether it is one of the spare ones."""
-    return near_duplicates.find_near_duplicates(read_texts(spark, data_dir))
+    banding = Banding.for_threshold(threshold)
+    return near_duplicates.find_near_duplicates(read_texts(spark, data_dir), banding=banding)
+
+
+def scan_document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names, or whose notice it holds, even slightly reworded."""
+    return licenses.scan_licenses(read_texts(spark, data_dir))
+
+
+def search_benchmark_items(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The documents that match each benchmark item best by BM25, to review as likely sources."""
+    index = impact_index.build_index(read_texts(spark, data_dir))
+    return lexical_search.search(index, read_table(spark, data_dir, "benchmark"), k)
+
+
+def collapse_periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document says the same words four times or more in a row, and its text without."""
+    return periodic_runs.find_runs(read_texts(spark, data_dir))
 
 
 def _load_or_fit(
@@ -196,4 +219,7 @@ JOBS = (
     flag_benchmark_leaks,
     identify_document_languages,
     group_near_duplicates,
+    scan_document_licenses,
+    search_benchmark_items,
+    collapse_periodic_runs,
 )

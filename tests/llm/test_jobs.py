@@ -3,6 +3,7 @@ import re
 import runpy
 import zlib
 from itertools import product
+from pathlib import Path
 
 import duckdb
 import pandas as pd
@@ -24,6 +25,9 @@ COLUMNS = {
     jobs.count_word_pieces: "n_words:bigint,n_tokens:bigint",
     jobs.flag_benchmark_leaks: "contaminated:boolean",
     jobs.group_near_duplicates: "class_id:bigint,is_duplicate:boolean",
+    jobs.scan_document_licenses: "n_words:bigint,n_base:bigint,first_word:bigint,"
+    "last_word:bigint,base_labels:string,labels:string,score:double",
+    jobs.collapse_periodic_runs: "runs:array<struct<start:bigint,length:bigint,period:bigint>>",
     jobs.pack_documents: "piece:int,start:bigint,length:bigint,ids_crc32:bigint,"
     "sequence_id:bigint,offset:bigint",
 }
@@ -79,18 +83,24 @@ def test_held_out_rows_are_predicted_well_and_teach_nothing(
     assert again.score.tolist() == pytest.approx(found.score.tolist(), abs=1e-5)
 
 
-@pytest.mark.parametrize("job", [jobs.strip_page_boilerplate, jobs.flag_benchmark_leaks])
+@pytest.mark.parametrize(
+    "job", [jobs.strip_page_boilerplate, jobs.flag_benchmark_leaks, jobs.scan_document_licenses]
+)
 def test_the_sql_only_jobs_start_no_python(spark, event_log, small_dir, job):
     assert job(spark, small_dir).collect()
     plans = json.dumps([event.get("sparkPlanInfo") for event in event_log.read_new()])
     assert not re.search(r'"nodeName": "\w*(Python|Pandas|Arrow)', plans)
 
 
-def test_cleaned_pages_equal_those_of_duckdb(spark, data_dir):
+@pytest.mark.parametrize(
+    "job", [jobs.strip_page_boilerplate, jobs.scan_document_licenses, jobs.search_benchmark_items]
+)
+def test_results_equal_those_of_duckdb(spark, data_dir, job):
     with duckdb.connect() as connection:
-        connection.read_parquet(f"{data_dir}/pages.parquet").create_view("pages")
-        expected = connection.sql(jobs_sql.STRIP_PAGE_BOILERPLATE).fetchall()
-    assert_same_rows(jobs.strip_page_boilerplate(spark, data_dir).collect(), expected)
+        for table in ("pages", "documents", "benchmark"):
+            connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        expected = connection.sql(getattr(jobs_sql, job.__name__.upper())).fetchall()
+    assert_same_rows(job(spark, data_dir).collect(), expected)
 
 
 def test_only_a_tiny_table_is_spread_over_the_cores(spark, small_dir, monkeypatch):
@@ -172,3 +182,7 @@ def test_the_pipeline_carries_on_after_a_stop_unless_its_input_changed(
     pq.write_table(pa.table({"doc_id": range(10, 13)}), f"{corpus_dir}/documents.parquet")
     assert run() == []
     assert started[4:] == [10, 11, 12]
+    Path(corpus_dir, jobs.TOKENIZER).write_text("{}")
+    monkeypatch.setenv("TOKENIZER_DIR", corpus_dir)
+    assert run() == []
+    assert started[7:] == [10, 11, 12]
