@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from featurecast.functions.sql import aggregate
 from featurecast.llm.batches import whole_text
-from featurecast.llm.near_links import link_similar_texts, sketch_bags
+from featurecast.llm.near_links import link_similar_texts
 from featurecast.llm.shingles import CHUNK_BYTES, Weighting, weighted_bags
 from featurecast.llm.verdicts import text_key, verdicts_by_id, with_verdicts
 from featurecast.llm.weighted_minhash import Banding
@@ -57,9 +57,9 @@ def classify_texts(
     size = texts.selectExpr("count(*)", "coalesce(sum(bytes), 0)").first()
     distinct = _one_row_per_text(docs, texts.where("copies > 1").select("text_key", "copies"))
     bags = weighted_bags(distinct, *size, weighting, banding.threshold, chunk_bytes)
-    bags = sketch_bags(bags, banding, block_bytes, seed)
+    bags = materialize(bags.withColumn("node", F.monotonically_increasing_id()))
 
-    links = link_similar_texts(bags, banding)
+    links = link_similar_texts(bags, banding, block_bytes, seed)
     roots = links.selectExpr("parent AS node", "parent").distinct()
     linked = materialize(bags.select("node", "text_key").join(links.union(roots), "node"))
     members = materialize(

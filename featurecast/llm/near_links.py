@@ -18,6 +18,7 @@ of a similar pair add up to 0 or more, and two texts in deficit need never be co
 """
 
 from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -38,43 +39,40 @@ BLOCK_TEXTS = 512
 MEMBER_COLUMNS = ("bucket", "node", "load", "surplus")
 
 
-def sketch_bags(bags: DataFrame, banding: Banding, block_bytes: int, seed: int) -> DataFrame:
-    """Store rows of ``weighted_bags`` with a number ``node``, ``sketch``, ``surplus`` and ``load``.
+def link_similar_texts(bags: DataFrame, banding: Banding, block_bytes: int, seed: int) -> DataFrame:
+    """The components, as (``node``, ``parent``), of stored ``weighted_bags`` numbered as ``node``.
 
-    The load is a text's share of a block or cell, which holds about ``block_bytes`` of shingles or
-    ``BLOCK_TEXTS`` texts, whichever is less. This changes how the work is cut, never the result.
+    A block of a bucket, or a cell, holds about ``block_bytes`` of shingles or ``BLOCK_TEXTS``
+    texts, whichever is less. This changes how the work is cut, never the result.
     """
+    sketches = materialize(_sketches(bags, banding, block_bytes, seed))
+    members = open_members = _shared_buckets(_bands(sketches, banding))
+    compare = partial(_compare, bags=bags, sketches=sketches, banding=banding)
+    classes = members.selectExpr("node", "node AS parent").limit(0)
+    crowded = members.where("bucket_load > 1")
+    if crowded.count():
+        classes = connected_components(compare(_mixers(crowded)))
+        regrouped = broadcast_if_small(crowded.select("node", "load").distinct())
+        by_shingle = _shared_buckets(materialize(_prefixes(bags.join(regrouped, "node"), banding)))
+        open_members = members.where("bucket_load <= 1").union(by_shingle)
+    tiles = _tiles(open_members, materialize(_cells(members, sketches, classes)))
+    return connected_components(compare(_screen(tiles, banding)).union(classes))
+
+
+def _sketches(bags: DataFrame, banding: Banding, block_bytes: int, seed: int) -> DataFrame:
+    """Each text's ``node``, its ``load`` as a share of a block, ``surplus`` and ``sketch``."""
     sampler = Sampler(banding.samples, seed)
 
     def sketch(batches):
         for batch in batches:
-            sketches = [sampler.sketch(bag).tobytes() for bag in bags_of(batch)]
             surplus = _surplus(batch["shared"].to_numpy(), batch["total"].to_numpy(), banding)
-            sketched = batch.append_column("sketch", pa.array(sketches, pa.binary()))
-            yield sketched.append_column("surplus", pa.array(surplus))
+            sketches = [sampler.sketch(bag).tobytes() for bag in bags_of(batch)]
+            columns = [batch["node"], batch["load"], surplus, sketches]
+            yield pa.record_batch(columns, ["node", "load", "surplus", "sketch"])
 
-    schema = StructType([*bags.schema, *StructType.fromDDL("sketch binary, surplus double")])
     slots = f"least(ceil(octet_length(shingles) / {block_bytes} * {BLOCK_TEXTS}), {BLOCK_TEXTS})"
-    return materialize(
-        bags.mapInArrow(sketch, schema).selectExpr(
-            "*", f"{slots} / {BLOCK_TEXTS} AS load", "monotonically_increasing_id() AS node"
-        )
-    )
-
-
-def link_similar_texts(bags: DataFrame, banding: Banding) -> DataFrame:
-    """The connected components, as (``node``, ``parent``), of the rows of ``sketch_bags``."""
-    sketches = materialize(bags.select("node", "load", "surplus", "sketch"))
-    members = open_members = _shared_buckets(_bands(sketches, banding))
-    classes = members.selectExpr("node", "node AS parent").limit(0)
-    crowded = members.where("bucket_load > 1")
-    if crowded.count():
-        classes = connected_components(_compare(_mixers(crowded), bags, banding))
-        regrouped = bags.join(broadcast_if_small(crowded.select("node").distinct()), "node")
-        by_shingle = _shared_buckets(materialize(_prefixes(regrouped, banding)))
-        open_members = members.where("bucket_load <= 1").union(by_shingle)
-    tiles = _tiles(open_members, materialize(_cells(members, sketches, classes)))
-    return connected_components(_compare(_screen(tiles, banding), bags, banding).union(classes))
+    loaded = bags.selectExpr("*", f"double({slots}) / {BLOCK_TEXTS} AS load")
+    return loaded.mapInArrow(sketch, "node long, load double, surplus double, sketch binary")
 
 
 def _surplus(available: np.ndarray, total: np.ndarray, banding: Banding) -> np.ndarray:
@@ -240,7 +238,9 @@ def _screen(tiles: DataFrame, banding: Banding) -> DataFrame:
     )
 
 
-def _compare(meetings: DataFrame, bags: DataFrame, banding: Banding) -> DataFrame:
+def _compare(
+    meetings: DataFrame, bags: DataFrame, sketches: DataFrame, banding: Banding
+) -> DataFrame:
     """Links that connect all similar texts from different sides of a meeting.
 
     A pair that is already connected is skipped, so a meeting gives fewer links than it has texts.
@@ -264,8 +264,9 @@ def _compare(meetings: DataFrame, bags: DataFrame, banding: Banding) -> DataFram
                         group[group == group[other]] = group[one]
                         yield node[start + other], node[start + one]
 
-    belongings = bags.select("node", "sketch", "shingles", "weights")
-    attendance = belongings.join(broadcast_if_small(materialize(meetings)), "node")
+    invited = materialize(meetings.join(sketches.select("node", "sketch"), "node"))
+    belongings = bags.select("node", "shingles", "weights")
+    attendance = belongings.join(broadcast_if_small(invited), "node")
     return _map_groups(attendance, "meeting", links, LINK_SCHEMA)
 
 

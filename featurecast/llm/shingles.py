@@ -18,12 +18,13 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from featurecast.llm.batches import map_batches, text_slices
+from featurecast.llm.batches import map_batches, release_memory, text_slices
 from featurecast.llm.words import hashed_words, pack_runs, scramble, unpack_runs
 
 Bag = tuple[np.ndarray, np.ndarray]
 
 CHUNK_BYTES = 2**23
+BATCHES_PER_CHUNK = 16
 ROLLING_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 # Bounds on sums of weights are relaxed by this share, so that rounding never loses a tie.
@@ -87,7 +88,9 @@ def weighted_bags(
     def send(batches):
         first = TaskContext.get().partitionId() << 32
         for chunk, rows in enumerate(text_slices(batches, chunk_bytes), first):
-            yield _mail(rows, chunk, buckets, weighting.width)
+            mail = _mail(rows, chunk, buckets, weighting.width)
+            step = math.ceil(len(mail) / BATCHES_PER_CHUNK)
+            yield from (mail.slice(start, step) for start in range(0, len(mail), step))
 
     def weigh(replies):
         return _weigh(replies, weighting, n_texts, min_shared)
@@ -180,6 +183,7 @@ def _weigh(replies: pa.Table, weighting: Weighting, n_texts: int, min_shared: fl
 
 def _summed_mentions(rows: pa.Table) -> tuple[dict[str, np.ndarray], np.ndarray]:
     """The mentions in all rows, with ``df`` summed by shingle, and the offsets between rows."""
+    release_memory()
     mentions = {name: unpack_runs(rows[name], kind)[0] for name, kind in MENTIONS.items()}
     ids = pd.factorize(mentions["shingle"])[0]
     mentions["df"] = np.bincount(ids, mentions["df"]).astype(np.int64)[ids]
