@@ -21,6 +21,7 @@ from featurecast.llm import (
 )
 from featurecast.llm.vocabularies import tokenizer_file
 from featurecast.runtime.scratch import output_folder
+from featurecast.runtime.session import limit_arrow_batches
 from featurecast.sources.progress import Progress
 from featurecast.sources.tables import read_table, store, table_path
 
@@ -32,6 +33,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Null and empty texts go. Repeated rows stay or go together.
     """
+    limit_arrow_batches(spark)
     return quality_rules.drop_low_quality(docs, jobs.read_labels(spark, sf_dir, "quality"))
 
 

@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+ARROW_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -12,7 +14,7 @@ SETTINGS = {
     # The JVM never compiles longer methods, and wide parsing and scoring stages generate them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # An Arrow batch is held by both the JVM and Python, and the default is large for long rows.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    ARROW_BATCH: "8m",
     # Lets Spark drop a checkpoint of its own once no DataFrame uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
@@ -25,3 +27,12 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """
     builder = SparkSession.builder.appName("featurecast")
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Give a session that was built elsewhere our ``ARROW_BATCH``, unless it has chosen its own.
+
+    For whole jobs on long rows; operators leave the session alone. No result depends on it.
+    """
+    if spark.conf.get(ARROW_BATCH, None) is None:
+        spark.conf.set(ARROW_BATCH, SETTINGS[ARROW_BATCH])
