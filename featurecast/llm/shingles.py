@@ -23,8 +23,8 @@ from featurecast.llm.words import hashed_words, pack_runs, scramble, unpack_runs
 
 Bag = tuple[np.ndarray, np.ndarray]
 
-CHUNK_BYTES = 2**23
-BATCHES_PER_CHUNK = 16
+CHUNK_BYTES = 2**22
+BATCHES_PER_CHUNK = 8
 ROLLING_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 # Bounds on sums of weights are relaxed by this share, so that rounding never loses a tie.
@@ -97,8 +97,12 @@ def weighted_bags(
 
     # Sorted, so that a task that is run again forms the very same chunks.
     ordered = texts.select("text_key", "text").sortWithinPartitions("text_key")
-    mail = map_batches(ordered, send, MAIL_SCHEMA)
-    replies = mail.groupBy("bucket").applyInArrow(_add_frequencies, MAIL_SCHEMA)
+    # Buckets are few and equally large, so dealing them in turn is far more even than hashing.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    task = f"int(pmod(if(bucket < 0, xxhash64(bucket), bucket), {tasks})) AS task"
+    mail = map_batches(ordered, send, MAIL_SCHEMA).selectExpr("*", task)
+    by_bucket = mail.repartitionById(tasks, "task").groupBy("task", "bucket")
+    replies = by_bucket.applyInArrow(_add_frequencies, MAIL_SCHEMA)
     return replies.groupBy("chunk").applyInArrow(weigh, BAG_SCHEMA)
 
 
@@ -146,7 +150,7 @@ def _add_frequencies(mail: pa.Table) -> pa.Table:
     mentions, bounds = _summed_mentions(mail)
     kept = np.flatnonzero(mentions["df"] != 1)
     bounds = np.searchsorted(kept, bounds)
-    columns = {name: mail[name] for name in mail.column_names}
+    columns = {name: mail[name] for name in ("bucket", "chunk", "keys", "masses")}
     replies = pa.table(columns | {n: pack_runs(own[kept], bounds) for n, own in mentions.items()})
     return replies.filter((np.diff(bounds) > 0) | (mail["bucket"].to_numpy() < 0))
 
