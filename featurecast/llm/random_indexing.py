@@ -27,6 +27,7 @@ from featurecast.runtime.scratch import materialize
 NONZEROS = 2
 WORDS_PER_PASS = 4096
 LOT_BYTES = 2**24
+LOT_WORDS = 5_000_000
 BROADCAST_WORDS = 2**18
 
 
@@ -155,7 +156,7 @@ def fit_word_vectors(
         raise ValueError("Vectors have from 1 to 256 dimensions")
 
     def count(batches):
-        for lot in text_slices(batches, LOT_BYTES):
+        for lot in _lots_of_words(batches):
             yield from _partial_sums(lot, dimensions, window)
 
     def add_up(batches):
@@ -191,9 +192,20 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes.view(np.int64), bounds
 
 
-def _partial_sums(lot: pa.RecordBatch, dimensions: int, window: int) -> Iterator[pa.RecordBatch]:
+def _lots_of_words(batches: Iterable[pa.RecordBatch]) -> Iterator[list[tuple]]:
+    """The ``_words`` of slice after slice, gathered so that a lot's repeats are summed in place."""
+    lot = []
+    for some in text_slices(batches):
+        lot.append(_words(some["text"]))
+        if sum(len(words) + len(bounds) for words, bounds in lot) >= LOT_WORDS:
+            yield lot
+            lot = []
+    if lot:
+        yield lot
+
+
+def _partial_sums(slices: list[tuple], dimensions: int, window: int) -> Iterator[pa.RecordBatch]:
     """Each word's count and sparse context in a lot. A sum beyond one byte is sent in parts."""
-    slices = [_words(some["text"]) for some in text_slices([lot])]
     distinct = pd.Index(pd.unique(np.concatenate([pd.unique(words) for words, _ in slices])))
     counts, sums = np.zeros(len(distinct), int), np.zeros(len(distinct) * dimensions, np.int32)
     for words, bounds in slices:
