@@ -129,9 +129,10 @@ def _gists(svm: SpanSvm, spans: Sequence[str]) -> Iterator[str]:
 def _toxic_examples(sentences: DataFrame, max_rows: int) -> pd.DataFrame:
     """One span of each toxic sentence: its telling ``core``, and what stands before and after.
 
-    The sentences are compared in random groups of about ``GROUP_BYTES``, one task for each.
+    The sentences are compared in random groups of about ``GROUP_BYTES``, one task for each. A toxic
+    sentence counts fourfold, because all its spans are indexed.
     """
-    size = sentences.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
+    size = sentences.selectExpr("coalesce(sum(octet_length(text) * (1 + 3 * label)), 0)").first()[0]
     group = F.pmod("draw", max(round(size / GROUP_BYTES), 1)).alias("group")
     groups = sentences.select("*", group).groupBy("group")
     examples = groups.applyInArrow(_examples_in_group, EXAMPLE_SCHEMA)
