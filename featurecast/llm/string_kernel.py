@@ -11,6 +11,7 @@ lacks one of its letters look as much like it as a word with a letter put in.
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import accumulate, product
 
 import numpy as np
 import pandas as pd
@@ -24,12 +25,28 @@ DECAY = 0.5
 
 DENSE_EDGES = 2**21
 STRINGS_PER_PASS = 512
-PLACES_PER_PASS = 2**15
+PLACES_PER_PASS = 2**16
 
 # Weights are multiples of this, so their sums are exact in any order and ties are real ties.
 WEIGHT_STEP = 2.0**-20
 
 
+class TrieLevel:
+    """Numbers some of the ``possible`` edges from 1, in a plain table where that is small."""
+
+    def __init__(self, edges: np.ndarray, possible: int):
+        self.size, self._index, self._table = len(edges) + 1, pd.Index(edges), None
+        if possible <= DENSE_EDGES:
+            self._table = np.zeros(possible, np.min_scalar_type(self.size))
+            self._table[edges] = np.arange(1, self.size)
+
+    def follow(self, edges: np.ndarray) -> np.ndarray:
+        """The number of each edge, or 0 for one that has none."""
+        if self._table is None:
+            return self._index.get_indexer(edges) + 1
+        return self._table.take(edges)
+
+
 class LandmarkKernel:
     """The kernel between any strings and a fixed list of landmarks, where a full match is about 1.
 
@@ -43,8 +60,9 @@ class LandmarkKernel:
         alphabet = np.unique(held.points)
         self._width, self._letters = len(alphabet), np.zeros(alphabet[-1] + 2, np.intp)
         self._letters[alphabet] = np.arange(len(alphabet))
-        self._levels, self.n_nodes = [], 0
+        self._levels: list[TrieLevel] = []
         owners, nodes, _ = self._occurrences(held, max_skipped=0)
+        self.n_nodes = sum(level.size for level in self._levels[1:])
         cells, counts = np.unique(nodes * len(self.landmarks) + owners, return_counts=True)
         self._nodes, self._columns = np.divmod(cells, len(self.landmarks))
         self._squares = np.bincount(self._columns, counts**2)
@@ -85,39 +103,48 @@ class LandmarkKernel:
         The first walk, over the landmarks, is the one that builds the trie.
         """
         letters = self._letters.take(np.pad(points, (0, LONGEST + MAX_SKIPPED)), mode="clip")
-        alive, first = [(np.arange(len(points)), np.zeros(len(points), np.intp))], 0
-        for length in range(1, LONGEST + 1):
+        alive, first = self._openings(letters, len(points), max_skipped), 0
+        for level, length in enumerate(range(SHORTEST, LONGEST + 1), start=1):
+            for skipped, (starts, states) in enumerate(alive):
+                yield length, skipped, starts, first + states
+            sizes = list(accumulate(len(starts) for starts, _ in alive))
+            if length == LONGEST or not sizes[-1]:
+                return
+            first += self._levels[level].size
             starts, states = map(np.concatenate, zip(*alive, strict=True))
-            sizes = np.cumsum([len(own) for own, _ in alive])
-            states, steps = states * self._width, []
-            for skipped in range(1 + max_skipped * (length > 1)):
-                size = sizes[min(skipped, len(sizes) - 1)]
-                following = letters[length - 1 + skipped :].take(starts[:size])
-                steps.append(states[:size] + following)
-            if length > len(self._levels):
-                self._add_level(np.unique(np.concatenate(steps)))
-            size, follow = self._levels[length - 1]
+            states *= self._width
             alive = []
-            for skipped, reached in enumerate(map(follow, steps)):
-                found = np.flatnonzero(reached >= 0)
-                alive.append((starts.take(found), reached.take(found).astype(np.intp)))
-                if length >= SHORTEST:
-                    yield length, skipped, alive[-1][0], first + alive[-1][1]
-            if length >= SHORTEST and not any(len(own) for own, _ in alive):
-                return
-            first += size
-
-    def _add_level(self, edges: np.ndarray) -> None:
-        """Number the edges, in a plain table where that is small and else in a hash table."""
-        edges = edges[edges % self._width > 0]
-        possible = self._width * (self._levels[-1][0] if self._levels else 1)
-        follow = pd.Index(edges).get_indexer
-        if possible <= DENSE_EDGES:
-            table = np.full(possible, -1, np.int32)
-            table[edges] = np.arange(len(edges))
-            follow = table.take
-        self._levels.append((len(edges), follow))
-        self.n_nodes += len(edges)
+            for skipped, size in enumerate(sizes):
+                edges = states[:size] + letters[length + skipped :].take(starts[:size])
+                found, reached = _survivors(self._follow(level + 1, edges, self._width))
+                alive.append((starts.take(found), reached))
+
+    def _openings(
+        self, letters: np.ndarray, count: int, max_skipped: int
+    ) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Per number of skips, the starts and states of the trie's four-letter subsequences.
+
+        Nearly every shorter one is in the trie too, so nothing is gained by dropping the others
+        letter by letter. Four letters are looked up as two pairs, at all places at once.
+        """
+        skips, reach = range(max_skipped + 1), count + 2 + max_skipped
+        firsts = letters[:reach] * self._width
+        pairs = [self._follow(0, firsts + letters[1 + gap :][:reach], self._width) for gap in skips]
+        pairs, n_pairs = [own.astype(np.intp) for own in pairs], self._levels[0].size
+        heads, found = [own[:count] * n_pairs for own in pairs], [[] for _ in skips]
+        for early, middle, late in product(skips, repeat=3):
+            if (skipped := early + middle + late) <= max_skipped:
+                edges = heads[early] + pairs[late][2 + early + middle :][:count]
+                found[skipped].append(_survivors(self._follow(1, edges, n_pairs)))
+        return [tuple(map(np.concatenate, zip(*own, strict=True))) for own in found]
+
+    def _follow(self, level: int, edges: np.ndarray, width: int) -> np.ndarray:
+        """The states that edges ``state × width + step`` lead to, or 0 outside the trie."""
+        if level == len(self._levels):
+            known = np.unique(edges[(edges > width) & (edges % width > 0)])
+            origins = self._levels[-1].size if level else self._width
+            self._levels.append(TrieLevel(known, origins * width))
+        return self._levels[level].follow(edges)
 
     def _occurrences(self, held: Characters, max_skipped: int) -> tuple[np.ndarray, ...]:
         """The string, the node and the discount of every subsequence in the trie."""
@@ -178,6 +205,11 @@ class SpanSvm:
         return np.round(exact / WEIGHT_STEP) * WEIGHT_STEP
 
 
+def _survivors(states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    places = np.flatnonzero(states > 0)
+    return places, states.take(places).astype(np.intp)
+
+
 def _fit_squared_hinge(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
     def objective(weights):
         return weights @ weights + costs @ np.maximum(1 - signs * (features @ weights), 0) ** 2
@@ -185,9 +217,10 @@ def _fit_squared_hinge(features: np.ndarray, signs: np.ndarray, costs: np.ndarra
     weights = np.zeros(features.shape[1])
     for _ in range(50):
         inside = signs * (features @ weights) < 1
-        weighted = features[inside].T * costs[inside]
-        curvature = np.eye(len(weights)) + weighted @ features[inside]
-        step = np.linalg.solve(curvature, weighted @ signs[inside]) - weights
+        roots, scaled = np.sqrt(costs[inside]), features[inside]
+        scaled *= roots[:, None]
+        curvature = np.eye(len(weights)) + scaled.T @ scaled
+        step = np.linalg.solve(curvature, (roots * signs[inside]) @ scaled) - weights
         before = objective(weights)
         while objective(weights + step) > before and step.any():
             step /= 2
