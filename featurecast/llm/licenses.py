@@ -1,6 +1,7 @@
 """Finding license notices in texts, even reworded or rewrapped ones, in Spark SQL alone."""
 
 from collections.abc import Mapping
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -27,29 +28,27 @@ def find_notices(
     ``templates`` has ``label`` and ``text``, and is ``NOTICES`` by default; rows with a null are
     ignored and repeated ones count once. A block has ``block_words`` words and starts halfway into
     the one before, so any notice of up to half that length lies whole in a block, however its lines
-    are wrapped. Returns ``text_key``, the number of the ``block`` from 0, ``label``,
-    ``template`` (a hash of its row), the ``shared`` words and their share, ``containment``.
+    are wrapped. For a longer template, such as a full license, the blocks are doubled until it fits
+    likewise. Each length of block that is needed costs one more join.
+
+    Returns ``text_key``, the block's words ``start`` to ``end``, ``label``, ``template`` (a hash of
+    its row), the ``shared`` words and their share, ``containment``. Blocks that overlap have the
+    same or a neighbouring ``region``, whatever their lengths.
     """
+    if block_words < 2 or block_words % 2:
+        raise ValueError("A block has an even number of words, and at least two")
     if templates is None:
         templates = small_frame(docs.sparkSession, NOTICES, "label string, text string")
-    known = materialize(
-        templates.select("label", "text")
-        .dropna()
-        .distinct()
-        .select(F.xxhash64("label", "text"), "label", F.array_distinct(_words()))
-        .toDF("template", "label", "tokens")
+    known = materialize(_with_steps(templates, block_words // 2))
+    steps = sorted(row.step for row in known.select("step").distinct().collect()) or [1]
+    joins = (
+        containment_join(_blocks(docs, step), known.where(f"step = {step}"), threshold)
+        for step in steps
     )
-    step = max(block_words // 2, 1)
-    starts = f"sequence(0, greatest(size(words) - {block_words - step} - 1, 0), {step})"
-    cut = f"transform({starts}, start -> array_distinct(slice(words, start + 1, {block_words})))"
-    blocks = (
-        docs.select(text_key(), _words().alias("words"))
-        .selectExpr("text_key", f"posexplode({cut}) AS (block, tokens)")
-        .selectExpr("struct(text_key, block) AS key", "tokens")
+    labels, region = known.select("template", "label"), f"key.start DIV {steps[-1]} AS region"
+    return lookup_join(reduce(DataFrame.union, joins), labels, "template", "key").selectExpr(
+        "key.*", "label", "template", "shared", "containment", region
     )
-    matches = containment_join(blocks, known, threshold)
-    labelled = lookup_join(matches, known.drop("tokens"), "template", "key")
-    return labelled.select("key.*", "label", "template", "shared", "containment")
 
 
 def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, **options) -> DataFrame:
@@ -90,6 +89,31 @@ def _words() -> Column:
     return F.array_remove(F.split(lowered, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
 
 
+def _with_steps(templates: DataFrame, least: int) -> DataFrame:
+    """Each template's ``tokens``, and the ``step`` between blocks that can hold it."""
+    doublings = f"if(size(words) > {least}, length(bin((size(words) - 1) DIV {least})), 0)"
+    return (
+        templates.select("label", "text")
+        .dropna()
+        .distinct()
+        .select(F.xxhash64("label", "text").alias("template"), "label", _words().alias("words"))
+        .selectExpr("*", f"shiftleft({least}, {doublings}) AS step")
+        .selectExpr("template", "label", "array_distinct(words) AS tokens", "step")
+    )
+
+
+def _blocks(docs: DataFrame, step: int) -> DataFrame:
+    """The distinct words of every block of two steps, keyed by its text and span."""
+    starts = f"sequence(0, greatest(size(words) - {step} - 1, 0), {step})"
+    block = f"""struct(start AS start, least(start + {2 * step}, size(words)) AS end,
+        array_distinct(slice(words, start + 1, {2 * step})) AS tokens)"""
+    return (
+        docs.select(text_key(), _words().alias("words"))
+        .selectExpr("text_key", f"inline(transform({starts}, start -> {block}))")
+        .selectExpr("struct(text_key, start, end) AS key", "tokens")
+    )
+
+
 def _places_of(phrase: list[str], label: str) -> str:
     """SQL for where a phrase starts in ``words``. Most texts are cleared by lacking a word."""
     is_there = f"slice(words, at + 1, {len(phrase)}) = array({string_list(phrase)})"
@@ -105,11 +129,12 @@ def _best_labels(matches: DataFrame) -> DataFrame:
     match is beaten by one in the same or an overlapping block that has all of its words, and either
     more words or a higher containment.
     """
-    beats = """size(array_except(one.shared, other.shared)) = 0
+    beats = """one.start < other.end AND other.start < one.end
+        AND size(array_except(one.shared, other.shared)) = 0
         AND (size(other.shared) > size(one.shared) OR other.containment > one.containment)"""
-    seen = matches.selectExpr("*", "explode(sequence(block - 1, block + 1)) AS seen_from")
-    gathered = {"found": "collect_list(struct(block, label, shared, containment))"}
-    stands = f"one.block = seen_from AND NOT exists(found, other -> {beats})"
+    seen = matches.selectExpr("*", "explode(sequence(region - 1, region + 1)) AS seen_from")
+    gathered = {"found": "collect_list(struct(region, start, end, label, shared, containment))"}
+    stands = f"one.region = seen_from AND NOT exists(found, other -> {beats})"
     unbeaten = aggregate(seen, ["text_key", "seen_from"], gathered).selectExpr(
         "text_key", f"inline(filter(found, one -> {stands}))"
     )
