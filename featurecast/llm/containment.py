@@ -31,7 +31,7 @@ def containment_join(sets: DataFrame, templates: DataFrame, threshold: float) ->
     wanted = templates.selectExpr("template", "explode(tokens) AS token")
     order = materialize(_frequencies(sets, wanted.select("token").distinct()))
     ranked = aggregate(lookup_join(wanted, order, "token", "template"), ["template"], IN_ORDER)
-    needed = f"greatest(int(ceil(round(size(tokens) * {threshold}D, 9))), 1) AS needed"
+    needed = f"{tokens_needed(threshold)} AS needed"
     ordered = materialize(ranked.selectExpr("template", "tokens AS wanted", needed))
     prefixes = ordered.selectExpr(
         "template", "needed", "explode(slice(wanted, 1, size(wanted) - needed + 1)) AS token"
@@ -52,6 +52,11 @@ def containment_join(sets: DataFrame, templates: DataFrame, threshold: float) ->
     )
 
 
+def tokens_needed(threshold: float) -> str:
+    """SQL for how many of a template's ``tokens`` make up the share ``threshold``."""
+    return f"greatest(int(ceil(round(size(tokens) * {threshold}D, 9))), 1)"
+
+
 def _frequencies(sets: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """How many of all sets hold each ``token`` of the vocabulary. No other token can be shared."""
     likely, _ = sift(sets.selectExpr("explode(tokens) AS token"), vocabulary, "xxhash64(token)")

@@ -4,6 +4,7 @@ from string import ascii_lowercase, ascii_uppercase
 
 from featurecast.llm.boilerplate import ENTITIES, ENTITY, INLINE_TAGS
 from featurecast.llm.license_notices import NOTICES, PHRASES
+from featurecast.llm.licenses import NAME
 
 STRIP_PAGE_BOILERPLATE = rf"""
 WITH visible AS (
@@ -73,10 +74,16 @@ WITH split AS (
         ON starts_with(wording, phrase || ' ')
     GROUP BY doc_id
 ), templates AS (
-    SELECT label, text, list_distinct({_WORDS}) AS wanted
+    SELECT label, text, len({_WORDS}) AS length, list_distinct({_WORDS}) AS wanted
     FROM (VALUES {", ".join(map(repr, NOTICES))}) AS notices(label, text)
-), matches AS (
-    SELECT doc_id, block, label, list(DISTINCT word) AS shared,
+), marked AS (
+    SELECT label, template AS text, length, {_WORDS} AS names
+    FROM (
+        SELECT label, text AS template, length,
+            array_to_string(regexp_extract_all(text, '{NAME}', 1), ' ') AS text
+        FROM templates)
+), blocks AS (
+    SELECT doc_id, block, label, text, size, list(DISTINCT word) AS shared,
         count(DISTINCT word) / size AS containment
     FROM (SELECT *, unnest([place // 48 - 1, place // 48]) AS block FROM placed)
     JOIN (SELECT label, text, len(wanted) AS size, unnest(wanted) AS word FROM templates)
@@ -84,6 +91,16 @@ WITH split AS (
     WHERE block * 48 BETWEEN 0 AND greatest(n - 49, 0)
     GROUP BY doc_id, block, label, text, size
     HAVING 100 * count(DISTINCT word) >= 85 * size
+), windows AS (
+    SELECT *, words[block * 48 + shift + 1 : block * 48 + least(shift + 2 * length, 96)] AS held
+    FROM (
+        SELECT *, unnest(range(0, 96, (length + 7) // 8)) AS shift
+        FROM blocks JOIN marked USING (label, text))
+    JOIN split USING (doc_id)
+), matches AS (
+    SELECT DISTINCT doc_id, block, label, shared, containment
+    FROM windows
+    WHERE 100 * len(list_intersect(held, shared)) >= 85 * size AND list_has_all(held, names)
 ), noticed AS (
     SELECT doc_id, list(DISTINCT label) AS found, max(containment) AS containment
     FROM matches AS one

@@ -9,36 +9,52 @@ PHRASES = {
 }
 
 # Labels, each with a sentence from that license's public text or from its customary notice.
+# Words in double braces tell a license from others with the same wording, and may not be missing.
 NOTICES = (
     (
         "agpl",
-        "you can redistribute it and/or modify it under the terms of the GNU Affero General Public"
-        " License as published by the Free Software Foundation",
+        "you can redistribute it and/or modify it under the terms of the GNU {{Affero}} General"
+        " Public License as published by the Free Software Foundation",
     ),
     ("all-rights-reserved", "All rights reserved"),
-    ("apache", "Licensed under the Apache License, Version 2.0"),
-    ("apache", "Licensed to the Apache Software Foundation (ASF) under one or more contributor"),
+    ("apache", "Licensed under the {{Apache}} License, Version 2.0"),
+    (
+        "apache",
+        "Licensed to the {{Apache}} Software Foundation (ASF) under one or more contributor",
+    ),
     (
         "bsd",
         "Redistribution and use in source and binary forms, with or without modification, are"
         " permitted provided that the following conditions are met",
     ),
-    ("cc-by", "licensed under a Creative Commons Attribution License"),
-    ("cc-by-nc", "licensed under a Creative Commons Attribution-NonCommercial License"),
-    ("cc-by-nc", "licensed under CC BY-NC"),
-    ("cc-by-nd", "licensed under a Creative Commons Attribution-NoDerivatives License"),
-    ("cc-by-sa", "licensed under a Creative Commons Attribution-ShareAlike License"),
+    ("cc-by", "licensed under a Creative Commons {{Attribution}} License"),
+    ("cc-by-nc", "licensed under {{CC BY-NC}}"),
+    ("cc-by-nc", "licensed under a Creative Commons Attribution-{{NonCommercial}} License"),
+    ("cc-by-nc-nd", "licensed under {{CC BY-NC-ND}}"),
+    (
+        "cc-by-nc-nd",
+        "licensed under a Creative Commons Attribution-{{NonCommercial-NoDerivatives}} License",
+    ),
+    ("cc-by-nc-sa", "licensed under {{CC BY-NC-SA}}"),
+    (
+        "cc-by-nc-sa",
+        "licensed under a Creative Commons Attribution-{{NonCommercial-ShareAlike}} License",
+    ),
+    ("cc-by-nd", "licensed under {{CC BY-ND}}"),
+    ("cc-by-nd", "licensed under a Creative Commons Attribution-{{NoDerivatives}} License"),
+    ("cc-by-sa", "licensed under {{CC BY-SA}}"),
+    ("cc-by-sa", "licensed under a Creative Commons Attribution-{{ShareAlike}} License"),
     ("cc0", "has waived all copyright and related or neighboring rights to this work"),
-    ("epl", "made available under the terms of the Eclipse Public License, EPL"),
+    ("epl", "made available under the terms of the {{Eclipse}} Public License"),
     (
         "gfdl",
         "Permission is granted to copy, distribute and/or modify this document under the terms of"
-        " the GNU Free Documentation License",
+        " the GNU {{Free Documentation}} License",
     ),
     (
         "gpl",
-        "you can redistribute it and/or modify it under the terms of the GNU General Public License"
-        " as published by the Free Software Foundation",
+        "you can redistribute it and/or modify it under the terms of the {{GNU General}} Public"
+        " License as published by the Free Software Foundation",
     ),
     (
         "isc",
@@ -47,15 +63,16 @@ NOTICES = (
     ),
     (
         "lgpl",
-        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public"
-        " License as published by the Free Software Foundation",
+        "you can redistribute it and/or modify it under the terms of the GNU {{Lesser}} General"
+        " Public License as published by the Free Software Foundation",
     ),
     (
         "mit",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this"
         " software and associated documentation files, to deal in the Software without restriction",
     ),
-    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License"),
+    ("mpl", "Licensed under the {{Mozilla}} Public License"),
+    ("mpl", "This Source Code Form is subject to the terms of the {{Mozilla}} Public License"),
     ("unlicense", "This is free and unencumbered software released into the public domain"),
     (
         "zlib",

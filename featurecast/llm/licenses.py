@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from featurecast.functions.sql import aggregate, string, string_list
 from featurecast.llm.batches import whole_text
-from featurecast.llm.containment import containment_join
+from featurecast.llm.containment import containment_join, tokens_needed
 from featurecast.llm.license_notices import NOTICES, PHRASES
-from featurecast.llm.verdicts import text_key
+from featurecast.llm.verdicts import text_key, with_verdicts
 from featurecast.operators.lookup import lookup_join
 from featurecast.runtime.frames import small_frame
 from featurecast.runtime.scratch import materialize
 
+NAME = r"(?s)\{\{(.*?)\}\}"
+BLOCK_KEYS = ["text_key", "start", "end"]
+
 
 def find_notices(
     docs: DataFrame,
@@ -34,6 +37,11 @@ def find_notices(
     Returns ``text_key``, the block's words ``start`` to ``end``, ``label``, ``template`` (a hash of
     its row), the ``shared`` words and their share, ``containment``. Blocks that overlap have the
     same or a neighbouring ``region``, whatever their lengths.
+
+    A block can hold a short template's words by chance, or all but the one that names the license.
+    So a match is ``confirmed`` only if a window of twice the template's length holds that share
+    too, with every word that the template has in double braces, as in ``the {{Apache}} License``.
+    Such windows start every eighth of the template's length, rounded up.
     """
     if block_words < 2 or block_words % 2:
         raise ValueError("A block has an even number of words, and at least two")
@@ -45,9 +53,21 @@ def find_notices(
         containment_join(_blocks(docs, step), known.where(f"step = {step}"), threshold)
         for step in steps
     )
-    labels, region = known.select("template", "label"), f"key.start DIV {steps[-1]} AS region"
-    return lookup_join(reduce(DataFrame.union, joins), labels, "template", "key").selectExpr(
-        "key.*", "label", "template", "shared", "containment", region
+    found = ("template", "shared", "containment")
+    matches = materialize(reduce(DataFrame.union, joins).select("key.*", *found))
+    demands = known.selectExpr(
+        "template", "label", "names", "length", f"{tokens_needed(threshold)} AS needed"
+    )
+    starts = "sequence(0, size(words) - 1, int(ceil(length / 8)))"
+    held = f"transform({starts}, at -> array_intersect(shared, slice(words, at + 1, 2 * length)))"
+    suffices = "size(held) >= needed AND size(array_except(names, held)) = 0"
+    worded = matches.join(_block_words(docs, matches).hint("merge"), BLOCK_KEYS)
+    return lookup_join(worded, demands, "template", "text_key").selectExpr(
+        *BLOCK_KEYS,
+        "label",
+        *found,
+        f"start DIV {steps[-1]} AS region",
+        f"exists({held}, held -> {suffices}) AS confirmed",
     )
 
 
@@ -57,9 +77,9 @@ def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, **optio
     Words are what ASCII punctuation and white space separate, with A to Z in lower case. ``n_base``
     counts the places where one of the ``phrases`` stands word for word, ``first_word`` and
     ``last_word`` are the first and last such place, and ``base_labels`` lists their labels.
-    ``labels`` adds those of ``find_notices``, which takes the ``options``. A template is passed
-    over where another explains the same words of a block better; templates that tie are all named.
-    ``score`` is 1 with a phrase, else the best containment, else 0.
+    ``labels`` adds those that ``find_notices`` confirms, which takes the ``options``. A template is
+    passed over where another explains the same words of a block better; templates that tie are all
+    named. ``score`` is 1 with a phrase, else the best containment of a named template, else 0.
 
     Texts are read to their end. A null or empty one has no words, null places and empty lists. Rows
     with null or repeated ids all get a result, other columns are ignored, and no rows give no rows.
@@ -70,7 +90,7 @@ def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, **optio
         .selectExpr("*", f"array({places})::ARRAY<ARRAY<STRUCT<at LONG, label STRING>>> AS places")
         .selectExpr("doc_id", "text_key", "size(words) AS n_words", "flatten(places) AS named")
     )
-    noticed = materialize(_best_labels(find_notices(docs, **options)))
+    noticed = materialize(_best_labels(find_notices(docs, **options).where("confirmed")))
     all_labels = "array_union(named.label, coalesce(noticed, array()))"
     return lookup_join(named, noticed, "text_key", "doc_id").selectExpr(
         "doc_id",
@@ -84,21 +104,28 @@ def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, **optio
     )
 
 
-def _words() -> Column:
-    lowered = F.translate(whole_text(), ascii_uppercase, ascii_lowercase)
+def _words(name: str = "text") -> Column:
+    lowered = F.translate(whole_text(name), ascii_uppercase, ascii_lowercase)
     return F.array_remove(F.split(lowered, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
 
 
 def _with_steps(templates: DataFrame, least: int) -> DataFrame:
-    """Each template's ``tokens``, and the ``step`` between blocks that can hold it."""
+    """Each template's ``tokens``, ``names``, ``length``, and the ``step`` between its blocks."""
     doublings = f"if(size(words) > {least}, length(bin((size(words) - 1) DIV {least})), 0)"
     return (
         templates.select("label", "text")
         .dropna()
         .distinct()
-        .select(F.xxhash64("label", "text").alias("template"), "label", _words().alias("words"))
-        .selectExpr("*", f"shiftleft({least}, {doublings}) AS step")
-        .selectExpr("template", "label", "array_distinct(words) AS tokens", "step")
+        .withColumn("marked", F.array_join(F.regexp_extract_all("text", F.lit(NAME)), " "))
+        .select("label", "text", _words().alias("words"), _words("marked").alias("names"))
+        .selectExpr(
+            "xxhash64(label, text) AS template",
+            "label",
+            "array_distinct(words) AS tokens",
+            "names",
+            "size(words) AS length",
+            f"shiftleft({least}, {doublings}) AS step",
+        )
     )
 
 
@@ -114,6 +141,20 @@ def _blocks(docs: DataFrame, step: int) -> DataFrame:
     )
 
 
+def _block_words(docs: DataFrame, matches: DataFrame) -> DataFrame:
+    """The ``words`` of each matched block, in order. Only texts with a match are split again."""
+    spans = aggregate(matches, ["text_key"], {"spans": "collect_set(struct(start, end))"})
+    block = """struct(span.start AS start, span.end AS end,
+        slice(words, span.start + 1, span.end - span.start) AS words)"""
+    return (
+        with_verdicts(docs.select("doc_id", "text"), materialize(spans))
+        .where("spans IS NOT NULL")
+        .select("text_key", "spans", _words("doc.text").alias("words"))
+        .selectExpr("text_key", f"inline(transform(spans, span -> {block}))")
+        .distinct()
+    )
+
+
 def _places_of(phrase: list[str], label: str) -> str:
     """SQL for where a phrase starts in ``words``. Most texts are cleared by lacking a word."""
     is_there = f"slice(words, at + 1, {len(phrase)}) = array({string_list(phrase)})"
