@@ -10,7 +10,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurecast.functions.sql import aggregate
@@ -21,6 +21,9 @@ BLOCK_BYTES = 2**20
 BLOCKS_PER_STRETCH = 16
 SEPARATORS = ("\n", "\r", ",")
 
+# The endings of file names by which Spark chooses a decompressor.
+COMPRESSED_ENDINGS = ("bz2", "deflate", "gz", "gzip", "lz4", "snappy", "zst", "zstd")
+
 
 def blocks_of_contents(contents: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Cut rows of ``file_id`` and binary ``content`` into blocks, and deal them over all tasks."""
@@ -39,36 +42,43 @@ def blocks_of_files(path: str, listing: DataFrame, block_bytes: int = BLOCK_BYTE
     Spark can split a file on any Hadoop file system, but only at a separator, and a file need not
     hold the one that was chosen. So the reader is told to skip every stretch of more than
     ``BLOCKS_PER_STRETCH`` blocks without it, and the bytes that arrive are counted. A file that
-    comes up short is read again with the next of the ``SEPARATORS``. If none suits it, because it
-    is compressed or one field is that long, it is read by lines of any length.
+    comes up short is read again with the next of the ``SEPARATORS``. If none suits it, because one
+    field is that long, it is read by lines of any length. So is a compressed file, and only once:
+    its size does not tell how many bytes should arrive.
     """
-    longest = BLOCKS_PER_STRETCH * block_bytes
-    attempts = [*((separator, longest) for separator in SEPARATORS), ("\n", None)]
-    found, wanted = [], None
-    for attempt, (separator, limit) in enumerate(attempts):
-        stretches = _stretches(listing.sparkSession, path, separator, limit)
-        if wanted:
-            stretches = stretches.where(F.col("path").isin(wanted))
-            listing = listing.where(F.col("path").isin(wanted))
-        number = F.monotonically_increasing_id() * len(attempts) + attempt
-        blocks = materialize(_gather(stretches, block_bytes).withColumn("block", number))
-        accounts = _accounts(listing, blocks, is_final=limit is None)
-        found.append(
-            lookup_join(blocks, accounts, "path", "block")
-            .where("is_whole")
-            .selectExpr(
-                "block",
-                "file_id",
-                "place",
-                "substring(data, 1, length(data) - int(place = last AND has_extra)) AS data",
-            )
-        )
-        # Only files that the driver's own listing holds, and few of those.
-        if not (wanted := [row.path for row in accounts.where("NOT is_whole").collect()]):
+    is_compressed = F.substring_index("path", ".", -1).isin(*COMPRESSED_ENDINGS)
+    found, wanted = [], ~is_compressed
+    for attempt in range(len(SEPARATORS)):
+        blocks, accounts = _read_once(path, listing, wanted, attempt, block_bytes)
+        found.append(blocks)
+        # Only files that the driver's own listing holds, and large ones at that.
+        short = [row.path for row in accounts.where("NOT is_whole").collect()]
+        wanted = F.col("path").isin(short)
+        if not short:
             break
+    wanted |= is_compressed
+    if not listing.where(wanted).isEmpty():
+        blocks, _ = _read_once(path, listing, wanted, len(SEPARATORS), block_bytes)
+        found.append(blocks)
     return reduce(DataFrame.union, found)
 
 
+def _read_once(
+    path: str, listing: DataFrame, wanted: Column, attempt: int, block_bytes: int
+) -> tuple[DataFrame, DataFrame]:
+    """The blocks of those ``wanted`` files that arrive whole, and the ``_accounts`` of all."""
+    is_final = attempt == len(SEPARATORS)
+    separator = "\n" if is_final else SEPARATORS[attempt]
+    limit = None if is_final else BLOCKS_PER_STRETCH * block_bytes
+    stretches = _stretches(listing.sparkSession, path, separator, limit).where(wanted)
+    number = F.monotonically_increasing_id() * (len(SEPARATORS) + 1) + attempt
+    blocks = materialize(_gather(stretches, block_bytes).withColumn("block", number))
+    accounts = _accounts(listing.where(wanted), blocks, is_final)
+    data = "substring(data, 1, length(data) - int(place = last AND has_extra)) AS data"
+    whole = lookup_join(blocks, accounts, "path", "block").where("is_whole")
+    return whole.selectExpr("block", "file_id", "place", data), accounts
+
+
 def _stretches(spark: SparkSession, path: str, separator: str, limit: int | None) -> DataFrame:
     """What lies between separators, always with a separator after it, in the order of a split."""
     reader = spark.read

@@ -1,5 +1,6 @@
 """CSV files as bytes. The damaged files here are made up for the tests."""
 
+import bz2
 import gzip
 import itertools
 import random
@@ -119,6 +120,20 @@ def test_no_task_holds_a_whole_file_and_few_bytes_are_shuffled(spark, event_log,
     assert "_inner_records" not in executed_plan(records.where("line_no = 1"))
 
 
+@pytest.mark.parametrize("endings", [["gz"], ["bz2", "csv", "gz"]])
+def test_compressed_files_are_read_once(spark, event_log, tmp_path, endings):
+    content = "".join(f'{i},"a\r\n{i}"\r\n' for i in range(5000)).encode()
+    encoders = {"bz2": bz2.compress, "csv": bytes, "gz": gzip.compress}
+    for ending in endings:
+        (tmp_path / f"export.{ending}").write_bytes(encoders[ending](content))
+    records = raw_files.read_records(spark, str(tmp_path))
+    assert_split_like_by_hand(records, [content] * len(endings), first_id=1)
+
+    tasks = [event["Task Metrics"] for event in event_log.read_new() if "Task Metrics" in event]
+    n_read = sum(task["Input Metrics"]["Records Read"] for task in tasks)
+    assert n_read == pytest.approx(content.count(b"\n") * len(endings), rel=0.01)
+
+
 def test_single_line_confines_an_open_quote_to_its_own_line(spark, tmp_path):
     (tmp_path / "a.csv").write_text("\n".join([HEADER, '"open', line(), line()]))
     options = {"data_dir": None, "csv_path": f"{tmp_path}/a.csv"}
