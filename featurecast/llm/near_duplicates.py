@@ -45,8 +45,9 @@ def classify_texts(
 ) -> DataFrame:
     """``text_key``, ``class_id`` and ``leads`` for each distinct text with a copy or near copy.
 
-    Two texts are linked if they share a band and the weighted Jaccard similarity of their shingles
-    is at least ``banding.threshold``; a class is everything that links connect. Case, spacing and
+    Two texts are linked if they share a band and the Jaccard similarity of their shingles is at
+    least ``banding.threshold``, with TF-IDF weights or with equal ones. The latter link near copies
+    however many of them there are. A class is everything that links connect. Case, spacing and
     punctuation on a word do not count. Exact copies are merged first, so they count once in the
     document frequencies and cost nothing later. Blank texts are in a class with their exact copies
     only. The text with the least id leads a class; null ids come last, and digests break ties.

@@ -1,4 +1,9 @@
-"""Linking the distinct texts whose weighted Jaccard similarity reaches a threshold.
+"""Linking the distinct texts whose weighted or plain Jaccard similarity reaches a threshold.
+
+By TF-IDF, what a group of near copies has in common weighs less the larger the group is, while each
+copy's edits keep their weight. So a text takes part as two *nodes*: an even one with its TF-IDF
+weights, and an odd one with equal weights, which no other text can change. Even and odd nodes never
+meet, and a link between either kind joins their texts.
 
 Texts that agree on a band of their sketches share a *bucket*. Every pair in a bucket is accounted
 for, yet pairs are never written out and no task holds more than a fixed load of texts:
@@ -12,9 +17,10 @@ for, yet pairs are never written out and no task holds more than a fixed load of
 4. The texts of the remaining pairs meet and are compared in full. Related texts are kept in one
    *cell* and meet cell by cell, so a text travels once rather than once per pair.
 
-At a threshold t, two texts must have t / (1 + t) of their summed weights in common. A text's
-*surplus* is the weight that it can have in common, less 2t / (1 + t) of its own. So the surpluses
-of a similar pair add up to 0 or more, and two texts in deficit need never be compared.
+At a threshold t, a text's *need* is t / (1 + t) of its weight, and two texts must have the sum of
+their needs in common. A text's *surplus* is the weight that it can have in common, less twice its
+need. So the surpluses of a similar pair add up to 0 or more, two texts in deficit need never be
+compared, and a text in deficit can only resemble one whose need is smaller by that much.
 """
 
 from collections.abc import Callable, Iterator
@@ -36,7 +42,7 @@ from featurecast.operators.lookup import broadcast_if_small, lookup_join
 from featurecast.runtime.scratch import materialize
 
 BLOCK_TEXTS = 512
-MEMBER_COLUMNS = ("bucket", "node", "load", "surplus")
+MEMBER_COLUMNS = ("bucket", "node", "load", "need", "surplus")
 
 
 def link_similar_texts(bags: DataFrame, banding: Banding, block_bytes: int, seed: int) -> DataFrame:
@@ -45,6 +51,7 @@ def link_similar_texts(bags: DataFrame, banding: Banding, block_bytes: int, seed
     A block of a bucket, or a cell, holds about ``block_bytes`` of shingles or ``BLOCK_TEXTS``
     texts, whichever is less. This changes how the work is cut, never the result.
     """
+    bags = _under_both_weights(bags, banding)
     sketches = materialize(_sketches(bags, banding, block_bytes, seed))
     members = open_members = _shared_buckets(_bands(sketches, banding))
     compare = partial(_compare, bags=bags, sketches=sketches, banding=banding)
@@ -59,20 +66,32 @@ def link_similar_texts(bags: DataFrame, banding: Banding, block_bytes: int, seed
     return connected_components(compare(_screen(tiles, banding)).union(classes))
 
 
+def _under_both_weights(bags: DataFrame, banding: Banding) -> DataFrame:
+    """Text n as the nodes 2n and 2n + 1, with their ``need``, if they can have a partner."""
+    even = "2 * node, weights, total, shared"
+    odd = "2 * node + 1, plain_weights, plain_total, plain_shared"
+    return (
+        bags.selectExpr("shingles", f"stack(2, {even}, {odd}) AS (node, weights, total, shared)")
+        .where(F.col("shared") > (banding.threshold - SLACK) * F.col("total"))
+        .withColumn("need", banding.threshold / (1 + banding.threshold) * F.col("total"))
+    )
+
+
 def _sketches(bags: DataFrame, banding: Banding, block_bytes: int, seed: int) -> DataFrame:
-    """Each text's ``node``, its ``load`` as a share of a block, ``surplus`` and ``sketch``."""
+    """Each ``node``, its ``load`` as a share of a block, ``need``, ``surplus`` and ``sketch``."""
     sampler = Sampler(banding.samples, seed)
 
     def sketch(batches):
         for batch in batches:
             surplus = _surplus(batch["shared"].to_numpy(), batch["total"].to_numpy(), banding)
             sketches = [sampler.sketch(bag).tobytes() for bag in bags_of(batch)]
-            columns = [batch["node"], batch["load"], surplus, sketches]
-            yield pa.record_batch(columns, ["node", "load", "surplus", "sketch"])
+            columns = [batch["node"], batch["load"], batch["need"], surplus, sketches]
+            yield pa.record_batch(columns, [*MEMBER_COLUMNS[1:], "sketch"])
 
     slots = f"least(ceil(octet_length(shingles) / {block_bytes} * {BLOCK_TEXTS}), {BLOCK_TEXTS})"
     loaded = bags.selectExpr("*", f"double({slots}) / {BLOCK_TEXTS} AS load")
-    return loaded.mapInArrow(sketch, "node long, load double, surplus double, sketch binary")
+    schema = "node long, load double, need double, surplus double, sketch binary"
+    return loaded.mapInArrow(sketch, schema)
 
 
 def _surplus(available: np.ndarray, total: np.ndarray, banding: Banding) -> np.ndarray:
@@ -83,7 +102,7 @@ def _bands(sketches: DataFrame, banding: Banding) -> DataFrame:
     """The ``MEMBER_COLUMNS`` of each text in the bucket of each of its bands."""
     size = banding.rows * SAMPLE_TYPE.itemsize
     starts = range(1, banding.bands * size, size)
-    keys = [f"xxhash64({start}, substring(sketch, {start}, {size}))" for start in starts]
+    keys = [f"xxhash64({start}, node % 2, substring(sketch, {start}, {size}))" for start in starts]
     return sketches.selectExpr(f"explode(array({', '.join(keys)})) AS bucket", *MEMBER_COLUMNS[1:])
 
 
@@ -103,11 +122,12 @@ def _prefixes(bags: DataFrame, banding: Banding) -> DataFrame:
                 prefixes.append((shingles[: len(left)], _surplus(left, left[0], banding)))
             buckets, surplus = map(np.concatenate, zip(*prefixes, strict=True))
             owners = np.repeat(np.arange(len(batch)), [len(own) for own, _ in prefixes])
-            texts = batch.select(["node", "load"]).take(owners).columns
-            yield pa.record_batch([buckets.view(np.int64), *texts, surplus], MEMBER_COLUMNS)
+            texts = batch.select(["node", "load", "need"]).take(owners)
+            buckets = buckets.view(np.int64) ^ (texts["node"].to_numpy() % 2)
+            yield pa.record_batch([buckets, *texts.columns, surplus], MEMBER_COLUMNS)
 
-    schema = "bucket long, node long, load double, surplus double"
-    return bags.select("node", "load", "shingles", "weights").mapInArrow(cut, schema)
+    schema = "bucket long, node long, load double, need double, surplus double"
+    return bags.select("node", "load", "need", "shingles", "weights").mapInArrow(cut, schema)
 
 
 def _shared_buckets(members: DataFrame) -> DataFrame:
@@ -121,15 +141,17 @@ def _shared_buckets(members: DataFrame) -> DataFrame:
         "roll": "bit_xor(xxhash64(node))",
         "bucket_load": "sum(load)",
         "best": "max(surplus)",
+        "least_need": "min(need)",
     }
     useful = aggregate(members, ["bucket"], totals).where("size > 1 AND best >= 0")
     distinct = aggregate(
         useful,
-        ["leader", "size", "roll", "bucket_load"],
+        ["leader", "size", "roll", "bucket_load", "least_need"],
         {"bucket": "max(struct(best, bucket)).bucket", "best": "max(best)"},
     )
     placed = lookup_join(members, materialize(distinct.drop("size", "roll")), "bucket", "node")
-    return materialize(placed.where("surplus + best >= 0").drop("best"))
+    hopeful = placed.where("surplus + least(best, need - least_need) >= 0")
+    return materialize(hopeful.drop("best", "least_need"))
 
 
 def _mixers(crowded: DataFrame) -> DataFrame:
@@ -156,14 +178,15 @@ def _cells(members: DataFrame, sketches: DataFrame, classes: DataFrame) -> DataF
     families = lookup_join(members, by_bucket, "bucket", "node").groupBy("node").agg(least)
     related = materialize(
         sketches.join(families, "node")
-        .join(classes, "node", "left")
+        .withColumn("text", F.expr("node DIV 2"))
+        .join(classes.withColumnRenamed("node", "text"), "text", "left")
         .withColumn("family", F.expr("xxhash64(family, parent IS NULL)"))
     )
     sizes = related.groupBy("family").agg(F.ceil(F.sum("load")).alias("cells"))
     return lookup_join(related, sizes, "family", "node").selectExpr(
         "node",
         "sketch",
-        "coalesce(parent, node) AS class",
+        "coalesce(parent, text) AS class",
         "xxhash64(family, pmod(xxhash64(node), cells)) AS cell",
     )
 
@@ -241,7 +264,7 @@ def _screen(tiles: DataFrame, banding: Banding) -> DataFrame:
 def _compare(
     meetings: DataFrame, bags: DataFrame, sketches: DataFrame, banding: Banding
 ) -> DataFrame:
-    """Links that connect all similar texts from different sides of a meeting.
+    """Links, by the numbers of texts, that connect similar nodes from different sides of a meeting.
 
     A pair that is already connected is skipped, so a meeting gives fewer links than it has texts.
     """
@@ -262,7 +285,7 @@ def _compare(
                 for other in others[comparer.similarities(one, others) >= banding.threshold]:
                     if group[other] != group[one]:
                         group[group == group[other]] = group[one]
-                        yield node[start + other], node[start + one]
+                        yield node[start + other] // 2, node[start + one] // 2
 
     invited = materialize(meetings.join(sketches.select("node", "sketch"), "node"))
     belongings = bags.select("node", "shingles", "weights")

@@ -32,10 +32,14 @@ SLACK = 1e-9
 
 # Packed arrays with an entry per mention of a shingle by a text, and with an entry per text.
 MENTIONS = {"shingle": np.uint64, "holder": np.uint32, "tf": np.uint32, "df": np.int64}
+PER_TEXT = ("keys", "masses", "sizes")
 MAIL_SCHEMA = ", ".join(
-    ["bucket long", "chunk long", *(f"{name} binary" for name in (*MENTIONS, "keys", "masses"))]
+    ["bucket long", "chunk long", *(f"{name} binary" for name in (*MENTIONS, *PER_TEXT))]
+)
+BAG_SCHEMA = (
+    "text_key binary, shingles binary, weights binary, total double, shared double, "
+    "plain_weights binary, plain_total double, plain_shared double"
 )
-BAG_SCHEMA = "text_key binary, shingles binary, weights binary, total double, shared double"
 
 
 @dataclass(frozen=True)
@@ -80,7 +84,8 @@ def weighted_bags(
 
     The shingles that no other text holds are merged into one of their summed weight, which changes
     no similarity. ``total`` is a bag's weight and ``shared`` that of the other shingles. No text is
-    more similar to any other than ``shared / total``, so those under ``min_shared`` are left out.
+    more similar to any other than ``shared / total``. The ``plain_`` columns say the same with a
+    weight of 1 for every shingle. Texts that are under ``min_shared`` both ways are left out.
     ``n_bytes``, the size of all texts, and ``chunk_bytes`` decide only how the work is cut.
     """
     buckets = max(math.ceil(n_bytes / chunk_bytes), 1)
@@ -116,8 +121,8 @@ def bags_of(rows: pa.RecordBatch) -> Iterator[Bag]:
 def _mail(rows: pa.RecordBatch, chunk: int, buckets: int, width: int) -> pa.RecordBatch:
     """A chunk's row for each bucket, after a row for a bucket of its own.
 
-    That one carries all later mentions of a shingle, with a ``df`` of 0, and each text's key and
-    mass, the sum of its damped term frequencies.
+    That one carries all later mentions of a shingle, with a ``df`` of 0, and each text's key, its
+    mass, the sum of its damped term frequencies, and its size, the number of its distinct shingles.
     """
     bags = [bag for some in text_slices([rows]) for bag in shingle_counts(some["text"], width)]
     shingles, tf = map(np.concatenate, zip(*bags, strict=True))
@@ -134,6 +139,7 @@ def _mail(rows: pa.RecordBatch, chunk: int, buckets: int, width: int) -> pa.Reco
     per_text = {
         "keys": unpack_runs(rows["text_key"], np.uint8)[0],
         "masses": np.bincount(holders, 1 + np.log(tf), len(bags)).astype(float),
+        "sizes": np.bincount(holders, minlength=len(bags)).astype(float),
     }
     return pa.record_batch(
         {
@@ -150,26 +156,32 @@ def _add_frequencies(mail: pa.Table) -> pa.Table:
     mentions, bounds = _summed_mentions(mail)
     kept = np.flatnonzero(mentions["df"] != 1)
     bounds = np.searchsorted(kept, bounds)
-    columns = {name: mail[name] for name in ("bucket", "chunk", "keys", "masses")}
+    columns = {name: mail[name] for name in ("bucket", "chunk", *PER_TEXT)}
     replies = pa.table(columns | {n: pack_runs(own[kept], bounds) for n, own in mentions.items()})
     return replies.filter((np.diff(bounds) > 0) | (mail["bucket"].to_numpy() < 0))
 
 
 def _weigh(replies: pa.Table, weighting: Weighting, n_texts: int, min_shared: float) -> pa.Table:
     """The bags of one chunk's texts."""
-    (own,) = replies.select(["keys", "masses"]).drop_null().to_pylist()
+    (own,) = replies.select(PER_TEXT).drop_null().to_pylist()
     keys, masses = np.frombuffer(own["keys"], "V16"), np.frombuffer(own["masses"])
     mentions, _ = _summed_mentions(replies)
     damped = 1 + np.log(mentions["tf"])
     unshared = (masses - np.bincount(mentions["holder"], damped, len(keys))).round(9)
-    merged = np.flatnonzero(unshared > 0.5)
+    n_unshared = np.frombuffer(own["sizes"]) - np.bincount(mentions["holder"], minlength=len(keys))
+    merged = np.flatnonzero(n_unshared)
 
     holders = np.append(mentions["holder"], merged)
     shingles = np.append(mentions["shingle"], keys.view(np.uint64)[2 * merged])
     df = np.append(mentions["df"], np.ones_like(merged))
     weights = np.append(damped, unshared[merged]) * weighting.idf(df, n_texts)
-    total, shared = (np.bincount(holders, w, len(keys)) for w in (weights, weights * (df > 1)))
-    is_wanted = shared > (min_shared - SLACK) * total
+    plain = np.append(np.ones_like(damped), n_unshared[merged])
+    total, shared, plain_total, plain_shared = (
+        np.bincount(holders, w, len(keys)).astype(float)
+        for w in (weights, weights * (df > 1), plain, plain * (df > 1))
+    )
+    least = min_shared - SLACK
+    is_wanted = (shared > least * total) | (plain_shared > least * plain_total)
 
     order = np.flatnonzero(is_wanted[holders])
     order = order[np.lexsort((shingles[order], df[order], holders[order]))]
@@ -179,8 +191,11 @@ def _weigh(replies: pa.Table, weighting: Weighting, n_texts: int, min_shared: fl
             "text_key": pack_runs(keys[is_wanted], np.arange(len(bounds))),
             "shingles": pack_runs(shingles[order], bounds),
             "weights": pack_runs(weights[order], bounds),
-            "total": total[is_wanted].astype(float),
-            "shared": shared[is_wanted].astype(float),
+            "total": total[is_wanted],
+            "shared": shared[is_wanted],
+            "plain_weights": pack_runs(plain[order], bounds),
+            "plain_total": plain_total[is_wanted],
+            "plain_shared": plain_shared[is_wanted],
         }
     )
 
