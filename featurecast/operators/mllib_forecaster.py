@@ -17,6 +17,9 @@ from featurecast.operators.split import TRAIN, VAL
 from featurecast.runtime.concurrency import concurrently
 from featurecast.runtime.scratch import materialize
 
+# MLlib's trees cache each partition as one block, and a task reads it several times per pass.
+SAMPLES_PER_TASK = 2**17
+
 
 @dataclass(frozen=True)
 class MllibForecaster:
@@ -49,11 +52,12 @@ def train_mllib(
     """Fit a copy of ``estimator`` per horizon on the samples whose ``split`` is ``train``.
 
     Boosted trees report their losses after each tree; other regressors report one epoch. Without
-    training samples the result is a model that repeats the newest value.
+    training samples the result is a model that repeats the newest value. Each partition of
+    ``samples`` is one training task, so it should hold no more than about ``SAMPLES_PER_TASK``.
     """
     changes = [f"targets[{h}] - _start[{h}] AS _change{h}" for h in range(spec.horizon)]
     featured = _with_features(samples, spec, base)
-    rows = materialize(featured.selectExpr("split", "_features", *changes))
+    rows = materialize(featured.selectExpr("split", "_features", *changes), pack=False)
     train, val = (rows.where(f"split = '{side}'") for side in (TRAIN, VAL))
     n_train = train.count()
     if not n_train:

@@ -11,6 +11,7 @@ Samples overlap and are many times the size of their series. Jobs therefore stor
 cut samples from them on each pass, which needs no shuffle.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -25,6 +26,7 @@ from featurecast.functions.sql import (
     string,
     with_expressions,
 )
+from featurecast.runtime.scratch import materialize
 
 
 def pack_series(panel: DataFrame, key: str, step: str, cols: Sequence[str]) -> DataFrame:
@@ -81,9 +83,33 @@ def having_samples(
     series: DataFrame, history: int = presets.HISTORY, horizon: int = presets.HORIZON
 ) -> DataFrame:
     """The series from which ``cut_samples`` can cut a sample."""
-    span = history + horizon - 1
-    starts = f"filter(steps, (step, i) -> get(steps, i + {span}) = step + {span})"
-    return series.where(f"size({starts}) > 0")
+    return series.where(f"{_sample_count(history, horizon)} > 0")
+
+
+def spread_series(
+    series: DataFrame,
+    key: str,
+    samples_per_task: int,
+    history: int = presets.HISTORY,
+    horizon: int = presets.HORIZON,
+) -> DataFrame:
+    """The same stored series, in parts that each give at most about ``samples_per_task`` samples.
+
+    Parts that are small enough stay as they are. Otherwise the series are dealt out anew, which
+    shuffles far less than dealing out their samples would.
+    """
+    counts = series.selectExpr(
+        "spark_partition_id() AS part", f"{_sample_count(history, horizon)} AS n"
+    )
+    parts = aggregate(counts, ["part"], {"n": "sum(n)"})
+    total, largest = parts.selectExpr("sum(n)", "coalesce(max(n), 0)").first()
+    if largest <= samples_per_task:
+        return series
+    cores = series.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * math.ceil(total / samples_per_task / cores)
+    # Sorted, so that a seeded draw from the rows is the same on every run.
+    dealt = series.repartition(tasks, quoted(key)).sortWithinPartitions(quoted(key))
+    return materialize(dealt, pack=False)
 
 
 def newest_histories(
@@ -161,6 +187,11 @@ def augment_as_histories(
     )
 
 
+def _sample_count(history: int, horizon: int) -> str:
+    span = history + horizon - 1
+    return f"size(filter(steps, (step, i) -> get(steps, i + {span}) = step + {span}))"
+
+
 def _jittered(col: str, key: str, sigma: float, seed: int) -> str:
     noise = gaussian(seed, quoted(key), "time_index", string(col))
     return f"{quoted(col)} + {double(sigma)} * {noise}"

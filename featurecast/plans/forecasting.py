@@ -22,7 +22,7 @@ from featurecast.operators.linear_forecaster import (
     train_linear,
     weight_table,
 )
-from featurecast.operators.mllib_forecaster import train_mllib
+from featurecast.operators.mllib_forecaster import SAMPLES_PER_TASK, train_mllib
 from featurecast.operators.quantiles import percentiles
 from featurecast.operators.split import TRAIN, VAL, Split, fit_split
 from featurecast.plans import panel
@@ -80,18 +80,24 @@ def train(
 
     They are linear in their clipped inputs unless an MLlib ``estimator`` is given.
     """
-    run, specs = prepare(spark, data_dir, specs)
+    run, specs = prepare(spark, data_dir, specs, for_mllib=estimator is not None)
     if estimator is None:
         return replace(run, models=train_linear(run.samples, specs))
     return replace(run, models=[train_mllib(run.samples, spec, estimator) for spec in specs])
 
 
 def prepare(
-    spark: SparkSession, data_dir: str, specs: Sequence[ForecasterSpec]
+    spark: SparkSession, data_dir: str, specs: Sequence[ForecasterSpec], for_mllib: bool = False
 ) -> tuple[TrainingRun, list[ForecasterSpec]]:
-    """A run that has its samples but no models yet, and the specs with their fitted limits."""
+    """A run that has its samples but no models yet, and the specs with their fitted limits.
+
+    Linear models stream over the samples, whereas MLlib holds them. So with ``for_mllib``, more
+    samples make more tasks instead of larger ones.
+    """
     channels = list(dict.fromkeys(name for spec in specs for name in spec.channels))
     series = materialize(panel.read_series(spark, data_dir, channels))
+    if for_mllib:
+        series = sequences.spread_series(series, "player", SAMPLES_PER_TASK)
     stats, (split, specs) = concurrently(
         spark, lambda: panel.fit_series_scale(series), lambda: fit_split_and_limits(series, specs)
     )

@@ -34,17 +34,18 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
     return folder
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, pack: bool = True) -> DataFrame:
     """Compute a DataFrame once for several readers, in a way that outlives any executor.
 
     Spark reads a checkpoint with one task per stored part. Small parts are packed together here,
     as a file scan would do, so that a small result of a wide job is cheap to read many times.
+    Turn ``pack`` off where the parts were sized for the work that follows.
     """
     spark = df.sparkSession
     shared_folder(spark)
     stored, cores = df.checkpoint(), spark.sparkContext.defaultParallelism
     parts = stored._jdf.queryExecution().analyzed().rdd()
-    if parts.getNumPartitions() <= cores:
+    if not pack or parts.getNumPartitions() <= cores:
         return stored
     task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     size = files.total_size(spark, parts.getCheckpointFile().get())
