@@ -8,10 +8,10 @@ meet, and a link between either kind joins their texts.
 Texts that agree on a band of their sketches share a *bucket*. Every pair in a bucket is accounted
 for, yet pairs are never written out and no task holds more than a fixed load of texts:
 
-1. A crowded bucket is often one group of near copies. Its texts first attend two small *meetings*
+1. A crowded bucket may be a template that many different texts fill in. So its texts are regrouped
+   by their rarest shingles, one of which any similar pair must share (Xiao et al., 2008).
+2. Texts that are still crowded are often one group of near copies. They attend two small *meetings*
    each, where they are compared in full. That joins such a group into one *class* in linear time.
-2. It may also be a template that many different texts fill in. So its texts are regrouped by their
-   rarest shingles, one of which any similar pair must share (Xiao et al., 2008).
 3. Within a bucket, the pairs that are still open are covered by *tiles* of bounded size, in which
    the sketches rule out what cannot reach the threshold.
 4. The texts of the remaining pairs meet and are compared in full. Related texts are kept in one
@@ -58,9 +58,10 @@ def link_similar_texts(bags: DataFrame, banding: Banding, block_bytes: int, seed
     classes = members.selectExpr("node", "node AS parent").limit(0)
     crowded = members.where("bucket_load > 1")
     if crowded.count():
-        classes = connected_components(compare(_mixers(crowded)))
         regrouped = broadcast_if_small(crowded.select("node", "load").distinct())
         by_shingle = _shared_buckets(materialize(_prefixes(bags.join(regrouped, "node"), banding)))
+        unsplit = by_shingle.where("bucket_load > 1").select("node").distinct()
+        classes = connected_components(compare(_mixers(crowded.join(unsplit, "node"))))
         open_members = members.where("bucket_load <= 1").union(by_shingle)
     tiles = _tiles(open_members, materialize(_cells(members, sketches, classes)))
     return connected_components(compare(_screen(tiles, banding)).union(classes))
