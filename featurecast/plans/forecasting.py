@@ -125,7 +125,7 @@ def train_boosted_sequence(spark: SparkSession, data_dir: str) -> TrainingRun:
 
     The trees correct a model in which output and injuries act in proportion to the value.
     """
-    run, (spec,) = prepare(spark, data_dir, [LEAST_SQUARES])
+    run, (spec,) = prepare(spark, data_dir, [LEAST_SQUARES], for_mllib=True)
     with_products = replace(spec, proportional=NONLINEAR.proportional).clipped_to(spec.limits)
     summaries = summarize_samples(run.samples, [with_products])
     trees = GBTRegressor(maxIter=10, maxDepth=3, minInstancesPerNode=100, seed=presets.SEED)

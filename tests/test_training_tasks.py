@@ -26,6 +26,7 @@ def history_dir(tmp_path_factory):
     "name",
     [
         "forecast_boosted_trees",
+        "nonlinear_model_comparison",
     ],
 )
 def test_trees_get_all_training_samples_in_bounded_parts(spark, history_dir, monkeypatch, name):
