@@ -27,6 +27,7 @@ def history_dir(tmp_path_factory):
     [
         "forecast_boosted_trees",
         "nonlinear_model_comparison",
+        "publish_value_forecasts",
     ],
 )
 def test_trees_get_all_training_samples_in_bounded_parts(spark, history_dir, monkeypatch, name):
