assemble_sequences: shuffle the months once, by player

Symptom: assemble_sequences shuffled about twice the size of the snapshot table.
Evidence: On 0.09 GB every month crossed two shuffles: 105 MB by player and month to pick the last snapshot, which removed few rows, then 62 MB by player to pack the series.
Fix: Deal the rows out by player once and do both groupings there. A narrow count first finds partitions with many rows per month, such as a hot player's, and only those are reduced beforehand. The shuffle has twice the partitions, as a task now holds both sorts.
Effect: at 1 GB of input CPU 865 -> 709 s, shuffle 1.79 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 1.55 GB, longest task 28 -> 21 s, peak JVM execution memory of a task 336 -> 268 MB; at 6 GB of input CPU 3147 -> 2419 s, shuffle 11.95 -> 6.01 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 9.31 GB, longest task 79 -> 71 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 526 -> 584 s, shuffle 1.51 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 1.46 GB, longest task 21 -> 10 s, peak JVM execution memory of a task 336 -> 235 MB.

@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 
 from featurecast.functions.sql import aggregate, quoted, quoted_list
 
+# Beyond this many rows per key, a partition's rows are reduced before they are sent to it.
+MAX_ROWS_PER_KEY = 1.25
+# Spark does not merge partitions whose number was given, so a small table asks for fewer.
+MIN_ROWS_PER_TASK = 20_000
+
 
 def latest_per_key(
     df: DataFrame,
@@ -31,6 +36,33 @@ def latest_per_key(
     )
 
 
+def partition_by_first_key(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str]
+) -> DataFrame:
+    """The input of ``latest_per_key``, dealt out by the first key. Not for streams.
+
+    Neither ``latest_per_key`` nor a later grouping by that key then needs a shuffle of its own.
+    A narrow scan first finds the partitions that would get many rows per key, such as that of a hot
+    entity. Their rows are reduced to the winners on the way, so no task receives a hot key whole.
+    """
+    rows = df.selectExpr(*map(quoted, dict.fromkeys([*keys, *order, *cols])))
+    # A task then holds the sorts of two groupings at once, so it gets half the usual rows.
+    partitions = 2 * df.sparkSession._jsparkSession.sessionState().conf().numShufflePartitions()
+    target = F.pmod(F.hash(quoted(keys[0])), F.lit(partitions))
+    sizes = aggregate(
+        rows.withColumn("_target", target),
+        ["_target"],
+        {"n": "count(*)", "n_keys": f"approx_count_distinct(xxhash64({quoted_list(keys)}))"},
+    ).collect()
+    crowded = [number for number, n, n_keys in sizes if n > MAX_ROWS_PER_KEY * n_keys]
+    if crowded:
+        # A winner is the only row of its key, so it can do without the columns of the order.
+        winners = latest_per_key(rows.where(target.isin(crowded)), keys, order, cols)
+        rows = rows.where(~target.isin(crowded)).unionByName(winners, allowMissingColumns=True)
+    tasks = min(partitions, sum(size.n_keys for size in sizes) // MIN_ROWS_PER_TASK + 1)
+    return rows.repartition(tasks, quoted(keys[0]))
+
+
 def without_copies(df: DataFrame, key: str) -> DataFrame:
     """One row per key, for tables and streams in which rows that share a key are copies.
 

@@ -29,15 +29,19 @@ from featurecast.functions.sql import (
 from featurecast.runtime.scratch import materialize
 
 
-def pack_series(panel: DataFrame, key: str, step: str, cols: Sequence[str]) -> DataFrame:
+def pack_series(
+    panel: DataFrame, key: str, step: str, cols: Sequence[str], partitioned: bool = False
+) -> DataFrame:
     """Gather a panel into series.
 
     The calendar bounds the size of a series, because a panel holds an entity once per period
-    however many raw observations it has.
+    however many raw observations it has. One that is ``partitioned`` by the key is not shuffled.
     """
     rows = f"sort_array(collect_list(struct({quoted(step)}, {quoted_list(cols)})))"
-    # Gathering shrinks nothing, so plain rows cross the shuffle rather than partial lists.
-    spread = panel.selectExpr(*map(quoted, [key, step, *cols])).repartition(quoted(key))
+    spread = panel.selectExpr(*map(quoted, [key, step, *cols]))
+    if not partitioned:
+        # Gathering shrinks nothing, so plain rows cross the shuffle rather than partial lists.
+        spread = spread.repartition(quoted(key))
     return aggregate(spread, [key], {"_rows": rows}).selectExpr(
         quoted(key),
         f"_rows.{quoted(step)} AS steps",

@@ -29,7 +29,7 @@ def assemble_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Values and targets are in units of the typical monthly value; other channels are unscaled.
     """
-    series = materialize(panel.read_series(spark, data_dir, presets.MODEL_CHANNELS))
+    series = materialize(panel.read_series(spark, data_dir, presets.MODEL_CHANNELS, by_player=True))
     scaled = panel.in_scaled_units(series, panel.fit_series_scale(series))
     return (
         sequences.cut_samples(scaled, presets.MODEL_CHANNELS)

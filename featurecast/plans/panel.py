@@ -9,7 +9,7 @@ from featurecast.functions.numeric import at_least, is_finite
 from featurecast.functions.periods import month_step
 from featurecast.functions.sql import aggregate, double, with_expressions
 from featurecast.operators import fitted, sequences
-from featurecast.operators.latest import latest_per_key
+from featurecast.operators.latest import latest_per_key, partition_by_first_key
 from featurecast.plans.players import with_features
 from featurecast.sources import tables
 from featurecast.sources.keyed_table import KeyedTable
@@ -30,27 +30,35 @@ def observations(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def panel_of(snapshots: DataFrame, cols: Sequence[str]) -> DataFrame:
+def panel_of(snapshots: DataFrame, cols: Sequence[str], by_player: bool = False) -> DataFrame:
     """One row per player and month, from the month's last observation; also works on a stream.
 
-    ``cols`` may name ``value``, any snapshot column and any feature.
+    ``cols`` may name ``value``, any snapshot column and any feature. ``by_player`` leaves each
+    player's months in one partition, which spares their series a shuffle; it needs a table.
     """
-    return latest_per_key(with_features(observations(snapshots)), PANEL_KEYS, SNAPSHOT_ORDER, cols)
+    rows = with_features(observations(snapshots))
+    if by_player:
+        rows = partition_by_first_key(rows, PANEL_KEYS, SNAPSHOT_ORDER, cols)
+    return latest_per_key(rows, PANEL_KEYS, SNAPSHOT_ORDER, cols)
 
 
-def read_panel(spark: SparkSession, data_dir: str, cols: Sequence[str]) -> DataFrame:
+def read_panel(
+    spark: SparkSession, data_dir: str, cols: Sequence[str], by_player: bool = False
+) -> DataFrame:
     """The panel of the whole snapshot table."""
-    return panel_of(tables.read_table(spark, data_dir, tables.SNAPSHOTS), cols)
+    return panel_of(tables.read_table(spark, data_dir, tables.SNAPSHOTS), cols, by_player)
 
 
-def series_of(panel: DataFrame, channels: Sequence[str]) -> DataFrame:
+def series_of(panel: DataFrame, channels: Sequence[str], by_player: bool = False) -> DataFrame:
     """The panel with one row per player and an array per channel."""
-    return sequences.pack_series(panel, "player", "step", channels)
+    return sequences.pack_series(panel, "player", "step", channels, partitioned=by_player)
 
 
-def read_series(spark: SparkSession, data_dir: str, channels: Sequence[str]) -> DataFrame:
+def read_series(
+    spark: SparkSession, data_dir: str, channels: Sequence[str], by_player: bool = False
+) -> DataFrame:
     """The series of the whole snapshot table."""
-    return series_of(read_panel(spark, data_dir, channels), channels)
+    return series_of(read_panel(spark, data_dir, channels, by_player), channels, by_player)
 
 
 def fit_series_scale(series: DataFrame) -> fitted.Statistics:

@@ -50,6 +50,12 @@ def shuffled_bytes(events):
     return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
 
 
+def shuffled_rows(events):
+    """How many rows all tasks wrote to shuffles."""
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+
 def scans_of(events, pattern):
     """How many file scans whose description matches the pattern were planned."""
     starts = [event for event in events if event["Event"].endswith("ExecutionStart")]

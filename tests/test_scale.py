@@ -3,20 +3,22 @@
 import pytest
 
 from featurecast.catalog import JOBS
-from featurecast.operators.latest import top_per_group
+from featurecast.operators.latest import latest_per_key, partition_by_first_key, top_per_group
 from featurecast.operators.lookup import BROADCAST_SETTING, lookup_join
 from featurecast.plans import panel
+from featurecast.runtime.frames import small_frame
 from featurecast.sources import tables
 from tests import builders
-from tests.event_log import largest_shuffle_read, unscalable_operators
-from tests.support import executed_plan, settings
+from tests.event_log import largest_shuffle_read, shuffled_rows, unscalable_operators
+from tests.support import assert_same_rows, executed_plan, settings
 
 HOT_ROWS = 9000
 
 
 @pytest.fixture
-def like_a_large_cluster(spark):
+def like_a_large_cluster(spark, monkeypatch):
     """Keep Spark from merging small partitions and from broadcasting of its own accord."""
+    monkeypatch.setattr("featurecast.operators.latest.MIN_ROWS_PER_TASK", 1)
     changes = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -45,6 +47,7 @@ def skewed_dir(tmp_path_factory):
         "player_key_audit",
         "feature_summary_by_segment",
         "history_coverage_report",
+        "assemble_sequences",
         "impute_and_scale_approx",
         "forecast_mean_reversion",
         "team_value_outlook",
@@ -61,6 +64,28 @@ def test_no_task_receives_a_hot_key_whole(spark, like_a_large_cluster, event_log
     assert not unscalable_operators(events)
 
 
+@pytest.mark.parametrize("name", ["assemble_sequences"])
+def test_months_cross_one_shuffle_beside_a_hot_player(spark, event_log, tmp_path, name):
+    months = [builders.snapshot(i, f"/p/{i // 20}", i % 20, 5e5) for i in range(4000)]
+    hot = [builders.snapshot(4000 + i, "/p/1", i % 20, 5e5) for i in range(1000)]
+    folder = builders.write_tables(tmp_path, player_snapshots=months + hot)
+    JOBS[name](spark, folder).write.format("noop").mode("overwrite").save()
+    assert shuffled_rows(event_log.read_new()) < 1.5 * len(months)
+
+
+@pytest.mark.parametrize(("n_keys", "n_hot"), [(0, 0), (400, 0), (400, 300), (1, 300)])
+def test_partitioning_keeps_the_winners_of_null_repeated_and_hot_keys(spark, n_keys, n_hot):
+    rows = [(f"p{i // 4}", i % 4, i, float(i)) for i in range(n_keys)]
+    rows += [("p0", i % 3 or None, i or None, float(i) if i % 2 else None) for i in range(n_hot)]
+    if rows:
+        rows += [(None, 1, 1, 1.0), (None, 1, 2, None), ("", None, None, 3.0)] * 2
+    df = small_frame(spark, rows, "who string, t int, at int, x double")
+    for cols in (["x"], ["at", "x"]):
+        choice = (["who", "t"], ["at"], cols)
+        found = latest_per_key(partition_by_first_key(df, *choice), *choice)
+        assert_same_rows(found.collect(), latest_per_key(df, *choice).collect())
+
+
 def test_a_large_lookup_is_joined_with_salt(spark, like_a_large_cluster, event_log):
     keys = f"CASE WHEN id < {HOT_ROWS} THEN 0 WHEN id % 7 > 0 THEN id % 90 END AS k"
     rows = spark.range(HOT_ROWS + 500).selectExpr("id", keys)
