forecast_error_by_segment: shuffle each month only once

Symptom: forecast_error_by_segment shuffled about twice the size of the snapshot table.
Evidence: On 0.09 GB the months crossed two shuffles (106 and 58 MB), and the distinct player count sent every score's partial sums once per player, segment and horizon (20 MB).
Fix: The backtests build their series with one shuffle by player, reducing crowded partitions first. Players are counted apart from the scores, and that table of one row per role and career stage is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 563 -> 465 s, shuffle 1.97 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 1.58 GB, longest task 22 -> 7 s, peak JVM execution memory of a task 369 -> 302 MB; at 6 GB of input CPU 1927 -> 1517 s, shuffle 13.49 -> 6.40 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 9.53 GB, longest task 23 -> 9 s, peak JVM execution memory of a task 436 -> 403 MB; with hot keys, at 1 GB of input CPU 488 -> 492 s, shuffle 1.53 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 1.49 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 369 -> 268 MB.

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from featurecast import presets
 from featurecast.functions.sql import aggregate
@@ -59,8 +60,14 @@ def forecast_error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the roles and career stages, as of each sample, where the baseline is weak or biased."""
     segments = ["role_group", "career_stage"]
     forecasts = with_stage_named(_replay_scaled(_stored_series(spark, data_dir, segments)))
-    extra = {"n_players": "count(DISTINCT player)", "bias": "avg(prediction - label)"}
-    return metrics.regression_metrics(forecasts, [*segments, "horizon"], extra=extra).select(
+    extra = {"bias": "avg(prediction - label)"}
+    scores = metrics.regression_metrics(forecasts, [*segments, "horizon"], extra=extra)
+    # Beside the scores, a distinct count would shuffle all their partial sums once per player.
+    # Every sample has every horizon, and the presets fix how many segments there can be.
+    players = aggregate(
+        forecasts.where("horizon = 1"), segments, {"n_players": "count(DISTINCT player)"}
+    )
+    return scores.join(F.broadcast(players), segments).select(
         *segments, "horizon", "n", "n_players", "bias", "mae", "rmse", "r2"
     )
 
@@ -88,9 +95,8 @@ def fit_mean_reversion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_series(spark: SparkSession, data_dir: str, labels: Sequence[str] = ()) -> DataFrame:
-    return materialize(
-        panel.read_series(spark, data_dir, ["value", *presets.TREND_WEIGHTS, *labels])
-    )
+    channels = ["value", *presets.TREND_WEIGHTS, *labels]
+    return materialize(panel.read_series(spark, data_dir, channels, by_player=True))
 
 
 def _replay(series: DataFrame, horizon: int = presets.HORIZON) -> DataFrame:

@@ -48,6 +48,7 @@ def skewed_dir(tmp_path_factory):
         "feature_summary_by_segment",
         "history_coverage_report",
         "assemble_sequences",
+        "forecast_error_by_segment",
         "impute_and_scale_approx",
         "forecast_mean_reversion",
         "team_value_outlook",
@@ -64,7 +65,7 @@ def test_no_task_receives_a_hot_key_whole(spark, like_a_large_cluster, event_log
     assert not unscalable_operators(events)
 
 
-@pytest.mark.parametrize("name", ["assemble_sequences"])
+@pytest.mark.parametrize("name", ["assemble_sequences", "forecast_error_by_segment"])
 def test_months_cross_one_shuffle_beside_a_hot_player(spark, event_log, tmp_path, name):
     months = [builders.snapshot(i, f"/p/{i // 20}", i % 20, 5e5) for i in range(4000)]
     hot = [builders.snapshot(4000 + i, "/p/1", i % 20, 5e5) for i in range(1000)]
@@ -73,6 +74,21 @@ def test_months_cross_one_shuffle_beside_a_hot_player(spark, event_log, tmp_path
     assert shuffled_rows(event_log.read_new()) < 1.5 * len(months)
 
 
+def test_a_player_counts_once_in_each_segment_even_without_role_or_age(spark, tmp_path):
+    rows = [builders.snapshot(i, "/p/1", i, 5e5, position=None, age=None) for i in range(17)]
+    rows += [
+        builders.snapshot(100 + i, "/p/2", i, 6e5, position=None, age=25.0 if i == 12 else None)
+        for i in range(17)
+    ]
+    rows += [builders.snapshot(200 + i, None, i, 7e5) for i in range(17)]
+    folder = builders.write_tables(tmp_path, player_snapshots=rows * 2)
+    found = JOBS["forecast_error_by_segment"](spark, folder).selectExpr(
+        "career_stage = 'unknown'", "horizon", "n", "n_players"
+    )
+    expected = [(False, h, 1, 1) for h in (1, 2, 3)] + [(True, h, 5, 2) for h in (1, 2, 3)]
+    assert sorted(found.collect()) == expected
+
+
 @pytest.mark.parametrize(("n_keys", "n_hot"), [(0, 0), (400, 0), (400, 300), (1, 300)])
 def test_partitioning_keeps_the_winners_of_null_repeated_and_hot_keys(spark, n_keys, n_hot):
     rows = [(f"p{i // 4}", i % 4, i, float(i)) for i in range(n_keys)]
